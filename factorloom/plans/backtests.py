@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.backtest import performance, schedule, trades
+from factorloom.backtest.market import Market
 from factorloom.backtest.valuation import Backtest
 from factorloom.functions.expressions import array_of
 from factorloom.functions.numbers import double
@@ -15,13 +16,14 @@ from factorloom.operators.calendar import market_calendar
 from factorloom.operators.rows import filter_date_range
 from factorloom.operators.weights import index_rebalance_table
 from factorloom.plans.inputs import backtest_bars, backtest_market
-from factorloom.backtest.market import Market
 from factorloom.session import run_concurrently
 from factorloom.settings import DEFAULT_STUDY, DEFAULT_TERMS, Study, Terms
 from factorloom.sources.catalog import INDEX_WEIGHTS, PRICE_LIMITS, REBALANCE_WEIGHTS, read_table
 from factorloom.sources.scratch import materialize
 from factorloom.sources.store import Store
 
+REPORT = "backtest/report"
+
 SWEEP_COMMISSIONS = (0.0, 0.0003, 0.001)
 SWEEP_EXPOSURES = (0.8, 0.95)
 
@@ -144,7 +146,7 @@ def save_backtest(store: Store, backtest: Backtest, terms: Terms) -> DataFrame:
         figures = performance.performance_report(values, terms.capital)
         return run_concurrently(
             store.spark,
-            lambda: store.save(figures, "backtest/report"),
+            lambda: store.save(figures, REPORT),
             lambda: store.save(years, "backtest/annual_returns"),
         )[0]
 

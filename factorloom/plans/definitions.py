@@ -18,3 +18,8 @@ def sql_definition(name: str) -> str:
             text = path.read_text(encoding="utf-8")
             return re.sub(r"\{\{(\w+)}}", lambda match: sql_definition(match[1]), text)
     raise KeyError(f"No SQL definition is named {name}")
+
+
+def defined_results() -> list[str]:
+    """The names of the jobs that have a definition. Shared parts lie in a folder of their own."""
+    return sorted(path.stem for folder in _FOLDERS for path in folder.glob("*.sql"))

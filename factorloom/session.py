@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -39,10 +40,13 @@ def map_concurrently(
 ) -> list[Result]:
     """Submit one Spark job per item at the same time, so that small ones share the cluster.
 
-    The jobs inherit the caller's job group and are cancelled with it.
+    The jobs inherit the caller's scratch scope, and its job group, with which they are cancelled.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

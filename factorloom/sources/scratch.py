@@ -49,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread materializes in the block, so that loops and streams do not pile up.
+    """Remove what is materialized in the block, so that loops and streams do not pile up.
 
     No DataFrame that reads those tables may be used after the block.
     """

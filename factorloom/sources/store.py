@@ -46,6 +46,10 @@ class Store:
         rows.write.parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def read(self, name: str) -> DataFrame:
+        """Read a Parquet output."""
+        return self.spark.read.parquet(self.path(name))
+
     def save_csv(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace a CSV output and return it as stored."""
         write_table_csv(rows, self.path(name))
