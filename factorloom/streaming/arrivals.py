@@ -57,4 +57,8 @@ def follow(
         .option("checkpointLocation", store.path(f"progress/{name}"))
     )
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    query = writer.trigger(**trigger).start()
+    query.awaitTermination()
+    if not any(progress.numInputRows for progress in query.recentProgress):
+        # If no file has ever arrived, this creates the empty table. Otherwise it changes nothing.
+        apply_batch(store.spark.createDataFrame([], stream.schema), -1)

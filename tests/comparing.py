@@ -1,11 +1,13 @@
 """Running SQL definitions in DuckDB, and comparing tables regardless of row order."""
 
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from factorloom.sources.catalog import EXTRACTS, INDEX_WEIGHTS, MODEL_SCORES, REBALANCE_WEIGHTS
 
@@ -24,6 +26,18 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """A small result as sorted tuples, with dates as ISO strings."""
+    chosen = frame.select(*columns) if columns else frame
+    rows = sorted(chosen.collect(), key=lambda row: [(cell is not None, cell) for cell in row])
+    return [tuple(str(cell) if isinstance(cell, date) else cell for cell in row) for row in rows]
+
+
+def column_of(frame: DataFrame, column: str, *order: str) -> list:
+    """One column of a small result, in the order of other columns."""
+    return [row[-1] for row in rows_of(frame, *order, column)]
+
+
 def _is_numeric(kind: pa.DataType) -> bool:
     return pa.types.is_floating(kind) or pa.types.is_list(kind)
 

@@ -48,3 +48,21 @@ def frame(spark):
         return spark.createDataFrame(made_up.arrow_table(schema, rows))
 
     return build
+
+
+@pytest.fixture
+def with_settings(spark):
+    """Change session settings until the test ends."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
