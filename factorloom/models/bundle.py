@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.columns import MONTH_KEY
 from factorloom.functions.expressions import with_columns
 from factorloom.models.kernel import KernelModel, KernelRegression
-from factorloom.models.training import FoldModels
+from factorloom.models.learners import FoldModels
 from factorloom.models.trees import BoostedTrees, TreeModel
 from factorloom.models.walk_forward import single_fold
 from factorloom.operators.panel import feature_matrix

@@ -12,6 +12,7 @@ from factorloom.functions.numbers import double
 from factorloom.models.training import TrainingSet
 from factorloom.operators.rows import union_panels
 from factorloom.session import map_concurrently
+from factorloom.sources.scratch import materialize
 
 
 def _vectors_of_fold(rows: DataFrame, fold: int) -> DataFrame:
@@ -40,10 +41,11 @@ class MLlibLearner:
 
     def fit(self, training: TrainingSet) -> MLlibModels:
         """Fit one model per fold, each to all rows of that fold."""
+        rows = materialize(training.rows)
 
         def fit_fold(fold: int) -> Transformer:
             regressor = self.regressor.copy().setFeaturesCol("vector")
-            return regressor.fit(_vectors_of_fold(training.rows, fold))
+            return regressor.fit(_vectors_of_fold(rows, fold))
 
         folds = range(len(training.sizes))
-        return MLlibModels(map_concurrently(training.rows.sparkSession, fit_fold, folds))
+        return MLlibModels(map_concurrently(rows.sparkSession, fit_fold, folds))
