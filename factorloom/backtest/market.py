@@ -1,15 +1,23 @@
 """The days and prices that a backtest runs on."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.functions.expressions import named
 from factorloom.operators.calendar import Calendar, market_calendar
 from factorloom.operators.prices import align_to_calendar, bars_from_price_feed, closing_bars
 from factorloom.operators.skew import FEW_SALTS, salted_join
+from factorloom.session import run_concurrently
 from factorloom.sources.scratch import materialize
 
+# Prices up to this size are sent to every executor. Larger ones are joined through a shuffle.
+MAX_BROADCAST_BYTES = 256 * 2**20
+
+_BYTES_PER_DAY = 17
+_BYTES_PER_SYMBOL = 128
+
 
 @dataclass(frozen=True)
 class Market:
@@ -21,33 +29,47 @@ class Market:
 
     calendar: Calendar
     prices: DataFrame
+    n_symbols: int
 
     @classmethod
     def from_raw_bars(cls, raw_bars: DataFrame) -> "Market":
         """From the vendor's bars of the backtest period, repeats and corrections included."""
-        return cls._from_bars(closing_bars(raw_bars), market_calendar(raw_bars))
+        return cls._from_bars(closing_bars(raw_bars), raw_bars)
 
     @classmethod
     def from_price_feed(cls, feed: DataFrame) -> "Market":
         """From the rows of a saved price table that lie in the backtest period."""
         bars = bars_from_price_feed(feed)
-        return cls._from_bars(bars, market_calendar(bars))
+        return cls._from_bars(bars, bars)
 
     @classmethod
-    def _from_bars(cls, bars: DataFrame, calendar: Calendar) -> "Market":
+    def _from_bars(cls, bars: DataFrame, raw_bars: DataFrame) -> "Market":
+        calendar, n_symbols = run_concurrently(
+            bars.sparkSession,
+            lambda: market_calendar(raw_bars),
+            lambda: raw_bars.select("ts_code").distinct().count(),
+        )
         prices = (
             align_to_calendar(bars, calendar)
             .groupBy("ts_code")
             .agg(*named(days="sort_array(collect_list(struct(day, open, close)))"))
             .selectExpr("ts_code", "days.open AS opens", "days.close AS closes")
         )
-        return cls(calendar, prices)
+        return cls(calendar, prices, n_symbols)
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the prices are small enough to send to every executor."""
+        row_bytes = _BYTES_PER_SYMBOL + _BYTES_PER_DAY * len(self.calendar)
+        return self.n_symbols * row_bytes <= MAX_BROADCAST_BYTES
 
     def materialized(self) -> "Market":
         """The same market with its prices computed once, for use in several backtests."""
-        return Market(self.calendar, materialize(self.prices))
+        return replace(self, prices=materialize(self.prices))
 
     def attach_prices(self, listings: DataFrame, how: str) -> DataFrame:
         """Add each listed symbol's price arrays. Every portfolio may list the same symbol."""
+        if self.is_broadcast:
+            return listings.join(F.broadcast(self.prices), "ts_code", how)
         spread_by = ["portfolio_id", "day"]
         return salted_join(listings, self.prices, ["ts_code"], spread_by, how, FEW_SALTS)

@@ -24,10 +24,7 @@ REBALANCE_COLUMNS = ("portfolio_id", "trade_date", "ts_code", "weight")
 REBALANCE_KEY = ("portfolio_id", "day")
 PORTFOLIO_DAYS = Timeline("day", ["portfolio_id"])
 
-
-def join_by_rebalance(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-    """Join per-symbol rows to one row per rebalance. A single rebalance may span the market."""
-    return salted_join(rows, lookup, REBALANCE_KEY, ["ts_code"], how, FEW_SALTS)
+_NEXT_DAY = "get(days, int(array_position(days, day)))"
 
 
 def _signals(weights: DataFrame, calendar: Calendar) -> DataFrame:
@@ -43,10 +40,29 @@ def _listings(weights: DataFrame, calendar: Calendar, priority: str) -> DataFram
     return _signals(weights, calendar).groupBy(*REBALANCE_KEY, "ts_code").agg(*named(weight=weight))
 
 
-def _periods(weights: DataFrame, calendar: Calendar) -> DataFrame:
-    """One row per rebalance, with the ``next_day`` that ends it; past the calendar for the last."""
-    rebalances = _signals(weights, calendar).select(*REBALANCE_KEY).distinct()
-    return with_columns(rebalances, next_day=f"lead(day, 1, {len(calendar)}) {PORTFOLIO_DAYS.ordered}")
+def _with_schedule(rows: DataFrame, weights: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add all ``days`` on which the row's portfolio rebalances, and the ``width`` of its longest list.
+
+    With one row per portfolio rather than per rebalance, Spark can mostly broadcast the schedule.
+    """
+    schedule = (
+        _signals(weights, calendar)
+        .groupBy(*REBALANCE_KEY)
+        .agg(*named(width="count(*)"))
+        .groupBy("portfolio_id")
+        .agg(*named(width="max(width)", days="sort_array(collect_list(day))"))
+    )
+    return salted_join(rows, schedule, ["portfolio_id"], ["ts_code"], salts=FEW_SALTS)
+
+
+def holding_periods(weights: DataFrame, calendar: Calendar, priority: str) -> DataFrame:
+    """The listings with a weight, each with the ``next_day`` of rebalancing and the list ``width``.
+
+    After a portfolio's last rebalance, ``next_day`` is the length of the calendar.
+    """
+    held = _listings(weights, calendar, priority).where("weight <> 0")
+    scheduled = _with_schedule(held, weights, calendar)
+    return with_columns(scheduled, next_day=f"coalesce({_NEXT_DAY}, {len(calendar)})").drop("days")
 
 
 def rebalance_schedule(weights: DataFrame, calendar: Calendar) -> DataFrame:
@@ -74,56 +90,35 @@ def target_positions(
     priority: str = "seq",
 ) -> DataFrame:
     """Each listing's entry price and target share. Without a usable price, it stays in cash."""
-    priced = market.attach_prices(_listings(weights, market.calendar, priority), "left")
-    return priced.select(
+    calendar = market.calendar
+    return market.attach_prices(_listings(weights, calendar, priority), "left").selectExpr(
         "portfolio_id",
-        *named(signal_date=market.calendar.day("day - 1"), effective_date=market.calendar.day("day")),
+        f"{calendar.day('day - 1')} AS signal_date",
+        f"{calendar.day('day')} AS effective_date",
         "ts_code",
         "weight",
-        *named(
-            entry_price="opens[day]",
-            target_share=f"IF(opens[day] > 0, {double(exposure)} * weight, 0D)",
-        ),
-    )
-
-
-def holding_periods(weights: DataFrame, market: Market, priority: str = "seq") -> DataFrame:
-    """One row per position that is really taken, with its prices until the next rebalance.
-
-    ``exit_price`` is that rebalance's open or, for the last one, the final close. ``closes`` has
-    one entry for each day from ``day`` to the day before ``next_day``.
-    """
-    calendar = market.calendar
-    listings = _listings(weights, calendar, priority).where("weight <> 0")
-    periods = join_by_rebalance(listings, _periods(weights, calendar))
-    return (
-        market.attach_prices(periods, "inner")
-        .where("opens[day] > 0")
-        .selectExpr(
-            *REBALANCE_KEY,
-            "next_day",
-            "ts_code",
-            "weight",
-            "opens[day] AS entry_price",
-            f"IF(next_day < {len(calendar)}, opens[next_day], closes[next_day - 1]) AS exit_price",
-            "slice(closes, day + 1, next_day - day) AS closes",
-        )
+        "opens[day] AS entry_price",
+        f"IF(opens[day] > 0, {double(exposure)} * weight, 0D) AS target_share",
     )
 
 
 def rebalance_exits(weights: DataFrame, calendar: Calendar) -> DataFrame:
     """The symbols that a portfolio listed at its previous signal but not at this one."""
-    listed = _signals(weights, calendar).select(*REBALANCE_KEY, "ts_code").distinct()
-    of_symbol = Timeline("day", ["portfolio_id", "ts_code"])
-    relisted = with_columns(listed, listed_again=f"lead(day, 1, {len(calendar)}) {of_symbol.ordered}")
-    # A symbol that is listed again on the very next day cannot have been dropped in between.
-    candidates = relisted.where("listed_again > day + 1")
-    exits = join_by_rebalance(candidates, _periods(weights, calendar)).where("next_day < listed_again")
-    return exits.select(
+    # One row per portfolio and symbol, with at most one entry per backtest day.
+    symbols = (
+        _signals(weights, calendar)
+        .groupBy("portfolio_id", "ts_code")
+        .agg(*named(listed="sort_array(collect_set(day))"))
+    )
+    listings = _with_schedule(symbols, weights, calendar).selectExpr(
+        "*", "posexplode(listed) AS (number, day)"
+    )
+    periods = with_columns(listings, next_day=_NEXT_DAY, listed_again="get(listed, number + 1)")
+    return periods.where("NOT next_day <=> listed_again").selectExpr(
         "portfolio_id",
-        *named(signal_date=calendar.day("next_day - 1")),
+        f"{calendar.day('next_day - 1')} AS signal_date",
         "ts_code",
-        *named(previous_signal_date=calendar.day("day - 1")),
+        f"{calendar.day('day - 1')} AS previous_signal_date",
     )
 
 
@@ -133,5 +128,5 @@ def holdings_on_date(weights: DataFrame, day: date, priority: str = "seq") -> Da
     latest = known.groupBy("portfolio_id").agg(*named(trade_date="max(trade_date)"))
     keys = ["portfolio_id", "trade_date"]
     current = salted_join(known, latest, keys, ["ts_code", priority], how="left_semi")
-    listings = earliest_versions(current, [*keys, "ts_code"], priority)
-    return listings.select("portfolio_id", "ts_code", "trade_date", "weight")
+    first = earliest_versions(current, [*keys, "ts_code"], priority)
+    return first.select("portfolio_id", "ts_code", "trade_date", "weight")

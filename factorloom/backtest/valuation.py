@@ -18,17 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.backtest.market import Market
-from factorloom.backtest.schedule import (
-    PORTFOLIO_DAYS,
-    REBALANCE_KEY,
-    holding_periods,
-    join_by_rebalance,
-)
+from factorloom.backtest.positions import SHARD_KEY, attach_by_day, positions, sum_by_day
+from factorloom.backtest.schedule import PORTFOLIO_DAYS, REBALANCE_KEY
 from factorloom.functions.expressions import array_of, named, with_columns
 from factorloom.functions.numbers import double
 from factorloom.operators.rows import union_panels
 from factorloom.settings import DEFAULT_TERMS, Terms
-from factorloom.sources.scratch import materialize
 
 # A smaller change of a symbol's share is floating-point noise, not a trade.
 MIN_TRADED_SHARE = 1e-12
@@ -39,7 +34,6 @@ _PERIOD_GAIN = "weight * (exit_price / entry_price - 1)"
 class Backtest:
     """All portfolios of a rebalance table on one market. Splits and dividends are ignored.
 
-    Creating it prices and stores the positions, which every result and any terms then share.
     ``portfolios`` lists the ids to value, by default those in the table.
     """
 
@@ -51,9 +45,7 @@ class Backtest:
         portfolios: DataFrame | None = None,
     ) -> None:
         self.calendar = market.calendar
-        # With a rebalance's positions side by side, their days add up before the next shuffle.
-        positions = holding_periods(weights, market, priority).hint("rebalance", *REBALANCE_KEY)
-        self._positions = materialize(positions)
+        self._positions = positions(weights, market, priority)
         listed = weights if portfolios is None else portfolios
         self._portfolios = listed.select("portfolio_id").distinct()
 
@@ -64,19 +56,26 @@ class Backtest:
     def scenario_values(self, scenarios: Sequence[Terms]) -> DataFrame:
         """Daily values under several terms at once; ``scenario`` is the position in the list."""
         exposures = sorted({terms.exposure for terms in scenarios})
-        choices = array_of(
-            f"struct({double(terms.capital)} AS capital,"
-            f" {_step(terms, f'turnover_{exposures.index(terms.exposure)}')} AS step,"
-            f" 1 + {double(terms.exposure)} * gain AS growth)"
-            for terms in scenarios
+        ledger = self._ledger(exposures)
+        steps = {
+            f"compounded_{n}": _step(terms, f"turnover_{exposures.index(terms.exposure)}")
+            for n, terms in enumerate(scenarios)
+        }
+        values = array_of(
+            f"{double(terms.capital)} * compounded_{n} * (1 + {double(terms.exposure)} * gain)"
+            for n, terms in enumerate(scenarios)
         )
-        days = self._daily_ledger(exposures).repartition("portfolio_id")
-        steps = days.selectExpr(*REBALANCE_KEY, f"posexplode({choices}) AS (scenario, terms)")
-        return _compound(steps, "terms.step", "scenario").selectExpr(
-            "portfolio_id",
-            "scenario",
-            f"{self.calendar.day('day')} AS trade_date",
-            "terms.capital * compounded * terms.growth AS value",
+        # The ledger skips the days that a portfolio spends in cash, on which its value stays put.
+        until = f"lead(day, 1, {len(self.calendar)}) {PORTFOLIO_DAYS.ordered} - 1"
+        return (
+            with_columns(_compound(ledger, **steps), until=until, values=values)
+            .where("day <= until")
+            .selectExpr("portfolio_id", "values", "explode(sequence(day, until)) AS day")
+            .selectExpr(
+                "portfolio_id",
+                f"{self.calendar.day('day')} AS trade_date",
+                "posexplode(values) AS (scenario, value)",
+            )
         )
 
     def rebalance_trades(self, terms: Terms = DEFAULT_TERMS) -> DataFrame:
@@ -98,72 +97,72 @@ class Backtest:
     def profit_by_symbol(self, terms: Terms = DEFAULT_TERMS) -> DataFrame:
         """Each held symbol's profit and costs. Together they make up the portfolio's result."""
         traded = f"IF(abs(change) > {double(MIN_TRADED_SHARE)}, abs(change) * wealth, 0D)"
-        return (
-            self._funded_orders(terms)
-            .groupBy("portfolio_id", "ts_code")
-            .agg(
-                *named(
-                    n_periods="count_if(weight <> 0)",
-                    gross_profit=f"{double(terms.exposure)} * sum(period_gain * invested)",
-                    costs=f"{double(terms.commission + terms.slippage)} * sum({traded})",
-                )
+        symbols = self._funded_orders(terms).groupBy(*SHARD_KEY, "ts_code")
+        return symbols.agg(
+            *named(
+                n_periods="count(period_gain)",
+                gross_profit=f"{double(terms.exposure)} * sum(period_gain * last_invested)",
+                costs=f"{double(terms.commission + terms.slippage)} * sum({traded})",
             )
-        )
+        ).drop("n_shards", "shard")
 
     def _orders(self) -> DataFrame:
-        """One row per rebalance and symbol that is held before it, after it, or both."""
-        opening = (
-            f"struct(day, weight, 0D AS carried, entry_price AS price, {_PERIOD_GAIN} AS period_gain)"
-        )
-        closing = (
-            "struct(next_day AS day, 0D AS weight, weight * exit_price / entry_price AS carried,"
-            " exit_price AS price, 0D AS period_gain)"
-        )
-        sums = {name: f"sum({name})" for name in ("weight", "carried", "period_gain")}
-        orders = (
-            self._positions.selectExpr("portfolio_id", "ts_code", f"inline(array({opening}, {closing}))")
-            .where(f"day < {len(self.calendar)}")
-            .groupBy(*REBALANCE_KEY, "ts_code")
-            .agg(*named(price="max(price)", **sums))
+        """One row per rebalance and symbol: where a period ends, and where a new position starts.
+
+        The last period ends on a day past the calendar. It has a gain but no target weight, so
+        nothing is traded there.
+        """
+        sides = with_columns(self._positions, is_end="explode(array(true, false))")
+        return with_columns(
+            sides.where("is_end OR is_new"),
+            day="IF(is_end, next_day, day)",
+            price="IF(is_end, exit_price, entry_price)",
+            target=f"IF(is_end, IF(next_day < {len(self.calendar)}, next_weight, NULL), weight)",
+            carried="IF(is_end, weight * exit_price / entry_price, 0D)",
+            period_gain=f"IF(is_end, {_PERIOD_GAIN}, NULL)",
         )
-        drifts = self._positions.groupBy("portfolio_id", *named(day="next_day")).agg(
-            *named(drift=f"sum({_PERIOD_GAIN})")
-        )
-        return with_columns(join_by_rebalance(orders, drifts, "left"), drift="coalesce(drift, 0D)")
-
-    def _daily_ledger(self, exposures: Sequence[float]) -> DataFrame:
-        """Per portfolio and day: ``gain``, and on rebalances ``drift`` and a turnover per exposure."""
-        turnovers = {f"turnover_{n}": f"sum(abs({_change(x)}))" for n, x in enumerate(exposures)}
-        rebalances = self._orders().groupBy(*REBALANCE_KEY).agg(*named(drift="max(drift)", **turnovers))
-        gains = self._positions.selectExpr("*", "posexplode(closes) AS (held, close)").selectExpr(
-            "portfolio_id", "day + held AS day", "weight * (close / entry_price - 1) AS gain"
-        )
-        idle = self._portfolios.selectExpr(
-            "portfolio_id", f"posexplode(array_repeat(0D, {len(self.calendar)})) AS (day, gain)"
+
+    def _rebalance_sums(self, exposures: Sequence[float]) -> DataFrame:
+        """Per shard and rebalance: the ``drift`` up to it, and its turnover at each exposure."""
+        ends = with_columns(self._positions, day="next_day")
+        drifts = _add_shards(sum_by_day(ends, drift=_PERIOD_GAIN), "drift")
+        orders = attach_by_day(self._orders(), drifts, "drift")
+        turnovers = {f"turnover_{n}": f"abs({_change(x)})" for n, x in enumerate(exposures)}
+        return sum_by_day(orders, drift="period_gain", **turnovers)
+
+    def _ledger(self, exposures: Sequence[float]) -> DataFrame:
+        """Each portfolio's first day, and every day on which it holds or trades something."""
+        days = self._positions.selectExpr("*", "posexplode(closes) AS (held, close)")
+        gains = sum_by_day(with_columns(days, day="day + held"), gain="weight * (close / entry_price - 1)")
+        entries = union_panels(
+            with_columns(self._portfolios, day="0"), gains, self._rebalance_sums(exposures)
         )
-        totals = {name: f"coalesce(sum({name}), 0D)" for name in ("gain", "drift", *turnovers)}
-        return union_panels(idle, gains, rebalances).groupBy(*REBALANCE_KEY).agg(*named(**totals))
+        turnovers = (f"turnover_{n}" for n in range(len(exposures)))
+        return _add_shards(entries, "gain", "drift", *turnovers)
 
     def _funded_orders(self, terms: Terms) -> DataFrame:
-        """Orders with their ``change``, and the ``wealth`` before and ``invested`` after costs."""
-        orders = materialize(with_columns(self._orders(), change=_change(terms.exposure)))
-        rebalances = orders.groupBy(*REBALANCE_KEY).agg(
-            *named(drift="max(drift)", turnover="sum(abs(change))")
+        """Orders with their ``change``, the ``wealth`` at that open, and what was ``last_invested``."""
+        rebalances = _add_shards(self._rebalance_sums([terms.exposure]), "drift", "turnover_0")
+        invested = f"{double(terms.capital)} * lag(compounded, 1, 1D) {PORTFOLIO_DAYS.ordered}"
+        funds = with_columns(
+            _compound(rebalances, compounded=_step(terms, "turnover_0")),
+            last_invested=invested,
+            wealth=f"{invested} * (1 + {double(terms.exposure)} * drift)",
         )
-        capital = double(terms.capital)
-        before = f"lag(compounded, 1, 1D) {PORTFOLIO_DAYS.ordered}"
-        funds = _compound(rebalances, _step(terms, "turnover")).selectExpr(
-            *REBALANCE_KEY,
-            f"{capital} * {before} * (1 + {double(terms.exposure)} * drift) AS wealth",
-            f"{capital} * compounded AS invested",
-        )
-        return join_by_rebalance(orders, funds)
+        funded = attach_by_day(self._orders(), funds, "drift", "wealth", "last_invested")
+        return with_columns(funded, change=_change(terms.exposure))
+
+
+def _add_shards(sums: DataFrame, *columns: str) -> DataFrame:
+    """From sums per shard and day to sums per portfolio and day; 0 where there is nothing to add."""
+    totals = {name: f"coalesce(sum({name}), 0D)" for name in columns}
+    return sums.groupBy(*REBALANCE_KEY).agg(*named(n_shards="max(n_shards)", **totals))
 
 
 def _change(exposure: float) -> str:
     """Target share less current share. A portfolio that is worth nothing has no current shares."""
     x = double(exposure)
-    return f"{x} * (weight - coalesce(try_divide(carried, 1 + {x} * drift), 0D))"
+    return f"{x} * (target - coalesce(try_divide(carried, 1 + {x} * drift), 0D))"
 
 
 def _step(terms: Terms, turnover: str) -> str:
@@ -172,8 +171,8 @@ def _step(terms: Terms, turnover: str) -> str:
     return f"(1 + {double(terms.exposure)} * drift) * (1 - {cost_rate} * {turnover})"
 
 
-def _compound(rows: DataFrame, step: str, *keys: str) -> DataFrame:
-    """Add ``compounded``, the product of a portfolio's steps so far."""
-    days = Window.partitionBy("portfolio_id", *keys).orderBy("day")
+def _compound(rows: DataFrame, **steps: str) -> DataFrame:
+    """Add the running product of each step over a portfolio's days."""
+    days = Window.partitionBy("portfolio_id").orderBy("day")
     so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn("compounded", F.product(F.expr(step)).over(so_far))
+    return rows.withColumns({name: F.product(F.expr(sql)).over(so_far) for name, sql in steps.items()})
