@@ -16,7 +16,7 @@ from factorloom.functions.numbers import double, nan_to_null
 from factorloom.functions.windows import Timeline
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.rows import filter_date_range
-from factorloom.operators.skew import FEW_SALTS, salted_join
+from factorloom.operators.skew import FEW_SALTS, KeySet, salted_join
 from factorloom.operators.versions import earliest_versions
 from factorloom.settings import DEFAULT_TERMS
 
@@ -127,6 +127,6 @@ def holdings_on_date(weights: DataFrame, day: date, priority: str = "seq") -> Da
     known = filter_date_range(weights.select(*REBALANCE_COLUMNS, priority), None, day)
     latest = known.groupBy("portfolio_id").agg(*named(trade_date="max(trade_date)"))
     keys = ["portfolio_id", "trade_date"]
-    current = salted_join(known, latest, keys, ["ts_code", priority], how="left_semi")
+    current = KeySet.of(latest, *keys).keep(known)
     first = earliest_versions(current, [*keys, "ts_code"], priority)
     return first.select("portfolio_id", "ts_code", "trade_date", "weight")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from factorloom.columns import FACTOR_COLUMNS, MONTH_KEY
-from factorloom.operators import fundamentals
+from factorloom.operators.fundamentals import fundamental_factors
 from factorloom.operators.resample import (
     REPORT_EXTRA_MONTHS,
     Source,
@@ -45,11 +45,5 @@ def joined_months(extracts: Extracts) -> DataFrame:
 
 def build_factor_table(joined: DataFrame, *carried: str) -> DataFrame:
     """The 29 factors and the label for each joined month, after the key and any carried columns."""
-    return (
-        joined.transform(fundamentals.value_factors)
-        .transform(fundamentals.growth_factors)
-        .transform(fundamentals.financial_factors)
-        .transform(fundamentals.leverage_factors)
-        .transform(technical_factors)
-        .selectExpr(*MONTH_KEY, *carried, *FACTOR_COLUMNS)
-    )
+    factors = fundamental_factors(technical_factors(joined))
+    return factors.selectExpr(*MONTH_KEY, *carried, *FACTOR_COLUMNS)

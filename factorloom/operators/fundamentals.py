@@ -9,6 +9,9 @@ from factorloom.operators.resample import MONTHS
 
 EQUITY = "total_assets - total_liab"
 
+_GROWTH = {"eps_yoy": "basic_eps_yoy"}
+_SIZE = {"total_liabilities": "total_liab", "equity": EQUITY}
+
 
 @dataclass(frozen=True)
 class Fallback:
@@ -79,15 +82,20 @@ def value_factors(rows: DataFrame) -> DataFrame:
 
 def growth_factors(monthly: DataFrame) -> DataFrame:
     """Growth of profit and of earnings per share, and the returns on equity and on assets."""
-    return series_fallback(with_columns(monthly, eps_yoy="basic_eps_yoy"), "roe", "roa")
+    return series_fallback(with_columns(monthly, **_GROWTH), "roe", "roa")
 
 
 def financial_factors(monthly: DataFrame) -> DataFrame:
     """Size, liquidity and margins."""
-    sized = with_columns(monthly, total_liabilities="total_liab", equity=EQUITY)
+    sized = with_columns(monthly, **_SIZE)
     return series_fallback(sized, "current_ratio", "grossprofit_margin", "netprofit_margin")
 
 
 def leverage_factors(monthly: DataFrame) -> DataFrame:
     """Liabilities over assets and over equity."""
     return series_fallback(monthly, "debt_ratio", "debt_to_equity_ratio")
+
+
+def fundamental_factors(monthly: DataFrame) -> DataFrame:
+    """All four families, with one window for all the fallbacks."""
+    return series_fallback(with_columns(value_factors(monthly), **_GROWTH, **_SIZE), *FALLBACKS)

@@ -119,7 +119,12 @@ def apply_scaling(
 ) -> DataFrame:
     """Standardize rows by their group in a scaling table. Rows of other groups are dropped."""
     in_order = "array_sort(collect_list(struct(position, mean, scale)))"
-    lookup = scaling.groupBy(group).agg(*named(_mean=f"{in_order}.mean", _scale=f"{in_order}.scale"))
+    lookup = scaling.groupBy(group).agg(*named(_scaling=in_order))
     matched = salted_join(rows, lookup, [group], spread_by=["ts_code"])
-    scores = {f: z_score(f, f"_mean[{at}]", f"_scale[{at}]") for at, f in enumerate(fields)}
-    return with_columns(matched, **scores).selectExpr(*rows.columns)
+    # One loop over an array: spelled out per column, the code is too long for the JVM to compile.
+    score = z_score("value", "fitted.mean", "fitted.scale")
+    scored = with_columns(
+        matched, _scores=f"zip_with({array_of(fields)}, _scaling, (value, fitted) -> {score})"
+    )
+    scores = {field: f"_scores[{at}] AS {field}" for at, field in enumerate(fields)}
+    return scored.selectExpr(*(scores.get(column, column) for column in rows.columns))

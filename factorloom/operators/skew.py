@@ -1,8 +1,10 @@
 """Joins and running totals that stay parallel when one key holds much of the data."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.functions.expressions import named, with_columns
 from factorloom.functions.windows import Timeline
@@ -11,6 +13,9 @@ from factorloom.sources.scratch import materialize
 # For lookups that are not much smaller than the rows, where every further copy is expensive.
 FEW_SALTS = 2
 
+MAX_BROADCAST_KEY_BYTES = 64 * 2**20
+_BYTES_PER_KEY = 48
+
 
 def salted_join(
     rows: DataFrame,
@@ -34,6 +39,41 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct keys by which to filter large tables, stored and measured once.
+
+    A small set is broadcast, so the filtered rows do not move. A large one is joined with salt.
+    """
+
+    keys: DataFrame
+    is_broadcast: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> "KeySet":
+        """The distinct values of some columns."""
+        keys = materialize(rows.select(*columns).distinct())
+        lengths = " + ".join(f"octet_length(string({column}))" for column in columns)
+        n_bytes = keys.selectExpr(f"sum({_BYTES_PER_KEY} + {lengths})").first()[0] or 0
+        return cls(keys, n_bytes <= MAX_BROADCAST_KEY_BYTES)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys."""
+        return self._filter(rows, "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows with none of the keys."""
+        return self._filter(rows, "left_anti")
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        columns = self.keys.columns
+        if self.is_broadcast:
+            filtered = rows.join(F.broadcast(self.keys), columns, how)
+        else:
+            filtered = salted_join(rows, self.keys.hint("merge"), columns, ["*"], how, FEW_SALTS)
+        return filtered.select(*rows.columns)
+
+
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:

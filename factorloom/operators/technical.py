@@ -1,16 +1,18 @@
 """Returns and technical factors of the close.
 
 Periods are rows, so the same operators serve monthly and daily tables. Each adds columns to a table
-with one row per symbol and date, and all of them share one shuffle and one sort.
+with one row per symbol and date. One window lays a row's neighbouring prices side by side, and the
+factors are plain arithmetic on those. That is twice as fast as sliding frames, which Spark adds up
+anew for every row, and a missing price voids a rolling value by itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from factorloom.columns import FLAGS, LABEL, MOVING_AVERAGES, TRAILING_RETURN
 from factorloom.functions.expressions import with_columns
-from factorloom.functions.numbers import double, percent_change
+from factorloom.functions.numbers import double, nan_to_null, percent_change
 from factorloom.functions.windows import Timeline
 from factorloom.operators.resample import MONTHS
 from factorloom.operators.versions import DAY_KEY
@@ -23,34 +25,75 @@ RSI_PERIODS = 14
 # Averages of a flat price differ in their last bits, which must not count as a crossing.
 CROSS_TOLERANCE = 1e-9
 
+_NAN = "double('NaN')"
+_FORWARD_RETURN = {LABEL: percent_change("_ago0", "_next")}
+_TRAILING_RETURN = {TRAILING_RETURN: percent_change("_ago1", "_ago0")}
+_MOMENTUM = {"momentum": "_ago0 - _ago1"}
+_PRICE_CHANGES = _FORWARD_RETURN | _TRAILING_RETURN | _MOMENTUM
+
+
+def _evaluate(
+    rows: DataFrame, formulas: dict[str, str], n_prices: int, timeline: Timeline, price: str = "close"
+) -> DataFrame:
+    """Add formulas of the price n rows ago (``_ago<n>``), the ``_next`` one and the row ``_number``.
+
+    Within the formulas a missing price is NaN. That spreads like null but needs no null checks,
+    which would make the generated code too long for the JVM to compile.
+    """
+    neighbours = rows.selectExpr("*", f"coalesce({price}, {_NAN}) AS _ago0").selectExpr(
+        "*",
+        *(f"lag(_ago0, {n}, {_NAN}) {timeline.ordered} AS _ago{n}" for n in range(1, n_prices)),
+        f"lead(_ago0, 1, {_NAN}) {timeline.ordered} AS _next",
+        f"row_number() {timeline.ordered} AS _number",
+    )
+    results = (f"{nan_to_null(sql)} AS {name}" for name, sql in formulas.items())
+    return neighbours.selectExpr(*rows.columns, *results)
+
+
+def _total(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms)})"
+
+
+def _averages(periods: Sequence[int]) -> dict[str, str]:
+    return {f"ma{n}": f"{_total(f'_ago{ago}' for ago in range(n))} / {double(n)}" for n in periods}
+
+
+def _volatility(periods: int) -> dict[str, str]:
+    # Measured from the current price, the deviations lose no digits and are 0 for a flat price.
+    deviations = [f"(_ago{n} - _ago0)" for n in range(1, periods)]
+    squares = _total(f"pow({deviation}, 2D)" for deviation in deviations)
+    around_mean = f"{squares} - pow({_total(deviations)}, 2D) / {double(periods)}"
+    return {"volatility": f"sqrt(({around_mean}) / {double(periods - 1)})"}
+
+
+def _rsi(periods: int) -> dict[str, str]:
+    changes = [f"nanvl(_ago{n} - _ago{n + 1}, 0D)" for n in range(periods)]
+    moves = _total(f"abs({change})" for change in changes)
+    # The gains are half of the moves plus half of the net change.
+    index = f"50 + 50 * try_divide({_total(changes)}, {moves})"
+    return {"rsi": f"IF(_number >= {periods}, {index}, NULL)"}
+
 
 def forward_return(rows: DataFrame, timeline: Timeline = MONTHS, price: str = "close") -> DataFrame:
     """The label: the return to the next row, in percent."""
-    change = percent_change(price, f"lead({price}) {timeline.ordered}")
-    return with_columns(rows, **{LABEL: change})
+    return _evaluate(rows, _FORWARD_RETURN, 1, timeline, price)
 
 
 def trailing_return(rows: DataFrame, timeline: Timeline = MONTHS, price: str = "close") -> DataFrame:
     """The return since the previous row, in percent."""
-    change = percent_change(f"lag({price}) {timeline.ordered}", price)
-    return with_columns(rows, **{TRAILING_RETURN: change})
+    return _evaluate(rows, _TRAILING_RETURN, 2, timeline, price)
 
 
 def momentum(rows: DataFrame, timeline: Timeline = MONTHS) -> DataFrame:
     """The change since the previous row, as a price difference."""
-    return with_columns(rows, momentum=f"close - lag(close) {timeline.ordered}")
-
-
-def _of_full_window(aggregate: str, periods: int, timeline: Timeline) -> str:
-    window = timeline.last(periods)
-    return f"IF(count(close) {window} = {periods}, {aggregate}(close) {window}, NULL)"
+    return _evaluate(rows, _MOMENTUM, 2, timeline)
 
 
 def moving_averages(
     rows: DataFrame, timeline: Timeline = MONTHS, periods: Sequence[int] = AVERAGE_PERIODS
 ) -> DataFrame:
     """Simple means ``ma<n>`` of the close, null until there are n closes."""
-    return with_columns(rows, **{f"ma{n}": _of_full_window("avg", n, timeline) for n in periods})
+    return _evaluate(rows, _averages(periods), max(periods), timeline)
 
 
 def ma_cross_flags(rows: DataFrame, short: int = 3, longs: Sequence[int] = (9, 12)) -> DataFrame:
@@ -63,7 +106,7 @@ def rolling_volatility(
     rows: DataFrame, timeline: Timeline = MONTHS, periods: int = VOLATILITY_PERIODS
 ) -> DataFrame:
     """The sample standard deviation of the price level, null until the window is full."""
-    return with_columns(rows, volatility=_of_full_window("stddev_samp", periods, timeline))
+    return _evaluate(rows, _volatility(periods), periods, timeline)
 
 
 def rsi(rows: DataFrame, timeline: Timeline = MONTHS, periods: int = RSI_PERIODS) -> DataFrame:
@@ -71,31 +114,17 @@ def rsi(rows: DataFrame, timeline: Timeline = MONTHS, periods: int = RSI_PERIODS
 
     An unknown change counts as none. The index is null during warm-up and if nothing moved.
     """
-    changes = with_columns(rows, _change=f"coalesce(close - lag(close) {timeline.ordered}, 0D)")
-    window = timeline.last(periods)
-    share = f"try_divide(sum(greatest(_change, 0D)) {window}, sum(abs(_change)) {window})"
-    index = f"IF(row_number() {timeline.ordered} >= {periods}, 100 * {share}, NULL)"
-    return with_columns(changes, rsi=index).drop("_change")
-
-
-def price_changes(rows: DataFrame, timeline: Timeline = MONTHS) -> DataFrame:
-    """The label, the trailing return and momentum."""
-    return momentum(trailing_return(forward_return(rows, timeline), timeline), timeline)
+    return _evaluate(rows, _rsi(periods), periods + 1, timeline)
 
 
 def technical_factors(rows: DataFrame, timeline: Timeline = MONTHS) -> DataFrame:
-    """All returns, technical factors and flags."""
-    return (
-        rows.transform(price_changes, timeline)
-        .transform(moving_averages, timeline)
-        .transform(ma_cross_flags)
-        .transform(rolling_volatility, timeline)
-        .transform(rsi, timeline)
-    )
+    """All returns, technical factors and flags, from one window."""
+    rolling = _averages(AVERAGE_PERIODS) | _volatility(VOLATILITY_PERIODS) | _rsi(RSI_PERIODS)
+    return ma_cross_flags(_evaluate(rows, _PRICE_CHANGES | rolling, VOLATILITY_PERIODS, timeline))
 
 
 def daily_factors(bars: DataFrame) -> DataFrame:
     """The close, returns and technical factors of each bar. Days without a bar are skipped."""
     factors = technical_factors(bars.select(*DAY_KEY, "close"), Timeline("trade_date"))
-    changes = (LABEL, TRAILING_RETURN, "momentum")
-    return factors.select(*DAY_KEY, "close", *changes, *MOVING_AVERAGES, *FLAGS, "volatility", "rsi")
+    rolling = (*MOVING_AVERAGES, *FLAGS, "volatility", "rsi")
+    return factors.selectExpr(*DAY_KEY, "close", *_PRICE_CHANGES, *rolling)

@@ -25,13 +25,11 @@ def index_universe(index_weights: DataFrame, index_code: str) -> DataFrame:
 
 
 def restrict_to_universe(rows: DataFrame, universe: DataFrame) -> DataFrame:
-    """The rows of the listed symbols, for tables with at most one row per symbol and date."""
-    return rows.join(universe, "ts_code", "left_semi")
-
+    """The rows of the listed symbols, for tables with at most one row per symbol and date.
 
-def restrict_raw_to_universe(raw_rows: DataFrame, universe: DataFrame) -> DataFrame:
-    """The raw rows of the listed symbols. Repeats can make one symbol arbitrarily large."""
-    return salted_join(raw_rows, universe, ["ts_code"], spread_by=["seq"], how="left_semi")
+    Repeats can make a symbol of a raw table arbitrarily large; filter those by a ``KeySet``.
+    """
+    return rows.join(universe, "ts_code", "left_semi")
 
 
 def index_membership_spans(index_weights: DataFrame) -> DataFrame:

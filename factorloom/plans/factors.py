@@ -26,7 +26,12 @@ from factorloom.sources.catalog import (
 
 def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's return, last month's return and momentum, on unadjusted prices."""
-    return technical.price_changes(_monthly_close(spark, data_dir))
+    return (
+        _monthly_close(spark, data_dir)
+        .transform(technical.forward_return)
+        .transform(technical.trailing_return)
+        .transform(technical.momentum)
+    )
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:

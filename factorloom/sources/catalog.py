@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.functions.dates import parse_date
 from factorloom.functions.expressions import require_columns, with_columns
 from factorloom.functions.numbers import nan_to_null
+from factorloom.operators.rows import parse_dates
 
 
 @dataclass(frozen=True, eq=False)
@@ -136,5 +136,5 @@ def decode(rows: DataFrame, table: Table) -> DataFrame:
     """Parse the vendor's text dates; in researchers' tables, read NaN as null."""
     if table.from_vendor:
         dates = [column for column in table.identifiers if column.endswith("_date")]
-        return with_columns(rows, **{column: parse_date(column) for column in dates})
+        return parse_dates(rows, *dates)
     return with_columns(rows, **{field: nan_to_null(field) for field in table.fields})

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.functions.dates import ISO, parse_date
-from factorloom.functions.expressions import named, require_columns
+from factorloom.functions.expressions import named, require_columns, with_columns
 from factorloom.functions.numbers import finite
 
 # Quotes are doubled as in RFC 4180, and spaces at the ends of a field belong to it.
@@ -47,17 +47,22 @@ def scan_table_csv(
         **DIALECT,
     )
     require_columns(cells, types, path)
-    typed = {name: parse_cell(f"`{name}`", kind, date_pattern) for name, kind in types.items()}
-    return cells.select(*named(**typed))
+    return parse_cells(cells, types, date_pattern)
 
 
-def parse_cell(text: str, kind: str, date_pattern: str) -> str:
-    """Convert CSV text to a type. NaN and infinity become null; malformed text fails the job."""
+def parse_cells(cells: DataFrame, types: Mapping[str, str], date_pattern: str) -> DataFrame:
+    """Convert text columns. NaN and infinity become null; malformed text fails the job."""
+    typed = {name: _parse(f"`{name}`", kind, date_pattern) for name, kind in types.items()}
+    numbers = {name: finite(f"`{name}`") for name, kind in types.items() if kind == "double"}
+    return with_columns(cells.select(*named(**typed)), **numbers)
+
+
+def _parse(text: str, kind: str, date_pattern: str) -> str:
     if kind == "string":
         return text
-    text = f"nullif({text}, '')"
     if kind == "date":
-        return parse_date(text, date_pattern)
-    failure = f"raise_error(concat('Malformed {kind}: ', {text}))"
-    value = f"coalesce(try_cast({text} AS {kind}), IF({text} IS NULL, NULL, {failure}))"
-    return finite(value) if kind == "double" else value
+        value = parse_date(text, date_pattern)
+    else:
+        failure = f"raise_error(concat('Malformed {kind}: ', {text}))"
+        value = f"coalesce(try_cast({text} AS {kind}), {failure})"
+    return f"IF({text} <> '', {value}, NULL)"

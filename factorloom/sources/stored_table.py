@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorloom.operators.rows import union_panels
+from factorloom.operators.skew import KeySet
 from factorloom.sources.files import locate, read_json, write_json
-from factorloom.sources.scratch import materialize, scratch_scope
+from factorloom.sources.scratch import materialize
 
 PART = "part"
 
@@ -34,8 +36,8 @@ class StoredTable:
     place. Whoever opens the table next finishes a copy that was left open. One job at a time may
     use a table that is being updated.
 
-    ``partitioning`` is an integer expression of the rows' key. The first write records it, and the
-    recorded one applies from then on.
+    ``partitioning`` is an integer expression of the rows' key, which is never null. The first write
+    records it, and the recorded one applies from then on.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: str) -> None:
@@ -55,25 +57,19 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return self._scan(self.path, state).drop(PART)
 
-    def replace(self, rows: DataFrame, keys: Sequence[str] = ("ts_code",)) -> DataFrame:
-        """Store rows in place of all stored rows with one of their keys.
+    def replace(self, rows: DataFrame, keys: Sequence[str] = ("ts_code",)) -> None:
+        """Store rows in place of all stored rows with one of their keys."""
+        self._merge(rows, keys, lambda new, _stored: new)
 
-        Returns the content of the partitions that were written.
-        """
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            kept = stored.join(new.select(*keys).distinct(), list(keys), "left_anti")
-            return new.unionByName(kept, allowMissingColumns=True)
-
-        return self._merge(rows, combine)
-
-    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Merge rows in, with ``resolve`` picking the winners among new and stored versions.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Merge rows in, and return all rows that their keys now have.
 
-        If ``resolve`` ignores order and repeats, batches may come in any order and more than once.
-        Returns the content of the partitions that were written.
+        ``resolve`` picks the rows to keep among the new and stored ones of those keys. If it ignores
+        order and repeats, batches may come in any order and more than once.
         """
-        return self._merge(resolve(rows), lambda stored, new: resolve(stored.unionByName(new)))
+        return self._merge(resolve(rows), keys, lambda new, stored: resolve(new.unionByName(stored)))
 
     def update_columns(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the whole table through a function that keeps every row and its key."""
@@ -81,23 +77,31 @@ class StoredTable:
         self._commit(rows, self._open()["partitioning"])
 
     def _merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> DataFrame:
         state = self._open()
         if state is None:
             self._write(rows.withColumn(PART, F.expr(self._partitioning)), self.path, "static")
-            write_json(self.spark, self._state_path, _describe(rows, self._partitioning))
-            return self.read()
-
-        with scratch_scope(self.spark):
-            new = materialize(rows)
-            # At most one number per partition of the table.
-            parts = new.selectExpr(f"collect_set({state['partitioning']})").first()[0]
-            touched = F.expr(f"{PART} IN ({', '.join(map(str, parts))})" if parts else "false")
-            if parts:
-                stored = self._scan(self.path, state).where(touched).drop(PART)
-                self._commit(combine(stored, new), state["partitioning"])
-        return self._scan(self.path, self._open()).where(touched).drop(PART)
+            state = _describe(rows, self._partitioning)
+            write_json(self.spark, self._state_path, state)
+            return self._scan(self.path, state).drop(PART)
+
+        new = materialize(rows)
+        # At most one number per partition of the table.
+        parts = new.selectExpr(f"collect_set({state['partitioning']})").first()[0]
+        if not parts:
+            return new
+
+        def touched_partitions() -> DataFrame:
+            return self._scan(self.path, self._open()).where(F.col(PART).isin(parts)).drop(PART)
+
+        changed, stored = KeySet.of(new, *keys), touched_partitions()
+        merged = union_panels(combine(new, changed.keep(stored)), changed.drop(stored))
+        self._commit(merged, state["partitioning"])
+        return changed.keep(touched_partitions())
 
     def _commit(self, rows: DataFrame, partitioning: str) -> None:
         pending = f"_staging/{uuid.uuid4().hex}"

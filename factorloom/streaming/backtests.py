@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.backtest.performance import performance_report
 from factorloom.backtest.valuation import Backtest
-from factorloom.operators.skew import salted_join
 from factorloom.operators.versions import earliest_versions
 from factorloom.plans.inputs import backtest_market
 from factorloom.settings import DEFAULT_STUDY, DEFAULT_TERMS, Study, Terms
 from factorloom.sources.catalog import REBALANCE_WEIGHTS
-from factorloom.sources.scratch import materialize
 from factorloom.sources.store import Store
 from factorloom.sources.stored_table import by_hash
 from factorloom.streaming.arrivals import CATCH_UP, Pace, follow, read_arrivals
@@ -34,10 +32,8 @@ def stream_backtests(
     market = backtest_market(spark, data_dir, study).materialized()
 
     def evaluate(batch: DataFrame) -> None:
-        stored = listings.upsert(batch, _first_listings)
-        mentioned = materialize(batch.select("portfolio_id").distinct())
-        weights = salted_join(stored, mentioned, ["portfolio_id"], ["seq"], how="left_semi")
-        values = Backtest(weights, market, portfolios=mentioned).portfolio_value(terms)
+        weights = listings.upsert(batch, ["portfolio_id"], _first_listings)
+        values = Backtest(weights, market).portfolio_value(terms)
         reports.replace(performance_report(values, terms.capital), ["portfolio_id"])
 
     arrivals = read_arrivals(spark, data_dir, REBALANCE_WEIGHTS, pace)

@@ -35,7 +35,7 @@ def stream_price_feed(
     bars = read_arrivals(spark, data_dir, DAILY_BARS, pace)
 
     def merge(batch: DataFrame) -> None:
-        feed.upsert(restrict_to_universe(closing_bars(batch), universe), latest_versions)
+        feed.upsert(restrict_to_universe(closing_bars(batch), universe), DAY_KEY, latest_versions)
 
     follow(filter_date_range(bars, study.backtest_start, None), store, "price_feed", pace, merge)
     return project_price_feed(feed.read())
@@ -86,7 +86,7 @@ def stream_latest_signals(
 
     def publish(batch: DataFrame) -> None:
         closes = drop_missing_close(batch).select(*DAY_KEY, "close", "seq")
-        changed = recent.upsert(closes, _recent_closes)
+        changed = recent.upsert(closes, ["ts_code"], _recent_closes)
         signals.replace(_newest(daily_factors(changed), 1).drop(LABEL))
 
     follow(read_arrivals(spark, data_dir, DAILY_BARS, pace), store, "latest_signals", pace, publish)

@@ -32,7 +32,7 @@ def months(frame):
 
 
 def test_returns_and_momentum(closes):
-    changes = technical.price_changes(closes(A=[10, 12, 9, 0, 5]))
+    changes = technical.technical_factors(closes(A=[10, 12, 9, 0, 5]))
     assert column_of(changes, "predict_value", "month_end") == [20, -25, -100, None, None]
     assert column_of(changes, "shift_predict_value", "month_end") == [None, 20, -25, -100, None]
     assert column_of(changes, "momentum", "month_end") == [None, 2, -3, -9, 5]

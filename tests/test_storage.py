@@ -9,7 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from factorloom.operators.versions import latest_versions
+from factorloom.operators.versions import DAY_KEY, latest_versions
 from factorloom.plans import factor_table, ingest, monthly
 from factorloom.plans.definitions import sql_definition
 from factorloom.sources.catalog import DAILY_BARS, read_table
@@ -67,10 +67,10 @@ def test_upserts_commute_and_leave_other_partitions_alone(spark, frame, tmp_path
     ]
     for number, order in enumerate(permutations(batches)):
         table = StoredTable(spark, f"{tmp_path}/{number}", by_year("trade_date"))
-        table.upsert(old, latest_versions)
+        table.upsert(old, DAY_KEY, latest_versions)
         untouched = sorted(Path(table.path, "part=2022").iterdir())
         for batch in (*order, order[0]):
-            table.upsert(batch, latest_versions)
+            table.upsert(batch, DAY_KEY, latest_versions)
         assert rows_of(table.read(), "seq", "close") == [(1, 1), (4, 4), (9, None)]
         assert sorted(Path(table.path, "part=2022").iterdir()) == untouched
 
