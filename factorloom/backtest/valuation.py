@@ -94,6 +94,24 @@ class Backtest:
             f"{traded_value} * {double(terms.slippage)} AS slippage",
         )
 
+    def position_history(self, terms: Terms = DEFAULT_TERMS) -> DataFrame:
+        """The units held in every period, and their profit. ``exit_date`` is null in the last one."""
+        invested = f"{double(terms.exposure)} * last_invested"
+        return (
+            self._funded_orders(terms)
+            .where("is_end")
+            .selectExpr(
+                "portfolio_id",
+                "ts_code",
+                f"{self.calendar.day('entry_day')} AS entry_date",
+                f"{self.calendar.day('day')} AS exit_date",
+                f"{invested} * weight / entry_price AS units",
+                "entry_price",
+                "exit_price",
+                f"{invested} * period_gain AS gross_profit",
+            )
+        )
+
     def profit_by_symbol(self, terms: Terms = DEFAULT_TERMS) -> DataFrame:
         """Each held symbol's profit and costs. Together they make up the portfolio's result."""
         traded = f"IF(abs(change) > {double(MIN_TRADED_SHARE)}, abs(change) * wealth, 0D)"
@@ -115,6 +133,7 @@ class Backtest:
         sides = with_columns(self._positions, is_end="explode(array(true, false))")
         return with_columns(
             sides.where("is_end OR is_new"),
+            entry_day="day",
             day="IF(is_end, next_day, day)",
             price="IF(is_end, exit_price, entry_price)",
             target=f"IF(is_end, IF(next_day < {len(self.calendar)}, next_weight, NULL), weight)",

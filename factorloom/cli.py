@@ -8,6 +8,7 @@ from dataclasses import fields
 from datetime import date
 
 from factorloom.jobs import all_jobs
+from factorloom.operators.rows import slice_by_key
 from factorloom.session import start_session
 from factorloom.settings import Study, Terms
 from factorloom.sources.store import Store
@@ -32,6 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--out-dir", help="where to save the result and the job's tables")
+        command.add_argument("--symbol", help="show this symbol's rows; all rows are still saved")
         command.add_argument("--master", help="the Spark master, if not run through spark-submit")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in _SETTINGS:
@@ -59,4 +61,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(spark, **given)
     if options["out_dir"]:
         result = Store(spark, options["out_dir"]).save(result, f"results/{options['job']}")
-    result.show()
+    slice_by_key(result, options["symbol"]).show()

@@ -77,6 +77,13 @@ def rebalance_trades(
     return _backtest(spark, data_dir, study).rebalance_trades(terms)
 
 
+def position_history(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, terms: Terms = DEFAULT_TERMS
+) -> DataFrame:
+    """How many units of each symbol every portfolio held between two rebalances."""
+    return _backtest(spark, data_dir, study).position_history(terms)
+
+
 def profit_by_symbol(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, terms: Terms = DEFAULT_TERMS
 ) -> DataFrame:
@@ -106,6 +113,13 @@ def drawdown(
     return performance.drawdown(portfolio_value(spark, data_dir, study, terms))
 
 
+def drawdown_episodes(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, terms: Terms = DEFAULT_TERMS
+) -> DataFrame:
+    """Every stretch that a portfolio spent below its peak."""
+    return performance.drawdown_episodes(portfolio_value(spark, data_dir, study, terms))
+
+
 def return_summary(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, terms: Terms = DEFAULT_TERMS
 ) -> DataFrame:

@@ -32,6 +32,11 @@ class Table:
         numbers = dict.fromkeys(self.fields, "double")
         return {**self.identifiers, **numbers, "seq": "bigint", **fetched}
 
+    @property
+    def text_dates(self) -> list[str]:
+        """The columns that a vendor delivers as yyyyMMdd text."""
+        return [name for name in self.identifiers if self.from_vendor and name.endswith("_date")]
+
     def path(self, data_dir: str) -> str:
         """The table's Parquet file, or folder of Parquet files."""
         return f"{data_dir}/{self.name}.parquet"
@@ -135,6 +140,5 @@ def check_schema(rows: DataFrame, table: Table) -> None:
 def decode(rows: DataFrame, table: Table) -> DataFrame:
     """Parse the vendor's text dates; in researchers' tables, read NaN as null."""
     if table.from_vendor:
-        dates = [column for column in table.identifiers if column.endswith("_date")]
-        return parse_dates(rows, *dates)
+        return parse_dates(rows, *table.text_dates)
     return with_columns(rows, **{field: nan_to_null(field) for field in table.fields})

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.functions.dates import ISO, parse_date
-from factorloom.functions.expressions import named, require_columns, with_columns
+from factorloom.functions.expressions import require_columns, with_columns
 from factorloom.functions.numbers import finite
 
 # Quotes are doubled as in RFC 4180, and spaces at the ends of a field belong to it.
@@ -47,14 +47,14 @@ def scan_table_csv(
         **DIALECT,
     )
     require_columns(cells, types, path)
-    return parse_cells(cells, types, date_pattern)
+    return parse_cells(cells.select(*types), types, date_pattern)
 
 
 def parse_cells(cells: DataFrame, types: Mapping[str, str], date_pattern: str) -> DataFrame:
     """Convert text columns. NaN and infinity become null; malformed text fails the job."""
     typed = {name: _parse(f"`{name}`", kind, date_pattern) for name, kind in types.items()}
     numbers = {name: finite(f"`{name}`") for name, kind in types.items() if kind == "double"}
-    return with_columns(cells.select(*named(**typed)), **numbers)
+    return with_columns(with_columns(cells, **typed), **numbers)
 
 
 def _parse(text: str, kind: str, date_pattern: str) -> str:

@@ -39,7 +39,7 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: Table, pace: Pace)
         column: f"coalesce({column}, raise_error('A {table.name} row has no {column}'))"
         for column in ("ts_code", "seq", table.date_column if table.from_vendor else "portfolio_id")
     }
-    return decode(with_columns(rows, **checks), table)
+    return decode(with_columns(rows, **checks), table).drop("fetched_at")
 
 
 def follow(

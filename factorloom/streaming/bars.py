@@ -83,11 +83,11 @@ def stream_latest_signals(
     """Keep every symbol's newest daily technical factors current."""
     store = Store(spark, out_dir)
     recent, signals = store.table("recent_closes"), store.table("latest_signals")
+    bars = drop_missing_close(read_arrivals(spark, data_dir, DAILY_BARS, pace))
 
-    def publish(batch: DataFrame) -> None:
-        closes = drop_missing_close(batch).select(*DAY_KEY, "close", "seq")
+    def publish(closes: DataFrame) -> None:
         changed = recent.upsert(closes, ["ts_code"], _recent_closes)
         signals.replace(_newest(daily_factors(changed), 1).drop(LABEL))
 
-    follow(read_arrivals(spark, data_dir, DAILY_BARS, pace), store, "latest_signals", pace, publish)
+    follow(bars.select(*DAY_KEY, "close", "seq"), store, "latest_signals", pace, publish)
     return signals.read()

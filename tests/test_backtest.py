@@ -123,7 +123,11 @@ def test_every_scenario_matches_a_walk_through_the_days(spark, odd_dir):
 def test_the_report_saves_its_details_once(spark, odd_dir, tmp_path):
     for _ in range(2):
         backtest_report(spark, odd_dir, str(tmp_path))
-    details = {"daily_values": "daily_returns", "trades": "rebalance_trades", "annual_returns": "annual_returns"}
+    details = {
+        "daily_values": "daily_returns",
+        "trades": "rebalance_trades",
+        "annual_returns": "annual_returns",
+    }
     for output, definition in details.items():
         saved = spark.read.parquet(f"{tmp_path}/backtest/{output}")
         expected = run_sql(sql_definition(definition), odd_dir)

@@ -1,13 +1,16 @@
 """CSV tables and per-symbol files."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
 from factorloom.plans.ingest import build_daily_price, index_universe
+from factorloom.plans.monthly import quarterly_to_monthly
 from factorloom.sources.by_symbol import read_by_symbol, scan_symbol_csv, write_by_symbol
+from factorloom.sources.catalog import INCOME_STATEMENTS, INDEX_WEIGHTS
 from factorloom.sources.csv_tables import scan_table_csv, write_table_csv
+from factorloom.sources.importing import import_downloads
 from tests.comparing import rows_of
 
 BAR_TYPES = {"trade_date": "date", "close": "double", "seq": "bigint"}
@@ -110,3 +113,22 @@ def test_the_universe_and_the_price_table_are_saved_as_csv(spark, odd_dir, tmp_p
     assert len(lines) == n_bars
     assert lines == sorted(lines)
     assert lines[0].startswith("2021-02-")
+
+
+def test_imported_downloads_keep_the_order_of_their_lines(spark, tmp_path):
+    header = "ts_code,ann_date,end_date,revenue,operate_profit,n_income"
+    files = {
+        "income/000001.XA.csv": f"{header}\n000001.XA,,20230331,1,2,3\n000001.XA,,20230331,4,,6\n",
+        "income/000002.XA.csv": f"unused,{header}\nx,000002.XA,20230420,20230331,7,8,9\n",
+        "members.csv": "index_code,con_code,trade_date,weight\nMAIN.IX,000002.XA,20230331,1.5\n",
+    }
+    (tmp_path / "income").mkdir()
+    folder, data_dir = write_files(tmp_path, files), str(tmp_path / "tables")
+    paths = {INCOME_STATEMENTS: f"{folder}/income", INDEX_WEIGHTS: f"{folder}/members.csv"}
+    import_downloads(spark, paths, data_dir, datetime(2023, 5, 1))
+
+    assert rows_of(index_universe(spark, data_dir)) == [("000002.XA",)]
+    assert rows_of(quarterly_to_monthly(spark, data_dir).where("month_end = '2023-05-31'")) == [
+        ("000001.XA", "2023-05-31", 4, 2, 6),
+        ("000002.XA", "2023-05-31", 7, 8, 9),
+    ]
