@@ -1,7 +1,7 @@
 """The positions that a rebalance table leads to, laid out so that one shuffle serves a backtest.
 
 A portfolio's positions lie together, so their sums shrink before they leave the task. A portfolio
-can be as wide as the market, though, and is therefore cut by symbol into shards of bounded size.
+can be as wide as the market, though, and is therefore cut by symbol into shards.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,9 @@ from factorloom.functions.windows import Timeline
 
 SYMBOLS_PER_SHARD = 200
 
+# Enough to spread one portfolio over any cluster. Beyond this its shards grow instead.
+MAX_SHARDS = 20_000
+
 # With the shard count in the key, all readers of the shuffle need the same columns and can share it.
 SHARD_KEY = ("portfolio_id", "n_shards", "shard")
 
@@ -26,7 +29,7 @@ def positions(weights: DataFrame, market: Market, priority: str = "seq") -> Data
     """
     periods = with_columns(
         holding_periods(weights, market.calendar, priority),
-        n_shards=f"int(ceil(width / {SYMBOLS_PER_SHARD}))",
+        n_shards=f"int(least(ceil(width / {SYMBOLS_PER_SHARD}), {MAX_SHARDS}))",
     )
     periods = with_columns(periods, shard="pmod(hash(ts_code), n_shards)").drop("width")
     if market.is_broadcast:

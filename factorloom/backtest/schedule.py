@@ -41,14 +41,14 @@ def _listings(weights: DataFrame, calendar: Calendar, priority: str) -> DataFram
 
 
 def _with_schedule(rows: DataFrame, weights: DataFrame, calendar: Calendar) -> DataFrame:
-    """Add all ``days`` on which the row's portfolio rebalances, and the ``width`` of its longest list.
+    """Add all ``days`` on which the row's portfolio rebalances, and its lists' rough ``width``.
 
     With one row per portfolio rather than per rebalance, Spark can mostly broadcast the schedule.
     """
     schedule = (
         _signals(weights, calendar)
         .groupBy(*REBALANCE_KEY)
-        .agg(*named(width="count(*)"))
+        .agg(*named(width="approx_count_distinct(ts_code, 0.25)"))
         .groupBy("portfolio_id")
         .agg(*named(width="max(width)", days="sort_array(collect_list(day))"))
     )

@@ -16,8 +16,9 @@ def parse_date(text: str, pattern: str = COMPACT) -> str:
     if pattern == COMPACT:
         # Arithmetic is three times as fast as the general parser, and every raw row comes by here.
         number = f"try_cast({text} AS INT)"
+        all_digits = f"({number} >= 10000000 OR string({text}) RLIKE '^[0-9]{{8}}')"
         parsed = (
-            f"IF(octet_length(string({text})) = 8 AND ascii(string({text})) >= ascii('0'),"
+            f"IF(octet_length(string({text})) = 8 AND {all_digits},"
             f" make_date({number} DIV 10000, {number} DIV 100 % 100, {number} % 100), NULL)"
         )
     else:

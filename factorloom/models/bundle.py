@@ -34,7 +34,7 @@ class ModelBundle:
         return cls(scaler, *models)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write one JSON file, replacing an earlier one in a single step."""
+        """Write one JSON file, replacing an earlier one."""
         trees, kernel = _as_lists(self.trees), _as_lists(self.kernel)
         write_json(spark, path, {"scaler": asdict(self.scaler), "trees": trees, "kernel": kernel})
 

@@ -39,6 +39,11 @@ class MLlibLearner:
 
     regressor: Estimator
 
+    def __repr__(self) -> str:
+        """The settings without MLlib's random id, so that a resumed run recognizes them."""
+        settings = sorted((param.name, value) for param, value in self.regressor.extractParamMap().items())
+        return f"MLlibLearner({type(self.regressor).__name__}, {settings})"
+
     def fit(self, training: TrainingSet) -> MLlibModels:
         """Fit one model per fold, each to all rows of that fold."""
         rows = materialize(training.rows)

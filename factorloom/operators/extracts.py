@@ -1,6 +1,6 @@
 """From a set of vendor extracts to the monthly factor table."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -14,10 +14,27 @@ from factorloom.operators.resample import (
     resample_together,
 )
 from factorloom.operators.technical import technical_factors
-from factorloom.sources.catalog import DAILY_BARS, STATEMENT_TABLES, Table
+from factorloom.sources.catalog import (
+    BALANCE_SHEETS,
+    DAILY_BARS,
+    FIN_INDICATORS,
+    INCOME_STATEMENTS,
+    STATEMENT_TABLES,
+    VALUATION_RATIOS,
+    Table,
+)
 
 Extracts = Mapping[Table, DataFrame]
 
+# The fields that factors are made of. The other extracts only decide which months a symbol has.
+FACTOR_INPUTS = (
+    "close",
+    *VALUATION_RATIOS,
+    *FIN_INDICATORS.fields,
+    *INCOME_STATEMENTS.fields,
+    *BALANCE_SHEETS.fields,
+)
+
 
 def monthly_table(rows: DataFrame, table: Table) -> DataFrame:
     """One extract at month-ends."""
@@ -25,21 +42,19 @@ def monthly_table(rows: DataFrame, table: Table) -> DataFrame:
     return resample(rows, table.fields)
 
 
-def joined_months(extracts: Extracts) -> DataFrame:
-    """All fields of the extracts, for the symbols and months that every one of them covers.
+def joined_months(extracts: Extracts, only: Collection[str] | None = None) -> DataFrame:
+    """The extracts' fields, or ``only`` some, for the symbols and months that all extracts cover.
 
     If bars are among them, ``trade_date`` is the symbol's last day with a bar so far: that is just
     one more last known value, and saves a second pass over the bars.
     """
-    sources = [
-        Source(
-            rows,
-            (*table.fields, "trade_date") if table is DAILY_BARS else table.fields,
-            table.date_column,
-            REPORT_EXTRA_MONTHS if table in STATEMENT_TABLES else 0,
-        )
-        for table, rows in extracts.items()
-    ]
+    sources = []
+    for table, rows in extracts.items():
+        fields = [field for field in table.fields if only is None or field in only]
+        if table is DAILY_BARS:
+            fields.append("trade_date")
+        extra_months = REPORT_EXTRA_MONTHS if table in STATEMENT_TABLES else 0
+        sources.append(Source(rows, fields, table.date_column, extra_months))
     return resample_together(sources)
 
 

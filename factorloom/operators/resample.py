@@ -112,6 +112,14 @@ class Source:
     extra_months: int = 0
 
 
+def _months_of(source: Source, fields: Sequence[str]) -> DataFrame:
+    """The source's last values per month. Without fields, only its first and last month matter."""
+    if fields:
+        return last_in_month(source.rows, fields, source.date_column)
+    ends = f"explode(array(last_day(min({source.date_column})), last_day(max({source.date_column}))))"
+    return source.rows.groupBy("ts_code").agg(*named(month_end=ends))
+
+
 def resample_together(sources: Sequence[Source]) -> DataFrame:
     """Resample several tables and keep the months that all of them have, without a join.
 
@@ -124,8 +132,7 @@ def resample_together(sources: Sequence[Source]) -> DataFrame:
     for number, source in enumerate(sources):
         own = [field for field in source.fields if field not in fields]
         fields.extend(own)
-        months = last_in_month(source.rows, source.fields, source.date_column)
-        parts.append(months.selectExpr(*MONTH_KEY, f"{1 << number}L AS _sources", *own))
+        parts.append(_months_of(source, own).selectExpr("*", f"{1 << number}L AS _sources"))
         own_month = f"IF(bit_get(_sources, {number}) = 1, month_end, NULL)"
         stops.append(month_end_after(f"max({own_month}) {MONTHS.whole}", source.extra_months))
 

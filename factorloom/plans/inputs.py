@@ -1,12 +1,12 @@
 """The views of the input tables that several jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.backtest.market import Market
 from factorloom.operators.calendar import Calendar, market_calendar
-from factorloom.operators.extracts import Extracts, build_factor_table, joined_months
+from factorloom.operators.extracts import FACTOR_INPUTS, Extracts, build_factor_table, joined_months
 from factorloom.operators.panel import study_rows
 from factorloom.operators.rows import filter_date_range
 from factorloom.operators.universe import index_universe
@@ -51,18 +51,25 @@ def read_period(
     return index_universe(snapshots, study.index_code), dict(zip(tables, extracts))
 
 
-def universe_months(universe: DataFrame, extracts: Extracts) -> DataFrame:
+def universe_months(
+    universe: DataFrame, extracts: Extracts, only: Collection[str] | None = None
+) -> DataFrame:
     """The joined months of the universe, whose symbols are distinct.
 
     An inner join stays where it is written, after the one shuffle by symbol. Spark would push a
     semi join down into every one of the extracts.
     """
-    return joined_months(extracts).join(universe, "ts_code")
+    return joined_months(extracts, only).join(universe, "ts_code")
+
+
+def universe_factors(universe: DataFrame, extracts: Extracts, *carried: str) -> DataFrame:
+    """The factor table of the universe, straight from the extracts."""
+    return build_factor_table(universe_months(universe, extracts, FACTOR_INPUTS), *carried)
 
 
 def dated_factors(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    """The factor table with each month's ``trade_date``, straight from the extracts."""
-    return build_factor_table(universe_months(*read_period(spark, data_dir, study)), "trade_date")
+    """The factor table with each month's ``trade_date``."""
+    return universe_factors(*read_period(spark, data_dir, study), "trade_date")
 
 
 def study_panel(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:

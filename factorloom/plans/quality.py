@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.columns import MONTH_KEY
 from factorloom.operators import fundamentals, quality
 from factorloom.operators.panel import study_rows
 from factorloom.plans.inputs import read_period, read_whole, universe_months
 from factorloom.session import run_concurrently
 from factorloom.settings import DEFAULT_STUDY, Study
-from factorloom.sources.catalog import DAILY_BARS, EXTRACTS, REBALANCE_WEIGHTS, read_table
+from factorloom.sources.catalog import DAILY_BARS, EXTRACTS, FIN_INDICATORS, REBALANCE_WEIGHTS, read_table
 from factorloom.sources.scratch import materialize
 from factorloom.sources.store import Store
 
@@ -39,11 +38,11 @@ def check_rebalance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_coverage(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How many months of each universe symbol survive the nine-table join and the warm-up."""
     universe, extracts = read_period(spark, data_dir, study)
-    months = universe_months(universe, extracts)
-    joined = materialize(months.select(*MONTH_KEY, "trade_date", "close"))
+    joined = materialize(universe_months(universe, extracts, only=["close"]))
     return quality.join_coverage(universe, extracts, joined, study_rows(joined, study))
 
 
 def fallback_usage(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Which symbols' ratios were rebuilt from statements, and so are fractions, not percentages."""
-    return fundamentals.fallback_usage(universe_months(*read_period(spark, data_dir, study)))
+    months = universe_months(*read_period(spark, data_dir, study), only=FIN_INDICATORS.fields)
+    return fundamentals.fallback_usage(months)

@@ -1,7 +1,11 @@
-"""Small control files on any file system that Spark can reach."""
+"""Small control files on any file system that Spark can reach.
+
+Not every file system can replace a file in one step. Each file is therefore written twice, first as
+a copy. Wherever a job stops, one of the two is whole.
+"""
 
 import json
-import uuid
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -15,31 +19,34 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a JSON file, or None if there is no such file."""
+    """The content of a JSON file, or None if none was ever written whole."""
+    content = _read(spark, path)
+    if content is None:
+        content = _read(spark, f"{path}.copy")
+        if content is not None:
+            _write(spark, path, content)
+    return content
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a JSON file such that a stop leaves either the old content or the new."""
+    _write(spark, f"{path}.copy", content)
+    _write(spark, path, content)
+
+
+def _read(spark: SparkSession, path: str) -> Any:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
+    with closing(file_system.open(location)) as stream:
+        data = bytes(stream.readAllBytes())
     try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+        return json.loads(data)
+    except json.JSONDecodeError:
+        return None
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a JSON file in one step, so that a reader never sees a part of it."""
-    file_system, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft)
-    try:
+def _write(spark: SparkSession, path: str, content: Any) -> None:
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
         stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
-
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    if file_system.exists(hadoop.Path(path)):
-        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-        context.rename(draft, hadoop.Path(path), options)
-    elif not file_system.rename(draft, hadoop.Path(path)):
-        raise OSError(f"Could not write {path}")

@@ -27,7 +27,7 @@ def test_dates_parse_from_text_and_numbers(frame):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize("text", ["20230229", "20231301", "2023-1-5", "2023015", " 2230105", "", "soon"])
+@pytest.mark.parametrize("text", ["20230229", "20231301", "2023-1-5", "2023015", " 2230105", "2230105 ", ""])
 def test_malformed_dates_fail_in_any_mode(frame, with_settings, ansi, text):
     with_settings({"spark.sql.ansi.enabled": ansi})
     with pytest.raises(PySparkException):

@@ -13,6 +13,7 @@ from factorloom.operators.versions import DAY_KEY, latest_versions
 from factorloom.plans import factor_table, ingest, monthly
 from factorloom.plans.definitions import sql_definition
 from factorloom.sources.catalog import DAILY_BARS, read_table
+from factorloom.sources.files import read_json
 from factorloom.sources.scratch import materialize, scratch_scope, shared_folder
 from factorloom.sources.stored_table import StoredTable, by_hash, by_year
 from tests import made_up
@@ -90,6 +91,21 @@ def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, frame, tmp_pa
     assert rows_of(table.read(), "ts_code", "close") == [("A", 7), ("B", 2)]
 
 
+def test_a_stop_while_a_control_file_is_written_leaves_old_or_new_content(spark, tmp_path):
+    path, copy = tmp_path / "state.json", tmp_path / "state.json.copy"
+    # Made up for the test: files cut short, as by a killed job.
+    for main_text, copy_text, expected in [
+        (None, '{"n": ', None),
+        ('{"n": 1}', '{"n": ', {"n": 1}),
+        ("", '{"n": 2}', {"n": 2}),
+    ]:
+        copy.write_text(copy_text)
+        if main_text is not None:
+            path.write_text(main_text)
+        assert read_json(spark, str(path)) == expected
+    assert path.read_text() == '{"n": 2}'
+
+
 def test_a_failed_update_leaves_the_table_as_it_was(spark, frame, tmp_path):
     table = StoredTable(spark, str(tmp_path / "table"), by_hash(spark, "ts_code"))
     with pytest.raises(FileNotFoundError):
