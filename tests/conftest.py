@@ -9,12 +9,16 @@ from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparing")
 
+SMALL_JOBS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    session = start_session("local[*]", SMALL_JOBS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
