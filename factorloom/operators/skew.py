@@ -34,7 +34,9 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the lookup")
-    salted = with_columns(rows, _salt=f"int(pmod(xxhash64({', '.join(spread_by)}), {salts}))")
+    # For a nullable salt Spark adds a filter, and rows and lookup could no longer share a shuffle.
+    salt = f"coalesce(pmod(xxhash64({', '.join(spread_by)}), {salts}), 0)"
+    salted = with_columns(rows, _salt=f"int({salt})")
     copies = with_columns(lookup, _salt=f"explode(sequence(0, {salts - 1}))")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

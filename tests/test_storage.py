@@ -132,6 +132,13 @@ def test_running_a_job_again_changes_nothing(spark, odd_dir, tmp_path, job):
     assert_same_table(again, run_sql(sql_definition(job.__name__), odd_dir))
 
 
+def test_refreshing_a_dated_factor_table_keeps_it_dated(spark, odd_dir, tmp_path):
+    factor_table.snap_factor_dates(spark, odd_dir, str(tmp_path))
+    factor_table.refresh_factor_table(spark, odd_dir, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/factors").drop("part", "refreshed")
+    assert_same_table(stored.toArrow(), run_sql(sql_definition("snap_factor_dates"), odd_dir))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         path = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
