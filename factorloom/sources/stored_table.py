@@ -84,29 +84,28 @@ class StoredTable:
     ) -> DataFrame:
         state = self._open()
         if state is None:
-            self._write(rows.withColumn(PART, F.expr(self._partitioning)), self.path, "static")
+            _write(_grouped(rows, self._partitioning), self.path, "static")
             state = _describe(rows, self._partitioning)
             write_json(self.spark, self._state_path, state)
             return self._scan(self.path, state).drop(PART)
 
-        new = materialize(rows)
+        new, partitioning = materialize(rows), state["partitioning"]
         # At most one number per partition of the table.
-        parts = new.selectExpr(f"collect_set({state['partitioning']})").first()[0]
+        parts = new.selectExpr(f"collect_set({partitioning})").first()[0]
         if not parts:
             return new
 
         def touched_partitions() -> DataFrame:
             return self._scan(self.path, self._open()).where(F.col(PART).isin(parts)).drop(PART)
 
-        changed, stored = KeySet.of(new, *keys), touched_partitions()
-        merged = union_panels(combine(new, changed.keep(stored)), changed.drop(stored))
-        self._commit(merged, state["partitioning"])
-        return changed.keep(touched_partitions())
+        new_keys, stored = KeySet.of(new, *keys), touched_partitions()
+        self._commit(union_panels(combine(new, new_keys.keep(stored)), new_keys.drop(stored)), partitioning)
+        return new_keys.keep(touched_partitions())
 
     def _commit(self, rows: DataFrame, partitioning: str) -> None:
         pending = f"_staging/{uuid.uuid4().hex}"
         staging = f"{self.path}/{pending}"
-        self._write(rows.withColumn(PART, F.expr(partitioning)), staging, "static")
+        _write(_grouped(rows, partitioning), staging, "static")
         state = _describe(rows, partitioning, pending)
         write_json(self.spark, self._state_path, state)
         self._publish(state)
@@ -120,19 +119,22 @@ class StoredTable:
         return state
 
     def _publish(self, state: dict) -> None:
-        self._write(self._scan(f"{self.path}/{state['pending']}", state), self.path, "dynamic")
+        _write(self._scan(f"{self.path}/{state['pending']}", state), self.path, "dynamic")
         write_json(self.spark, self._state_path, {**state, "pending": None})
 
     def _scan(self, path: str, state: dict) -> DataFrame:
         schema = StructType.fromJson(state["schema"]).add(PART, "integer")
         return self.spark.read.schema(schema).parquet(path)
 
-    @staticmethod
-    def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        # Staged files are grouped already. Otherwise, group by partition and split the large ones.
-        grouped = rows if overwrite_mode == "dynamic" else rows.hint("rebalance", PART)
-        writer = grouped.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, mode="overwrite", partitionBy=PART)
+
+def _grouped(rows: DataFrame, partitioning: str) -> DataFrame:
+    """Rows with their partition, brought together into few files of even size."""
+    return rows.withColumn(PART, F.expr(partitioning)).hint("rebalance", PART)
+
+
+def _write(grouped: DataFrame, path: str, overwrite_mode: str) -> None:
+    writer = grouped.write.option("partitionOverwriteMode", overwrite_mode)
+    writer.parquet(path, mode="overwrite", partitionBy=PART)
 
 
 def _describe(rows: DataFrame, partitioning: str, pending: str | None = None) -> dict:

@@ -76,6 +76,14 @@ def test_upserts_commute_and_leave_other_partitions_alone(spark, frame, tmp_path
         assert sorted(Path(table.path, "part=2022").iterdir()) == untouched
 
 
+def test_small_updates_do_not_pile_up_small_files(spark, frame, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "table"), by_year("trade_date"))
+    for number in range(6):
+        table.upsert(frame(BARS, (str(number), "2023-01-02", 1, number)), DAY_KEY, latest_versions)
+    assert table.read().count() == 6
+    assert len(table.read().inputFiles()) <= 2
+
+
 def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, frame, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path / "table"), by_hash(spark, "ts_code", 1))
     table.replace(frame(BARS, ("A", "2023-01-02", 1, 1), ("B", "2023-01-02", 2, 2)))
