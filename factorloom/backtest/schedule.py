@@ -36,6 +36,7 @@ def _signals(weights: DataFrame, calendar: Calendar) -> DataFrame:
 
 def _listings(weights: DataFrame, calendar: Calendar, priority: str) -> DataFrame:
     """One row per rebalance and symbol. A missing weight counts as 0."""
+    require_columns(weights, [priority], "The rebalance table")
     weight = f"coalesce({nan_to_null(f'min_by(weight, {priority})')}, 0D)"
     return _signals(weights, calendar).groupBy(*REBALANCE_KEY, "ts_code").agg(*named(weight=weight))
 

@@ -5,18 +5,21 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 
 from factorloom.jobs import all_jobs
 from factorloom.operators.rows import slice_by_key
 from factorloom.session import start_session
 from factorloom.settings import Study, Terms
+from factorloom.sources.catalog import EXTRACTS, INDEX_WEIGHTS
+from factorloom.sources.importing import import_downloads
 from factorloom.sources.store import Store
 from factorloom.streaming.arrivals import Pace
 
 # A job with one of these parameters gets an option for each of its fields.
 _SETTINGS = {"study": Study, "terms": Terms, "pace": Pace}
 _PARSERS = {date: date.fromisoformat, int | None: int, str | None: str}
+_VENDOR_TABLES = (INDEX_WEIGHTS, *EXTRACTS)
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
@@ -24,17 +27,28 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     parser.add_argument(flag, type=_PARSERS.get(kind, kind), default=default, help="default: %(default)s")
 
 
+def _add_command(commands: argparse.Action, name: str, purpose: str) -> argparse.ArgumentParser:
+    command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+    command.add_argument("data_dir", help="the folder of the input tables")
+    command.add_argument("--master", help="the Spark master, if not run through spark-submit")
+    return command
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
+    """One subcommand per job, and one to import CSV downloads."""
     parser = argparse.ArgumentParser(prog="factorloom", description="Equity factor research on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+
+    command = _add_command(commands, "import_downloads", inspect.getdoc(import_downloads))
+    command.set_defaults(run=_import)
+    for table in _VENDOR_TABLES:
+        _add_option(command, table.name, str, None)
+
     for name, job in all_jobs().items():
-        purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the folder of the input tables")
+        command = _add_command(commands, name, inspect.getdoc(job))
+        command.set_defaults(run=_run_job)
         command.add_argument("--out-dir", help="where to save the result and the job's tables")
         command.add_argument("--symbol", help="show this symbol's rows; all rows are still saved")
-        command.add_argument("--master", help="the Spark master, if not run through spark-submit")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in _SETTINGS:
                 for field in fields(_SETTINGS[parameter.name]):
@@ -44,12 +58,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, save its result under ``--out-dir`` if given, and show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("factorloom").setLevel(logging.INFO)
+def _import(options: dict) -> None:
+    paths = {table: options[table.name] for table in _VENDOR_TABLES if options[table.name]}
+    import_downloads(start_session(options["master"]), paths, options["data_dir"], datetime.now())
 
+
+def _run_job(options: dict) -> None:
+    """Run one job, save its result under ``--out-dir`` if given, and show its first rows."""
     job, given = all_jobs()[options["job"]], {}
     for name in inspect.signature(job).parameters:
         if name in _SETTINGS:
@@ -62,3 +77,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options["out_dir"]:
         result = Store(spark, options["out_dir"]).save(result, f"results/{options['job']}")
     slice_by_key(result, options["symbol"]).show()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("factorloom").setLevel(logging.INFO)
+    options["run"](options)

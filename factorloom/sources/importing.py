@@ -1,9 +1,10 @@
-"""Turning a vendor's CSV downloads into the input tables that the jobs read."""
+"""Turning CSV files, from a vendor or a researcher, into the tables that the jobs read."""
 
 from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.functions.dates import COMPACT
 from factorloom.functions.expressions import with_columns
@@ -40,3 +41,12 @@ def import_downloads(
         read_download(spark, paths[table], table, fetched_at).write.parquet(table.path(data_dir))
 
     map_concurrently(spark, convert, paths)
+
+
+def read_rebalance_csv(spark: SparkSession, path: str, portfolio_id: str) -> DataFrame:
+    """One portfolio's file of ``trade_date``, ``ts_code`` and ``weight``, ready for a backtest.
+
+    Of a symbol's lines on one date, the first counts.
+    """
+    rows = scan_table_csv(spark, path, {"trade_date": "date", "ts_code": "string", "weight": "double"})
+    return rows.withColumns({"portfolio_id": F.lit(portfolio_id), "seq": F.monotonically_increasing_id()})

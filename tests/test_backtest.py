@@ -9,10 +9,11 @@ import pytest
 from factorloom import Terms
 from factorloom.backtest.market import Market
 from factorloom.backtest.performance import annual_returns, performance_report
-from factorloom.backtest.schedule import rebalance_exits
+from factorloom.backtest.schedule import rebalance_exits, target_positions
 from factorloom.backtest.valuation import Backtest
 from factorloom.plans.backtests import backtest_report, cost_sweep
 from factorloom.plans.definitions import sql_definition
+from factorloom.sources.importing import read_rebalance_csv
 from tests import made_up
 from tests.comparing import assert_same_table, column_of, rows_of, run_sql
 from tests.day_by_day import portfolio_values
@@ -58,6 +59,12 @@ def test_a_worked_portfolio(market, weights):
     assert sum(row.gross_profit - row.costs for row in profits) == pytest.approx(values[-1] - 1000)
 
 
+def test_the_first_line_of_a_rebalance_file_counts(spark, market, tmp_path):
+    (tmp_path / "mine.csv").write_text(f"trade_date,ts_code,weight\n{DAYS[0]},A,0.2\n{DAYS[0]},A,0.9\n")
+    targets = target_positions(read_rebalance_csv(spark, f"{tmp_path}/mine.csv", "it's mine"), market)
+    assert rows_of(targets, "portfolio_id", "effective_date", "weight") == [("it's mine", DAYS[1], 0.2)]
+
+
 def test_a_ruined_portfolio_stays_at_zero(market, weights):
     backtest = Backtest(weights((0, "BUST", 1), (1, "A", 1)), market)
     values = backtest.portfolio_value(Terms(capital=1000, exposure=1))

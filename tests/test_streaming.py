@@ -1,5 +1,8 @@
 """Streams end with the same table however their rows are ordered, batched or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -33,7 +36,8 @@ def deliver(folder, name, part):
     order = np.random.default_rng(0).permutation(len(rows))
     (folder / f"{name}.parquet").mkdir(exist_ok=True)
     chosen = np.split(order, [len(rows) // 2, len(rows) - 3])[part]
-    pq.write_table(rows.take(chosen), folder / f"{name}.parquet" / f"{part}.parquet")
+    pq.write_table(rows.take(chosen), folder / "in_transit")
+    (folder / "in_transit").rename(folder / f"{name}.parquet" / f"{part}.parquet")
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -63,6 +67,26 @@ def test_a_stream_resumes_after_a_stop(spark, odd_dir, tmp_path, monkeypatch, jo
     assert_same_table(deliver_and_run(2).toArrow(), expected)
 
 
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, odd_dir, tmp_path):
+    deliver(tmp_path, "daily_bars", 0)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_month_end_bars, spark, str(tmp_path), pace=Pace(None, "1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for part in (1, 2):
+                query.processAllAvailable()
+                deliver(tmp_path, "daily_bars", part)
+            # The first call may end on a look at the folder from just before the last delivery.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    expected = run_sql(sql_definition("stream_month_end_bars"), odd_dir)
+    assert_same_table(running.result().toArrow(), expected)
+
+
 def test_a_file_without_a_declared_column_stops_the_stream(spark, tmp_path):
     bars = made_up.market()["daily_bars"].drop_columns("seq")
     with pytest.raises(StreamingQueryException, match="has no seq"):
