@@ -16,7 +16,8 @@ class Timeline:
     keys: Sequence[str] = ("ts_code",)
 
     def _over(self, frame: str = "") -> str:
-        return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {self.order} {frame})"
+        partition = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
+        return f"OVER ({partition} ORDER BY {self.order} {frame})"
 
     @property
     def ordered(self) -> str:
@@ -37,7 +38,3 @@ class Timeline:
     def whole(self) -> str:
         """All rows of the series."""
         return self._over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-
-    def last(self, n_rows: int) -> str:
-        """The last ``n_rows`` rows, the current one included."""
-        return self._over(f"ROWS BETWEEN {n_rows - 1} PRECEDING AND CURRENT ROW")
