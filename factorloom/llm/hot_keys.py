@@ -1,0 +1,41 @@
+"""Bringing a group's totals or a lookup's values to rows, when one key may hold most of the rows.
+
+Every row gets one of 64 salts. A key's values are copied only to the salts that its rows really have, so
+a rare key costs one copy, while a hot key is spread over 64 tasks, which adaptive execution may split further.
+Keys must not be null.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from factorloom.functions.expressions import named, with_columns
+
+_SALTS_IN_USE = "bit_or(shiftleft(1L, _salt))"
+
+
+def with_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, having: str = "true", **totals: str
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window would. Groups that fail ``having`` are left out."""
+    salted = _salted(rows, spread_by)
+    groups = salted.groupBy(*keys).agg(*named(_salts=_SALTS_IN_USE, **totals)).where(having)
+    return salted.join(_per_salt(groups), [*keys, "_salt"]).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a lookup of any size that has few rows per key."""
+    salted = _salted(rows, spread_by)
+    wanted = salted.groupBy(*keys).agg(*named(_salts=_SALTS_IN_USE)).join(lookup, list(keys))
+    return salted.join(_per_salt(wanted), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return with_columns(rows, _salt=f"int(xxhash64({spread_by}) & 63)")
+
+
+def _per_salt(groups: DataFrame) -> DataFrame:
+    salts = "filter(sequence(0, 63), salt -> bit_get(_salts, salt) = 1)"
+    return with_columns(groups, _salt=f"explode({salts})").drop("_salts")
