@@ -15,6 +15,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A Parquet file up to this size usually is a single row group, which only one task can read.
 ROW_GROUP_BYTES = 128 * 2**20
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents", key: str = "doc_id") -> DataFrame:
     """Read a table of texts. One that is a single small file is dealt out to all cores by its key."""
@@ -42,6 +44,11 @@ def decodable(column: str = "text") -> Column:
     return F.make_valid_utf8(text_or_empty(column)).alias(column)
 
 
+def group_key(name: Column) -> Column:
+    """A form of a name that is never null, so that it joins. It sorts by code point, with null last."""
+    return F.coalesce(F.concat(F.lit("0"), name.cast("string")), F.lit("1"))
+
+
 def identified(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """``doc_id`` as a long and some further columns, of the rows that have a ``doc_id``."""
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), *columns)
@@ -55,12 +62,15 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``build`` returns, and remove the intermediate tables that it made on the way."""
-    outside = copy_context()
-    with scratch_scope(spark):
-        return outside.run(materialize, build())
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Store what ``build`` returns, and free the disk that it took on the way.
+
+    Its intermediate tables go at the end. Its shuffle files go as soon as the table that they fed is written,
+    instead of whenever the application next collects garbage.
+    """
+    outside, setting = copy_context(), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            return outside.run(materialize, build())
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, setting)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.corpus import split_words, stored_result, text_or_empty
+from factorloom.llm.corpus import group_key, split_words, stored_result, text_or_empty
 from factorloom.operators.skew import running_totals, salted_join
 from factorloom.sources.scratch import materialize
 
@@ -53,7 +53,7 @@ def plan_copies(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     sized = docs.select(
         "doc_id",
         F.struct("*").alias("row"),
-        _source_key(F.col("source")).alias("source_key"),
+        group_key(F.col("source")).alias("source_key"),
         F.size(split_words(text_or_empty())).cast("long").alias("size"),
     )
     rates = stored_result(docs.sparkSession, lambda: _source_rates(materialize(sized.drop("row")), mixture))
@@ -67,11 +67,6 @@ def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     return planned.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _source_key(source: Column) -> Column:
-    """A name that is never null, and sorts by code point with the null source last."""
-    return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
-
-
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return salted_join(rows, sources, ["source_key"], ["doc_id"], salts=SOURCE_SALTS)
 
@@ -96,7 +91,7 @@ def _source_rates(sizes: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _weigh(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
-        names = F.array(*(_source_key(F.lit(name)) for name in weights))
+        names = F.array(*(group_key(F.lit(name)) for name in weights))
         by_name = F.map_from_arrays(names, F.lit([float(weight) for weight in weights.values()]))
         return sources.withColumn("weight", F.coalesce(by_name[F.col("source_key")], F.lit(0.0)))
     ranked = running_totals(sources.withColumn("n", F.lit(1)), [], ["source_key"], ["n"])

@@ -6,8 +6,32 @@ from pyspark.sql import functions as F
 from factorloom.llm.corpus import read_corpus
 from factorloom.llm.exact_dedup import find_copies
 from factorloom.llm.html_extraction import extract_main_text
+from factorloom.llm.language_model import train_language_model
 from factorloom.llm.mixing import plan_copies
+from factorloom.llm.near_dedup import near_duplicate_classes
+from factorloom.llm.packing import pack_documents
+from factorloom.llm.perplexity import judge_by_perplexity
 from factorloom.llm.quality_rules import LINE_RESULTS, MEASURES, judge_documents
+from factorloom.llm.substring_dedup import remove_repeats
+from factorloom.llm.toxicity import fit_toxicity, score_toxicity
+from factorloom.operators.skew import KeySet
+
+# The fifth of the documents whose labels the toxicity model never sees, to measure it on.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity score and prediction, and whether its label was held out of training."""
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(f"NOT ({HELD_OUT})")))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its perplexity under a model of all documents labelled as good, and whether it is kept."""
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    trusted = KeySet.of(labels.where("quality = 1"), "doc_id").keep(docs.select("doc_id", "text"))
+    return judge_by_perplexity(docs, train_language_model(trusted))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +54,31 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document: where it lies in the document and in its sequence, and a checksum of its ids."""
+    pieces = pack_documents(read_corpus(spark, data_dir))
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the least ``doc_id`` of its class of near duplicates, and whether that is its own."""
+    return near_duplicate_classes(read_corpus(spark, data_dir))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page: its main text and that text's length in code points."""
     extracted = extract_main_text(read_corpus(spark, data_dir, "pages", "page_id"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the bytes and spans that it loses to earlier documents, and a digest of what remains."""
+    return remove_repeats(read_corpus(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
