@@ -1,7 +1,7 @@
 """Any MLlib regressor as a learner for the walk-forward folds."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
@@ -15,8 +15,8 @@ from factorloom.session import map_concurrently
 from factorloom.sources.scratch import materialize
 
 
-def _vectors_of_fold(rows: DataFrame, fold: int) -> DataFrame:
-    return rows.where(f"fold = {fold}").withColumn("vector", array_to_vector("features"))
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("vector", array_to_vector("features"))
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,8 @@ class MLlibModels:
         """Add a ``prediction`` from each row's ``features``, by the model of its ``fold``."""
         if not self.models:
             return with_columns(rows, prediction=double(None))
-        folds = (model.transform(_vectors_of_fold(rows, n)) for n, model in enumerate(self.models))
+        vectors = _with_vectors(rows)
+        folds = (model.transform(vectors.where(f"fold = {n}")) for n, model in enumerate(self.models))
         return union_panels(*folds).drop("vector")
 
 
@@ -46,11 +47,11 @@ class MLlibLearner:
 
     def fit(self, training: TrainingSet) -> MLlibModels:
         """Fit one model per fold, each to all rows of that fold."""
-        rows = materialize(training.rows)
+        stored = replace(training, rows=materialize(training.rows))
 
         def fit_fold(fold: int) -> Transformer:
             regressor = self.regressor.copy().setFeaturesCol("vector")
-            return regressor.fit(_vectors_of_fold(rows, fold))
+            return regressor.fit(_with_vectors(stored.fold_rows(fold)))
 
         folds = range(len(training.sizes))
-        return MLlibModels(map_concurrently(rows.sparkSession, fit_fold, folds))
+        return MLlibModels(map_concurrently(stored.rows.sparkSession, fit_fold, folds))

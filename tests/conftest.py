@@ -33,6 +33,11 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return made_up.write_tables(made_up.market(), tmp_path_factory.mktemp("odd"))
