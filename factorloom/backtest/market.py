@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.expressions import named
 from factorloom.operators.calendar import Calendar, market_calendar
 from factorloom.operators.prices import align_to_calendar, bars_from_price_feed, closing_bars
-from factorloom.operators.skew import FEW_SALTS, salted_join
+from factorloom.operators.skew import look_up
 from factorloom.session import run_concurrently
 from factorloom.sources.scratch import materialize
 
@@ -71,5 +71,4 @@ class Market:
         """Add each listed symbol's price arrays. Every portfolio may list the same symbol."""
         if self.is_broadcast:
             return listings.join(F.broadcast(self.prices), "ts_code", how)
-        spread_by = ["portfolio_id", "day"]
-        return salted_join(listings, self.prices, ["ts_code"], spread_by, how, FEW_SALTS)
+        return look_up(listings, self.prices, ["ts_code"], "portfolio_id, day", how)

@@ -1,37 +1,26 @@
-"""The positions that a rebalance table leads to, laid out so that one shuffle serves a backtest.
+"""The positions that a rebalance table leads to.
 
-A portfolio's positions lie together, so their sums shrink before they leave the task. A portfolio
-can be as wide as the market, though, and is therefore cut by symbol into shards.
+The positions of one shard of a portfolio lie together, so their sums shrink before they leave the task.
 """
 
 from pyspark.sql import DataFrame
 
 from factorloom.backtest.market import Market
-from factorloom.backtest.schedule import holding_periods
-from factorloom.functions.expressions import named, with_columns
+from factorloom.backtest.schedule import listing_periods
+from factorloom.functions.expressions import with_columns
 from factorloom.functions.windows import Timeline
 
-SYMBOLS_PER_SHARD = 200
+SHARD_KEY = ("portfolio_id", "shard")
 
-# Enough to spread one portfolio over any cluster. Beyond this its shards grow instead.
-MAX_SHARDS = 20_000
 
-# With the shard count in the key, all readers of the shuffle need the same columns and can share it.
-SHARD_KEY = ("portfolio_id", "n_shards", "shard")
-
-
-def positions(weights: DataFrame, market: Market, priority: str = "seq") -> DataFrame:
+def positions(stored_listings: DataFrame, market: Market) -> DataFrame:
     """One row per symbol and period in which a portfolio holds it, from ``day`` to ``next_day``.
 
     ``exit_price`` is the open of ``next_day`` or, in the last period, the final close. ``closes``
     are those of the period's days. ``next_weight`` is the symbol's weight in the following period,
     and ``is_new`` tells that it was not held in the one before.
     """
-    periods = with_columns(
-        holding_periods(weights, market.calendar, priority),
-        n_shards=f"int(least(ceil(width / {SYMBOLS_PER_SHARD}), {MAX_SHARDS}))",
-    )
-    periods = with_columns(periods, shard="pmod(hash(ts_code), n_shards)").drop("width")
+    periods = listing_periods(stored_listings, market.calendar).where("weight <> 0")
     if market.is_broadcast:
         priced = _priced(periods.repartition(*SHARD_KEY), market)
     else:
@@ -56,25 +45,3 @@ def _priced(periods: DataFrame, market: Market) -> DataFrame:
         f"IF({is_last}, closes[next_day - 1], opens[next_day]) AS exit_price",
         "slice(closes, day + 1, next_day - day) AS closes",
     )
-
-
-def sum_by_day(rows: DataFrame, **sums: str) -> DataFrame:
-    """Add up expressions of position rows per shard and ``day``, where they lie."""
-    totals = {name: f"sum({value})" for name, value in sums.items()}
-    return rows.groupBy(*SHARD_KEY, "day").agg(*named(**totals))
-
-
-def attach_by_day(rows: DataFrame, rebalances: DataFrame, *columns: str) -> DataFrame:
-    """Give position rows some columns of their portfolio's rebalance on ``day``; null without one.
-
-    A portfolio's rebalances go to each of its shards as one map, so the positions do not move.
-    """
-    entries = f"map_from_entries(collect_list(struct(day, struct({', '.join(columns)}))))"
-    lookup = (
-        rebalances.groupBy("portfolio_id")
-        .agg(*named(n_shards="max(n_shards)", _by_day=entries))
-        .selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
-        .hint("shuffle_hash")
-    )
-    matched = with_columns(rows.join(lookup, list(SHARD_KEY), "left"), _match="_by_day[day]")
-    return matched.selectExpr(*rows.columns, "_match.*")

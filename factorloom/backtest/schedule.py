@@ -9,6 +9,7 @@ Internally, ``day`` is the calendar number of the day on which a signal takes ef
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.backtest.market import Market
 from factorloom.functions.expressions import named, require_columns, with_columns
@@ -16,60 +17,76 @@ from factorloom.functions.numbers import double, nan_to_null
 from factorloom.functions.windows import Timeline
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.rows import filter_date_range
-from factorloom.operators.skew import FEW_SALTS, KeySet, salted_join
+from factorloom.operators.skew import KeySet
 from factorloom.operators.versions import earliest_versions
 from factorloom.settings import DEFAULT_TERMS
+from factorloom.sources.scratch import materialize
 
 REBALANCE_COLUMNS = ("portfolio_id", "trade_date", "ts_code", "weight")
 REBALANCE_KEY = ("portfolio_id", "day")
 PORTFOLIO_DAYS = Timeline("day", ["portfolio_id"])
 
-_NEXT_DAY = "get(days, int(array_position(days, day)))"
+# A portfolio can be as wide as the market, and is therefore cut by symbol into shards.
+SYMBOLS_PER_SHARD = 200
 
+# Enough to spread one portfolio over any cluster. Beyond this its shards grow instead.
+MAX_SHARDS = 20_000
+
+# Only the largest portfolios are cut, which bounds their broadcast list. No other holds 0.01% of the listings.
+MAX_SHARDED_PORTFOLIOS = 10_000
 
-def _signals(weights: DataFrame, calendar: Calendar) -> DataFrame:
-    """The rows that take effect: those dated on any backtest day but the last."""
-    require_columns(weights, REBALANCE_COLUMNS, "The rebalance table")
-    dated = with_columns(weights, day=f"{calendar.number('trade_date')} + 1")
-    return dated.where(f"day < {len(calendar)}")
 
+def listings(weights: DataFrame, calendar: Calendar, priority: str) -> DataFrame:
+    """One row per rebalance and symbol. A missing weight counts as 0.
 
-def _listings(weights: DataFrame, calendar: Calendar, priority: str) -> DataFrame:
-    """One row per rebalance and symbol. A missing weight counts as 0."""
+    A portfolio's rows that take no effect become one row without ``day``, so that no portfolio goes missing.
+    """
     require_columns(weights, [priority], "The rebalance table")
     weight = f"coalesce({nan_to_null(f'min_by(weight, {priority})')}, 0D)"
-    return _signals(weights, calendar).groupBy(*REBALANCE_KEY, "ts_code").agg(*named(weight=weight))
+    rows = with_columns(_dated(weights, calendar), ts_code="IF(day IS NULL, NULL, ts_code)")
+    return rows.groupBy(*REBALANCE_KEY, "ts_code").agg(*named(weight=weight))
 
 
-def _with_schedule(rows: DataFrame, weights: DataFrame, calendar: Calendar) -> DataFrame:
-    """Add all ``days`` on which the row's portfolio rebalances, and its lists' rough ``width``.
+def _dated(weights: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add ``day`` to the rows that take effect: those dated on any backtest day but the last."""
+    require_columns(weights, REBALANCE_COLUMNS, "The rebalance table")
+    return with_columns(weights, day=f"nullif({calendar.number('trade_date')} + 1, {len(calendar)})")
 
-    With one row per portfolio rather than per rebalance, Spark can mostly broadcast the schedule.
+
+def listing_periods(stored_listings: DataFrame, calendar: Calendar) -> DataFrame:
+    """The listings that take effect, with ``n_shards``, ``shard`` and the ``next_day`` of rebalancing.
+
+    After a portfolio's last rebalance, ``next_day`` is the length of the calendar.
     """
-    schedule = (
-        _signals(weights, calendar)
-        .groupBy(*REBALANCE_KEY)
-        .agg(*named(width="approx_count_distinct(ts_code, 0.25)"))
-        .groupBy("portfolio_id")
-        .agg(*named(width="max(width)", days="sort_array(collect_list(day))"))
+    listed = stored_listings.where("day IS NOT NULL")
+    rebalances = listed.groupBy(*REBALANCE_KEY).agg(*named(width="count(*)"))
+    portfolios = rebalances.groupBy("portfolio_id").agg(
+        *named(n_shards=f"int(least(ceil(max(width) / {SYMBOLS_PER_SHARD}), {MAX_SHARDS}))", n_rows="sum(width)")
     )
-    return salted_join(rows, schedule, ["portfolio_id"], ["ts_code"], salts=FEW_SALTS)
+    wide = portfolios.where("n_shards > 1").orderBy(F.desc("n_rows"), "portfolio_id").limit(MAX_SHARDED_PORTFOLIOS)
 
+    def with_shard_count(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(wide.drop("n_rows")), "portfolio_id", "left").fillna({"n_shards": 1})
 
-def holding_periods(weights: DataFrame, calendar: Calendar, priority: str) -> DataFrame:
-    """The listings with a weight, each with the ``next_day`` of rebalancing and the list ``width``.
+    linked = with_columns(rebalances, next_day=f"lead(day, 1, {len(calendar)}) {PORTFOLIO_DAYS.ordered}")
+    sharded = with_columns(with_shard_count(listed), shard="pmod(hash(ts_code), n_shards)")
+    return attach_by_day(sharded, with_shard_count(linked), "next_day")
 
-    After a portfolio's last rebalance, ``next_day`` is the length of the calendar.
+
+def attach_by_day(rows: DataFrame, rebalances: DataFrame, *columns: str) -> DataFrame:
+    """Give sharded rows some columns of their portfolio's rebalance on ``day``; null without one.
+
+    A rebalance is copied to its portfolio's own number of shards, so no join key has many rows.
     """
-    held = _listings(weights, calendar, priority).where("weight <> 0")
-    scheduled = _with_schedule(held, weights, calendar)
-    return with_columns(scheduled, next_day=f"coalesce({_NEXT_DAY}, {len(calendar)})").drop("days")
+    copies = rebalances.selectExpr(*REBALANCE_KEY, *columns, "explode(sequence(0, n_shards - 1)) AS shard")
+    return rows.join(copies, [*REBALANCE_KEY, "shard"], "left")
 
 
 def rebalance_schedule(weights: DataFrame, calendar: Calendar) -> DataFrame:
     """Each portfolio's signal dates, the days on which they take effect, and their symbol counts."""
     rebalances = (
-        _signals(weights, calendar)
+        _dated(weights, calendar)
+        .where("day IS NOT NULL")
         .groupBy(*REBALANCE_KEY)
         .agg(*named(n_symbols="count(DISTINCT ts_code)"))
     )
@@ -92,7 +109,8 @@ def target_positions(
 ) -> DataFrame:
     """Each listing's entry price and target share. Without a usable price, it stays in cash."""
     calendar = market.calendar
-    return market.attach_prices(_listings(weights, calendar, priority), "left").selectExpr(
+    listed = listings(weights, calendar, priority).where("day IS NOT NULL")
+    return market.attach_prices(listed, "left").selectExpr(
         "portfolio_id",
         f"{calendar.day('day - 1')} AS signal_date",
         f"{calendar.day('day')} AS effective_date",
@@ -105,17 +123,10 @@ def target_positions(
 
 def rebalance_exits(weights: DataFrame, calendar: Calendar) -> DataFrame:
     """The symbols that a portfolio listed at its previous signal but not at this one."""
-    # One row per portfolio and symbol, with at most one entry per backtest day.
-    symbols = (
-        _signals(weights, calendar)
-        .groupBy("portfolio_id", "ts_code")
-        .agg(*named(listed="sort_array(collect_set(day))"))
-    )
-    listings = _with_schedule(symbols, weights, calendar).selectExpr(
-        "*", "posexplode(listed) AS (number, day)"
-    )
-    periods = with_columns(listings, next_day=_NEXT_DAY, listed_again="get(listed, number + 1)")
-    return periods.where("NOT next_day <=> listed_again").selectExpr(
+    periods = listing_periods(materialize(listings(weights, calendar, "weight")), calendar)
+    of_symbol = Timeline("day", ["ts_code", "portfolio_id"])
+    linked = with_columns(periods, listed_again=f"lead(day, 1, {len(calendar)}) {of_symbol.ordered}")
+    return linked.where("next_day < listed_again").selectExpr(
         "portfolio_id",
         f"{calendar.day('next_day - 1')} AS signal_date",
         "ts_code",

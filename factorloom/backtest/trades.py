@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from factorloom.functions.expressions import named, with_columns
 from factorloom.operators.rows import drop_missing_close, union_panels
-from factorloom.operators.skew import FEW_SALTS, salted_join
+from factorloom.operators.skew import look_up
 
 
 def turnover_and_costs(trades: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def untradable_trades(trades: DataFrame, raw_bars: DataFrame, price_limits: Data
         )
     )
     keys = ["ts_code", "effective_date"]
-    matched = salted_join(trades, conditions, keys, ["portfolio_id"], "left", FEW_SALTS)
+    matched = look_up(trades, conditions, keys, "portfolio_id", "left")
     judged = with_columns(
         matched,
         reason="CASE WHEN has_bar IS NULL THEN 'no_bar'"

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.backtest.market import Market
-from factorloom.backtest.positions import SHARD_KEY, attach_by_day, positions, sum_by_day
-from factorloom.backtest.schedule import PORTFOLIO_DAYS, REBALANCE_KEY
+from factorloom.backtest.positions import positions
+from factorloom.backtest.schedule import PORTFOLIO_DAYS, REBALANCE_KEY, attach_by_day, listings
 from factorloom.functions.expressions import array_of, named, with_columns
 from factorloom.functions.numbers import double
 from factorloom.operators.rows import union_panels
 from factorloom.settings import DEFAULT_TERMS, Terms
+from factorloom.sources.scratch import materialize
 
 # A smaller change of a symbol's share is floating-point noise, not a trade.
 MIN_TRADED_SHARE = 1e-12
@@ -34,7 +35,8 @@ _PERIOD_GAIN = "weight * (exit_price / entry_price - 1)"
 class Backtest:
     """All portfolios of a rebalance table on one market. Splits and dividends are ignored.
 
-    ``portfolios`` lists the ids to value, by default those in the table.
+    ``portfolios`` lists the ids to value, by default those in the table. The table and the prices are read
+    once, into stored positions from which all results follow.
     """
 
     def __init__(
@@ -45,9 +47,9 @@ class Backtest:
         portfolios: DataFrame | None = None,
     ) -> None:
         self.calendar = market.calendar
-        self._positions = positions(weights, market, priority)
-        listed = weights if portfolios is None else portfolios
-        self._portfolios = listed.select("portfolio_id").distinct()
+        listed = materialize(listings(weights, market.calendar, priority))
+        self._positions = materialize(positions(listed, market))
+        self._portfolios = (listed if portfolios is None else portfolios).select("portfolio_id")
 
     def portfolio_value(self, terms: Terms = DEFAULT_TERMS) -> DataFrame:
         """Every portfolio's value at each close, net of costs."""
@@ -115,14 +117,14 @@ class Backtest:
     def profit_by_symbol(self, terms: Terms = DEFAULT_TERMS) -> DataFrame:
         """Each held symbol's profit and costs. Together they make up the portfolio's result."""
         traded = f"IF(abs(change) > {double(MIN_TRADED_SHARE)}, abs(change) * wealth, 0D)"
-        symbols = self._funded_orders(terms).groupBy(*SHARD_KEY, "ts_code")
+        symbols = self._funded_orders(terms).groupBy("portfolio_id", "ts_code")
         return symbols.agg(
             *named(
                 n_periods="count(period_gain)",
                 gross_profit=f"{double(terms.exposure)} * sum(period_gain * last_invested)",
                 costs=f"{double(terms.commission + terms.slippage)} * sum({traded})",
             )
-        ).drop("n_shards", "shard")
+        )
 
     def _orders(self) -> DataFrame:
         """One row per rebalance and symbol: where a period ends, and where a new position starts.
@@ -141,27 +143,23 @@ class Backtest:
             period_gain=f"IF(is_end, {_PERIOD_GAIN}, NULL)",
         )
 
-    def _rebalance_sums(self, exposures: Sequence[float]) -> DataFrame:
-        """Per shard and rebalance: the ``drift`` up to it, and its turnover at each exposure."""
-        ends = with_columns(self._positions, day="next_day")
-        drifts = _add_shards(sum_by_day(ends, drift=_PERIOD_GAIN), "drift")
-        orders = attach_by_day(self._orders(), drifts, "drift")
+    def _order_entries(self, exposures: Sequence[float]) -> DataFrame:
+        """Per order: its part of the ``drift`` up to its rebalance, and of the turnover at each exposure."""
+        drifts = _sum_by_day(with_columns(self._positions, day="next_day", drift=_PERIOD_GAIN), "drift")
         turnovers = {f"turnover_{n}": f"abs({_change(x)})" for n, x in enumerate(exposures)}
-        return sum_by_day(orders, drift="period_gain", **turnovers)
+        orders = attach_by_day(self._orders(), drifts, "drift")
+        return orders.select(*REBALANCE_KEY, "n_shards", *named(drift="period_gain", **turnovers))
 
     def _ledger(self, exposures: Sequence[float]) -> DataFrame:
         """Each portfolio's first day, and every day on which it holds or trades something."""
         days = self._positions.selectExpr("*", "posexplode(closes) AS (held, close)")
-        gains = sum_by_day(with_columns(days, day="day + held"), gain="weight * (close / entry_price - 1)")
-        entries = union_panels(
-            with_columns(self._portfolios, day="0"), gains, self._rebalance_sums(exposures)
-        )
-        turnovers = (f"turnover_{n}" for n in range(len(exposures)))
-        return _add_shards(entries, "gain", "drift", *turnovers)
+        gains = days.selectExpr("portfolio_id", "day + held AS day", "weight * (close / entry_price - 1) AS gain")
+        entries = union_panels(with_columns(self._portfolios, day="0"), gains, self._order_entries(exposures))
+        return _sum_by_day(entries, "gain", "drift", *(f"turnover_{n}" for n in range(len(exposures))))
 
     def _funded_orders(self, terms: Terms) -> DataFrame:
         """Orders with their ``change``, the ``wealth`` at that open, and what was ``last_invested``."""
-        rebalances = _add_shards(self._rebalance_sums([terms.exposure]), "drift", "turnover_0")
+        rebalances = _sum_by_day(self._order_entries([terms.exposure]), "drift", "turnover_0")
         invested = f"{double(terms.capital)} * lag(compounded, 1, 1D) {PORTFOLIO_DAYS.ordered}"
         funds = with_columns(
             _compound(rebalances, compounded=_step(terms, "turnover_0")),
@@ -172,10 +170,10 @@ class Backtest:
         return with_columns(funded, change=_change(terms.exposure))
 
 
-def _add_shards(sums: DataFrame, *columns: str) -> DataFrame:
-    """From sums per shard and day to sums per portfolio and day; 0 where there is nothing to add."""
+def _sum_by_day(entries: DataFrame, *columns: str) -> DataFrame:
+    """Add up columns per portfolio and day; 0 where there is nothing to add."""
     totals = {name: f"coalesce(sum({name}), 0D)" for name in columns}
-    return sums.groupBy(*REBALANCE_KEY).agg(*named(n_shards="max(n_shards)", **totals))
+    return entries.groupBy(*REBALANCE_KEY).agg(*named(n_shards="max(n_shards)", **totals))
 
 
 def _change(exposure: float) -> str:

@@ -3,12 +3,14 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from functools import partial
 
 from factorloom.jobs import all_jobs
 from factorloom.operators.rows import slice_by_key
+from factorloom.plans.backtests import backtest_csv
 from factorloom.session import start_session
 from factorloom.settings import Study, Terms
 from factorloom.sources.catalog import EXTRACTS, INDEX_WEIGHTS
@@ -18,42 +20,52 @@ from factorloom.streaming.arrivals import Pace
 
 # A job with one of these parameters gets an option for each of its fields.
 _SETTINGS = {"study": Study, "terms": Terms, "pace": Pace}
-_PARSERS = {date: date.fromisoformat, int | None: int, str | None: str}
+_PARSERS = {date: date.fromisoformat, date | None: date.fromisoformat, int | None: int, str | None: str}
 _VENDOR_TABLES = (INDEX_WEIGHTS, *EXTRACTS)
 
+# The parameters that a command takes by position.
+_INPUTS = {
+    "data_dir": "the folder of the input tables",
+    "weights_csv": "the file, or folder of files, with the rebalance table",
+    "prices_csv": "the saved price table",
+}
+
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     flag = f"--{name.replace('_', '-')}"
     parser.add_argument(flag, type=_PARSERS.get(kind, kind), default=default, help="default: %(default)s")
 
 
-def _add_command(commands: argparse.Action, name: str, purpose: str) -> argparse.ArgumentParser:
-    command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-    command.add_argument("data_dir", help="the folder of the input tables")
+def _add_command(commands: argparse.Action, job: Callable) -> argparse.ArgumentParser:
+    purpose = inspect.getdoc(job)
+    command = commands.add_parser(job.__name__, help=purpose.splitlines()[0], description=purpose)
+    for name in inspect.signature(job).parameters:
+        if name in _INPUTS:
+            command.add_argument(name, help=_INPUTS[name])
     command.add_argument("--master", help="the Spark master, if not run through spark-submit")
     return command
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, and one to import CSV downloads."""
+    """One subcommand per job, one to import CSV downloads and one to backtest CSV files."""
     parser = argparse.ArgumentParser(prog="factorloom", description="Equity factor research on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
 
-    command = _add_command(commands, "import_downloads", inspect.getdoc(import_downloads))
+    command = _add_command(commands, import_downloads)
     command.set_defaults(run=_import)
     for table in _VENDOR_TABLES:
         _add_option(command, table.name, str, None)
 
-    for name, job in all_jobs().items():
-        command = _add_command(commands, name, inspect.getdoc(job))
-        command.set_defaults(run=_run_job)
+    for job in (*all_jobs().values(), backtest_csv):
+        command = _add_command(commands, job)
+        command.set_defaults(run=partial(_run_job, job))
         command.add_argument("--out-dir", help="where to save the result and the job's tables")
-        command.add_argument("--symbol", help="show this symbol's rows; all rows are still saved")
+        command.add_argument("--symbol", help="the symbol to look up, or whose rows of the result to show")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in _SETTINGS:
                 for field in fields(_SETTINGS[parameter.name]):
                     _add_option(command, field.name, field.type, field.default)
-            elif parameter.annotation in (date, float):
+            elif parameter.annotation in (date, date | None, float) or parameter.name == "portfolio_id":
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
 
@@ -63,9 +75,9 @@ def _import(options: dict) -> None:
     import_downloads(start_session(options["master"]), paths, options["data_dir"], datetime.now())
 
 
-def _run_job(options: dict) -> None:
+def _run_job(job: Callable, options: dict) -> None:
     """Run one job, save its result under ``--out-dir`` if given, and show its first rows."""
-    job, given = all_jobs()[options["job"]], {}
+    given = {}
     for name in inspect.signature(job).parameters:
         if name in _SETTINGS:
             given[name] = _SETTINGS[name](**{f.name: options[f.name] for f in fields(_SETTINGS[name])})

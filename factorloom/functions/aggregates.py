@@ -1,5 +1,7 @@
 """Aggregates that pick among the versions of a value. All of them combine before the shuffle."""
 
+from collections.abc import Sequence
+
 _SEQ_BITS = 58
 
 
@@ -8,6 +10,17 @@ def last_known(value: str, order: str) -> str:
     return f"max_by({value}, IF({value} IS NULL, NULL, {order}))"
 
 
+def field_versions(fields: Sequence[str], order: str) -> dict[str, str]:
+    """For each field the column ``<field>_version``: the row's order, or null where it has no value."""
+    return {f"{field}_version": f"IF({field} IS NULL, NULL, {order})" for field in fields}
+
+
+def last_known_versions(fields: Sequence[str]) -> dict[str, str]:
+    """``last_known`` over ``field_versions``. It keeps the versions, so results can be aggregated again."""
+    values = {field: f"max_by({field}, {field}_version)" for field in fields}
+    return {**values, **{f"{field}_version": f"max({field}_version)" for field in fields}}
+
+
 def order_in_month(day: str, seq: str = "seq") -> str:
     """One number that orders the rows of a month by day, then by the loader's row number.
 

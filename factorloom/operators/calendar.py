@@ -1,9 +1,11 @@
 """Trading calendars, derived from the days on which prices exist."""
 
 from bisect import bisect_right
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +15,9 @@ from factorloom.functions.numbers import int_array
 from factorloom.functions.windows import Timeline
 from factorloom.operators.rows import drop_missing_close
 
+# Lookups list every date between two calendar days up to this far apart, so a stray far date costs little.
+MAX_LISTED_GAP = 366
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -35,36 +40,33 @@ class Calendar:
 
     def number(self, day: str) -> str:
         """The number of that very day; null if the calendar lacks it."""
-        numbers = [-1] * self._span
-        for number, offset in enumerate(self._offsets):
-            numbers[offset] = number
-        return f"nullif(get({int_array(numbers)}, {self._offset_of(day)}), -1)"
+        numbers = {offset: number for number, offset in enumerate(self._offsets)}
+        return f"nullif({self._by_date(day, lambda offset: numbers.get(offset, -1))}, -1)"
 
     def day(self, number: str) -> str:
         """The date with that number; null if it lies outside the calendar."""
-        return f"date_add({date_literal(self._origin)}, get({int_array(self._offsets)}, {number}))"
+        return f"date_from_unix_date(get({int_array(self._offsets)}, {number}))"
 
     def on_or_before(self, day: str) -> str:
         """The latest calendar day on or before a date; null if there is none."""
-        latest = [self._offsets[bisect_right(self._offsets, n) - 1] for n in range(self._span)]
-        last_day = date_literal(self._origin + timedelta(days=self._span - 1))
-        offset = self._offset_of(f"IF({day} > {last_day}, {last_day}, {day})")
-        return f"date_add({date_literal(self._origin)}, get({int_array(latest)}, {offset}))"
-
-    @property
-    def _origin(self) -> date:
-        return self.days[0] if self.days else date(1970, 1, 1)
+        latest = self._by_date(day, lambda offset: self._offsets[bisect_right(self._offsets, offset) - 1])
+        return f"date_from_unix_date({latest})"
 
     @cached_property
     def _offsets(self) -> list[int]:
-        return [(day - self._origin).days for day in self.days]
-
-    @property
-    def _span(self) -> int:
-        return self._offsets[-1] + 1 if self.days else 0
-
-    def _offset_of(self, day: str) -> str:
-        return f"datediff({day}, {date_literal(self._origin)})"
+        return [(day - date(1970, 1, 1)).days for day in self.days]
+
+    def _by_date(self, day: str, value_at: Callable[[int], int]) -> str:
+        """Look a date up in a table with an entry per date, but only one for each long gap and for the future."""
+        if not self.days:
+            return "CAST(NULL AS INT)"
+        gaps = [(before, after) for before, after in pairwise(self._offsets) if after - before > MAX_LISTED_GAP]
+        firsts, lasts = [self._offsets[0], *(gap[1] for gap in gaps)], [*(gap[0] for gap in gaps), self._offsets[-1]]
+        offset, values, cases = f"unix_date({day})", [], []
+        for first, last in zip(firsts, lasts):
+            cases.append(f"WHEN {offset} >= {first} THEN least({offset}, {last + 1}) - ({first - len(values)})")
+            values += map(value_at, range(first, last + 2))
+        return f"get({int_array(values)}, CASE {' '.join(reversed(cases))} END)"
 
 
 def market_calendar(bars: DataFrame) -> Calendar:

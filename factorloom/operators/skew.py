@@ -10,12 +10,12 @@ from factorloom.functions.expressions import named, with_columns
 from factorloom.functions.windows import Timeline
 from factorloom.sources.scratch import materialize
 
-# For lookups that are not much smaller than the rows, where every further copy is expensive.
-FEW_SALTS = 2
-
 MAX_BROADCAST_KEY_BYTES = 64 * 2**20
 _BYTES_PER_KEY = 48
 
+# The set of the 64 salts that a key's rows have, as the bits of a long.
+_SALTS_IN_USE = "bit_or(shiftleft(1L, _salt))"
+
 
 def salted_join(
     rows: DataFrame,
@@ -41,6 +41,40 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A salted inner or left join for lookups too large to copy to every salt. ``rows`` is read twice.
+
+    A key's values are copied only to the salts that its rows really have. So a rare key costs one copy, while
+    a hot key is spread over 64 tasks, which adaptive execution may split further.
+    """
+    salted = _salted(rows, spread_by)
+    wanted = salted.groupBy(*keys).agg(*named(_salts=_SALTS_IN_USE)).join(lookup, list(keys))
+    return salted.join(_per_salt(wanted), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, having: str = "true", **totals: str
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but salted like ``look_up``.
+
+    Groups with a null key, and those that fail ``having``, are left out.
+    """
+    salted = _salted(rows, spread_by)
+    groups = salted.groupBy(*keys).agg(*named(_salts=_SALTS_IN_USE, **totals)).where(having)
+    return salted.join(_per_salt(groups), [*keys, "_salt"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return with_columns(rows, _salt=f"int(xxhash64({spread_by}) & 63)")
+
+
+def _per_salt(groups: DataFrame) -> DataFrame:
+    salts = "filter(sequence(0, 63), salt -> bit_get(_salts, salt) = 1)"
+    return with_columns(groups, _salt=f"explode({salts})").drop("_salts")
+
+
 @dataclass(frozen=True)
 class KeySet:
     """Distinct keys by which to filter large tables, stored and measured once.
@@ -72,7 +106,9 @@ class KeySet:
         if self.is_broadcast:
             filtered = rows.join(F.broadcast(self.keys), columns, how)
         else:
-            filtered = salted_join(rows, self.keys.hint("merge"), columns, ["*"], how, FEW_SALTS)
+            # Exact copies of a row differ only in where they lie.
+            placed = with_columns(rows, _origin="spark_partition_id()")
+            filtered = salted_join(placed, self.keys.hint("merge"), columns, ["*"], how)
         return filtered.select(*rows.columns)
 
 

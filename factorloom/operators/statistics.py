@@ -10,7 +10,7 @@ from factorloom.functions.expressions import array_of, named, with_columns
 from factorloom.functions.numbers import double, unit_range, zero_below
 from factorloom.operators.rows import union_panels
 from factorloom.operators.scaling import field_at, stack_fields
-from factorloom.operators.skew import FEW_SALTS, running_totals, salted_join
+from factorloom.operators.skew import look_up, running_totals, salted_join
 from factorloom.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -168,7 +168,7 @@ def _with_label_ranks(labelled: DataFrame, fields: Sequence[str]) -> DataFrame:
         "month_end", "label_tie", f"{array_of(map(_centred_rank, counts))} AS label_ranks"
     )
     keys = ["month_end", "label_tie"]
-    return salted_join(labelled, ranks, keys, spread_by=["ts_code"], salts=FEW_SALTS)
+    return look_up(labelled, ranks, keys, "ts_code")
 
 
 def factor_return_correlation(

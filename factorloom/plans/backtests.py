@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.backtest import performance, schedule, trades
+from factorloom.backtest.exposures import factor_exposures
 from factorloom.backtest.market import Market
 from factorloom.backtest.valuation import Backtest
 from factorloom.functions.expressions import array_of
 from factorloom.functions.numbers import double
 from factorloom.operators.calendar import market_calendar
+from factorloom.operators.prices import PRICE_FEED_TYPES
 from factorloom.operators.rows import filter_date_range
 from factorloom.operators.weights import index_rebalance_table
 from factorloom.plans.inputs import backtest_bars, backtest_market
+from factorloom.plans.panel import monthly_zscores
 from factorloom.session import run_concurrently
 from factorloom.settings import DEFAULT_STUDY, DEFAULT_TERMS, Study, Terms
 from factorloom.sources.catalog import INDEX_WEIGHTS, PRICE_LIMITS, REBALANCE_WEIGHTS, read_table
+from factorloom.sources.csv_tables import scan_table_csv
+from factorloom.sources.importing import read_rebalance_csv
 from factorloom.sources.scratch import materialize
 from factorloom.sources.store import Store
 
@@ -50,6 +55,18 @@ def target_positions(
     return schedule.target_positions(_weights(spark, data_dir), market, terms.exposure)
 
 
+def portfolio_factor_exposures(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, terms: Terms = DEFAULT_TERMS
+) -> DataFrame:
+    """What each portfolio bets on: at every rebalance, its weighted exposure to each model feature."""
+    targets, zscores = run_concurrently(
+        spark,
+        lambda: materialize(target_positions(spark, data_dir, study, terms)),
+        lambda: monthly_zscores(spark, data_dir, study),
+    )
+    return factor_exposures(targets, zscores)
+
+
 def rebalance_exits(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The symbols that each rebalance drops from the list before it."""
     calendar = market_calendar(backtest_bars(spark, data_dir, study))
@@ -147,7 +164,7 @@ def untradable_trades(
     """The backtest's trades in symbols that were suspended or opened at their price limit."""
     limits = read_table(spark, data_dir, PRICE_LIMITS, study.backtest_start, study.backtest_end)
     bars = backtest_bars(spark, data_dir, study)
-    return trades.untradable_trades(rebalance_trades(spark, data_dir, study, terms), bars, limits)
+    return trades.untradable_trades(materialize(rebalance_trades(spark, data_dir, study, terms)), bars, limits)
 
 
 def save_backtest(store: Store, backtest: Backtest, terms: Terms) -> DataFrame:
@@ -182,6 +199,23 @@ def backtest_report(
     return save_backtest(Store(spark, out_dir), _backtest(spark, data_dir, study), terms)
 
 
+def backtest_csv(
+    spark: SparkSession,
+    weights_csv: str,
+    prices_csv: str,
+    out_dir: str | None = None,
+    last_day: date = DEFAULT_STUDY.backtest_end,
+    terms: Terms = DEFAULT_TERMS,
+) -> DataFrame:
+    """Backtest a rebalance CSV on a saved price CSV, save the details, and report as ``backtest_report`` does.
+
+    The weights need ``trade_date``, ``ts_code`` and ``weight``; a ``portfolio_id`` column holds several portfolios.
+    """
+    feed = filter_date_range(scan_table_csv(spark, prices_csv, PRICE_FEED_TYPES), None, last_day, "datetime")
+    backtest = Backtest(read_rebalance_csv(spark, weights_csv), Market.from_price_feed(materialize(feed)))
+    return save_backtest(Store(spark, out_dir), backtest, terms)
+
+
 def cost_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """The views of the input tables that several jobs start from."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +9,9 @@ from factorloom.operators.calendar import Calendar, market_calendar
 from factorloom.operators.extracts import FACTOR_INPUTS, Extracts, build_factor_table, joined_months
 from factorloom.operators.panel import study_rows
 from factorloom.operators.rows import filter_date_range
+from factorloom.operators.skew import KeySet
 from factorloom.operators.universe import index_universe
-from factorloom.session import map_concurrently
+from factorloom.session import map_concurrently, run_concurrently
 from factorloom.settings import Study
 from factorloom.sources.catalog import DAILY_BARS, EXTRACTS, INDEX_WEIGHTS, Table, read_table
 from factorloom.sources.scratch import materialize
@@ -34,11 +35,13 @@ def read_period(
     study: Study,
     tables: Sequence[Table] = EXTRACTS,
     check_all_dates: bool = False,
-) -> tuple[DataFrame, dict[Table, DataFrame]]:
-    """The study's universe, and the extracts' rows of its period, still for all symbols.
+    universe: DataFrame | None = None,
+) -> tuple[DataFrame, Extracts]:
+    """The study's universe, or the one given, and its symbols' rows of the period in each extract.
 
-    Jobs that store extracts pass ``check_all_dates``. They then fail on a malformed date anywhere,
-    instead of letting the scan skip it as lying outside the period.
+    Both filters act on the scans, so nothing else is ever shuffled. Jobs that store extracts pass
+    ``check_all_dates``. They then fail on a malformed date anywhere, instead of letting the scan skip
+    it as lying outside the period.
     """
 
     def read(table: Table) -> DataFrame:
@@ -47,29 +50,28 @@ def read_period(
         rows = read_table(spark, data_dir, table)
         return filter_date_range(rows, study.data_start, study.data_end, table.date_column)
 
-    snapshots, *extracts = map_concurrently(spark, read, [INDEX_WEIGHTS, *tables])
-    return index_universe(snapshots, study.index_code), dict(zip(tables, extracts))
+    def list_symbols() -> KeySet:
+        members = index_universe(read(INDEX_WEIGHTS), study.index_code) if universe is None else universe
+        return KeySet.of(members, "ts_code")
 
+    symbols, extracts = run_concurrently(spark, list_symbols, lambda: map_concurrently(spark, read, tables))
+    return symbols.keys, of_symbols(symbols, dict(zip(tables, extracts)))
 
-def universe_months(
-    universe: DataFrame, extracts: Extracts, only: Collection[str] | None = None
-) -> DataFrame:
-    """The joined months of the universe, whose symbols are distinct.
 
-    An inner join stays where it is written, after the one shuffle by symbol. Spark would push a
-    semi join down into every one of the extracts.
-    """
-    return joined_months(extracts, only).join(universe, "ts_code")
+def of_symbols(symbols: KeySet, extracts: Extracts) -> Extracts:
+    """Some symbols' rows of each extract."""
+    return {table: symbols.keep(rows) for table, rows in extracts.items()}
 
 
-def universe_factors(universe: DataFrame, extracts: Extracts, *carried: str) -> DataFrame:
-    """The factor table of the universe, straight from the extracts."""
-    return build_factor_table(universe_months(universe, extracts, FACTOR_INPUTS), *carried)
+def extract_factors(extracts: Extracts, *carried: str) -> DataFrame:
+    """The factor table, straight from the extracts."""
+    return build_factor_table(joined_months(extracts, FACTOR_INPUTS), *carried)
 
 
 def dated_factors(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    """The factor table with each month's ``trade_date``."""
-    return universe_factors(*read_period(spark, data_dir, study), "trade_date")
+    """The factor table of the universe, with each month's ``trade_date``."""
+    _, extracts = read_period(spark, data_dir, study)
+    return extract_factors(extracts, "trade_date")
 
 
 def study_panel(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators import fundamentals, quality
+from factorloom.operators.extracts import joined_months
 from factorloom.operators.panel import study_rows
-from factorloom.plans.inputs import read_period, read_whole, universe_months
+from factorloom.plans.inputs import read_period, read_whole
 from factorloom.session import run_concurrently
 from factorloom.settings import DEFAULT_STUDY, Study
 from factorloom.sources.catalog import DAILY_BARS, EXTRACTS, FIN_INDICATORS, REBALANCE_WEIGHTS, read_table
@@ -38,11 +39,11 @@ def check_rebalance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_coverage(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How many months of each universe symbol survive the nine-table join and the warm-up."""
     universe, extracts = read_period(spark, data_dir, study)
-    joined = materialize(universe_months(universe, extracts, only=["close"]))
+    joined = materialize(joined_months(extracts, only=["close"]))
     return quality.join_coverage(universe, extracts, joined, study_rows(joined, study))
 
 
 def fallback_usage(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Which symbols' ratios were rebuilt from statements, and so are fractions, not percentages."""
-    months = universe_months(*read_period(spark, data_dir, study), only=FIN_INDICATORS.fields)
-    return fundamentals.fallback_usage(months)
+    _, extracts = read_period(spark, data_dir, study)
+    return fundamentals.fallback_usage(joined_months(extracts, only=FIN_INDICATORS.fields))

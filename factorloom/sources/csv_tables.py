@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.functions.dates import ISO, parse_date
-from factorloom.functions.expressions import require_columns, with_columns
+from factorloom.functions.expressions import named, require_columns, with_columns
 from factorloom.functions.numbers import finite
 
 # Quotes are doubled as in RFC 4180, and spaces at the ends of a field belong to it.
@@ -31,10 +31,13 @@ def scan_table_csv(
     types: Mapping[str, str],
     date_pattern: str = ISO,
     line_breaks: bool = True,
+    optional: Mapping[str, str] | None = None,
+    order_as: str | None = None,
 ) -> DataFrame:
     """Read the declared columns of a CSV table by header name. All its files must share a header.
 
-    Pass ``line_breaks=False`` if no field spans lines: Spark can then split a large file.
+    Pass ``line_breaks=False`` if no field spans lines: Spark can then split a large file. ``optional``
+    columns are read if the header has them. A column named ``order_as`` sorts the rows by file name and line.
     """
     # With a null marker that occurs nowhere, an empty field is null but "" is an empty string.
     cells = spark.read.csv(
@@ -47,7 +50,10 @@ def scan_table_csv(
         **DIALECT,
     )
     require_columns(cells, types, path)
-    return parse_cells(cells.select(*types), types, date_pattern)
+    types = {**types, **{name: kind for name, kind in (optional or {}).items() if name in cells.columns}}
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
+    order = named(**{order_as: place}) if order_as else []
+    return parse_cells(cells.select(*types, *order), types, date_pattern)
 
 
 def parse_cells(cells: DataFrame, types: Mapping[str, str], date_pattern: str) -> DataFrame:

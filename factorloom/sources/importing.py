@@ -1,5 +1,6 @@
 """Turning CSV files, from a vendor or a researcher, into the tables that the jobs read."""
 
+import uuid
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -12,10 +13,11 @@ from factorloom.session import map_concurrently
 from factorloom.sources.by_symbol import scan_symbol_csv
 from factorloom.sources.catalog import Table
 from factorloom.sources.csv_tables import scan_table_csv
+from factorloom.sources.files import locate, read_json, write_json
 
 
-def read_download(spark: SparkSession, path: str, table: Table, fetched_at: datetime) -> DataFrame:
-    """One vendor table as its declared schema has it, with the files' row order as ``seq``.
+def read_download(spark: SparkSession, path: str, table: Table, fetched_at: datetime, first_seq: int = 0) -> DataFrame:
+    """One vendor table as its declared schema has it, with a ``seq`` that rises along each file.
 
     Tables of symbols come as a folder of ``<symbol>.csv`` files, index weights as one CSV table.
     """
@@ -27,26 +29,64 @@ def read_download(spark: SparkSession, path: str, table: Table, fetched_at: date
         rows = with_columns(scan_table_csv(spark, path, types, COMPACT), seq="monotonically_increasing_id()")
     return with_columns(
         rows,
+        seq=f"seq + {first_seq}",
         fetched_at=f"TIMESTAMP_NTZ'{fetched_at.replace(tzinfo=None).isoformat()}'",
         **{column: f"date_format({column}, '{COMPACT}')" for column in dates},
     )
 
 
-def import_downloads(
-    spark: SparkSession, paths: Mapping[Table, str], data_dir: str, fetched_at: datetime
-) -> None:
-    """Write each vendor table's CSV download to ``data_dir``. Fails if the table is there already."""
+def import_downloads(spark: SparkSession, paths: Mapping[Table, str], data_dir: str, fetched_at: datetime) -> None:
+    """Append each vendor table's CSV download to its table in ``data_dir``, with ``seq`` above all stored rows.
+
+    A download is known by the paths, sizes and times of its files. Importing it again changes nothing, or
+    finishes an import that was stopped. One job at a time may import into a table.
+    """
+    map_concurrently(spark, lambda table: _append(spark, paths[table], table, data_dir, fetched_at), paths)
+
+
+def _append(spark: SparkSession, path: str, table: Table, data_dir: str, fetched_at: datetime) -> None:
+    """Write to a folder that readers skip, note that in the journal, and only then move the files in."""
+    folder, download = table.path(data_dir), _fingerprint(spark, path)
+    journal = read_json(spark, f"{folder}/_imports.json") or {}
+    is_new = download not in journal
+    if is_new:
+        journal[download] = f"_incoming-{uuid.uuid4().hex}"
+        rows = read_download(spark, path, table, fetched_at, _next_seq(spark, folder))
+        rows.write.parquet(f"{folder}/{journal[download]}")
+        write_json(spark, f"{folder}/_imports.json", journal)
+
+    file_system, files = locate(spark, f"{folder}/_incoming-*/*.parquet")
+    for file in (status.getPath() for status in file_system.globStatus(files)):
+        is_noted = file.getParent().getName() in journal.values()
+        if is_noted and not file_system.rename(file, locate(spark, f"{folder}/{file.getName()}")[1]):
+            raise OSError(f"Could not move {file} into {folder}")
+    if is_new:
+        file_system.delete(locate(spark, f"{folder}/{journal[download]}")[1], True)
+
+
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    files = spark.read.format("binaryFile").load(path)
+    n_files, checksum = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{n_files}:{checksum}"
 
-    def convert(table: Table) -> None:
-        read_download(spark, paths[table], table, fetched_at).write.parquet(table.path(data_dir))
 
-    map_concurrently(spark, convert, paths)
+def _next_seq(spark: SparkSession, folder: str) -> int:
+    """A row number above all stored ones, and above those that a stopped import has yet to move in."""
+    journal = read_json(spark, f"{folder}/_imports.json") or {}
+    file_system, _ = locate(spark, folder)
+    candidates = (folder, *(f"{folder}/{incoming}" for incoming in journal.values()))
+    folders = [path for path in candidates if file_system.exists(locate(spark, path)[1])]
+    return spark.read.schema("seq BIGINT").parquet(*folders).selectExpr("coalesce(max(seq) + 1, 0)").first()[0]
 
 
-def read_rebalance_csv(spark: SparkSession, path: str, portfolio_id: str) -> DataFrame:
-    """One portfolio's file of ``trade_date``, ``ts_code`` and ``weight``, ready for a backtest.
+def read_rebalance_csv(spark: SparkSession, path: str, portfolio_id: str = "portfolio") -> DataFrame:
+    """A file, or folder of files, of ``trade_date``, ``ts_code`` and ``weight``, ready for a backtest.
 
-    Of a symbol's lines on one date, the first counts.
+    Without a column of that name, all lines belong to ``portfolio_id``. Of a symbol's lines on one date the first
+    counts, and files count in the order of their names.
     """
-    rows = scan_table_csv(spark, path, {"trade_date": "date", "ts_code": "string", "weight": "double"})
-    return rows.withColumns({"portfolio_id": F.lit(portfolio_id), "seq": F.monotonically_increasing_id()})
+    types = {"trade_date": "date", "ts_code": "string", "weight": "double"}
+    rows = scan_table_csv(spark, path, types, optional={"portfolio_id": "string"}, order_as="seq")
+    if "portfolio_id" in rows.columns:
+        return rows.fillna({"portfolio_id": portfolio_id})
+    return rows.withColumn("portfolio_id", F.lit(portfolio_id))

@@ -1,13 +1,13 @@
 """The output folder of a study, and where each stage's tables lie in it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.sources.catalog import Table
 from factorloom.sources.csv_tables import scan_table_csv, write_table_csv
 from factorloom.sources.scratch import new_folder
-from factorloom.sources.stored_table import StoredTable, by_hash
+from factorloom.sources.stored_table import StoredTable
 
 UNIVERSE_HEADER = "stock_codes"
 
@@ -23,10 +23,9 @@ class Store:
         """The path of an output."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, partitioning: str | None = None) -> StoredTable:
-        """An updatable table, by default bucketed by symbol."""
-        partitioning = partitioning or by_hash(self.spark, "ts_code")
-        return StoredTable(self.spark, self.path(name), partitioning)
+    def table(self, name: str, keys: Sequence[str] = ("ts_code",)) -> StoredTable:
+        """A table that is updated key by key."""
+        return StoredTable(self.spark, self.path(name), keys)
 
     def landed(self, table: Table) -> StoredTable:
         """An extract, cut to the universe and the period of the study."""

@@ -1,141 +1,120 @@
-"""A partitioned Parquet table that can be updated without losing rows to a stopped job."""
+"""A Parquet table whose updates write only what they change, and lose no rows to a stopped job."""
 
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorloom.functions.expressions import with_columns
 from factorloom.operators.rows import union_panels
-from factorloom.operators.skew import KeySet
+from factorloom.operators.skew import KeySet, with_totals
 from factorloom.sources.files import locate, read_json, write_json
-from factorloom.sources.scratch import materialize
 
-PART = "part"
-
-
-def by_hash(spark: SparkSession, column: str, buckets: int | None = None) -> str:
-    """Partition by a hash of a key; by default into as many buckets as the cluster has cores.
-
-    A folder per key would mean millions of small files.
-    """
-    return f"int(pmod(xxhash64({column}), {buckets or spark.sparkContext.defaultParallelism}))"
-
-
-def by_year(column: str) -> str:
-    """Partition by calendar year, for tables whose updates mostly touch recent dates."""
-    return f"year({column})"
+# A table with this many layers has its small, late ones merged before the next update.
+MAX_LAYERS = 8
 
 
 class StoredTable:
-    """A plain Parquet folder whose updates rewrite only the partitions they touch.
+    """Layers of Parquet folders, in which a key's rows are those of the last layer that has the key.
 
-    Spark replaces partitions one after another, so a stop in between would lose rows. An update is
-    therefore written whole to a staging folder and noted in ``_table.json`` before it is copied into
-    place. Whoever opens the table next finishes a copy that was left open. One job at a time may
-    use a table that is being updated.
-
-    ``partitioning`` is an integer expression of the rows' key, which is never null. The first write
-    records it, and the recorded one applies from then on.
+    An update writes its keys' rows once, as a new layer, and commits by listing that in ``_table.json``. Until
+    then readers see the table as it was. Files are sized by their bytes and sorted by key, which is never null.
+    One job at a time may update a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("ts_code",)) -> None:
         self.spark = spark
         self.path = path
-        self._partitioning = partitioning
-        self._state_path = f"{path}/_table.json"
+        self._keys = list(keys)
+        self._manifest_path = f"{path}/_table.json"
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
         """Whether a first write has finished."""
-        return read_json(self.spark, self._state_path) is not None
+        return bool(self._layers())
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of all layers; none before the first write."""
+        return list(dict.fromkeys(field["name"] for layer in self._layers() for field in layer["schema"]["fields"]))
 
     def read(self) -> DataFrame:
         """The stored rows. The DataFrame is valid until the next update."""
-        state = self._open()
-        if state is None:
+        layers = self._layers()
+        if not layers:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._scan(self.path, state).drop(PART)
+        return self._current(layers)
 
-    def replace(self, rows: DataFrame, keys: Sequence[str] = ("ts_code",)) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Store rows in place of all stored rows with one of their keys."""
-        self._merge(rows, keys, lambda new, _stored: new)
+        self._commit(self._compacted(), rows)
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Merge rows in, and return all rows that their keys now have.
 
-        ``resolve`` picks the rows to keep among the new and stored ones of those keys. If it ignores
-        order and repeats, batches may come in any order and more than once.
+        ``resolve`` reduces the new and stored rows of those keys to the ones to keep. If it ignores order and
+        repeats, batches may come in any order and more than once.
         """
-        return self._merge(resolve(rows), keys, lambda new, stored: resolve(new.unionByName(stored)))
+        layers = self._compacted()
+        if layers:
+            rows = rows.unionByName(self._newest(layers, KeySet.of(rows, *self._keys).keep))
+        return self._scan(self._commit(layers, resolve(rows))[-1])
 
     def update_columns(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the whole table through a function that keeps every row and its key."""
-        rows = change(self.read())
-        self._commit(rows, self._open()["partitioning"])
-
-    def _merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> DataFrame:
-        state = self._open()
-        if state is None:
-            _write(_grouped(rows, self._partitioning), self.path, "static")
-            state = _describe(rows, self._partitioning)
-            write_json(self.spark, self._state_path, state)
-            return self._scan(self.path, state).drop(PART)
-
-        new, partitioning = materialize(rows), state["partitioning"]
-        # At most one number per partition of the table.
-        parts = new.selectExpr(f"collect_set({partitioning})").first()[0]
-        if not parts:
-            return new
-
-        def touched_partitions() -> DataFrame:
-            return self._scan(self.path, self._open()).where(F.col(PART).isin(parts)).drop(PART)
-
-        new_keys, stored = KeySet.of(new, *keys), touched_partitions()
-        self._commit(union_panels(combine(new, new_keys.keep(stored)), new_keys.drop(stored)), partitioning)
-        return new_keys.keep(touched_partitions())
-
-    def _commit(self, rows: DataFrame, partitioning: str) -> None:
-        pending = f"_staging/{uuid.uuid4().hex}"
-        staging = f"{self.path}/{pending}"
-        _write(_grouped(rows, partitioning), staging, "static")
-        state = _describe(rows, partitioning, pending)
-        write_json(self.spark, self._state_path, state)
-        self._publish(state)
-        file_system, location = locate(self.spark, staging)
-        file_system.delete(location, True)
-
-    def _open(self) -> dict | None:
-        state = read_json(self.spark, self._state_path)
-        if state and state["pending"]:
-            self._publish(state)
-        return state
-
-    def _publish(self, state: dict) -> None:
-        _write(self._scan(f"{self.path}/{state['pending']}", state), self.path, "dynamic")
-        write_json(self.spark, self._state_path, {**state, "pending": None})
-
-    def _scan(self, path: str, state: dict) -> DataFrame:
-        schema = StructType.fromJson(state["schema"]).add(PART, "integer")
-        return self.spark.read.schema(schema).parquet(path)
-
-
-def _grouped(rows: DataFrame, partitioning: str) -> DataFrame:
-    """Rows with their partition, brought together into few files of even size."""
-    return rows.withColumn(PART, F.expr(partitioning)).hint("rebalance", PART)
-
-
-def _write(grouped: DataFrame, path: str, overwrite_mode: str) -> None:
-    writer = grouped.write.option("partitionOverwriteMode", overwrite_mode)
-    writer.parquet(path, mode="overwrite", partitionBy=PART)
-
-
-def _describe(rows: DataFrame, partitioning: str, pending: str | None = None) -> dict:
-    return {"schema": rows.schema.jsonValue(), "partitioning": partitioning, "pending": pending}
+        self._commit([], change(self.read()))
+
+    def unused_folders(self) -> list[str]:
+        """The layers that earlier runs wrote and that are no longer listed. They are the caller's to remove."""
+        file_system, pattern = locate(self.spark, f"{self.path}/layer-*")
+        found = {status.getPath().getName() for status in file_system.globStatus(pattern)}
+        return [f"{self.path}/{name}" for name in sorted(found - {layer["folder"] for layer in self._layers()})]
+
+    def _layers(self) -> list[dict]:
+        manifest = read_json(self.spark, self._manifest_path) or {"keys": self._keys, "layers": []}
+        if manifest["keys"] != self._keys:
+            raise ValueError(f"{self.path} is keyed by {manifest['keys']}, not by {self._keys}")
+        return manifest["layers"]
+
+    def _scan(self, layer: dict) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(layer["schema"])).parquet(f"{self.path}/{layer['folder']}")
+
+    def _current(self, layers: list[dict]) -> DataFrame:
+        """The first layer is by far the largest. It is only filtered, and moves only if the changes are large."""
+        first, *changes = layers
+        if not changes:
+            return self._scan(first)
+        changed_keys = KeySet.of(union_panels(*map(self._scan, changes)), *self._keys)
+        return union_panels(changed_keys.drop(self._scan(first)), self._newest(changes, lambda rows: rows))
+
+    def _newest(self, layers: list[dict], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """For the keys that ``keep`` lets through, the rows of their last layer."""
+        rows = keep(union_panels(*(with_columns(self._scan(layer), _layer=str(n)) for n, layer in enumerate(layers))))
+        if len(layers) > 1:
+            rows = with_totals(rows, self._keys, "*", _last="max(_layer)").where("_layer = _last").select(*rows.columns)
+        return rows.drop("_layer")
+
+    def _compacted(self) -> list[dict]:
+        """Merge from the first layer that the later ones outweigh, so a row is rewritten as its layer doubles."""
+        layers = self._layers()
+        if len(layers) < MAX_LAYERS:
+            return layers
+        sizes = [layer["bytes"] for layer in layers]
+        start = next((n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        return self._commit(layers[:start], self._current(layers[start:]))
+
+    def _commit(self, below: list[dict], rows: DataFrame) -> list[dict]:
+        """Make the table consist of some layers and a new one on top; returns them all."""
+        folder = f"layer-{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        rows.hint("rebalance", *self._keys).sortWithinPartitions(*self._keys).write.parquet(f"{self.path}/{folder}")
+        file_system, location = locate(self.spark, f"{self.path}/{folder}")
+        n_bytes = file_system.getContentSummary(location).getLength()
+        layers = [*below, {"folder": folder, "bytes": n_bytes, "schema": rows.schema.jsonValue()}]
+        write_json(self.spark, self._manifest_path, {"keys": self._keys, "layers": layers})
+
+        for superseded in self._own_folders - {layer["folder"] for layer in layers}:
+            file_system.delete(locate(self.spark, f"{self.path}/{superseded}")[1], True)
+            self._own_folders.remove(superseded)
+        return layers

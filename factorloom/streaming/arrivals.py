@@ -1,12 +1,15 @@
-"""Reading an input table as a stream of arriving files, and following that stream."""
+"""Following input tables as streams of arriving files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.functions.expressions import with_columns
-from factorloom.sources.catalog import Table, decode
+from factorloom.functions.expressions import named, with_columns
+from factorloom.operators.rows import union_panels
+from factorloom.session import map_concurrently
+from factorloom.sources.catalog import Table, check_schema, decode
 from factorloom.sources.scratch import scratch_scope
 from factorloom.sources.store import Store
 
@@ -26,39 +29,47 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_arrivals(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
-    """Stream a table's files against its declared schema."""
-    reader = spark.readStream.schema(", ".join(f"{n} {kind}" for n, kind in table.types.items()))
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # Written as a pattern, the path may be a single file as well as a folder.
-    rows = reader.parquet(table.path(data_dir).removesuffix("parquet") + "{parquet}")
-
-    # A file that lacks a column yields nulls for it, which must not pass for a key or a version.
-    checks = {
-        column: f"coalesce({column}, raise_error('A {table.name} row has no {column}'))"
-        for column in ("ts_code", "seq", table.date_column if table.from_vendor else "portfolio_id")
-    }
-    return decode(with_columns(rows, **checks), table).drop("fetched_at")
-
-
 def follow(
-    stream: DataFrame, store: Store, name: str, pace: Pace, apply: Callable[[DataFrame], object]
+    data_dir: str, tables: Sequence[Table], store: Store, name: str, pace: Pace, apply: Callable[..., object]
 ) -> None:
-    """Apply every batch of a stream. Progress is saved in the store under the stream's name."""
+    """Call ``apply`` with every batch's rows of each table. Progress is saved in the store under ``name``.
+
+    A file that lacks a declared column stops the stream before anything of its batch is applied or noted as
+    done. Once the file has been replaced, the next run takes that batch in again.
+    """
+    stream = union_panels(*(_arrivals(store.spark, data_dir, table, pace) for table in tables))
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            apply(batch)
+            apply(*(_checked(batch.where(f"_table = '{table.name}'"), table) for table in tables))
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
-        .option("checkpointLocation", store.path(f"progress/{name}"))
-    )
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", store.path(f"progress/{name}"))
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
     query = writer.trigger(**trigger).start()
     query.awaitTermination()
     if not any(progress.numInputRows for progress in query.recentProgress):
-        # If no file has ever arrived, this creates the empty table. Otherwise it changes nothing.
+        # If no file has ever arrived, this creates the empty table. Otherwise it changes no row.
         apply_batch(store.spark.createDataFrame([], stream.schema), -1)
+
+
+def _arrivals(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
+    reader = spark.readStream.schema(", ".join(f"{n} {kind}" for n, kind in table.types.items()))
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    # Written as a pattern, the path may be a single file as well as a folder.
+    rows = reader.parquet(table.path(data_dir).removesuffix("parquet") + "{parquet}")
+    return rows.selectExpr(*table.types, f"'{table.name}' AS _table", "_metadata.file_path AS _file")
+
+
+def _checked(rows: DataFrame, table: Table) -> DataFrame:
+    """Decode a batch. Spark reads a missing column as nulls, so files with an all-null column are looked into."""
+    spark = rows.sparkSession
+    n_known = f"least({', '.join(f'count({column})' for column in table.types)})"
+    suspects = rows.groupBy("_file").agg(*named(n_known=n_known)).where("n_known = 0").collect()
+    map_concurrently(spark, lambda file: check_schema(spark.read.parquet(unquote(file[0])), table), suspects)
+
+    checks = {
+        column: f"coalesce({column}, raise_error('A {table.name} row has no {column}'))"
+        for column in ("ts_code", "seq", table.date_column if table.from_vendor else "portfolio_id")
+    }
+    return decode(with_columns(rows.select(*table.types), **checks), table).drop("fetched_at")

@@ -9,8 +9,7 @@ from factorloom.plans.inputs import backtest_market
 from factorloom.settings import DEFAULT_STUDY, DEFAULT_TERMS, Study, Terms
 from factorloom.sources.catalog import REBALANCE_WEIGHTS
 from factorloom.sources.store import Store
-from factorloom.sources.stored_table import by_hash
-from factorloom.streaming.arrivals import CATCH_UP, Pace, follow, read_arrivals
+from factorloom.streaming.arrivals import CATCH_UP, Pace, follow
 
 
 def _first_listings(weights: DataFrame) -> DataFrame:
@@ -27,15 +26,14 @@ def stream_backtests(
 ) -> DataFrame:
     """After each batch, backtest the portfolios it mentions again, over all their rows so far."""
     store = Store(spark, out_dir)
-    listings = store.table("listings", by_hash(spark, "portfolio_id"))
-    reports = store.table("backtest_results", by_hash(spark, "portfolio_id"))
+    listings = store.table("listings", ["portfolio_id"])
+    reports = store.table("backtest_results", ["portfolio_id"])
     market = backtest_market(spark, data_dir, study).materialized()
 
     def evaluate(batch: DataFrame) -> None:
-        weights = listings.upsert(batch, ["portfolio_id"], _first_listings)
+        weights = listings.upsert(batch, _first_listings)
         values = Backtest(weights, market).portfolio_value(terms)
-        reports.replace(performance_report(values, terms.capital), ["portfolio_id"])
+        reports.replace(performance_report(values, terms.capital))
 
-    arrivals = read_arrivals(spark, data_dir, REBALANCE_WEIGHTS, pace)
-    follow(arrivals, store, "backtest_results", pace, evaluate)
+    follow(data_dir, [REBALANCE_WEIGHTS], store, "backtest_results", pace, evaluate)
     return reports.read()

@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.columns import LABEL, MONTH_KEY
-from factorloom.functions.aggregates import last_known, order_in_month
-from factorloom.functions.dates import day_set
+from factorloom.functions.aggregates import field_versions, last_known_versions, order_in_month
 from factorloom.functions.expressions import named, with_columns
 from factorloom.functions.windows import Timeline
 from factorloom.operators.prices import closing_bars, project_price_feed
 from factorloom.operators.rows import drop_missing_close, filter_date_range
+from factorloom.operators.skew import KeySet
 from factorloom.operators.technical import VOLATILITY_PERIODS, daily_factors
-from factorloom.operators.universe import restrict_to_universe
 from factorloom.operators.versions import DAY_KEY, latest_versions
 from factorloom.plans.inputs import read_universe
 from factorloom.settings import DEFAULT_STUDY, Study
 from factorloom.sources.catalog import DAILY_BARS
-from factorloom.sources.scratch import materialize
 from factorloom.sources.store import Store
-from factorloom.sources.stored_table import by_year
-from factorloom.streaming.arrivals import CATCH_UP, Pace, follow, read_arrivals
+from factorloom.streaming.arrivals import CATCH_UP, Pace, follow
 
 
 def stream_price_feed(
@@ -30,40 +27,43 @@ def stream_price_feed(
 ) -> DataFrame:
     """Keep the universe's price table current. A correction replaces the earlier bar."""
     store = Store(spark, out_dir)
-    feed = store.table("price_feed", by_year("trade_date"))
-    universe = materialize(read_universe(spark, data_dir, study))
-    bars = read_arrivals(spark, data_dir, DAILY_BARS, pace)
+    feed = store.table("price_feed", DAY_KEY)
+    universe = KeySet.of(read_universe(spark, data_dir, study), "ts_code")
 
-    def merge(batch: DataFrame) -> None:
-        feed.upsert(restrict_to_universe(closing_bars(batch), universe), DAY_KEY, latest_versions)
+    def merge(bars: DataFrame) -> None:
+        feed.upsert(universe.keep(drop_missing_close(filter_date_range(bars, study.backtest_start, None))), closing_bars)
 
-    follow(filter_date_range(bars, study.backtest_start, None), store, "price_feed", pace, merge)
+    follow(data_dir, [DAILY_BARS], store, "price_feed", pace, merge)
     return project_price_feed(feed.read())
 
 
+def _merge_months(months: DataFrame) -> DataFrame:
+    totals = named(last_trade_date="max(last_trade_date)", days="bit_or(days)", **last_known_versions(DAILY_BARS.fields))
+    return months.groupBy(*MONTH_KEY).agg(*totals)
+
+
 def stream_month_end_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each symbol's last values per month current. Nothing is carried between months.
 
-    The stream's state is a fixed few numbers per symbol and month, however many bars arrive.
+    The table holds each month's set of days and each value's version, so the stream itself keeps no state.
     """
     store = Store(spark, out_dir)
-    table = store.table("month_end_bars", by_year("month_end"))
-    bars = with_columns(
-        read_arrivals(spark, data_dir, DAILY_BARS, pace),
-        month_end="last_day(trade_date)",
-        version=order_in_month("trade_date"),
-    )
-    months = bars.groupBy(*MONTH_KEY).agg(
-        *named(
-            last_trade_date="max(trade_date)",
-            n_days=f"bigint(bit_count({day_set('trade_date')}))",
-            **{field: last_known(field, "version") for field in DAILY_BARS.fields},
+    table = store.table("month_end_bars", MONTH_KEY)
+
+    def merge(bars: DataFrame) -> None:
+        months = with_columns(
+            bars,
+            month_end="last_day(trade_date)",
+            last_trade_date="trade_date",
+            days="shiftleft(1L, day(trade_date) - 1)",
+            **field_versions(DAILY_BARS.fields, order_in_month("trade_date")),
         )
-    )
-    follow(months, store, "month_end_bars", pace, lambda changed: table.replace(changed, MONTH_KEY))
-    return table.read()
+        table.upsert(months.drop("trade_date", "seq"), _merge_months)
+
+    follow(data_dir, [DAILY_BARS], store, "month_end_bars", pace, merge)
+    return table.read().selectExpr(*MONTH_KEY, "last_trade_date", "bigint(bit_count(days)) AS n_days", *DAILY_BARS.fields)
 
 
 def _newest(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -83,11 +83,10 @@ def stream_latest_signals(
     """Keep every symbol's newest daily technical factors current."""
     store = Store(spark, out_dir)
     recent, signals = store.table("recent_closes"), store.table("latest_signals")
-    bars = drop_missing_close(read_arrivals(spark, data_dir, DAILY_BARS, pace))
 
-    def publish(closes: DataFrame) -> None:
-        changed = recent.upsert(closes, ["ts_code"], _recent_closes)
+    def publish(bars: DataFrame) -> None:
+        changed = recent.upsert(drop_missing_close(bars).select(*DAY_KEY, "close", "seq"), _recent_closes)
         signals.replace(_newest(daily_factors(changed), 1).drop(LABEL))
 
-    follow(bars.select(*DAY_KEY, "close", "seq"), store, "latest_signals", pace, publish)
+    follow(data_dir, [DAILY_BARS], store, "latest_signals", pace, publish)
     return signals.read()

@@ -2,32 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.functions.aggregates import last_known
+from factorloom.functions.aggregates import field_versions, last_known_versions
 from factorloom.functions.expressions import named, with_columns
 from factorloom.operators.rows import union_panels
 from factorloom.sources.catalog import BALANCE_SHEETS, INCOME_STATEMENTS
 from factorloom.sources.store import Store
-from factorloom.streaming.arrivals import CATCH_UP, Pace, follow, read_arrivals
+from factorloom.streaming.arrivals import CATCH_UP, Pace, follow
 
 PERIOD_KEY = ("ts_code", "end_date")
+FIELDS = (*INCOME_STATEMENTS.fields, *BALANCE_SHEETS.fields)
 
 
-def current_statements(income: DataFrame, balance: DataFrame) -> DataFrame:
-    """One row per company and period with each field's latest non-null value; batch or streaming.
-
-    One aggregation over both tables takes the place of an outer join, which between two streams
-    would need a watermark.
-    """
-    versions = union_panels(
-        with_columns(income, is_income="true"), with_columns(balance, is_income="false")
-    )
-    fields = (*INCOME_STATEMENTS.fields, *BALANCE_SHEETS.fields)
+def _merge_periods(versions: DataFrame) -> DataFrame:
+    """One aggregation over both tables takes the place of an outer join, which would need a watermark."""
     return versions.groupBy(*PERIOD_KEY).agg(
         *named(
-            last_ann_date="max(ann_date)",
-            has_income="bool_or(is_income)",
-            has_balance="bool_or(NOT is_income)",
-            **{field: last_known(field, "seq") for field in fields},
+            last_ann_date="max(last_ann_date)",
+            has_income="bool_or(has_income)",
+            has_balance="bool_or(has_balance)",
+            **last_known_versions(FIELDS),
         )
     )
 
@@ -35,12 +28,17 @@ def current_statements(income: DataFrame, balance: DataFrame) -> DataFrame:
 def stream_statement_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each company's figures per period current. A restatement's nulls erase nothing."""
+    """Keep each company's figures per period current. A restatement's nulls erase nothing.
+
+    The table holds each value's version, so the stream itself keeps no state.
+    """
     store = Store(spark, out_dir)
-    table = store.table("current_statements")
-    periods = current_statements(
-        read_arrivals(spark, data_dir, INCOME_STATEMENTS, pace),
-        read_arrivals(spark, data_dir, BALANCE_SHEETS, pace),
-    )
-    follow(periods, store, "current_statements", pace, lambda rows: table.replace(rows, PERIOD_KEY))
-    return table.read()
+    table, versions = store.table("current_statements", PERIOD_KEY), field_versions(FIELDS, "seq")
+
+    def merge(income: DataFrame, balance: DataFrame) -> None:
+        both = union_panels(with_columns(income, has_income="true"), with_columns(balance, has_income="false"))
+        periods = with_columns(both, last_ann_date="ann_date", has_balance="NOT has_income", **versions)
+        table.upsert(periods.drop("ann_date", "seq"), _merge_periods)
+
+    follow(data_dir, [INCOME_STATEMENTS, BALANCE_SHEETS], store, "current_statements", pace, merge)
+    return table.read().drop(*versions)

@@ -5,13 +5,18 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import PySparkException
 
+from factorloom import Study
+from factorloom.operators.prices import closing_bars, project_price_feed
+from factorloom.plans.backtests import backtest_csv, backtest_report
 from factorloom.plans.ingest import build_daily_price, index_universe
 from factorloom.plans.monthly import quarterly_to_monthly
+from factorloom.sources import importing
 from factorloom.sources.by_symbol import read_by_symbol, scan_symbol_csv, write_by_symbol
-from factorloom.sources.catalog import INCOME_STATEMENTS, INDEX_WEIGHTS
+from factorloom.sources.catalog import ADJ_FACTORS, DAILY_BARS, INCOME_STATEMENTS, INDEX_WEIGHTS, read_table
 from factorloom.sources.csv_tables import scan_table_csv, write_table_csv
 from factorloom.sources.importing import import_downloads
-from tests.comparing import rows_of
+from tests import made_up
+from tests.comparing import assert_same_table, column_of, rows_of
 
 BAR_TYPES = {"trade_date": "date", "close": "double", "seq": "bigint"}
 
@@ -55,6 +60,29 @@ def test_a_malformed_date_fails_a_table_scan(spark, tmp_path):
         scan_table_csv(spark, folder, BAR_TYPES).collect()
 
 
+@pytest.fixture(params=["read whole", "split"])
+def any_file_size(request, monkeypatch, with_settings):
+    if request.param == "split":
+        monkeypatch.setattr("factorloom.sources.by_symbol.MAX_WHOLE_FILE_BYTES", 20)
+        with_settings({"spark.sql.files.maxPartitionBytes": "32"})
+
+
+def test_any_number_of_header_layouts_is_read(spark, tmp_path):
+    files = {f"{n:06}.XA.csv": f"{n * ','}seq,close,trade_date\n{n * ','}{n},1.5,20230103\n" for n in range(300)}
+    scanned = scan_symbol_csv(spark, write_files(tmp_path, files), BAR_TYPES)
+    assert rows_of(scanned) == [(f"{n:06}.XA", "2023-01-03", 1.5, n) for n in range(300)]
+
+
+@pytest.mark.usefixtures("any_file_size")
+def test_row_numbers_rise_along_each_file(spark, tmp_path):
+    files = {f"{n}.csv": "close\n" + "".join(f"{line}\n" for line in range(n)) for n in (2, 40, 55)}
+    numbered = scan_symbol_csv(spark, write_files(tmp_path, files), {"close": "double"}, number_rows=True)
+    rows = rows_of(numbered, "ts_code", "seq", "close")
+    assert [close for _, _, close in rows] == [*range(2), *range(40), *range(55)]
+    assert len({seq for _, seq, _ in rows}) == len(rows)
+
+
+@pytest.mark.usefixtures("any_file_size")
 def test_every_symbol_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "000001.XA.csv": "trade_date,close,seq\n20230103,1.5,1\n20230103,1.5,1\n20230104,,2\n",
@@ -78,10 +106,15 @@ def test_every_symbol_file_is_read_by_its_own_header(spark, tmp_path):
     [
         ("trade_date,seq\n20230103,1\n", "lacks required columns"),
         ("day,price,number\n20230103,1.5,1\n", "lacks required columns"),
+        ("trade_date,seq\n", "lacks required columns"),
+        ("trade_date,close,seq\n20230104,1,234.5,2\n", "Wrong number of cells"),
+        ("trade_date,close,seq\n20230105,1", "Wrong number of cells"),
+        ('trade_date,close,seq\n20230105,"1,2\n', "Wrong number of cells"),
         ("trade_date,close,seq\n2023-01-03,1.5,1\n", "Malformed date"),
         ("trade_date,close,seq\n20230103,cheap,1\n", "Malformed double"),
     ],
 )
+@pytest.mark.usefixtures("any_file_size")
 def test_one_bad_symbol_file_fails_the_scan(spark, tmp_path, text, message):
     files = {"000001.XA.csv": "trade_date,close,seq\n20230103,1.5,1\n", "000002.XA.csv": text}
     with pytest.raises((ValueError, PySparkException), match=message):
@@ -132,3 +165,41 @@ def test_imported_downloads_keep_the_order_of_their_lines(spark, tmp_path):
         ("000001.XA", "2023-05-31", 4, 2, 6),
         ("000002.XA", "2023-05-31", 7, 8, 9),
     ]
+
+
+def test_later_downloads_are_appended_once_and_win_even_after_a_stop(spark, tmp_path, monkeypatch):
+    data_dir = str(tmp_path / "tables")
+    for day, factors in enumerate([(1, 2), (3, 3), (4,)], start=1):
+        (tmp_path / str(day)).mkdir()
+        lines = "".join(f"20230103,{factor}\n" for factor in factors)
+        write_files(tmp_path / str(day), {"000001.XA.csv": f"trade_date,adj_factor\n{lines}"})
+
+    def take_in(day):
+        import_downloads(spark, {ADJ_FACTORS: f"{tmp_path}/{day}"}, data_dir, datetime(2023, 5, day))
+        return column_of(read_table(spark, data_dir, ADJ_FACTORS), "adj_factor", "seq")
+
+    def note_and_stop(*arguments, note=importing.write_json):
+        note(*arguments)
+        raise KeyboardInterrupt
+
+    assert take_in(1) == [1, 2]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(importing, "write_json", note_and_stop)
+        take_in(2)
+    assert take_in(3) == take_in(2) == take_in(3) == [1, 2, 3, 3, 4]
+
+
+def test_a_csv_backtest_equals_the_backtest_of_the_same_table(spark, odd_dir, tmp_path):
+    weights = made_up.market()["rebalance_weights"].to_pandas().sort_values("seq")
+    portfolio = weights.portfolio_id.mode()[0]
+    lines = weights.loc[weights.portfolio_id == portfolio, ["weight", "ts_code", "trade_date"]]
+    (tmp_path / "weights").mkdir()
+    lines[:10].to_csv(tmp_path / "weights" / "a.csv", index=False)
+    lines[10:].to_csv(tmp_path / "weights" / "b.csv", index=False)
+    lines.assign(weight=0.5).to_csv(tmp_path / "weights" / "c.csv", index=False)
+    bars = closing_bars(read_table(spark, odd_dir, DAILY_BARS, Study().backtest_start))
+    write_table_csv(project_price_feed(bars), f"{tmp_path}/prices")
+
+    found = backtest_csv(spark, f"{tmp_path}/weights", f"{tmp_path}/prices").drop("portfolio_id")
+    reports = backtest_report(spark, odd_dir)
+    assert_same_table(found.toArrow(), reports.where(reports.portfolio_id == portfolio).drop("portfolio_id").toArrow())

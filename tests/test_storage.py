@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,7 +16,8 @@ from factorloom.plans.definitions import sql_definition
 from factorloom.sources.catalog import DAILY_BARS, read_table
 from factorloom.sources.files import read_json
 from factorloom.sources.scratch import materialize, scratch_scope, shared_folder
-from factorloom.sources.stored_table import StoredTable, by_hash, by_year
+from factorloom.sources.store import Store
+from factorloom.sources.stored_table import StoredTable
 from tests import made_up
 from tests.comparing import assert_same_table, rows_of, run_sql
 
@@ -47,56 +49,69 @@ def test_storing_extracts_fails_on_a_malformed_date(spark, tmp_path, job):
         job(spark, made_up.write_tables(tables, tmp_path))
 
 
-def test_replacing_symbols_keeps_their_neighbours(spark, frame, tmp_path):
+def stored_files(table):
+    return set(Path(table.path).rglob("*.parquet"))
+
+
+def test_replacing_symbols_writes_only_their_rows_and_keeps_their_neighbours(spark, frame, tmp_path):
     path = str(tmp_path / "table")
     first = frame(BARS, ("A", "2023-01-02", 1, 1), ("A", "2023-01-03", 2, 2), ("B", "2023-01-02", 3, 3))
-    StoredTable(spark, path, by_hash(spark, "ts_code", 1)).replace(first)
+    StoredTable(spark, path).replace(first)
 
-    on_a_larger_cluster = StoredTable(spark, path, by_hash(spark, "ts_code", 64))
-    update = frame(BARS, *2 * [("A", "2023-01-04", 4, 4)])
+    table, update = StoredTable(spark, path), frame(BARS, *2 * [("A", "2023-01-04", 4, 4)])
     for rows in (update, update, update.limit(0)):
-        on_a_larger_cluster.replace(rows)
-    assert rows_of(on_a_larger_cluster.read(), "ts_code", "close") == [("A", 4), ("A", 4), ("B", 3)]
-    assert spark.read.parquet(path).count() == 3
+        before = stored_files(table)
+        table.replace(rows)
+        assert before < stored_files(table)
+        assert sum(pq.read_metadata(file).num_rows for file in stored_files(table) - before) == rows.count()
+    assert rows_of(table.read(), "ts_code", "close") == [("A", 4), ("A", 4), ("B", 3)]
+    with pytest.raises(ValueError, match="is keyed by"):
+        StoredTable(spark, path, DAY_KEY).read()
 
 
-def test_upserts_commute_and_leave_other_partitions_alone(spark, frame, tmp_path):
+def test_upserts_commute_and_leave_earlier_files_alone(spark, frame, tmp_path):
     old = frame(BARS, ("A", "2022-05-02", 1, 1), ("A", "2023-01-02", 2, 2))
     batches = [
         frame(BARS, ("A", "2023-01-02", None, 9), ("B", "2023-01-02", 3, 3)),
         frame(BARS, ("A", "2023-01-02", 5, 5), ("B", "2023-01-02", 4, 4), ("B", "2023-01-02", 4, 4)),
     ]
     for number, order in enumerate(permutations(batches)):
-        table = StoredTable(spark, f"{tmp_path}/{number}", by_year("trade_date"))
-        table.upsert(old, DAY_KEY, latest_versions)
-        untouched = sorted(Path(table.path, "part=2022").iterdir())
+        table = StoredTable(spark, f"{tmp_path}/{number}", DAY_KEY)
+        table.upsert(old, latest_versions)
+        untouched = stored_files(table)
         for batch in (*order, order[0]):
-            table.upsert(batch, DAY_KEY, latest_versions)
+            assert table.upsert(batch, latest_versions).count() == 2
         assert rows_of(table.read(), "seq", "close") == [(1, 1), (4, 4), (9, None)]
-        assert sorted(Path(table.path, "part=2022").iterdir()) == untouched
+        assert untouched < stored_files(table)
 
 
-def test_small_updates_do_not_pile_up_small_files(spark, frame, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table"), by_year("trade_date"))
-    for number in range(6):
-        table.upsert(frame(BARS, (str(number), "2023-01-02", 1, number)), DAY_KEY, latest_versions)
-    assert table.read().count() == 6
-    assert len(table.read().inputFiles()) <= 2
+def test_small_updates_do_not_pile_up_small_files_or_rewrite_large_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("factorloom.sources.stored_table.MAX_LAYERS", 3)
+    table = StoredTable(spark, str(tmp_path / "table"), ["id"])
+    table.replace(spark.range(10_000).selectExpr("id", "0 AS n"))
+    large = stored_files(table)
+    for number in range(1, 7):
+        table.replace(spark.range(number, number + 2).selectExpr("id", f"{number} AS n"))
+    assert rows_of(table.read().where("id < 9"), "n") == [(n,) for n in (0, 0, 1, 2, 3, 4, 5, 6, 6)]
+    assert large < stored_files(table)
+    assert len(stored_files(table) - large) <= 2
 
 
-def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, frame, tmp_path, monkeypatch):
-    table = StoredTable(spark, str(tmp_path / "table"), by_hash(spark, "ts_code", 1))
-    table.replace(frame(BARS, ("A", "2023-01-02", 1, 1), ("B", "2023-01-02", 2, 2)))
+def test_a_stop_before_an_update_is_listed_loses_and_changes_nothing(spark, frame, tmp_path, monkeypatch):
+    path, update = str(tmp_path / "table"), frame(BARS, ("A", "2023-01-02", 7, 3))
+    StoredTable(spark, path).replace(frame(BARS, ("A", "2023-01-02", 1, 1), ("B", "2023-01-02", 2, 2)))
 
-    def stop_with_the_old_files_gone(*_):
-        for path in (tmp_path / "table" / "part=0").iterdir():
-            path.unlink()
+    def stop(*_):
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(StoredTable, "_publish", stop_with_the_old_files_gone)
-        table.replace(frame(BARS, ("A", "2023-01-02", 7, 3)))
+        patch.setattr("factorloom.sources.stored_table.write_json", stop)
+        StoredTable(spark, path).replace(update)
+    table = StoredTable(spark, path)
+    assert rows_of(table.read(), "ts_code", "close") == [("A", 1), ("B", 2)]
+    table.replace(update)
     assert rows_of(table.read(), "ts_code", "close") == [("A", 7), ("B", 2)]
+    assert len(table.unused_folders()) == 1
 
 
 def test_a_stop_while_a_control_file_is_written_leaves_old_or_new_content(spark, tmp_path):
@@ -115,7 +130,7 @@ def test_a_stop_while_a_control_file_is_written_leaves_old_or_new_content(spark,
 
 
 def test_a_failed_update_leaves_the_table_as_it_was(spark, frame, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table"), by_hash(spark, "ts_code"))
+    table = StoredTable(spark, str(tmp_path / "table"))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(frame(BARS, ("A", "2023-01-02", 1, 1)))
@@ -143,7 +158,7 @@ def test_running_a_job_again_changes_nothing(spark, odd_dir, tmp_path, job):
 def test_refreshing_a_dated_factor_table_keeps_it_dated(spark, odd_dir, tmp_path):
     factor_table.snap_factor_dates(spark, odd_dir, str(tmp_path))
     factor_table.refresh_factor_table(spark, odd_dir, str(tmp_path))
-    stored = spark.read.parquet(f"{tmp_path}/factors").drop("part", "refreshed")
+    stored = Store(spark, str(tmp_path)).factors.read().drop("refreshed")
     assert_same_table(stored.toArrow(), run_sql(sql_definition("snap_factor_dates"), odd_dir))
 
 

@@ -87,10 +87,32 @@ def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, odd_dir, tmp
     assert_same_table(running.result().toArrow(), expected)
 
 
-def test_a_file_without_a_declared_column_stops_the_stream(spark, tmp_path):
-    bars = made_up.market()["daily_bars"].drop_columns("seq")
-    with pytest.raises(StreamingQueryException, match="has no seq"):
-        stream_month_end_bars(spark, made_up.write_tables({"daily_bars": bars}, tmp_path))
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        (stream_price_feed, "close"),
+        (stream_month_end_bars, "seq"),
+        (stream_latest_signals, "fetched_at"),
+        (stream_statement_versions, "total_liab"),
+        (stream_backtests, "weight"),
+    ],
+)
+def test_a_file_without_a_declared_column_holds_its_batch_back_until_resent(spark, odd_dir, tmp_path, job, column):
+    *_, name = STREAMS[job]
+    others = {other: rows for other, rows in made_up.market().items() if other != name}
+    data_dir, out_dir = made_up.write_tables(others, tmp_path / "in"), tmp_path / "out"
+    for part in range(3):
+        deliver(tmp_path / "in", name, part)
+    damaged = tmp_path / "in" / f"{name}.parquet" / "1.parquet"
+    whole = pq.read_table(damaged)
+    pq.write_table(whole.drop_columns(column), damaged)
+
+    with pytest.raises(StreamingQueryException, match=f"lacks required columns: {column}"):
+        job(spark, data_dir, str(out_dir))
+    assert not list(out_dir.rglob("*.parquet"))
+
+    pq.write_table(whole, damaged)
+    assert_same_table(job(spark, data_dir, str(out_dir)).toArrow(), run_sql(sql_definition(job.__name__), odd_dir))
 
 
 def test_a_stream_without_files_yet_has_an_empty_table(spark, tmp_path):
