@@ -7,7 +7,7 @@ Every step's edges are stored, which cuts the lineage and survives lost executor
 from pyspark.sql import DataFrame
 
 from factorloom.functions.expressions import named
-from factorloom.llm.hot_keys import with_totals
+from factorloom.operators.skew import with_totals
 from factorloom.sources.scratch import materialize
 
 

@@ -49,13 +49,14 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False)
 class TagPath:
-    """The block elements from the root down to one, each told by its tag and class."""
+    """The block elements from the root down to one, each told by its tag and class. Several may share one."""
 
     parent: "TagPath | None" = field(default=None, repr=False)
     tag: str = ""
     is_furniture: bool = False
     in_main: bool = False
     in_article: bool = False
+    n_elements: int = 0
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.paths: dict[tuple, TagPath] = {(): TagPath()}
+        self.paths: dict[tuple, TagPath] = {(): TagPath(n_elements=1)}
         self._open = [_Element("", self.paths[()])]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -148,6 +149,7 @@ class _BlockReader(HTMLParser):
         key = (parent.path, tag, name, bool(marks), is_main)
         if key not in self.paths:
             self.paths[key] = _extend(parent.path, tag, marks, is_main)
+        self.paths[key].n_elements += 1
         return _Element(tag, self.paths[key], is_unread, is_link)
 
 

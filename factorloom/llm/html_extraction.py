@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from factorloom.llm.arrays import slices
 from factorloom.llm.corpus import decodable
-from factorloom.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
+from factorloom.llm.html_blocks import HEADINGS, LAYOUT_TAGS, Block, TagPath, read_blocks
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
@@ -43,11 +44,10 @@ class _PathTotals:
     def plain_share(self) -> float:
         return 1 - self.link_length / self.length
 
-    @property
-    def fused(self) -> float:
-        """The geometric mean of text length and punctuation, each in total and per block."""
+    def fused(self, n_containers: int) -> float:
+        """The geometric mean of text length and punctuation, each per container and per block."""
         length, n_marks = self.length - self.link_length, 1 + self.n_marks * self.plain_share
-        return (length * (length / self.n_blocks) * n_marks * (n_marks / self.n_blocks)) ** 0.25
+        return sqrt(length * n_marks / (n_containers * self.n_blocks))
 
 
 def extract_main_text(
@@ -94,20 +94,33 @@ def _path_totals(blocks: Iterable[Block]) -> dict[TagPath, _PathTotals]:
     return totals
 
 
+def _containers(totals: dict[TagPath, _PathTotals], paths: Sequence[TagPath]) -> set[TagPath]:
+    """The paths that set a part of the page off: by their tag, as a column, or by grouping several blocks."""
+    n_blocks_below = Counter()
+    for path in reversed(paths[1:]):
+        n_blocks_below[path.parent] += n_blocks_below[path] + (totals[path].n_blocks if path in totals else 0)
+    return {
+        path
+        for path in paths[1:]
+        if path.tag in ("article", "main", "td")
+        or (path.parent.tag == "body" and path.tag in LAYOUT_TAGS)
+        or n_blocks_below[path] > path.n_elements
+    }
+
+
 def _smooth(totals: dict[TagPath, _PathTotals], paths: Sequence[TagPath]) -> dict[TagPath, float]:
     """Spread scores along the tree of paths, so that headings, lists and short lines share their article's.
 
-    On the way up, a path passes its score on whole if it is a leaf, wraps a single block or lies inside an
-    article element, and otherwise only ``SPILLOVER`` of it. On the way down, it takes its best ancestor's.
+    On the way up, a container passes on only ``SPILLOVER`` of its score, unless it lies inside an article element.
+    Other paths pass all on. On the way down, a path takes its best ancestor's score.
     """
-    scores, n_blocks_below = dict.fromkeys(paths, 0.0), Counter()
+    scores, containers = dict.fromkeys(paths, 0.0), _containers(totals, paths)
     for path, total in totals.items():
-        scores[path] = total.fused * SEMANTIC_BOOST ** (path.in_main + path.in_article)
+        # Comments and teasers fill many containers of one path a little. An article fills one.
+        n_containers = path.parent.n_elements if path.parent in containers else 1
+        scores[path] = total.fused(n_containers) * SEMANTIC_BOOST ** (path.in_main + path.in_article)
     for path in reversed(paths[1:]):
-        is_container = (n_blocks_below[path] > 1 or path.tag in ("article", "main")) and not path.parent.in_article
-        is_column = path.parent.tag == "body" and path.tag in ("div", "section")
-        scores[path.parent] += scores[path] * (SPILLOVER if is_container or is_column else 1.0)
-        n_blocks_below[path.parent] += n_blocks_below[path] + (totals[path].n_blocks if path in totals else 0)
+        scores[path.parent] += scores[path] * (SPILLOVER if path in containers and not path.parent.in_article else 1)
     for path in paths[1:]:
         scores[path] = max(scores[path], scores[path.parent])
     return scores

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.expressions import named, with_columns
 from factorloom.llm.corpus import stored_result, text_or_empty
-from factorloom.llm.hot_keys import look_up
 from factorloom.llm.license_templates import built_in_templates
+from factorloom.operators.skew import look_up
 from factorloom.sources.scratch import materialize
 
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_.].*)?$"
 
 # Only passages with one of these, in lower case, can state a licence.
-CUE = r"licen[cs]|rights reserved|public domain|permission|redistribut|warrant"
+CUE = r"licen[cs]|rights reserved|public domain|permission|redistribut|warrant|released under|distributed under"
 
 # The templates are broadcast, so their total length is bounded.
 MAX_TEMPLATE_CHARS = 10**7

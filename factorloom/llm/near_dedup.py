@@ -26,8 +26,8 @@ from factorloom.functions.expressions import named, with_columns
 from factorloom.llm.arrays import slices
 from factorloom.llm.components import connected_components
 from factorloom.llm.corpus import decodable, identified, keep_documents, stored_result
-from factorloom.llm.hot_keys import look_up, with_totals
 from factorloom.llm.probminhash import Shingles, probability_jaccard, signatures
+from factorloom.operators.skew import look_up, with_totals
 from factorloom.sources.scratch import materialize
 
 # Screening lets a pair through unless its estimate lies this many standard deviations below the threshold.

@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from factorloom.llm.anchors import Chunk, gather, shared_fragments
 from factorloom.llm.arrays import binary_array, flat_bytes, offsets_of, run_starts, runs
 from factorloom.llm.corpus import identified, stored_result, text_or_empty
-from factorloom.llm.hot_keys import with_totals
 from factorloom.llm.suffix_array import permuted_lcp, suffix_array
+from factorloom.operators.skew import with_totals
 from factorloom.sources.scratch import materialize
 
 # A span of a chunk. With content it is still in doubt; without, it is to be removed.

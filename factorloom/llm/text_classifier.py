@@ -23,6 +23,9 @@ EMBEDDING_ROWS = 2**16
 # The share of positive texts in a training batch, whatever their share of the sample.
 POSITIVE_SHARE = 0.25
 
+# The share of training windows that are read without embeddings, as unknown words will be.
+EMBEDDING_DROPOUT = 0.3
+
 _WINDOWS_PER_PASS = 512
 _EVIDENCE_SCALE = 8.0
 _EVIDENCE_Z = 2.5
@@ -39,7 +42,7 @@ class Network:
     n_steps: int = 200
     batch_texts: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.5
+    embedding_rate: float = 0.1
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -131,7 +134,7 @@ class TextClassifier:
                 (label, texts.take(random.integers(len(texts), size=max(1, round(share * network.batch_texts)))), seen)
                 for label, texts, seen, share in classes
             ]
-            first, second = (model._learn(*batch) for batch in drawn)
+            first, second = (model._learn(*batch, random) for batch in drawn)
             rate = network.learning_rate * (1 - step / network.n_steps)
             adam.step({name: first[name] + second[name] for name in weights}, rate)
         return model
@@ -163,15 +166,20 @@ class TextClassifier:
             logits[start : start + _WINDOWS_PER_PASS] = Reading.of(self.weights, vectors.take(some, axis=0), some >= 0).logits
         return logits
 
-    def _learn(self, label: int, texts: pa.Array, evidence: np.ndarray) -> Weights:
+    def _learn(self, label: int, texts: pa.Array, evidence: np.ndarray, random: np.random.Generator) -> Weights:
         """Move the embeddings down the log loss of texts with one label, and return the other gradients."""
         spelling = _Spelling.of(texts)
         vectors, (windows, owners) = self._vectors(spelling, evidence), spelling.windows(self.network)
         highest = windows[:, np.lexsort([-self._logits(vectors, windows), owners])[run_starts(owners)]]
-        reading = Reading.of(self.weights, vectors[highest], highest >= 0, learn=True)
+        if not label:
+            # Any part of a negative text is negative. Cutting some short teaches the network short texts.
+            highest[np.arange(len(highest))[:, None] > random.exponential(2 * len(highest), highest.shape[1])] = -1
+        shown = np.ones((highest.shape[1], vectors.shape[1]), np.float32)
+        shown[random.random(len(shown)) < EMBEDDING_DROPOUT, : 2 * self.network.n_embedding] = 0
+        reading = Reading.of(self.weights, shown * vectors[highest], highest >= 0, learn=True)
         gradients, d_inputs = reading.gradients((sigmoid(reading.logits) - label) / self.network.batch_texts)
 
-        words, moves = highest[highest >= 0], -self.network.embedding_rate * d_inputs[highest >= 0]
+        words, moves = highest[highest >= 0], -self.network.embedding_rate * (shown * d_inputs)[highest >= 0]
         width, counts = self.network.n_embedding, np.diff(spelling.character_offsets)[words]
         spelled = spelling.characters[ranges(spelling.character_offsets[words], counts)]
         shared_moves = (moves[:, width : 2 * width] / counts[:, None]).astype(np.float32)
