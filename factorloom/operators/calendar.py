@@ -9,7 +9,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from factorloom.functions.dates import date_literal, day_set, days_in_set
+from factorloom.functions.dates import day_set, days_in_set
 from factorloom.functions.expressions import named, with_columns
 from factorloom.functions.numbers import int_array
 from factorloom.functions.windows import Timeline

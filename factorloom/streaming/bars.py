@@ -31,15 +31,17 @@ def stream_price_feed(
     universe = KeySet.of(read_universe(spark, data_dir, study), "ts_code")
 
     def merge(bars: DataFrame) -> None:
-        feed.upsert(universe.keep(drop_missing_close(filter_date_range(bars, study.backtest_start, None))), closing_bars)
+        usable = drop_missing_close(filter_date_range(bars, study.backtest_start, None))
+        feed.upsert(universe.keep(usable), closing_bars)
 
     follow(data_dir, [DAILY_BARS], store, "price_feed", pace, merge)
     return project_price_feed(feed.read())
 
 
 def _merge_months(months: DataFrame) -> DataFrame:
-    totals = named(last_trade_date="max(last_trade_date)", days="bit_or(days)", **last_known_versions(DAILY_BARS.fields))
-    return months.groupBy(*MONTH_KEY).agg(*totals)
+    return months.groupBy(*MONTH_KEY).agg(
+        *named(last_trade_date="max(last_trade_date)", days="bit_or(days)", **last_known_versions(DAILY_BARS.fields))
+    )
 
 
 def stream_month_end_bars(
@@ -63,7 +65,8 @@ def stream_month_end_bars(
         table.upsert(months.drop("trade_date", "seq"), _merge_months)
 
     follow(data_dir, [DAILY_BARS], store, "month_end_bars", pace, merge)
-    return table.read().selectExpr(*MONTH_KEY, "last_trade_date", "bigint(bit_count(days)) AS n_days", *DAILY_BARS.fields)
+    n_days = "bigint(bit_count(days)) AS n_days"
+    return table.read().selectExpr(*MONTH_KEY, "last_trade_date", n_days, *DAILY_BARS.fields)
 
 
 def _newest(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -88,3 +88,15 @@ def test_slices_unions_and_order(frame):
     assert slice_by_key(rows, symbol="A").count() == 3
     assert column_of(slice_by_key(rows, "A", date(2023, 1, 2)), "x") == [5, 5]
     assert column_of(filter_date_range(rows, date(2023, 1, 3), None), "x") == [None]
+
+
+def test_lookups_grow_with_the_number_of_days_and_not_with_their_span(frame):
+    days = (date(1900, 1, 1), date(2023, 1, 3), date(2023, 1, 6), date(9999, 12, 31))
+    calendar = Calendar(days)
+    lookups = (calendar.number("day"), calendar.on_or_before("day"))
+    assert max(map(len, lookups)) < 1000
+
+    probes = [date(1899, 12, 31), date(1950, 1, 1), date(2023, 1, 4), date(2023, 1, 7), date(5000, 1, 1), *days]
+    found = frame("day DATE", (None,), *zip(probes)).selectExpr(*lookups).collect()
+    expected = [(days.index(p) if p in days else None, max((d for d in days if d <= p), default=None)) for p in probes]
+    assert found == [(None, None), *expected]
