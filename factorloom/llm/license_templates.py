@@ -36,6 +36,8 @@ GNU_EDITIONS = {
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
 }
 
+APACHE_TITLE = "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"
+
 GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the
 {title} as published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version."""
@@ -93,7 +95,7 @@ TEXTS = {
 
 def built_in_templates() -> list[tuple[str, str]]:
     """Pairs of a licence's identifier and one of its templates."""
-    templates = [*TEXTS.items(), ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/")]
+    templates = [*TEXTS.items(), ("Apache-2.0", APACHE_TITLE)]
     for licence, names in NAMES.items():
         templates.append((licence, f"SPDX-License-Identifier: {licence}"))
         for name in names:

@@ -135,7 +135,8 @@ def _own_licenses(files: DataFrame, templates: DataFrame, n_templates: int, min_
 
 def _inherited_licenses(files: DataFrame) -> DataFrame:
     """Per ``folder`` under a recognized licence file: the nearest such ``license_file`` and what it states."""
-    sources = files.where("is_license_file AND own IS NOT NULL").groupBy(F.array_join("directory", "/").alias("ancestor"))
+    recognized = files.where("is_license_file AND own IS NOT NULL")
+    sources = recognized.groupBy(F.array_join("directory", "/").alias("ancestor"))
     declared = sources.agg(*named(source="min_by(struct(own, path), struct(-own.similarity, own.license, path))"))
 
     directories = files.select("directory").distinct().where("directory IS NOT NULL")

@@ -12,7 +12,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from factorloom.llm.arrays import LOW_BYTES, WHITE_SPACE, Words, eight_bytes, mix, offsets_of, ranges, run_starts, slices
+from factorloom.llm.arrays import (
+    LOW_BYTES,
+    WHITE_SPACE,
+    Words,
+    eight_bytes,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+    slices,
+)
 from factorloom.llm.recurrent import Adam, Reading, Weights, initial_weights, sigmoid
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
@@ -163,7 +173,8 @@ class TextClassifier:
         logits = np.empty(windows.shape[1])
         for start in range(0, len(logits), _WINDOWS_PER_PASS):
             some = windows[:, start : start + _WINDOWS_PER_PASS]
-            logits[start : start + _WINDOWS_PER_PASS] = Reading.of(self.weights, vectors.take(some, axis=0), some >= 0).logits
+            reading = Reading.of(self.weights, vectors.take(some, axis=0), some >= 0)
+            logits[start : start + _WINDOWS_PER_PASS] = reading.logits
         return logits
 
     def _learn(self, label: int, texts: pa.Array, evidence: np.ndarray, random: np.random.Generator) -> Weights:

@@ -62,7 +62,9 @@ def shingles(text, n_words=5):
 def probability_jaccard(x, y):
     kinds = Counter((x[key], y[key]) for key in x.keys() | y.keys())
     return sum(
-        n / sum(m * max(xj / xi, yj / yi) for (xj, yj), m in kinds.items()) for (xi, yi), n in kinds.items() if xi and yi
+        n / sum(m * max(xj / xi, yj / yi) for (xj, yj), m in kinds.items())
+        for (xi, yi), n in kinds.items()
+        if xi and yi
     )
 
 
@@ -81,7 +83,9 @@ def near_classes(rows, threshold=0.8):
     groups = {tuple(row for _, row in group) for _, group in groupby(holders, lambda entry: entry[0])}
     overlapping = {pair for group in groups for pair in combinations(group, 2)}
     links = [
-        (sets[a][0], sets[b][0]) for a, b in overlapping if probability_jaccard(sets[a][1], sets[b][1]) >= threshold - 1e-9
+        (sets[a][0], sets[b][0])
+        for a, b in overlapping
+        if probability_jaccard(sets[a][1], sets[b][1]) >= threshold - 1e-9
     ]
     return components([doc_id for doc_id, _ in rows], links)
 

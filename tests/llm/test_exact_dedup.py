@@ -4,7 +4,7 @@ import hashlib
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from factorloom.llm.exact_dedup import drop_copies, find_copies
@@ -15,6 +15,7 @@ TEXTS = [*(prose(20, n % 25) for n in range(60)), *40 * ["hot"], "Hot", "hot ",
 ROWS = [*enumerate(TEXTS), *odd_rows()]
 
 
+@settings(deadline=None)
 @given(st.lists(st.text("ab", max_size=6).map(str.encode), max_size=40), st.integers(2, 40))
 def test_a_trie_holds_or_hands_back_every_identifier(strings, max_strings):
     trie, handed_back = RadixTrie(), []

@@ -3,7 +3,7 @@
 import html
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from factorloom.llm.html_blocks import read_blocks
@@ -18,6 +18,7 @@ def sentences(n_words, seed):
 TITLE, FIRST, LAST, OTHER = "A title", sentences(90, 1), sentences(60, 2), sentences(25, 3)
 BODY = f"<p>{FIRST}</p><h2>More</h2><ul><li>one<li>two</ul><p>Short.<blockquote><p>{LAST}</p></blockquote>"
 ARTICLE = f"{TITLE} {FIRST} More one two Short. {LAST}"
+SOUP = "<p> </p> <td> <tr> <li> </ul> <div> </div> <b> <svg> </svg> <hr> <h1> <header> < <! x &#".split()
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(12))
 
 
@@ -62,7 +63,8 @@ def test_text_is_decoded_and_normalized(page, expected):
     assert main_text(page) == expected
 
 
-@given(st.lists(st.sampled_from("<p> </p> <td> <tr> <li> </ul> <div> </div> <b> <svg> </svg> <hr> <h1> <header> < <! x &#".split())))
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_a_text(parts):
     assert isinstance(main_text("".join(parts)), str)
 
@@ -71,7 +73,8 @@ def test_every_page_gets_its_row(spark):
     long_text = sentences(200_000, 4)
     rows = [(1, "u", f"<p>{html.escape(long_text)}"), (2, None, None), (None, "u", ""), *2 * [(3, "u", "<p>Twice.")]]
     columns = ("page_id", "url", "html")
-    found = extract_main_text(documents(spark, rows, columns).selectExpr("*", "1 AS text")).select("page_id", "url", "text")
+    pages = documents(spark, rows, columns).selectExpr("*", "1 AS text")
+    found = extract_main_text(pages).select("page_id", "url", "text")
     expected = [(1, "u", long_text), (2, None, ""), (None, "u", ""), *2 * [(3, "u", "Twice.")]]
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
     assert extract_main_text(documents(spark, [], columns)).isEmpty()

@@ -37,6 +37,7 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(texts):
     assert [tokens.ids[a:b].tolist() for a, b in pairwise(tokens.offsets)] == list(map(ids_of, texts))
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 8), st.integers(0, 12)), min_size=1, max_size=9))
 def test_no_choice_of_cuts_is_cheaper(steps):
     penalty = dict(zip(accumulate(length for length, _ in steps), (cost for _, cost in steps)))
@@ -90,7 +91,8 @@ def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, tiny_dir):
     ids = {doc_id: np.array([*ids_of(text), 0], "<u4") for doc_id, text in texts}
     found = packed_pieces(spark, tiny_dir).collect()
     assert all(zlib.crc32(ids[p.doc_id][p.start : p.start + p.length]) == p.ids_crc32 for p in found)
-    assert sum(p.length for p in found) == sum(map(len, ids.values())) > 0.95 * 1024 * len({p.sequence_id for p in found})
+    n_sequences = len({p.sequence_id for p in found})
+    assert sum(p.length for p in found) == sum(map(len, ids.values())) > 0.95 * 1024 * n_sequences
 
 
 def test_no_rows_give_no_pieces_and_other_tokenizers_are_refused(spark):

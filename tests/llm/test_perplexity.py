@@ -40,9 +40,14 @@ def test_perplexities_equal_those_of_the_plain_model(spark, model, settings):
 
 def test_each_language_keeps_its_own_quantile(spark, model):
     languages = {"en": 0, "xx": 25, None: 10}
-    rows = [(100 * k + n, edited(prose(40, n), noise, n), lang) for k, (lang, noise) in enumerate(languages.items()) for n in range(19)]
+    rows = [
+        (100 * k + n, edited(prose(40, n), noise, n), lang)
+        for k, (lang, noise) in enumerate(languages.items())
+        for n in range(19)
+    ]
     # Made up for the test: gibberish, texts without words, and a language of ties.
-    rows += [(900, "zq$ xk# vv%", "en"), (901, None, "en"), (902, "", "none"), *((910 + n, "bal bam", "tie") for n in range(5))]
+    rows += [(900, "zq$ xk# vv%", "en"), (901, None, "en"), (902, "", "none")]
+    rows += [(910 + n, "bal bam", "tie") for n in range(5)]
     judged = judge_by_perplexity(documents(spark, rows, ("doc_id", "text", "lang")), model).collect()
 
     assert len(judged) == len(rows)

@@ -55,7 +55,9 @@ def test_the_pipeline_survives_the_loss_of_all_shuffle_output(spark, tiny_dir):
 
 def test_repeated_passages_of_the_sample(spark, tiny_dir):
     cut = brute_force.without_repeats(table_of(tiny_dir, "documents", "doc_id", "text"), 50)
-    expected = [(n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, size, spans, kept in cut]
+    expected = [
+        (n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, size, spans, kept in cut
+    ]
     assert sorted(queries.repeated_passages(spark, tiny_dir).collect()) == expected
 
 

@@ -30,7 +30,8 @@ def test_suffixes_come_in_order_with_their_common_prefixes(symbols, n_repeats, s
 
 def assert_as_defined(spark, rows, length, sharding):
     found = remove_repeats(documents(spark, [*rows, (None, "no id")]), length, sharding).collect()
-    assert sorted((*row[:2], list(map(tuple, row.spans)), row.kept) for row in found) == brute_force.without_repeats(rows, length)
+    expected = brute_force.without_repeats(rows, length)
+    assert sorted((*row[:2], list(map(tuple, row.spans)), row.kept) for row in found) == expected
 
 
 @pytest.mark.parametrize("sharding", [Sharding(), TINY])
@@ -48,7 +49,8 @@ def test_copies_passages_and_odd_rows(spark, sharding):
 @pytest.mark.parametrize("length", [1, 9, 17])
 def test_random_texts_full_of_short_repeats(spark, length):
     draw = random.Random(length)
-    assert_as_defined(spark, [(n, "".join(draw.choices("aab", k=draw.randrange(150)))) for n in range(80)], length, TINY)
+    rows = [(n, "".join(draw.choices("aab", k=draw.randrange(150)))) for n in range(80)]
+    assert_as_defined(spark, rows, length, TINY)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(50, 1)), (2, prose(50, 2))]])

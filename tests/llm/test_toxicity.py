@@ -24,7 +24,8 @@ def labelled(doc_id):
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    rows = [*map(labelled, range(400)), labelled(0), (900, None, 1), (901, "...", 1), (902, "brubbal", None), (None, "x", 0)]
+    rows = [*map(labelled, range(400)), labelled(0)]
+    rows += [(900, None, 1), (901, "...", 1), (902, "brubbal", None), (None, "x", 0)]
     docs = documents(spark, rows, COLUMNS)
     return fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), network=Network(n_steps=80))
 
@@ -46,7 +47,8 @@ def test_gradients_equal_differences():
 
 def test_held_out_texts_are_told_apart(spark, classifier):
     rows = list(map(labelled, range(2000, 2400)))
-    predicted = dict(score_toxicity(documents(spark, rows, COLUMNS), classifier).select("doc_id", "predicted").collect())
+    scored = score_toxicity(documents(spark, rows, COLUMNS), classifier)
+    predicted = dict(scored.select("doc_id", "predicted").collect())
     assert np.mean([predicted[doc_id] == toxic for doc_id, _, toxic in rows]) > 0.98
 
 
