@@ -27,9 +27,9 @@ FURNITURE_ROLES = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe
-    toolbar""".split()
+    cookie cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related replies reply responses share sharing sidebar signup social sponsor
+    sponsored subscribe teasers toolbar trending""".split()
 )
 
 # The open elements that a start tag ends, besides a paragraph, although their end tags are missing.
@@ -145,7 +145,9 @@ class _BlockReader(HTMLParser):
             return _Element(tag, parent.path, is_unread or bool(marks and parent.path.tag not in HEADINGS), is_link)
 
         is_main = tag == "main" or attributes.get("role") == "main"
-        name = attributes.get("class") or (parent.n_children if tag in LAYOUT_TAGS else "")
+        # Sections further in are the chapters of one text, and so share their path.
+        is_region = tag in LAYOUT_TAGS and (tag != "section" or parent.path.tag == "body")
+        name = attributes.get("class") or (parent.n_children if is_region else "")
         key = (parent.path, tag, name, bool(marks), is_main)
         if key not in self.paths:
             self.paths[key] = _extend(parent.path, tag, marks, is_main)

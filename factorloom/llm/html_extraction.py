@@ -116,8 +116,8 @@ def _smooth(totals: dict[TagPath, _PathTotals], paths: Sequence[TagPath]) -> dic
     """
     scores, containers = dict.fromkeys(paths, 0.0), _containers(totals, paths)
     for path, total in totals.items():
-        # Comments and teasers fill many containers of one path a little. An article fills one.
-        n_containers = path.parent.n_elements if path.parent in containers else 1
+        # Comments and teasers fill many containers of one path a little. An article fills one, or its sections.
+        n_containers = path.parent.n_elements if path.parent in containers and path.parent.tag != "section" else 1
         scores[path] = total.fused(n_containers) * SEMANTIC_BOOST ** (path.in_main + path.in_article)
     for path in reversed(paths[1:]):
         scores[path.parent] += scores[path] * (SPILLOVER if path in containers and not path.parent.in_article else 1)

@@ -40,8 +40,10 @@ def main_text(page):
         <div class="c3">{9 * f'<div class="c4"><p class="c5">Someone</p><p>{OTHER}</p></div>'}</div></div>""",
         f"<table><tr><td><ul>{LINKS}</ul><td><h1>{TITLE}</h1>{BODY}<td><p>{OTHER}</table>",
         f"<h1>{TITLE}</h1>{BODY}",
+        f"""<body><div><h1>{TITLE}</h1><section><p>{FIRST}</p></section><section><h2>More</h2><p>one two<p>Short.
+        </section><section><p>{LAST}</p></section></div><div><p>{OTHER}</p></div></body>""",
     ],
-    ids=["semantic", "bare divs", "opaque classes", "table layout", "fragment"],
+    ids=["semantic", "bare divs", "opaque classes", "table layout", "fragment", "sections"],
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
