@@ -1,10 +1,13 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +17,22 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    A session that runs in a single process may do without one, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="factorloom-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="factorloom-")).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,6 +40,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/factorloom-{purpose}-{uuid.uuid4().hex}"
 
 
+def passing_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    file_system, location = locate(spark, new_folder(spark, purpose))
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that reads them several times or must see them unchanged.
 

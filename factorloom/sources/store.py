@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.sources.catalog import Table
 from factorloom.sources.csv_tables import scan_table_csv, write_table_csv
-from factorloom.sources.scratch import new_folder
+from factorloom.sources.scratch import passing_folder
 from factorloom.sources.stored_table import StoredTable
 
 UNIVERSE_HEADER = "stock_codes"
 
 
 class Store:
-    """The tables under one output folder; without one, under a new folder in the shared folder."""
+    """The tables under one output folder; without one, in a folder that lasts as long as the application."""
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         self.spark = spark
-        self.root = out_dir or new_folder(spark, "output")
+        self.root = out_dir or passing_folder(spark, "output")
 
     def path(self, name: str) -> str:
         """The path of an output."""
