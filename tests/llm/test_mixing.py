@@ -2,9 +2,10 @@
 
 from collections import Counter
 from itertools import cycle
-from math import floor
+from math import floor, sqrt
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from factorloom.llm.mixing import Mixture, mix_documents, plan_copies
 from tests.llm import brute_force
@@ -23,6 +24,18 @@ ROWS = [
 SIZES = {source: sum(len(brute_force.words_of(t)) for _, t, s in ROWS if s == source) for source in DOCS_PER_SOURCE}
 
 
+def words_taken(source, rate, seed):
+    """One seed's draw for a source, and the standard deviation of such a draw."""
+    taken = variance = 0
+    for doc_id, text, _ in (row for row in ROWS if row[2] == source):
+        size, draw = len(brute_force.words_of(text)), 42
+        for number in (seed,) if doc_id is None else (seed, doc_id):
+            draw = xxh64_intdigest(number.to_bytes(8, "little", signed=True), draw)
+        taken += size * (floor(rate) + (draw / 2**64 < rate % 1))
+        variance += size**2 * (rate % 1) * (1 - rate % 1)
+    return taken, sqrt(variance)
+
+
 @pytest.mark.parametrize(
     ("mixture", "weights"),
     [
@@ -40,7 +53,12 @@ def test_every_source_comes_near_its_capped_target(spark, mixture, weights):
         assert target == pytest.approx(targets[row.source])
         assert floor(rate) <= copies <= min(floor(rate) + 1, 3)
         taken[row.source] += size * copies
-    assert dict(taken) == pytest.approx(targets, rel=0.03)
+
+    for source, target in targets.items():
+        draws = [words_taken(source, target / SIZES[source], seed) for seed in range(mixture.n_seeds)]
+        nearest, deviation = min(draws, key=lambda draw: abs(draw[0] - target))
+        assert taken[source] == nearest
+        assert abs(nearest - target) <= deviation
 
 
 def test_the_mix_repeats_whole_rows_alike_however_they_are_partitioned(spark):
