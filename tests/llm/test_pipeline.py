@@ -3,6 +3,9 @@
 import hashlib
 import html
 import re
+import time
+from functools import partial
+from threading import Timer
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -45,12 +48,18 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
-def test_the_pipeline_survives_the_loss_of_all_shuffle_output(spark, tiny_dir):
-    packed = corpus_pipeline.run(spark, tiny_dir)
-    before = sorted(packed.collect())
-    executor = spark._jvm.org.apache.spark.SparkEnv.get()
-    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-    assert before and sorted(packed.collect()) == before
+def test_a_run_that_loses_all_shuffle_output_on_the_way_gives_the_same_sequences(spark, tiny_dir):
+    executor, start = spark._jvm.org.apache.spark.SparkEnv.get(), time.monotonic()
+    undisturbed = sorted(corpus_pipeline.run(spark, tiny_dir).collect())
+    lose_all = partial(executor.mapOutputTracker().removeOutputsOnExecutor, executor.executorId())
+    losses = [Timer(share * (time.monotonic() - start), lose_all) for share in (0.2, 0.4, 0.6)]
+    for loss in losses:
+        loss.start()
+    try:
+        assert undisturbed and sorted(corpus_pipeline.run(spark, tiny_dir).collect()) == undisturbed
+    finally:
+        for loss in losses:
+            loss.cancel()
 
 
 def test_repeated_passages_of_the_sample(spark, tiny_dir):
