@@ -92,11 +92,18 @@ def _search(fragments: pa.Table, window: int, shard_bytes: int) -> Iterator[pa.T
     is_copy, lengths = doc_ids > earliest[kinds], np.diff(flat_bytes(fragments["content"])[1])
     yield _findings(fragments, np.flatnonzero(is_copy), 0, lengths[is_copy])
 
-    rest, offsets = fragments.filter(~is_copy), offsets_of(lengths[~is_copy])
-    place_starts = np.append(run_starts(rest["place"].to_numpy()), len(rest))
-    n_shards = ceil(offsets[-1] / shard_bytes)
-    for first, last in runs(offsets[place_starts[:-1]] * n_shards // offsets[-1]):
-        yield from _search_shard(rest[place_starts[first] : place_starts[last]], window)
+    for shard in _shards(fragments.filter(~is_copy), offsets_of(lengths[~is_copy]), shard_bytes):
+        yield from _search_shard(shard, window)
+
+
+def _shards(fragments: pa.Table, offsets: np.ndarray, shard_bytes: int) -> Iterator[pa.Table]:
+    """Cut between places. A place of over half a shard may be cut anywhere, and then counts as split."""
+    place_starts = np.append(run_starts(fragments["place"].to_numpy()), len(fragments))
+    is_large = np.repeat(2 * np.diff(offsets[place_starts]) > shard_bytes, np.diff(place_starts))
+    positions = np.where(is_large, offsets[:-1], np.repeat(offsets[place_starts[:-1]], np.diff(place_starts)))
+    is_split = pa.array(fragments["is_split"].to_numpy() | is_large)
+    marked = fragments.drop_columns("is_split").append_column("is_split", is_split)
+    return (marked[start:stop] for start, stop in runs(2 * positions // shard_bytes))
 
 
 def _search_shard(fragments: pa.Table, window: int) -> Iterator[pa.Table]:
