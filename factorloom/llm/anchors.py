@@ -1,7 +1,7 @@
 """Finding the stretches of a corpus that may repeat, and a common place for all copies of each.
 
 A window's anchor is the least hash among its short substrings, so equal windows have equal anchors, and
-neighbouring windows mostly share theirs. Only anchors are counted across the corpus, about one per 14 bytes.
+neighbouring windows mostly share theirs. Only anchors are counted across the corpus.
 A window whose anchor occurs in a single document cannot repeat. The others are routed to the block of text in
 which their anchor first occurs. So a copied passage travels in long fragments, and meets its original.
 A hash collision only routes more text than needed.
@@ -29,24 +29,41 @@ _SIGHTINGS = pa.schema(
     {"bucket": pa.int64(), "chunk": pa.int64(), "tags": pa.binary(), "blocks": pa.binary(), "tallies": pa.binary()}
 )
 _ROUTES = pa.schema({"chunk": pa.int64(), "keys": pa.binary(), "routes": pa.binary()})
-_FRAGMENT_NUMBERS = dict.fromkeys(("place", "chunk", "doc_id", "start"), pa.int64())
+_FRAGMENT_NUMBERS = dict.fromkeys(("place", "home", "doc_id", "start"), pa.int64())
 _FRAGMENTS = pa.schema({**_FRAGMENT_NUMBERS, "is_split": pa.bool_(), "content": pa.binary()})
 
 
 @dataclass(frozen=True)
 class Chunk:
-    """Some documents end to end, in an order that every task reproduces."""
+    """Some pieces of text end to end, in an order that every task reproduces.
+
+    Every piece has a home, the chunk that holds its whole document, and a start within that chunk.
+    """
 
     number: int
     doc_ids: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    homes: np.ndarray
+    home_starts: np.ndarray
 
     @classmethod
-    def of(cls, docs: pa.Table) -> "Chunk":
-        """From all rows of one ``chunk``, with ``doc_id`` and ``content``."""
-        docs = docs.sort_by([("doc_id", "ascending"), ("content", "ascending")])
-        return cls(docs["chunk"][0].as_py(), docs["doc_id"].to_numpy(), *flat_bytes(docs["content"]))
+    def of(cls, pieces: pa.Table) -> "Chunk":
+        """From one ``chunk`` of ``doc_id``, ``content`` and, for pieces not at home, ``home`` and ``start``."""
+        pieces = pieces.sort_by([("doc_id", "ascending"), ("content", "ascending")])
+        numbers, (data, offsets) = pieces["chunk"].to_numpy(), flat_bytes(pieces["content"])
+        is_away = "home" in pieces.column_names
+        home = (pieces["home"].to_numpy(), pieces["start"].to_numpy()) if is_away else (numbers, offsets[:-1])
+        return cls(int(numbers[0]), pieces["doc_id"].to_numpy(), data, offsets, *home)
+
+
+@dataclass(frozen=True)
+class Anchoring:
+    """The bytes of a window and of the substrings that compete to be its anchor, and the buckets of anchors."""
+
+    window: int
+    length: int
+    n_buckets: int
 
 
 @dataclass(frozen=True)
@@ -57,10 +74,11 @@ class _Runs:
     starts: np.ndarray
     stops: np.ndarray
     segments: np.ndarray
-    doc_ids: np.ndarray
+    pieces: np.ndarray
 
     @classmethod
-    def of(cls, chunk: Chunk, window: int, n_buckets: int) -> "_Runs":
+    def of(cls, chunk: Chunk, anchoring: Anchoring) -> "_Runs":
+        window = anchoring.window
         n_windows = np.maximum(np.diff(chunk.offsets) - window + 1, 0)
         n_segments = -(-n_windows // MAX_FRAGMENT_WINDOWS)
         segment_starts = np.repeat(chunk.offsets[:-1], n_segments) + MAX_FRAGMENT_WINDOWS * ranges(0, n_segments)
@@ -70,34 +88,34 @@ class _Runs:
         is_start[segment_starts] = is_start[window_ends] = True
         hashes = [np.zeros(0, np.uint64)]
         for at in range(0, len(chunk.data) - window + 1, _STEP_BYTES):
-            least = _least_hashes(chunk.data[at : at + _STEP_BYTES + window - 1], window)
+            least = _least_hashes(chunk.data[at : at + _STEP_BYTES + window - 1], window, anchoring.length)
             is_start[at + run_starts(least)] = True
             hashes.append(least.compress(is_start[at : at + len(least)]))
 
         mixed, bounds = mix(np.concatenate(hashes)), np.flatnonzero(is_start)
-        docs = np.searchsorted(chunk.offsets, bounds[: len(mixed)], side="right") - 1
-        inside = np.flatnonzero(bounds[: len(mixed)] < window_ends[docs])
-        keys = (mixed[inside] % np.uint64(n_buckets << 32)).view(np.int64)
+        pieces = np.searchsorted(chunk.offsets, bounds[: len(mixed)], side="right") - 1
+        inside = np.flatnonzero(bounds[: len(mixed)] < window_ends[pieces])
+        keys = (mixed[inside] % np.uint64(anchoring.n_buckets << 32)).view(np.int64)
         segments = np.searchsorted(segment_starts, bounds[inside], side="right")
-        return cls(keys, bounds[inside], bounds[inside + 1], segments, chunk.doc_ids[docs[inside]])
+        return cls(keys, bounds[inside], bounds[inside + 1], segments, pieces[inside])
 
 
-def shared_fragments(chunks: DataFrame, n_buckets: int, window: int, copies_per_place: int) -> DataFrame:
+def shared_fragments(chunks: DataFrame, anchoring: Anchoring, copies_per_place: int) -> DataFrame:
     """The fragments that hold all windows which may occur in two documents, each with its ``place``.
 
-    ``chunks`` has ``chunk``, ``doc_id`` and ``content``, and a fragment's ``start`` counts from its chunk's. All
+    ``chunks`` has the rows of ``Chunk.of``, and a fragment has a ``home`` and ``start`` like them. All
     occurrences of a window get the same place, unless ``is_split``: an anchor with more than ``copies_per_place``
     occurrences is dealt out to as many places as it needs. A chunk reports each anchor once, however frequent.
     """
     sightings = chunks.groupBy("chunk").applyInArrow(
-        lambda docs: _sight(Chunk.of(docs), window, n_buckets), from_arrow_schema(_SIGHTINGS)
+        lambda docs: _sight(Chunk.of(docs), anchoring), from_arrow_schema(_SIGHTINGS)
     )
     routes = sightings.groupBy("bucket").applyInArrow(
         lambda bucket: _route(bucket, copies_per_place), from_arrow_schema(_ROUTES)
     )
 
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        return _cut(Chunk.of(docs), answers, window, n_buckets) if len(answers) else _FRAGMENTS.empty_table()
+        return _cut(Chunk.of(docs), answers, anchoring) if len(answers) else _FRAGMENTS.empty_table()
 
     return chunks.groupBy("chunk").cogroup(routes.groupBy("chunk")).applyInArrow(cut, from_arrow_schema(_FRAGMENTS))
 
@@ -108,12 +126,11 @@ def gather(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     return pa.array([view[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.binary())
 
 
-def _least_hashes(data: np.ndarray, window: int) -> np.ndarray:
-    """For every window, the least hash of its substrings of about half its length."""
-    length = window // 16 * 8 or max(window // 2, 1)
+def _least_hashes(data: np.ndarray, window: int, length: int) -> np.ndarray:
+    """For every window, the least hash of its substrings of some length."""
     loads = eight_bytes(data) & LOW_BYTES[min(length, 8)]
     hashes = np.zeros(len(data) - length + 1, np.uint64)
-    for skipped in range(0, length, 8):
+    for skipped in (*range(0, length - 8, 8), max(length - 8, 0)):
         hashes ^= hashes >> np.uint64(32)
         hashes += loads[skipped : skipped + len(hashes)]
         hashes *= _HASH_FACTOR
@@ -124,14 +141,14 @@ def _least_hashes(data: np.ndarray, window: int) -> np.ndarray:
     return hashes
 
 
-def _sight(chunk: Chunk, window: int, n_buckets: int) -> pa.Table:
+def _sight(chunk: Chunk, anchoring: Anchoring) -> pa.Table:
     """A chunk's distinct anchors with their first block and a tally: twice the count, plus 1 if in two documents."""
-    runs = _Runs.of(chunk, window, n_buckets)
+    runs = _Runs.of(chunk, anchoring)
     order = np.argsort(runs.keys)
     firsts = run_starts(runs.keys[order])
-    keys, doc_ids = runs.keys[order[firsts]], runs.doc_ids[order]
+    keys, doc_ids = runs.keys[order[firsts]], chunk.doc_ids[runs.pieces[order]]
     blocks = np.minimum.reduceat(runs.starts[order], firsts) // BLOCK_BYTES
-    counts = np.add.reduceat(((runs.stops - runs.starts) // (window + 1) + 1)[order], firsts)
+    counts = np.add.reduceat(((runs.stops - runs.starts) // (anchoring.window + 1) + 1)[order], firsts)
     tallies = 2 * counts + (np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts))
 
     rows = run_starts(keys >> 32)
@@ -163,23 +180,23 @@ def _route(bucket: pa.Table, copies_per_place: int) -> pa.Table:
     return pa.table([chunks[told[rows]], *packed], _ROUTES)
 
 
-def _cut(chunk: Chunk, answers: pa.Table, window: int, n_buckets: int) -> pa.Table:
+def _cut(chunk: Chunk, answers: pa.Table, anchoring: Anchoring) -> pa.Table:
     """Join neighbouring runs of one route into fragments."""
     keys, known_routes = (flat_bytes(answers[name])[0].view(np.int64) for name in ("keys", "routes"))
-    runs = _Runs.of(chunk, window, n_buckets)
+    runs = _Runs.of(chunk, anchoring)
     routes = np.append(known_routes, -1)[pc.index_in(runs.keys, pa.array(keys)).fill_null(-1).to_numpy()]
 
     bounds = np.append(run_starts(routes, runs.segments), len(routes))
     shared = np.flatnonzero(routes[bounds[:-1]] >= 0)
     firsts, lasts = bounds[shared], bounds[shared + 1] - 1
-    n_parts = 1 << (routes[firsts] % 2**_SPLIT_BITS)
+    pieces, n_parts = runs.pieces[firsts], 1 << (routes[firsts] % 2**_SPLIT_BITS)
     parts = mix(runs.segments[firsts] + (chunk.number << 32)) % n_parts.view(np.uint64)
     fragments = {
         "place": (mix(routes[firsts]) + parts).view(np.int64),
-        "chunk": np.full(len(firsts), chunk.number),
-        "doc_id": runs.doc_ids[firsts],
-        "start": runs.starts[firsts],
+        "home": chunk.homes[pieces],
+        "doc_id": chunk.doc_ids[pieces],
+        "start": runs.starts[firsts] - chunk.offsets[pieces] + chunk.home_starts[pieces],
         "is_split": n_parts > 1,
-        "content": gather(chunk.data, runs.starts[firsts], runs.stops[lasts] + window - 1),
+        "content": gather(chunk.data, runs.starts[firsts], runs.stops[lasts] + anchoring.window - 1),
     }
     return pa.table(fragments, _FRAGMENTS)

@@ -2,8 +2,9 @@
 
 ``anchors`` brings all occurrences of a window to one place, so shards need no merging. Each shard gets a suffix
 array by induced sorting. Its common prefixes group the equal windows, and those outside a group's earliest
-document are removed. Text too frequent for one place is split over several. The windows that come first in
-their part are then compared across the parts, by an aggregate on their bytes.
+document are removed. Text too frequent for one place is split over several, which leaves the windows that come
+first in their part in doubt. Those are searched again, with each window its own anchor. What even that has to
+split, text with millions of copies, is settled by an aggregate on its bytes.
 """
 
 from collections.abc import Iterator
@@ -16,16 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from factorloom.llm.anchors import Chunk, gather, shared_fragments
+from factorloom.llm.anchors import Anchoring, Chunk, gather, shared_fragments
 from factorloom.llm.arrays import binary_array, flat_bytes, offsets_of, run_starts, runs
 from factorloom.llm.corpus import identified, stored_result, text_or_empty
 from factorloom.llm.suffix_array import permuted_lcp, suffix_array
 from factorloom.operators.skew import with_totals
 from factorloom.sources.scratch import materialize
 
-# A span of a chunk. With content it is still in doubt; without, it is to be removed.
+# A span of its home chunk. With content it is still in doubt; without, it is to be removed.
 _FINDINGS = pa.schema(
-    {"chunk": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "content": pa.binary()}
+    {"home": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "content": pa.binary()}
 )
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary()})
@@ -54,39 +55,54 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, sharding: Sharding = S
     if min_length < 1:
         raise ValueError("min_length must be positive")
     texts = identified(docs, text_or_empty().cast("binary").alias("content"))
-    n_bytes = texts.selectExpr("coalesce(sum(length(content) + 32), 0)").first()[0]
-    n_chunks = max(docs.sparkSession.sparkContext.defaultParallelism, ceil(n_bytes / sharding.chunk_bytes))
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), n_chunks))
+    anchor_length = min_length // 16 * 8 or max(min_length // 2, 1)
+    chunks, n_chunks = _in_chunks(texts, "length(content) + 32", ["doc_id"], sharding)
 
     def find_spans() -> DataFrame:
-        fragments = shared_fragments(chunks, n_chunks, min_length, sharding.copies_per_place)
-        findings = fragments.groupBy(F.pmod("place", n_chunks)).applyInArrow(
-            lambda group: pa.concat_tables(_search(group, min_length, sharding.shard_bytes)),
-            from_arrow_schema(_FINDINGS),
-        )
-        return _settle(materialize(findings), min_length)
+        found = _find(chunks, Anchoring(min_length, anchor_length, n_chunks), sharding)
+        # An anchor per window takes about 16 times the memory of the usual anchors.
+        load = f"length(content) + 16 * (length(content) - {min_length})"
+        in_doubt, n_doubt_chunks = _in_chunks(found.where("content IS NOT NULL"), load, ["home", "start"], sharding)
+        found_later = _find(in_doubt, Anchoring(min_length, min_length, n_doubt_chunks), sharding)
+        certain = found.union(found_later).where("content IS NULL").select("home", "start", "stop")
+        return certain.union(_repeated_windows(found_later.where("content IS NOT NULL"), min_length))
 
     spans = stored_result(docs.sparkSession, find_spans)
-    return chunks.groupBy("chunk").cogroup(spans.groupBy("chunk")).applyInArrow(_remove, from_arrow_schema(_RESULT))
+    return chunks.groupBy("chunk").cogroup(spans.groupBy("home")).applyInArrow(_remove, from_arrow_schema(_RESULT))
 
 
-def _settle(findings: DataFrame, window: int) -> DataFrame:
-    """The spans found for certain, and those windows in doubt that an earlier document has in another part."""
-    in_doubt = findings.where("content IS NOT NULL")
-    windows = in_doubt.selectExpr("*", f"explode(sequence(0, length(content) - {window})) AS shift").selectExpr(
-        "chunk", "doc_id", "start + shift AS start", f"substring(content, shift + 1, {window}) AS bytes"
-    )
-    compared = with_totals(
-        windows, ["bytes"], "chunk, start", having="earliest < latest", earliest="min(doc_id)", latest="max(doc_id)"
+def _in_chunks(pieces: DataFrame, load: str, keys: list[str], sharding: Sharding) -> tuple[DataFrame, int]:
+    """Deal pieces out by a hash into chunks of a bounded load; also returns the number of chunks."""
+    total = pieces.selectExpr(f"coalesce(sum({load}), 0)").first()[0]
+    n_chunks = max(pieces.sparkSession.sparkContext.defaultParallelism, ceil(total / sharding.chunk_bytes))
+    return pieces.withColumn("chunk", F.pmod(F.xxhash64(*keys), n_chunks)), n_chunks
+
+
+def _find(chunks: DataFrame, anchoring: Anchoring, sharding: Sharding) -> DataFrame:
+    """The stored findings of the suffix arrays over all fragments that the chunks may share."""
+
+    def search(fragments: pa.Table) -> pa.Table:
+        return pa.concat_tables(_search(fragments, anchoring.window, sharding.shard_bytes))
+
+    shared = shared_fragments(chunks, anchoring, sharding.copies_per_place)
+    groups = shared.groupBy(F.pmod("place", anchoring.n_buckets))
+    return materialize(groups.applyInArrow(search, from_arrow_schema(_FINDINGS)))
+
+
+def _repeated_windows(pieces: DataFrame, window: int) -> DataFrame:
+    """The windows of some pieces that a piece of an earlier document has too."""
+    windows = pieces.selectExpr("*", f"explode(sequence(0, length(content) - {window})) AS shift").selectExpr(
+        "home", "doc_id", "start + shift AS start", f"substring(content, shift + 1, {window}) AS bytes"
     )
-    repeated = compared.where("doc_id > earliest").selectExpr("chunk", "start", f"start + {window} AS stop")
-    return findings.where("content IS NULL").select("chunk", "start", "stop").union(repeated)
+    compared = with_totals(windows, ["bytes"], "home, start", earliest="min(doc_id)")
+    return compared.where("doc_id > earliest").selectExpr("home", "start", f"start + {window} AS stop")
 
 
 def _search(fragments: pa.Table, window: int, shard_bytes: int) -> Iterator[pa.Table]:
     """Search some places, a shard at a time. A fragment that an earlier document has verbatim needs no search."""
     fragments = fragments.sort_by("place").combine_chunks()
-    doc_ids, kinds = fragments["doc_id"].to_numpy(), fragments["content"].chunk(0).dictionary_encode().indices.to_numpy()
+    doc_ids = fragments["doc_id"].to_numpy()
+    kinds = fragments["content"].chunk(0).dictionary_encode().indices.to_numpy()
     earliest = np.full(len(kinds), doc_ids.max())
     np.minimum.at(earliest, kinds, doc_ids)
     is_copy, lengths = doc_ids > earliest[kinds], np.diff(flat_bytes(fragments["content"])[1])
@@ -143,11 +159,15 @@ def _repeats(text: np.ndarray, doc_ids: np.ndarray, window: int) -> np.ndarray:
 
 
 def _findings(
-    fragments: pa.Table, rows: np.ndarray, shifts: np.ndarray | int, lengths: np.ndarray, content: pa.Array | None = None
+    fragments: pa.Table,
+    rows: np.ndarray,
+    shifts: np.ndarray | int,
+    lengths: np.ndarray,
+    content: pa.Array | None = None,
 ) -> pa.Table:
-    chunks, doc_ids, starts = (fragments[name].to_numpy()[rows] for name in ("chunk", "doc_id", "start"))
+    homes, doc_ids, starts = (fragments[name].to_numpy()[rows] for name in ("home", "doc_id", "start"))
     content = pa.nulls(len(rows), pa.binary()) if content is None else content
-    return pa.table([chunks, doc_ids, starts + shifts, starts + shifts + lengths, content], _FINDINGS)
+    return pa.table([homes, doc_ids, starts + shifts, starts + shifts + lengths, content], _FINDINGS)
 
 
 def _remove(docs: pa.Table, spans: pa.Table) -> pa.Table:
