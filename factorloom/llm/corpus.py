@@ -1,8 +1,10 @@
 """Reading corpus tables, and what all operators on documents have in common."""
 
+import pickle
 from collections.abc import Callable
 from contextvars import copy_context
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,3 +76,13 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
             return outside.run(materialize, build())
     finally:
         spark.conf.set(_FREE_SHUFFLES, setting)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size along with the code of its classes, which executors may lack."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.llm.arrays import WHITE_SPACE, Words, mix, offsets_of, ranges, runs, slices
-from factorloom.llm.corpus import decodable, stored_result
+from factorloom.llm.corpus import decodable, share, stored_result
 from factorloom.llm.kneser_ney import PLANES, WORD_BITS, Counts, discounts_of, gram_keys, gram_words, to_planes
 from factorloom.sources.scratch import materialize, scratch_scope
 
@@ -100,7 +100,7 @@ def train_language_model(trusted: DataFrame, max_words: int = 2**17, shard_words
         raise ValueError(f"max_words must lie from 0 to {2**WORD_BITS - FIRST_WORD}")
     spark, texts = trusted.sparkSession, trusted.select(decodable())
     vocabulary = _build_vocabulary(texts, max_words, shard_words)
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = share(spark, vocabulary)
 
     def count() -> DataFrame:
         packed = from_arrow_schema(PACKED)

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.functions.expressions import named
 from factorloom.llm.arrays import mix, run_starts, slices
-from factorloom.llm.corpus import decodable, group_key, identified, stored_result
+from factorloom.llm.corpus import decodable, group_key, identified, share, stored_result
 from factorloom.llm.kneser_ney import Counts, from_planes, gram_keys, gram_words
 from factorloom.llm.language_model import PACKED, SLICE_BYTES, UNKNOWN, LanguageModel, packed_by_shard
 from factorloom.operators.skew import look_up, running_totals
@@ -32,7 +32,7 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, task_words: int = 10
     Rows that repeat a ``doc_id`` are scored as one document, and rows without one are left out.
     """
     spark, texts = docs.sparkSession, identified(docs, decodable())
-    shared = spark.sparkContext.broadcast((model.vocabulary, model.unigrams, model.discounts))
+    shared = share(spark, (model.vocabulary, model.unigrams, model.discounts))
 
     def score(part: DataFrame, loads: DataFrame) -> DataFrame:
         requests = part.mapInArrow(partial(_requests, shared), from_arrow_schema(PACKED).add("draw", "long"))

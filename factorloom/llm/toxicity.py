@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorloom.llm.arrays import slices
-from factorloom.llm.corpus import decodable
+from factorloom.llm.corpus import decodable, share
 from factorloom.llm.probminhash import Shingles, signatures
 from factorloom.llm.text_classifier import Network, TextClassifier
 
@@ -52,7 +52,7 @@ def score_toxicity(docs: DataFrame, classifier: TextClassifier) -> DataFrame:
     repeated rows each get their score. The classifier is broadcast: its size is fixed, at about 10 MB.
     """
     texts = docs.select("doc_id", decodable())
-    shared = docs.sparkSession.sparkContext.broadcast(classifier)
+    shared = share(docs.sparkSession, classifier)
     scored = texts.mapInArrow(partial(_score, shared), StructType(texts.schema.fields[:1]).add("score", "double"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
