@@ -5,17 +5,16 @@ Documents that agree in a band share a bucket. No bucket is capped, and none has
 1. Documents with the very same shingles are reduced to one.
 2. Each bucket's members are verified against its most central member, and the links are joined into classes.
    That settles a group of near copies of any size with a few comparisons per member.
-3. In a bucket that still holds several classes, the members outside the leader's class are screened against
-   all others, tile by tile. Only pairs whose signatures are close enough leave a tile, to be verified.
+3. A leader's buckets that still hold several classes form its neighbourhood. There the members outside the
+   leader's class meet all others, in tiles of bounded size. Only links that join two classes leave a tile.
 
-So the classes are those that verifying all pairs in all buckets would give, up to the screening margin.
+So no link between two documents that share a bucket is lost.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +25,19 @@ from factorloom.functions.expressions import named, with_columns
 from factorloom.llm.arrays import slices
 from factorloom.llm.components import connected_components
 from factorloom.llm.corpus import decodable, identified, keep_documents, stored_result
-from factorloom.llm.probminhash import Shingles, probability_jaccard, signatures
+from factorloom.llm.probminhash import Shingles, WeightedSet, probability_jaccard, signatures, similarity_bounds
 from factorloom.operators.skew import look_up, with_totals
 from factorloom.sources.scratch import materialize
 
-# Screening lets a pair through unless its estimate lies this many standard deviations below the threshold.
-SCREENING_MARGIN = 5.0
-
 # A similarity of exactly the threshold counts, whatever the rounding of its sum.
 _TOLERANCE = 1e-9
 
 # Signatures are computed for little text at a time, so that their arrays stay in the processor's cache.
 _SKETCH_BYTES = 2**18
 
+# In a tile, a text counts as this long at least, which bounds the number of short ones.
+_MIN_TEXT_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -46,7 +45,7 @@ class Similarity:
 
     Two texts are linked if their shingles of ``shingle_words`` lower-case words, weighted by their counts, have
     a probability Jaccard similarity of ``threshold`` or more. With the default bands, a pair at 0.8 shares a
-    bucket with probability 0.99994. ``tile_rows`` and ``few_outsiders`` only steer the work in unsettled buckets.
+    bucket with probability 0.99994. ``tile_bytes`` is the text on either side of a tile, and changes no result.
     """
 
     threshold: float = 0.8
@@ -54,14 +53,13 @@ class Similarity:
     n_bands: int = 32
     band_slots: int = 6
     seed: int = 0
-    tile_rows: int = 512
-    few_outsiders: int = 4
+    tile_bytes: int = 2**21
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or not 1 <= self.band_slots <= 32:
             raise ValueError("threshold must lie above 0 and up to 1, band_slots from 1 to 32")
-        if min(self.shingle_words, self.n_bands, self.tile_rows) < 1:
-            raise ValueError("shingle_words, n_bands and tile_rows must be positive")
+        if min(self.shingle_words, self.n_bands, self.tile_bytes) < 1:
+            raise ValueError("shingle_words, n_bands and tile_bytes must be positive")
 
     @property
     def n_slots(self) -> int:
@@ -73,12 +71,9 @@ class Similarity:
         """How many bits of each slot are kept, so that a band is one long."""
         return 63 // self.band_slots
 
-    @property
-    def max_differing_bits(self) -> int:
-        """The screening limit. Slots differ with probability 1 - similarity, and then in half their bits."""
-        apart, bits = 1 - self.threshold, self.slot_bits
-        variance = apart * bits / 4 + apart * (1 - apart) * bits**2 / 4
-        return int(self.n_slots * apart * bits / 2 + SCREENING_MARGIN * sqrt(self.n_slots * variance))
+    def links(self, first: WeightedSet, second: WeightedSet) -> bool:
+        """Whether the exact similarity of two texts' shingles reaches the threshold."""
+        return probability_jaccard(first, second) >= self.threshold - _TOLERANCE
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -103,20 +98,17 @@ def _classify(texts: DataFrame, similarity: Similarity) -> DataFrame:
         texts.mapInArrow(partial(_sketch, similarity), "doc_id long, fingerprint binary, bands array<long>")
     )
     sketches = materialize(with_totals(sketches, ["fingerprint"], "doc_id", twin="min(doc_id)").drop("fingerprint"))
-    distinct = sketches.where("doc_id = twin").select("doc_id", "bands")
-    members = materialize(_bucket_members(distinct))
+    members = materialize(_bucket_members(sketches.where("doc_id = twin")))
     candidates = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
 
     to_leaders = members.where("doc_id != leader").selectExpr("doc_id", "leader AS other").distinct()
     links = _verified(to_leaders, candidates, similarity).union(sketches.select("doc_id", "twin"))
     roots = connected_components(links)
 
-    unsettled = materialize(_unsettled_members(_with_class(members, roots)))
-    if not unsettled.isEmpty():
-        described = _with_private_odds(unsettled, candidates, similarity).join(distinct, "doc_id")
-        further = materialize(_verified(materialize(_screened_pairs(described, similarity)), candidates, similarity))
-        if not further.isEmpty():
-            roots = connected_components(roots.union(further))
+    neighbours = _without_hopeless(materialize(_neighbourhoods(_with_class(members, roots))), candidates, similarity)
+    further = materialize(_links_in_tiles(materialize(neighbours.join(candidates, "doc_id")), similarity))
+    if not further.isEmpty():
+        roots = connected_components(roots.union(further))
     return _with_class(sketches.select("doc_id").distinct(), roots)
 
 
@@ -131,11 +123,11 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     shared = with_totals(entries, ["bucket"], "doc_id", having="size > 1", size="count(*)")
     rated = materialize(with_columns(shared, company="sum(size) OVER (PARTITION BY doc_id)"))
     led = with_totals(rated, ["bucket"], "doc_id", leader="max_by(doc_id, struct(company, doc_id))")
-    return led.select("bucket", "size", "leader", "doc_id")
+    return led.select("bucket", "leader", "doc_id")
 
 
-def _unsettled_members(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, whether each is an outsider, and the number of those."""
+def _neighbourhoods(members: DataFrame) -> DataFrame:
+    """Per ``leader``, the members of its buckets with several classes, and whether each ``is_outsider``."""
     mixed = with_totals(
         members,
         ["bucket"],
@@ -144,56 +136,52 @@ def _unsettled_members(members: DataFrame) -> DataFrame:
         is_mixed="min(class_id) < max(class_id)",
         main_class="max(if(doc_id = leader, class_id, NULL))",
     )
-    sided = mixed.selectExpr("bucket", "size", "doc_id", "class_id", "class_id != main_class AS is_outsider")
-    return with_totals(sided, ["bucket"], "doc_id", n_outsiders="count_if(is_outsider)")
+    return mixed.selectExpr("leader", "doc_id", "class_id", "class_id != main_class AS is_outsider").distinct()
 
 
-def _with_private_odds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``odds``: a document's weight in shingles that no other class has, over its remaining weight.
+def _without_hopeless(neighbours: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Thin out the neighbourhoods whose outsiders fill more than one tile, at linear cost and without loss.
 
-    Two documents of different classes have a similarity of at most 1 / (1 + the sum of their odds). That empties
-    a bucket which only a common passage has crowded, at linear cost. Buckets with few outsiders get odds of 0.
+    A document's odds are its weight in shingles that no other class has, over its remaining weight. Two classes'
+    documents have a similarity of at most 1 / (1 + the sum of their odds), and every pair that is left to try has
+    an outsider. That empties a neighbourhood which only a common passage has crowded.
     """
-    is_crowded = f"n_outsiders > {similarity.few_outsiders}"
-    crowded = members.where(is_crowded).select("doc_id", "class_id").distinct().join(texts, "doc_id")
-    shingles = crowded.mapInArrow(
+    is_crowded = f"count_if(is_outsider) > {similarity.tile_bytes // _MIN_TEXT_BYTES}"
+    rated = materialize(with_totals(neighbours, ["leader"], "doc_id", is_crowded=is_crowded))
+    crowd = rated.where("is_crowded").select("doc_id", "class_id").distinct().join(texts, "doc_id")
+    shingles = crowd.mapInArrow(
         partial(_list_shingles, similarity), "doc_id long, class_id long, shingle long, share double"
     )
-    common = with_totals(
-        shingles, ["shingle"], "doc_id", having="is_common", is_common="min(class_id) < max(class_id)"
-    )
+    common = with_totals(shingles, ["shingle"], "doc_id", having="is_common", is_common="min(class_id) < max(class_id)")
     odds = common.groupBy("doc_id").agg(*named(odds="greatest(1 / sum(share) - 1, 0)"))
-    rated = with_columns(members.join(odds, "doc_id", "left"), odds=f"if({is_crowded}, odds, 0)")
-    return materialize(rated.where(_may_link("odds", similarity)).drop("size", "n_outsiders"))
-
+    compared = with_totals(
+        rated.join(odds, "doc_id", "left"),
+        ["leader"],
+        "doc_id",
+        least_odds="min(odds)",
+        least_outsider_odds="min(if(is_outsider, odds, NULL))",
+    )
+    bound = F.expr("1 / (1 + odds + if(is_outsider, least_odds, least_outsider_odds))")
+    hopeful = bound >= similarity.threshold - 2 * _TOLERANCE
+    return compared.where(~F.col("is_crowded") | hopeful).select(*neighbours.columns)
 
-def _may_link(odds: str, similarity: Similarity) -> str:
-    return f"{odds} <= {1 / similarity.threshold - 1 + _TOLERANCE}D"
 
+def _links_in_tiles(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
+    """Lay each neighbourhood out as a grid, with its outsiders in the rows and all its members in the columns."""
+    load = f"greatest(octet_length(text), {_MIN_TEXT_BYTES})"
 
-def _screened_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of an outsider and a member of another class that neither odds nor signatures rule out."""
-    tiled = with_totals(
-        members,
-        ["bucket"],
-        "doc_id",
-        having="n_rows > 0",
-        n_rows=f"ceil(count_if(is_outsider) / {similarity.tile_rows})",
-        n_columns=f"ceil(count(*) / {similarity.tile_rows})",
-    )
-    place, everywhere = "pmod(xxhash64(doc_id), {})", "explode(sequence(0, {} - 1))"
-    outsiders = with_columns(
-        tiled.where("is_outsider"), tile_row=place.format("n_rows"), tile_column=everywhere.format("n_columns")
-    )
-    others = with_columns(tiled, tile_row=everywhere.format("n_rows"), tile_column=place.format("n_columns"))
+    def n_lines(of_whom: str) -> str:
+        return f"least(count_if({of_whom}), ceil(sum(if({of_whom}, {load}, 0)) / {similarity.tile_bytes}))"
 
-    differing_bits = " + ".join(f"bit_count(a.bands[{n}] ^ b.bands[{n}])" for n in range(similarity.n_bands))
-    pairs = outsiders.alias("a").join(others.alias("b"), ["bucket", "tile_row", "tile_column"])
-    close = pairs.where(
-        f"""a.class_id != b.class_id AND (NOT b.is_outsider OR a.doc_id < b.doc_id)
-        AND {_may_link("a.odds + b.odds", similarity)} AND {differing_bits} <= {similarity.max_differing_bits}"""
+    sized = with_totals(
+        neighbours, ["leader"], "doc_id", having="n_rows > 0", n_rows=n_lines("is_outsider"), n_columns=n_lines("true")
     )
-    return close.selectExpr("least(a.doc_id, b.doc_id) AS doc_id", "greatest(a.doc_id, b.doc_id) AS other").distinct()
+    sided = with_columns(sized, in_row="explode(if(is_outsider, array(true, false), array(false)))")
+    copies = with_columns(sided, across="explode(sequence(0, if(in_row, n_columns, n_rows) - 1))")
+    own = "pmod(xxhash64(doc_id), if(in_row, n_rows, n_columns))"
+    placed = with_columns(copies, tile=f"if(in_row, {own} * n_columns + across, across * n_columns + {own})")
+    tiles = placed.select("leader", "tile", "in_row", "class_id", "text").groupBy("leader", "tile")
+    return tiles.applyInArrow(lambda tile: _link_classes(tile, similarity), "node long, root long")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -209,7 +197,7 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
         shingles = Shingles.of(batch["text"], similarity.shingle_words)
         slots = signatures(shingles, similarity.n_slots, similarity.seed).view(np.int64) & 2**similarity.slot_bits - 1
         bands = (slots.reshape(-1, similarity.band_slots) << shifts).sum(axis=1)
-        fingerprints = [hashlib.sha256(np.concatenate(shingles[n])).digest()[:16] for n in range(len(shingles))]
+        fingerprints = [hashlib.sha256(np.concatenate(own)).digest()[:16] for own in shingles]
         lists = pa.FixedSizeListArray.from_arrays(bands, similarity.n_bands).cast(pa.list_(pa.int64()))
         yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": fingerprints, "bands": lists})
 
@@ -226,5 +214,20 @@ def _list_shingles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) ->
 def _verify(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", "other_text"):
         firsts, seconds = (Shingles.of(batch[name], similarity.shingle_words) for name in ("text", "other_text"))
-        scores = np.array([probability_jaccard(firsts[n], seconds[n]) for n in range(len(firsts))])
-        yield batch.select(["doc_id", "other"]).filter(scores >= similarity.threshold - _TOLERANCE)
+        yield batch.select(["doc_id", "other"]).filter([similarity.links(*pair) for pair in zip(firsts, seconds)])
+
+
+def _link_classes(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Links that join all classes which the tile's pairs join. Only pairs with a high bound are verified."""
+    batches = slices(tile.to_batches(), "text")
+    sets = [own for batch in batches for own in Shingles.of(batch["text"], similarity.shingle_words)]
+    in_row, classes = tile["in_row"].to_numpy(), tile["class_id"].to_numpy()
+    rows, columns, joined = np.flatnonzero(in_row), np.flatnonzero(~in_row), {}
+    if len(rows) and len(columns):
+        bounds = similarity_bounds([sets[n] for n in rows], [sets[n] for n in columns])
+        for row, is_close in zip(rows, bounds >= similarity.threshold - 2 * _TOLERANCE):
+            for column in columns[is_close & (classes[columns] != classes[row])]:
+                if classes[column] != classes[row] and similarity.links(sets[row], sets[column]):
+                    joined[classes[column]] = classes[row]
+                    classes = np.where(classes == classes[column], classes[row], classes)
+    return pa.table({"node": pa.array(joined.keys(), pa.int64()), "root": pa.array(joined.values(), pa.int64())})

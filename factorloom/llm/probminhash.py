@@ -4,6 +4,7 @@ Probability Jaccard (Moulton and Jiang, 2018) extends Jaccard similarity to weig
 where all weights are the same. Two ProbMinHash signatures (Ertl, 2020) agree in a slot with that probability.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from factorloom.llm.arrays import MAX_SLICE_ROWS, Words, mix, offsets_of, ranges
 _HASH_BITS = np.uint64(64 - (MAX_SLICE_ROWS - 1).bit_length())
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MAX_ARRIVALS_PER_STEP = 64
+_ELEMENTS_PER_PRODUCT = 2048
 
 WeightedSet = tuple[np.ndarray, np.ndarray]
 
@@ -51,6 +53,9 @@ class Shingles:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def __iter__(self) -> Iterator[WeightedSet]:
+        return (self[text] for text in range(len(self)))
+
     def __getitem__(self, text: int) -> WeightedSet:
         part = slice(self.offsets[text], self.offsets[text + 1])
         return self.hashes[part], self.weights[part]
@@ -99,3 +104,44 @@ def probability_jaccard(first: WeightedSet, second: WeightedSet) -> float:
     x, y = x[order], y[order]
     x_up_to, y_after = first_weights.sum() - x.sum() + x.cumsum(), second_weights.sum() - y.cumsum()
     return float(np.sum(1 / (x_up_to / x + y_after / y)))
+
+
+def similarity_bounds(firsts: Sequence[WeightedSet], seconds: Sequence[WeightedSet]) -> np.ndarray:
+    """An upper bound on the similarity of each first set to each second set, exact for equal weights.
+
+    If x and y are the shares of the two sets' weights that lie in common elements, it is 1 / (1/x + 1/y - 1).
+    Those shares are matrix products over the elements that both sides have.
+    """
+    sides = [_Entries.of(sets) for sets in (firsts, seconds)]
+    common = np.intersect1d(*(side.hashes[run_starts(side.hashes)] for side in sides), assume_unique=True)
+    x, y = np.zeros((2, len(firsts), len(seconds)))
+    for start in range(0, len(common), _ELEMENTS_PER_PRODUCT):
+        first, second = (side.matrix(common[start : start + _ELEMENTS_PER_PRODUCT]) for side in sides)
+        x += first @ np.sign(second).T
+        y += np.sign(first) @ second.T
+    return np.divide(x * y, x + y - x * y, out=np.zeros_like(x), where=x > 0)
+
+
+@dataclass(frozen=True)
+class _Entries:
+    """The elements of several sets in the order of their hashes, each with its set and its share of that."""
+
+    n_sets: int
+    hashes: np.ndarray
+    owners: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, sets: Sequence[WeightedSet]) -> "_Entries":
+        parts = ((hashes, np.full(len(hashes), n), weights / weights.sum()) for n, (hashes, weights) in enumerate(sets))
+        columns = [np.concatenate(column) for column in zip(*parts)]
+        order = np.argsort(columns[0])
+        return cls(len(sets), *(column[order] for column in columns))
+
+    def matrix(self, elements: np.ndarray) -> np.ndarray:
+        """Each set's shares of some sorted elements."""
+        near = slice(*np.searchsorted(self.hashes, [elements[0], elements[-1] + 1]))
+        places = np.searchsorted(elements, self.hashes[near])
+        is_wanted, shares = elements[places] == self.hashes[near], np.zeros((self.n_sets, len(elements)))
+        shares[self.owners[near][is_wanted], places[is_wanted]] = self.shares[near][is_wanted]
+        return shares

@@ -4,24 +4,29 @@ import random
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from factorloom.llm import near_dedup
 from factorloom.llm.components import connected_components
 from factorloom.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
-from factorloom.llm.probminhash import Shingles, probability_jaccard, signatures
+from factorloom.llm.probminhash import Shingles, probability_jaccard, signatures, similarity_bounds
 from tests.llm import brute_force
 from tests.llm.made_up import documents, edited, odd_rows, prose
 
 FEW_WORDS = st.lists(st.sampled_from(["a", "A", "b", "longer-than-eight", "longer-than-eighty"]), max_size=15)
+SMALL_TILES = Similarity(tile_bytes=30_000)
 
 
+@settings(deadline=None)
 @given(FEW_WORDS.map(" ".join), FEW_WORDS.map("\n".join))
 def test_the_exact_similarity_equals_its_definition(first, second):
     shingles = Shingles.of(pa.array([first, second]), 2)
     expected = brute_force.probability_jaccard(brute_force.shingles(first, 2), brute_force.shingles(second, 2))
     assert probability_jaccard(shingles[0], shingles[1]) == pytest.approx(expected)
+    ((bound, to_itself),) = similarity_bounds([shingles[0]], [shingles[1], shingles[0]])
+    assert to_itself == pytest.approx(1)
+    assert bound == pytest.approx(expected) if shingles.weights.max() == 1 else bound > expected - 1e-12
 
 
 @pytest.mark.parametrize("texts", [("a a a a a a b c", "a b b b c d"), (prose(3000, 1), prose(200, 2)), ("a", "b")])
@@ -41,7 +46,7 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     assert sorted(connected_components(spark.createDataFrame(links)).collect()) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(tile_rows=7, few_outsiders=0)])
+@pytest.mark.parametrize("similarity", [Similarity(), SMALL_TILES])
 def test_classes_equal_those_of_all_pairs(spark, similarity):
     chain = [prose(200, 1)]
     for step in range(12):
@@ -57,14 +62,23 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
 def test_a_large_group_and_a_common_passage_take_few_comparisons(spark, monkeypatch):
     near_copies = [edited(prose(200, 5), 1, n) for n in range(400)]
     mostly_one_passage = [f"{prose(140, 6)} {prose(30, 100 + n)}" for n in range(400)]
-    n_pairs, verified = [], near_dedup._verified
-    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *rest: n_pairs.append(pairs.count()) or verified(pairs, *rest))
+    n_rows = {}
 
+    def count_input_of(step, *groups):
+        def counting(rows, *rest):
+            n_rows[step.__name__] = [group["count"] for group in rows.groupBy(*groups).count().collect()]
+            return step(rows, *rest)
+
+        monkeypatch.setattr(near_dedup, step.__name__, counting)
+
+    count_input_of(near_dedup._verified)
+    count_input_of(near_dedup._links_in_tiles, "leader")
     docs = documents(spark, list(enumerate(near_copies + mostly_one_passage)))
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, SMALL_TILES)
     assert kept.dtypes == docs.dtypes
     assert sorted(row.doc_id for row in kept.collect()) == [0, *range(400, 800)]
-    assert sum(n_pairs) < 5 * 800
+    assert sum(n_rows["_verified"]) < 5 * 800
+    assert max(n_rows["_links_in_tiles"], default=0) < 10
 
 
 def test_no_rows_give_no_classes(spark):
