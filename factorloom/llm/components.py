@@ -1,9 +1,15 @@
 """Connected components by large-star and small-star steps (Kiveris et al., 2014).
 
-A node's neighbours are never gathered: only their minimum is, so a hub may have any number of them.
-Every step's edges are stored, which cuts the lineage and survives lost executors.
+Tasks first reduce bounded batches of links to stars, which saves steps. The steps never gather a node's
+neighbours, only their minimum, so a hub may have any number of them. Every step's edges are stored, which cuts
+the lineage and survives lost executors.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factorloom.functions.expressions import named
@@ -11,15 +17,37 @@ from factorloom.operators.skew import with_totals
 from factorloom.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of linked ids: ``node`` and the least id of its component, ``root``, for all but roots."""
-    edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    edges = materialize(edges.distinct())
+def connected_components(links: DataFrame, batch_links: int = 250_000) -> DataFrame:
+    """From two columns of linked longs: ``node`` and the least id of its component, ``root``, for all but roots."""
+    stored = materialize(links.toDF("a", "b").where("a != b"))
+    batched = stored.coalesce(stored.count() // batch_links + 1)
+    edges = materialize(batched.mapInArrow(partial(_contract, batch_links), "node long, other long"))
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
+def _contract(batch_links: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, [batch["a"].to_numpy(), batch["b"].to_numpy()]])
+        while held.shape[1] > batch_links:
+            yield _stars(held[:, :batch_links])
+            held = held[:, batch_links:]
+    yield _stars(held)
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """An edge from every node to the least that these links connect it to, by hooking and pointer jumping."""
+    ids, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(ids))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return pa.record_batch({"node": ids, "other": ids[roots]}).filter(ids != ids[roots])
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 

@@ -99,7 +99,7 @@ def _classify(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     sketches = materialize(with_totals(sketches, ["fingerprint"], "doc_id", twin="min(doc_id)").drop("fingerprint"))
     members = materialize(_bucket_members(sketches.where("doc_id = twin")))
-    candidates = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    candidates = materialize(texts.join(members.select("doc_id"), "doc_id", "left_semi"))
 
     to_leaders = members.where("doc_id != leader").selectExpr("doc_id", "leader AS other").distinct()
     links = _verified(to_leaders, candidates, similarity).union(sketches.select("doc_id", "twin"))
@@ -185,9 +185,8 @@ def _links_in_tiles(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``doc_id`` and ``other`` whose exact similarity reaches the threshold."""
-    halves = look_up(pairs, texts, ["doc_id"], "other")
-    whole = look_up(halves, texts.toDF("other", "other_text"), ["other"], "doc_id")
+    """The pairs whose exact similarity reaches the threshold. A ``doc_id`` has few pairs, an ``other`` any number."""
+    whole = look_up(pairs, texts.toDF("other", "other_text"), ["other"], "doc_id").join(texts, "doc_id")
     return whole.mapInArrow(partial(_verify, similarity), "doc_id long, other long")
 
 

@@ -37,13 +37,14 @@ def test_slots_agree_as_often_as_the_weighted_similarity_says(texts):
     assert (signatures(Shingles.of(pa.array(texts[1:]), 1), 10_000) == second).all()
 
 
-def test_components_of_a_long_chain_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("batch_links", [2, 1000])
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, batch_links):
     draw = random.Random(0)
     chain = draw.sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((150, n) for n in range(100, 200))]
     links += [(draw.randrange(200, 400), draw.randrange(200, 400)) for _ in range(150)]
     expected = {node: root for node, root in brute_force.components(range(400), links).items() if node != root}
-    assert sorted(connected_components(spark.createDataFrame(links)).collect()) == sorted(expected.items())
+    assert sorted(connected_components(spark.createDataFrame(links), batch_links).collect()) == sorted(expected.items())
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), SMALL_TILES])
