@@ -1,9 +1,12 @@
 """Token ids and sentence ends of whole batches of texts, encoding each distinct word only once."""
 
+import codecs
 import json
 import re
+import string
 from array import array
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +18,14 @@ MAX_KNOWN_WORDS = 500_000
 MAX_KNOWN_WORD_BYTES = 64
 
 # A byte-level vocabulary writes printable bytes as themselves, and the others as U+0100 onwards.
-_PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_STAND_INS = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(256)) - _PRINTABLE_BYTES))}
+_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = "".join(
+    chr(0x100 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte) for byte in range(256)
+)
 
 # The pre-tokenizer leaves Latin letters after an optional space in one piece.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_ID_OF = attrgetter("id")
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ def check_definition(definition: str) -> None:
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     changes_text = settings["normalizer"] or settings["truncation"] or splitter.get("add_prefix_space")
     added_tokens_span_words = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"])
         for token in settings["added_tokens"]
     )
     if not splits_words or changes_text or settings["padding"] or added_tokens_span_words:
@@ -51,12 +57,14 @@ class WordTokenizer:
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._merge = self._tokenizer.model.tokenize
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._marks = bytes(chr(byte) in string.punctuation and chr(byte) not in added for byte in range(256))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Encode texts without nulls."""
         data, text_offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, text_offsets)
+        cuts = _word_cuts(data, text_offsets, self._marks)
         words = binary_array(data, cuts).dictionary_encode()
         if len(self._known) > MAX_KNOWN_WORDS:
             self._known.clear()
@@ -72,7 +80,7 @@ class WordTokenizer:
     def _learn(self, word: bytes) -> bytes:
         text = word.decode()
         if _PLAIN_WORD.fullmatch(text):
-            ids = [token.id for token in self._merge(word.decode("latin-1").translate(_STAND_INS))]
+            ids = list(map(_ID_OF, self._merge(codecs.charmap_decode(word, "strict", _BYTE_CHARACTERS)[0])))
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         packed = array("I", ids).tobytes()
@@ -81,18 +89,19 @@ class WordTokenizer:
         return packed
 
 
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray, marks: bytes) -> np.ndarray:
     """Places at which the pre-tokenizer is sure to cut, whatever surrounds them.
 
-    Those are the ends of texts, a space or line feed after a visible character, and a full stop or comma after
-    a letter. Only ASCII and the two-byte characters from U+00C0 on are taken for visible.
+    Those are the ends of texts, a space or line feed after a visible character, and a byte that ``marks``
+    flags after a small Latin letter. Only ASCII and the two-byte characters from U+00C0 on are taken for visible.
     """
     before, after = data[:-1], data[1:]
     is_visible = (before > 0x20) & (before < 0x7F)
     is_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
     is_letter = (before >= ord("a")) & (before <= ord("z"))
+    is_letter[1:] |= (before[:-1] == 0xC3) & (before[1:] >= "ß".encode()[1]) & (before[1:] != "÷".encode()[1])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_visible & ((after == ord(" ")) | (after == ord("\n")))
-    is_cut[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")))
+    is_cut[1:-1] |= is_letter & np.frombuffer(after.tobytes().translate(marks), bool)
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

@@ -21,7 +21,7 @@ from tests.llm.made_up import documents, odd_rows, prose
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 DEFINITION = (FOLDER / DEFAULT_TOKENIZER).read_text("utf-8")
 WHOLE, BY_WORD = Tokenizer.from_str(DEFINITION), WordTokenizer(DEFINITION)
-PARTS = [*"as .,!\n\r\t1é×ª'青  \u0085́🙂", "'ll", "  ", "<|endoftext|>", "the"]
+PARTS = [*"as .,!\n\r\t1é×÷ß%|ª'青  \u0085́🙂", "'ll", "  ", "<|endoftext|>", "the"]
 ROWS = [*((n, prose(n * 7, n)) for n in range(40)), (40, prose(20_000, 1)), (41, "x y " * 900), *odd_rows()]
 SMALL = Packing(capacity=128, shard_bytes=8000)
 
