@@ -1,7 +1,7 @@
 """The arithmetic of interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998) on one shard.
 
-The trigram (u, v, w) is the number with the digits v, u, w in base 2^21, so that sorted trigrams lie together by
-middle word and by context. The bigram (v, w) is written like the trigram (0, v, w).
+Trigrams (u, v, w) are the columns of an array with three rows of word ids, of up to 63 bits. They sort by v, u and w,
+so that they lie together by middle word and by context. The bigram (v, w) is written like the trigram (0, v, w).
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,44 +12,44 @@ import pyarrow as pa
 
 from factorloom.llm.arrays import run_starts
 
-WORD_BITS = 21
-_WORD_MASK = 2**WORD_BITS - 1
-
 # The discounts of the counts 1, 2 and 3 or more, where the text is too small to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 PLANES = pa.list_(pa.list_(pa.binary()))
 
 
-def gram_keys(first: np.ndarray | int, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The keys of trigrams, from their word ids."""
-    return (middle << WORD_BITS | first) << WORD_BITS | last
+def gram_keys(grams: np.ndarray) -> np.ndarray:
+    """Numbers that sort and compare exactly like the grams. Those of different calls are not comparable."""
+    first, middle, last = grams
+    return _pair_keys(_pair_keys(middle, first), last)
 
 
-def gram_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first, middle and last word ids of trigram keys."""
-    return keys >> WORD_BITS & _WORD_MASK, keys >> 2 * WORD_BITS, keys & _WORD_MASK
+def last_bigrams(trigrams: np.ndarray) -> np.ndarray:
+    """The bigram that ends each trigram."""
+    return np.stack([np.zeros_like(trigrams[0]), *trigrams[1:]])
 
 
 def to_planes(*columns: np.ndarray) -> list[list[bytes]]:
-    """Compress columns of longs byte plane by byte plane. Small, frequent ids then take about 1.5 bytes."""
+    """Compress columns of integers byte plane by byte plane. Small, frequent ids then take about 1.5 bytes."""
     packed = []
     for column in columns:
-        n_planes = (int(column.view(np.uint64).max()).bit_length() + 7) // 8
+        n_planes = (int(column.astype(np.uint64).max()).bit_length() + 7) // 8
         packed.append([pa.compress((column >> 8 * n).astype(np.uint8), "zstd", asbytes=True) for n in range(n_planes)])
     return packed
 
 
-def from_planes(rows: pa.Table | pa.RecordBatch, n_columns: int = 4) -> np.ndarray:
-    """The columns of all rows of ``n`` and ``planes``, end to end."""
+def from_planes(rows: pa.Table | pa.RecordBatch, *wanted: int) -> np.ndarray:
+    """Some columns of all rows of ``n`` and ``planes``, end to end. Small numbers take four bytes, not eight."""
     sizes = rows["n"].to_pylist()
-    columns, start = np.zeros((n_columns, sum(sizes), 8), np.uint8), 0
-    for size, packed in zip(sizes, rows["planes"].to_pylist()):
+    packed_rows = [[row[column].as_py() for column in wanted] for row in rows["planes"]]
+    width = 4 if all(len(planes) < 4 for packed in packed_rows for planes in packed) else 8
+    columns, start = np.zeros((len(wanted), sum(sizes), width), np.uint8), 0
+    for size, packed in zip(sizes, packed_rows):
         for column, planes in zip(columns, packed):
             for n, plane in enumerate(planes):
                 column[start : start + size, n] = np.frombuffer(pa.decompress(plane, size, "zstd"), np.uint8)
         start += size
-    return columns.view("<i8")[:, :, 0]
+    return columns.view(f"<i{width}")[:, :, 0]
 
 
 def discounts_of(counts_of_counts: Sequence[int]) -> np.ndarray:
@@ -62,31 +62,55 @@ def discounts_of(counts_of_counts: Sequence[int]) -> np.ndarray:
     return np.array([0.0, *FALLBACK_DISCOUNTS])
 
 
+@dataclass(frozen=True)
+class UnigramRule:
+    """How a word's probability follows from the number of different words seen before it."""
+
+    discounts: np.ndarray
+    total: int
+    floor: float
+
+    @classmethod
+    def of(cls, counts: np.ndarray, n_words: np.ndarray, n_outcomes: int) -> "UnigramRule":
+        """From how many words have each count. What the discounts free is shared among ``n_outcomes`` words."""
+        discounts = discounts_of([n_words[counts == k].sum() for k in range(1, 5)])
+        total, freed = int(counts @ n_words), discounts.take(counts, mode="clip") @ n_words
+        return cls(discounts, total, freed / total / n_outcomes) if total else cls(discounts, 1, 1 / n_outcomes)
+
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of words with these counts."""
+        return (counts - self.discounts.take(counts, mode="clip")) / self.total + self.floor
+
+
 @dataclass(frozen=True)
 class Counts:
-    """Distinct grams of one order, sorted by key, with their counts."""
+    """Distinct grams of one order, sorted, with their counts."""
 
-    keys: np.ndarray
+    grams: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray) -> "Counts":
+    def of(cls, grams: np.ndarray) -> "Counts":
         """Count occurrences."""
-        return cls(*np.unique(keys, return_counts=True))
+        _, firsts, counts = np.unique(gram_keys(grams), return_index=True, return_counts=True)
+        return cls(grams.take(firsts, axis=1), counts)
 
     @classmethod
     def unpack(cls, rows: pa.Table | pa.RecordBatch) -> "Counts":
         """Add up packed counts."""
-        *words, counts = from_planes(rows)
-        return cls.total([cls(gram_keys(*words), counts)])
+        return cls._summed(from_planes(rows, 0, 1, 2), *from_planes(rows, 3))
 
     @classmethod
     def total(cls, parts: Iterable["Counts"]) -> "Counts":
         """Add up counts."""
-        keys, counts = map(np.concatenate, zip(*((part.keys, part.counts) for part in parts)))
+        return cls._summed(*map(np.hstack, zip(*((part.grams, part.counts) for part in parts))))
+
+    @classmethod
+    def _summed(cls, grams: np.ndarray, counts: np.ndarray) -> "Counts":
+        keys = gram_keys(grams)
         order = np.argsort(keys, kind="stable")
         firsts = run_starts(keys[order])
-        return cls(keys[order[firsts]], np.add.reduceat(counts[order], firsts))
+        return cls(grams.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts, dtype=np.int64))
 
     @property
     def counts_of_counts(self) -> np.ndarray:
@@ -95,20 +119,30 @@ class Counts:
 
     def continuations(self) -> "Counts":
         """For the bigrams that end these trigrams, the number of different words before each."""
-        return Counts.of(gram_keys(0, *gram_words(self.keys)[1:]))
+        return Counts.of(last_bigrams(self.grams))
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    def interpolate(self, grams: np.ndarray, lower: np.ndarray, discounts: np.ndarray) -> np.ndarray:
         """The probability of each gram's last word: its discounted count, plus what was freed times ``lower``."""
-        if not len(self.keys):
+        n = len(self.counts)
+        if not n:
             return lower
-        taken, firsts = discounts.take(self.counts, mode="clip"), run_starts(self.keys >> WORD_BITS)
+        keys = _pair_keys(np.append(self.grams[1], grams[1]), np.append(self.grams[0], grams[0]))
+        taken, firsts = discounts.take(self.counts, mode="clip"), run_starts(keys[:n])
         totals, freed = np.add.reduceat(self.counts, firsts), np.add.reduceat(taken, firsts)
-        gram, has_gram = _find(self.keys, keys)
-        context, has_context = _find(self.keys[firsts] >> WORD_BITS, keys >> WORD_BITS)
+        context, has_context = _find(keys[firsts], keys[n:])
+        keys = _pair_keys(keys, np.append(self.grams[2], grams[2]))
+        gram, has_gram = _find(keys[:n], keys[n:])
         mixed = (has_gram * (self.counts - taken)[gram] + freed[context] * lower) / totals[context]
         return np.where(has_context, mixed, lower)
 
 
+def _pair_keys(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """One number for each pair of ids, in their order. Ids too large for that give way to their ranks."""
+    if (int(major.max(initial=0)) + 1) * (int(minor.max(initial=0)) + 1) >= 2**63:
+        major, minor = (np.unique(ids, return_inverse=True)[1] for ids in (major, minor))
+    return major.astype(np.int64) * (int(minor.max(initial=0)) + 1) + minor
+
+
 def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
     return places, known[places] == wanted

@@ -3,10 +3,14 @@
 Words are laid out along the shards by their frequency, and a trigram belongs to a shard of its middle word.
 A frequent word spans many shards, among which the first word chooses. So one shard holds all counts of a
 context, along with a copy of its middle word's bigrams, and a single join finds all that a word's probability
-needs. Only figures per vocabulary word or per shard are ever collected or broadcast.
+needs.
+
+The vocabulary has no limit. Only its most frequent words are collected and broadcast. The others, called rare,
+stay in a table that texts are joined with, and each lies in a single shard.
 """
 
 from collections.abc import Iterable, Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -19,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from factorloom.functions.expressions import named
 from factorloom.llm.arrays import WHITE_SPACE, Words, mix, offsets_of, ranges, runs, slices
 from factorloom.llm.corpus import decodable, share, stored_result
-from factorloom.llm.kneser_ney import PLANES, WORD_BITS, Counts, discounts_of, gram_keys, gram_words, to_planes
+from factorloom.llm.kneser_ney import PLANES, Counts, UnigramRule, discounts_of, from_planes, to_planes
 from factorloom.sources.scratch import materialize, scratch_scope
 
 SEPARATORS = WHITE_SPACE + b".,;:!?"
@@ -35,19 +40,29 @@ SLICE_BYTES = 2**22
 # A shard's counts are first added up for this many tasks at a time, and only then across those groups.
 _FAN_IN = 256
 
-# Each row packs ``n`` entries of one shard: three word ids and a count, or a ``doc_id``.
+# Each row packs ``n`` entries of one shard: three word ids and their values, such as a count.
 PACKED = pa.schema({"shard": pa.int64(), "n": pa.int64(), "planes": PLANES})
 
+# Each row packs the ``n`` words of a slice of texts. Those that are not broadcast point into the hashes ``wanted``.
+_LONGS = pa.list_(pa.int64())
+_SLICES = pa.schema({"doc_ids": _LONGS, "lengths": _LONGS, "n": pa.int64(), "planes": PLANES, "wanted": _LONGS})
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known words, most frequent first, and where each word id begins along the shards."""
+    """The hashes of the frequent words, most frequent first, and where each word id begins along the shards.
+
+    The rare words have the ids from ``first_rare`` on, and share the last span.
+    """
 
     hashes: np.ndarray
+    n_known_words: int
     n_unknown_words: int
     edges: np.ndarray
 
-    def __len__(self) -> int:
+    @property
+    def first_rare(self) -> int:
+        """The id after those of the frequent words."""
         return FIRST_WORD + len(self.hashes)
 
     @property
@@ -55,108 +70,145 @@ class Vocabulary:
         """The number of shards that the words span."""
         return int(self.edges[-1]) + 1
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the trigrams that predict all words and ends of texts, and their number per text."""
-        words = Words.of(texts, SEPARATORS)
-        ranks = pc.index_in(words.hashes(), pa.array(self.hashes)).fill_null(UNKNOWN - FIRST_WORD).to_numpy()
-        starts = offsets_of(words.counts + 3)
-        ids = np.full(starts[-1], START)
-        ids[ranges(starts[:-1] + 2, words.counts)] = ranks + FIRST_WORD
-        ids[starts[1:] - 1] = END
-        counts = words.counts + (words.counts > 0)
-        return gram_keys(ids[:-2], ids[1:-1], ids[2:])[ranges(starts[:-1], counts)], counts
-
     def shards(self, middle: np.ndarray, fraction: np.ndarray | float) -> np.ndarray:
-        """The shard at some fraction of each word's span."""
-        return (self.edges[middle] + fraction * np.diff(self.edges)[middle]).astype(np.int64)
+        """The shard at some fraction of each word's span, or the only shard of a rare word."""
+        fraction, is_rare = np.full(len(middle), fraction), middle >= self.first_rare
+        fraction[is_rare] = mix(middle[is_rare]) / 2.0**64
+        spans = np.minimum(middle, self.first_rare)
+        return (self.edges[spans] + fraction * np.diff(self.edges)[spans]).astype(np.int64)
 
-    def shards_of(self, keys: np.ndarray) -> np.ndarray:
+    def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
         """The shard of each trigram."""
-        first, middle, _ = gram_words(keys)
-        return self.shards(middle, (mix(np.arange(len(self))) / 2.0**64)[first])
+        return self.shards(trigrams[1], mix(trigrams[0]) / 2.0**64)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """Packed ``counts`` by ``shard`` and ``order``, the unigram probabilities, and each order's discounts.
 
+    ``unigrams`` covers the ids below the rare words. For those, ``rare_words`` has the hash ``word``, the ``id``
+    and ``n_before``, from which ``unigram_rule`` gives the probability.
+
     The probability of the unknown word is shared equally among the trusted words outside the vocabulary, and
     a word never seen gets one such share.
     """
 
     vocabulary: Vocabulary
+    rare_words: DataFrame
     unigrams: np.ndarray
+    unigram_rule: UnigramRule
     discounts: dict[int, np.ndarray]
     counts: DataFrame
 
 
-def train_language_model(trusted: DataFrame, max_words: int = 2**17, shard_words: int = 10**6) -> LanguageModel:
+def train_language_model(trusted: DataFrame, broadcast_words: int = 2**17, shard_words: int = 10**6) -> LanguageModel:
     """Count every whole ``text``. Repeated rows count again, and texts without words not at all.
 
-    The vocabulary is the most frequent words, at most ``max_words``; words of equal count go in or out together.
-    A shard holds the counts of about ``shard_words`` running words. No text gives a uniform model.
+    The vocabulary is all words that occur at least ``MIN_WORD_COUNT`` times. Up to ``broadcast_words`` of them
+    are broadcast and the others joined, and a shard holds the counts of about ``shard_words`` running words.
+    Neither setting changes a probability. No text gives a uniform model.
     """
-    if not 0 <= max_words <= 2**WORD_BITS - FIRST_WORD:
-        raise ValueError(f"max_words must lie from 0 to {2**WORD_BITS - FIRST_WORD}")
-    spark, texts = trusted.sparkSession, trusted.select(decodable())
-    vocabulary = _build_vocabulary(texts, max_words, shard_words)
-    shared = share(spark, vocabulary)
+    spark, outside = trusted.sparkSession, copy_context()
+    texts = trusted.select(F.lit(0).cast("long").alias("doc_id"), decodable())
 
     def count() -> DataFrame:
-        packed = from_arrow_schema(PACKED)
-        trigrams = materialize(_add_up(texts.mapInArrow(partial(_count_trigrams, shared), packed)))
-        bigrams = _add_up(trigrams.mapInArrow(partial(_count_continuations, shared), packed))
+        packed, encoded = from_arrow_schema(PACKED), encode(texts, shared, ids.withColumn("n_before", F.lit(0)))
+        trigrams = materialize(_add_up(encoded.mapInArrow(partial(_count_trigrams, shared), packed)))
+        # Stored, because adding up and copying in one stage would take two Python workers per core.
+        bigrams = materialize(_add_up(trigrams.mapInArrow(partial(_count_continuations, shared), packed)))
         copies = bigrams.mapInArrow(partial(_copy_bigrams, shared), packed)
         return trigrams.withColumn("order", F.lit(3)).union(copies.withColumn("order", F.lit(2)))
 
-    counts = stored_result(spark, count)
-    summaries = counts.mapInArrow(partial(_summarize, shared), "order long, entry long, n long")
-    order, entry, n = (
-        column.to_numpy() for column in summaries.groupBy("order", "entry").sum("n").toArrow().sort_by("entry").columns
-    )
-    words = Counts(entry[order == 1], n[order == 1])
-    uniform = np.full(len(vocabulary), 1 / (len(vocabulary) - 1))
-    unigrams = words.interpolate(np.arange(len(vocabulary)), uniform, discounts_of(words.counts_of_counts))
+    with scratch_scope(spark):
+        vocabulary, ids = _build_vocabulary(texts, broadcast_words, shard_words)
+        shared = share(spark, vocabulary)
+        counts = outside.run(stored_result, spark, count)
+        summaries = counts.mapInArrow(partial(_summarize, shared), "order long, entry long, n long")
+        summary = stored_result(spark, lambda: summaries.groupBy("order", "entry").agg(*named(n="sum(n)")))
+        words = summary.where(F.col("order") == 1).selectExpr("entry AS id", "n AS n_before")
+        rare_words = outside.run(stored_result, spark, lambda: ids.join(words, "id"))
+        histogram = _columns(words.groupBy("n_before").count(), "n_before")
+        bounded = summary.where((F.col("order") > 1) | (F.col("entry") < vocabulary.first_rare))
+        order, entry, n = _columns(bounded, "entry")
+
+    # Besides the known words, the unknown word and the end can be predicted.
+    rule = UnigramRule.of(*histogram, vocabulary.n_known_words + 2)
+    n_before = np.zeros(vocabulary.first_rare, np.int64)
+    n_before[entry[order == 1]] = n[order == 1]
     discounts = {k: discounts_of(np.bincount(entry[order == k], n[order == k], 4)) for k in (2, 3)}
-    return LanguageModel(vocabulary, unigrams, discounts, counts)
+    return LanguageModel(vocabulary, rare_words, rule.probabilities(n_before), rule, discounts, counts)
+
+
+def encode(texts: DataFrame, vocabulary: Broadcast, rare_words: DataFrame) -> DataFrame:
+    """Store ``doc_id`` and ``text`` as slices of word ids, each with the entries of the rare words that it has.
+
+    A slice asks for a word only once, so a word that the texts repeat often is no hot key.
+    """
 
+    def look_up_rare_words() -> DataFrame:
+        cut = texts.mapInArrow(partial(_encode_slices, vocabulary), from_arrow_schema(_SLICES))
+        cut = materialize(cut.withColumn("slice", F.monotonically_increasing_id()))
+        known = cut.selectExpr("slice", "posexplode(wanted) AS (place, word)").join(rare_words.hint("merge"), "word")
+        found = known.groupBy("slice").agg(*named(found="collect_list(struct(place, id, n_before))"))
+        return cut.drop("wanted").join(found.hint("merge"), "slice", "left")
 
-def packed_by_shard(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    return stored_result(texts.sparkSession, look_up_rare_words)
+
+
+def trigrams_of(vocabulary: Vocabulary, encoded: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per slice: the trigrams that predict all words and ends, ``n_before`` of rare last words, and ``doc_id``."""
+    return (_slice_trigrams(vocabulary.first_rare, row) for row in _rows(encoded))
+
+
+def packed_by_shard(shards: np.ndarray, grams: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     """One ``PACKED`` row for each shard's grams and their values, which keep their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards, columns = shards[order], [*gram_words(keys[order]), values[order]]
     rows = [
-        {"shard": shards[start], "n": stop - start, "planes": to_planes(*(column[start:stop] for column in columns))}
-        for start, stop in runs(shards)
+        {"shard": shards[own[0]], "n": len(own), "planes": to_planes(*(column[own] for column in (*grams, *values)))}
+        for own in (order[start:stop] for start, stop in runs(shards[order]))
     ]
     return pa.RecordBatch.from_pylist(rows, PACKED)
 
 
-def _build_vocabulary(texts: DataFrame, max_words: int, shard_words: int) -> Vocabulary:
+def _columns(rows: DataFrame, order: str | list[tuple[str, str]]) -> list[np.ndarray]:
+    return [column.to_numpy() for column in rows.toArrow().sort_by(order).columns]
+
+
+def _build_vocabulary(texts: DataFrame, broadcast_words: int, shard_words: int) -> tuple[Vocabulary, DataFrame]:
+    """The frequent words, and a table of ``word`` and ``id`` for all other known ones."""
     spark, partial_counts = texts.sparkSession, texts.mapInArrow(_count_words, "word long, n long")
-    with scratch_scope(spark):
-        counts = stored_result(spark, lambda: partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-        # N running words have fewer than sqrt(2 N) different counts.
-        histogram = counts.where("word IS NOT NULL").groupBy("n").count().toArrow().sort_by([("n", "descending")])
-        n, n_words = histogram["n"].to_numpy(), histogram["count"].to_numpy()
-        is_rare = (np.cumsum(n_words) > max_words) | (n < MIN_WORD_COUNT)
-        known = counts.where(f"word IS NULL OR n > {n[is_rare].max(initial=0)}").toArrow()
-
-    n_texts = sum(known.filter(known["word"].is_null())["n"].to_pylist())
-    known = known.drop_null().sort_by([("n", "descending"), ("word", "ascending")])
-    before = offsets_of(np.concatenate([[n_texts, 0, n[is_rare] @ n_words[is_rare]], known["n"].to_numpy()]))
+    counts = stored_result(spark, lambda: partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+    words = counts.where("word IS NOT NULL")
+    # N running words have fewer than sqrt(2 N) different counts.
+    n, n_words = _columns(words.groupBy("n").count(), [("n", "descending")])
+    is_known = n >= MIN_WORD_COUNT
+    is_rare = is_known & (np.cumsum(n_words) > broadcast_words)
+    rare_count = n[is_rare].max(initial=MIN_WORD_COUNT - 1)
+    frequent = counts.where(f"word IS NULL OR n > {rare_count}").toArrow()
+
+    n_texts = sum(frequent.filter(frequent["word"].is_null())["n"].to_pylist())
+    frequent = frequent.drop_null().sort_by([("n", "descending"), ("word", "ascending")])
+    unknown_span, rare_span = (n[among] @ n_words[among] for among in (~is_known, is_rare))
+    before = offsets_of(np.concatenate([[n_texts, 0, unknown_span], frequent["n"].to_numpy(), [rare_span]]))
     n_shards = min(max(ceil(before[-1] / shard_words), MIN_SHARDS), MAX_SHARDS)
-    edges = before / (before[-1] + 1) * n_shards
-    return Vocabulary(known["word"].to_numpy().view(np.uint64), max(int(n_words[is_rare].sum()), 1), edges)
+    hashes, edges = frequent["word"].to_numpy().view(np.uint64), before / (before[-1] + 1) * n_shards
+    vocabulary = Vocabulary(hashes, int(n_words[is_known].sum()), max(int(n_words[~is_known].sum()), 1), edges)
+
+    # Buckets number their words in turns, which keeps the ids small without sorting all words together.
+    bucket = f"pmod(word, {n_shards})"
+    turn = f"count(*) OVER (PARTITION BY {bucket} ORDER BY word) - 1"
+    rare = words.where(f"n BETWEEN {MIN_WORD_COUNT} AND {rare_count}")
+    ids = rare.selectExpr("word", f"{vocabulary.first_rare} + ({turn}) * {n_shards} + {bucket} AS id")
+    return vocabulary, stored_result(spark, lambda: ids)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = Counts.of(np.zeros(0, np.int64))
+        total = Counts.of(np.zeros((3, 0), np.int64))
         for batch in batches:
             for start, stop in runs(offsets_of(batch["n"].to_numpy())[:-1] // 10**6):
                 total = Counts.total([total, Counts.unpack(batch[start:stop])])
-        yield packed_by_shard(np.full(len(total.keys), key[0].as_py()), total.keys, total.counts)
+        yield packed_by_shard(np.full(len(total.counts), key[0].as_py()), total.grams, total.counts)
 
     packed = from_arrow_schema(PACKED)
     grouped = counts.withColumn("group", F.expr(f"spark_partition_id() DIV {_FAN_IN}")).groupBy("shard", "group")
@@ -166,15 +218,47 @@ def _add_up(counts: DataFrame) -> DataFrame:
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each slice's count of every word, and of its texts as the null word."""
     for batch in slices(batches, "text", max_bytes=SLICE_BYTES):
-        counts = Counts.of(Words.of(batch["text"], SEPARATORS).hashes().view(np.int64))
-        yield pa.record_batch({"word": counts.keys, "n": counts.counts})
+        words, counts = np.unique(Words.of(batch["text"], SEPARATORS).hashes().view(np.int64), return_counts=True)
+        yield pa.record_batch({"word": words, "n": counts})
         yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "n": [len(batch)]})
 
 
-def _count_trigrams(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_slices(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", max_bytes=SLICE_BYTES):
-        trigrams = Counts.of(vocabulary.value.trigrams(batch["text"])[0])
-        yield packed_by_shard(vocabulary.value.shards_of(trigrams.keys), trigrams.keys, trigrams.counts)
+        words = Words.of(batch["text"], SEPARATORS)
+        hashes = words.hashes()
+        if not len(hashes):
+            continue
+        ranks = pc.index_in(hashes, pa.array(vocabulary.value.hashes)).fill_null(-1).to_numpy()
+        ids, is_wanted = ranks.astype(np.int64) + FIRST_WORD, ranks < 0
+        wanted, places = np.unique(hashes[is_wanted].view(np.int64), return_inverse=True)
+        ids[is_wanted] = vocabulary.value.first_rare + places
+        row = (batch["doc_id"].to_numpy(), words.counts, len(ids), to_planes(ids), wanted)
+        yield pa.RecordBatch.from_pylist([dict(zip(_SLICES.names, row))], _SLICES)
+
+
+def _slice_trigrams(first_rare: int, row: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    (words,) = from_planes(row, 0)
+    places, *found = (column.to_numpy() for column in row["found"].flatten().flatten())
+    entries = np.zeros((2, max(words.max() + 1, first_rare)), np.int64)
+    entries[0, :first_rare], entries[0, first_rare:] = np.arange(first_rare), UNKNOWN
+    entries[:, first_rare + places] = found
+    ids, n_before = entries.astype(np.int32) if entries.max() < 2**31 else entries
+
+    doc_ids, lengths = (row[name].flatten().to_numpy() for name in ("doc_ids", "lengths"))
+    starts, counts = offsets_of(lengths + 3), lengths + (lengths > 0)
+    padded = np.full(starts[-1], START, words.dtype)
+    padded[ranges(starts[:-1] + 2, lengths)] = words
+    padded[starts[1:] - 1] = END
+    firsts = ranges(starts[:-1], counts)
+    trigrams = np.stack([ids[padded[n:][firsts]] for n in range(3)])
+    return trigrams, n_before[padded[2:][firsts]], np.repeat(doc_ids, counts)
+
+
+def _count_trigrams(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for grams, _, _ in trigrams_of(vocabulary.value, batches):
+        trigrams = Counts.of(grams)
+        yield packed_by_shard(vocabulary.value.shards_of(trigrams.grams), trigrams.grams, trigrams.counts)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,30 +269,29 @@ def _count_continuations(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch
     """Each shard's share of the bigram counts, sent to the first shard of their context."""
     for row in _rows(batches):
         bigrams = Counts.unpack(row).continuations()
-        yield packed_by_shard(vocabulary.value.shards(gram_words(bigrams.keys)[1], 0.0), bigrams.keys, bigrams.counts)
+        yield packed_by_shard(vocabulary.value.shards(bigrams.grams[1], 0.0), bigrams.grams, bigrams.counts)
 
 
 def _copy_bigrams(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Copy a context's bigrams, of which there is at most one per known word, to all shards that it spans."""
     for row in _rows(batches):
         bigrams = Counts.unpack(row)
-        last_shards = vocabulary.value.shards(gram_words(bigrams.keys)[1], 1.0)
+        last_shards = vocabulary.value.shards(bigrams.grams[1], 1.0)
         for shard in range(row["shard"][0].as_py(), last_shards.max() + 1):
             reaches = last_shards >= shard
-            yield packed_by_shard(np.full(reaches.sum(), shard), bigrams.keys[reaches], bigrams.counts[reaches])
+            yield packed_by_shard(np.full(reaches.sum(), shard), bigrams.grams[:, reaches], bigrams.counts[reaches])
 
 
 def _summarize(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of counts of each order, and as order 1 the number of different words before each word."""
 
-    def entries(order: int, numbers: np.ndarray) -> pa.RecordBatch:
-        places = np.flatnonzero(numbers)
-        return pa.record_batch({"order": np.full(len(places), order), "entry": places, "n": numbers[places]})
+    def entries(order: int, places: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"order": np.full(len(places), order), "entry": places.astype(np.int64), "n": numbers})
 
     for row in _rows(batches):
-        grams, order = Counts.unpack(row), row["order"][0].as_py()
+        known, order = Counts.unpack(row), row["order"][0].as_py()
         if order == 2:
-            is_original = vocabulary.value.shards(gram_words(grams.keys)[1], 0.0) == row["shard"][0].as_py()
-            grams = Counts(grams.keys[is_original], grams.counts[is_original])
-            yield entries(1, np.bincount(gram_words(grams.keys)[2]))
-        yield entries(order, grams.counts_of_counts)
+            is_original = vocabulary.value.shards(known.grams[1], 0.0) == row["shard"][0].as_py()
+            known = Counts(known.grams[:, is_original], known.counts[is_original])
+            yield entries(1, *np.unique(known.grams[2], return_counts=True))
+        yield entries(order, np.arange(4), known.counts_of_counts)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.functions.expressions import named
-from factorloom.llm.arrays import mix, run_starts, slices
+from factorloom.llm.arrays import mix, run_starts
 from factorloom.llm.corpus import decodable, group_key, identified, share, stored_result
-from factorloom.llm.kneser_ney import Counts, from_planes, gram_keys, gram_words
-from factorloom.llm.language_model import PACKED, SLICE_BYTES, UNKNOWN, LanguageModel, packed_by_shard
+from factorloom.llm.kneser_ney import Counts, from_planes, gram_keys, last_bigrams
+from factorloom.llm.language_model import PACKED, UNKNOWN, LanguageModel, encode, packed_by_shard, trigrams_of
 from factorloom.operators.skew import look_up, running_totals
 from factorloom.sources.scratch import materialize
 
@@ -32,23 +32,25 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, task_words: int = 10
     Rows that repeat a ``doc_id`` are scored as one document, and rows without one are left out.
     """
     spark, texts = docs.sparkSession, identified(docs, decodable())
-    shared = share(spark, (model.vocabulary, model.unigrams, model.discounts))
+    vocabulary = share(spark, model.vocabulary)
+    shared = share(spark, (model.vocabulary.n_unknown_words, model.unigrams, model.unigram_rule, model.discounts))
 
-    def score(part: DataFrame, loads: DataFrame) -> DataFrame:
-        requests = part.mapInArrow(partial(_requests, shared), from_arrow_schema(PACKED).add("draw", "long"))
+    def score(part: DataFrame) -> DataFrame:
+        encoded = encode(part, vocabulary, model.rare_words)
+        demand = encoded.mapInArrow(partial(_demand, vocabulary), "shard long, n long").groupBy("shard")
+        # There is one load per shard, and the number of shards is bounded.
+        loads = F.broadcast(materialize(demand.agg(*named(n_tasks=f"ceil(sum(n) / {task_words})"))))
+        requests = encoded.mapInArrow(partial(_requests, vocabulary), from_arrow_schema(PACKED).add("draw", "long"))
         asked = requests.join(loads, "shard").selectExpr("shard", "pmod(draw, n_tasks) AS task", "n", "planes")
         counts = model.counts.join(loads, "shard").withColumn("task", F.expr("explode(sequence(0, n_tasks - 1))"))
         joined = asked.groupBy("shard", "task").cogroup(counts.groupBy("shard", "task"))
         sums = joined.applyInArrow(lambda a, b: _surprisal(shared, a, b), "doc_id long, n long, surprisal long")
         totals = named(n_tokens="sum(n)", perplexity=f"exp(sum(surprisal) * {RESOLUTION}D / sum(n))")
-        return materialize(sums.groupBy("doc_id").agg(*totals))
+        return sums.groupBy("doc_id").agg(*totals)
 
     def score_all() -> DataFrame:
-        demand = texts.mapInArrow(partial(_demand, shared), "shard long, n long").groupBy("shard")
-        # There is one load per shard, and the number of shards is bounded.
-        loads = F.broadcast(materialize(demand.agg(*named(n_tasks=f"ceil(sum(n) / {task_words * n_passes})"))))
         parts = (texts.where(F.pmod(F.xxhash64("doc_id"), n_passes) == n) for n in range(n_passes))
-        return reduce(DataFrame.union, [score(part, loads) for part in parts])
+        return reduce(DataFrame.union, [stored_result(spark, partial(score, part)) for part in parts])
 
     return stored_result(spark, score_all)
 
@@ -82,34 +84,35 @@ def judge_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float =
     return stored_result(docs.sparkSession, judge)
 
 
-def _demand(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", max_bytes=SLICE_BYTES):
-        vocabulary = shared.value[0]
-        loads = np.bincount(vocabulary.shards_of(vocabulary.trigrams(batch["text"])[0]))
+def _demand(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for trigrams, _, _ in trigrams_of(vocabulary.value, batches):
+        loads = np.bincount(vocabulary.value.shards_of(trigrams))
         yield pa.record_batch({"shard": np.flatnonzero(loads), "n": loads[loads > 0]})
 
 
-def _requests(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", max_bytes=SLICE_BYTES):
-        vocabulary, doc_ids = shared.value[0], batch["doc_id"].to_numpy()
-        keys, counts = vocabulary.trigrams(batch["text"])
-        rows = packed_by_shard(vocabulary.shards_of(keys), keys, np.repeat(doc_ids, counts))
+def _requests(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for trigrams, n_before, doc_ids in trigrams_of(vocabulary.value, batches):
+        rows = packed_by_shard(vocabulary.value.shards_of(trigrams), trigrams, n_before, doc_ids)
         yield rows.append_column("draw", pa.array(np.repeat(mix(doc_ids[:1]).view(np.int64), len(rows))))
 
 
 def _surprisal(shared: Broadcast, requests: pa.Table, counts: pa.Table) -> pa.Table:
     """Per document, the number of its trigrams in one shard and the sum of their negative log probabilities."""
-    vocabulary, unigrams, discounts = shared.value
-    *words, doc_ids = from_planes(requests)
-    keys, places = np.unique(gram_keys(*words), return_inverse=True)
-    _, middle, last = gram_words(keys)
-
-    probabilities = unigrams[last]
-    for order, grams in ((2, gram_keys(0, middle, last)), (3, keys)):
+    n_unknown_words, unigrams, unigram_rule, discounts = shared.value
+    trigrams = from_planes(requests, 0, 1, 2)
+    distinct, places = np.unique(gram_keys(trigrams), return_index=True, return_inverse=True)[1:]
+    trigrams = trigrams.take(distinct, axis=1)
+    last = trigrams[2]
+
+    probabilities, is_rare = unigrams.take(last, mode="clip"), last >= len(unigrams)
+    probabilities[is_rare] = unigram_rule.probabilities(from_planes(requests, 3)[0, distinct[is_rare]])
+    for order in (2, 3):
+        grams = last_bigrams(trigrams) if order == 2 else trigrams
         known = Counts.unpack(counts.filter(pc.field("order") == order))
         probabilities = known.interpolate(grams, probabilities, discounts[order])
-    probabilities[last == UNKNOWN] /= vocabulary.n_unknown_words
+    probabilities[last == UNKNOWN] /= n_unknown_words
 
+    doc_ids = from_planes(requests, 4)[0].astype(np.int64)
     surprisal, firsts = np.rint(-np.log(probabilities) / RESOLUTION).astype(np.int64), run_starts(doc_ids)
     sums = np.add.reduceat(surprisal[places], firsts)
     return pa.table({"doc_id": doc_ids[firsts], "n": np.diff(firsts, append=len(places)), "surprisal": sums})

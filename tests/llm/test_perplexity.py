@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
-from factorloom.llm.language_model import START, train_language_model
+from factorloom.llm.kneser_ney import Counts
+from factorloom.llm.language_model import START, packed_by_shard, train_language_model
 from factorloom.llm.perplexity import judge_by_perplexity, score_perplexity
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, edited, odd_rows, prose
@@ -58,11 +60,36 @@ def test_each_language_keeps_its_own_quantile(spark, model):
     assert {row.doc_id for row in judged if row.doc_id >= 900 and not row.kept} == {900, 901, 902}
 
 
-def test_the_vocabulary_is_bounded_by_frequency(spark):
-    rows = [(1, "a a a a b b b c c d d e")]
-    model = train_language_model(documents(spark, rows), max_words=3)
-    (found,) = score_perplexity(documents(spark, rows), model, n_passes=1).collect()
-    assert found.perplexity == pytest.approx(brute_force.KneserNey([rows[0][1]], min_count=3).perplexity(rows[0][1]))
+def test_a_large_vocabulary_keeps_every_repeated_word(spark):
+    words = [f"w{n}" for n in range(2**17 + 1000)]
+    trusted = [*TRUSTED, *(2 * [" ".join(words[n : n + 500]) for n in range(0, len(words), 500)])]
+    rows = list(enumerate(["w7 w8 w9", "w9 bal w7", "never seen words", TRUSTED[0], trusted[-1]]))
+    model, plain = train_language_model(documents(spark, list(enumerate(trusted)))), brute_force.KneserNey(trusted)
+    found = dict(score_perplexity(documents(spark, rows), model, n_passes=1).select("doc_id", "perplexity").collect())
+    assert found == pytest.approx({doc_id: plain.perplexity(text) for doc_id, text in rows}, rel=1e-6)
+    assert found[0] < found[2]
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 30])
+def test_joined_words_score_like_broadcast_ones(spark, broadcast_words):
+    rows = [*enumerate([*TRUSTED, "never seen words", prose(2000, -1)]), *odd_rows()]
+    plain = brute_force.KneserNey(TRUSTED)
+    expected = {doc_id: value for doc_id, text in rows if (value := plain.perplexity(text))}
+    model = train_language_model(documents(spark, list(enumerate(TRUSTED))), broadcast_words)
+    found = score_perplexity(documents(spark, rows), model, n_passes=1)
+    assert dict(found.select("doc_id", "perplexity").collect()) == pytest.approx(expected, rel=1e-6)
+    assert len(model.vocabulary.hashes) <= broadcast_words
+
+
+@pytest.mark.parametrize("step", [2**21, 2**40, 2**60])
+def test_word_ids_of_any_size_stay_apart(step):
+    seen, asked = np.random.default_rng(0).integers(0, 8, (2, 3, 200))
+    lower, discounts = np.full(200, 1 / 8), np.array([0, 0.5, 1, 1.5])
+    small = Counts.of(seen)
+    large = Counts.unpack(packed_by_shard(np.zeros(200, int), seen * step, np.ones(200, int)))
+    assert (large.grams.tolist(), large.counts.tolist()) == ((small.grams * step).tolist(), small.counts.tolist())
+    expected = small.interpolate(asked, lower, discounts)
+    assert large.interpolate(asked * step, lower, discounts) == pytest.approx(expected)
 
 
 def test_no_trusted_text_gives_a_uniform_model_and_no_rows_no_verdicts(spark):
