@@ -1,10 +1,11 @@
 """Licence scans: match headers and licence files to templates, then let directories pass their licence down.
 
 Passages are sparse TF-IDF vectors of words and word pairs, and their cosines come from a join on shared terms.
-A passage that many files repeat is scored once.
+A passage that many files repeat is scored once, and one that provably cannot match is not scored at all.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,6 @@ from factorloom.sources.scratch import materialize
 
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_.].*)?$"
 
-# Only passages with one of these, in lower case, can state a licence.
-CUE = r"licen[cs]|rights reserved|public domain|permission|redistribut|warrant|released under|distributed under"
-
 # The templates are broadcast, so their total length is bounded.
 MAX_TEMPLATE_CHARS = 10**7
 
@@ -27,6 +25,11 @@ _SENTENCE_BREAK = r"\n|(?<=[.!?])\s+"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|--|;|%|/?\*).*+\n?)++"
 _TERM = r"\p{N}++(?:\.\p{N}++)*+|\p{L}++"
+_NOT_INSIDE_WORD = r"(?!(?<=[a-z])[a-z])"
+_TERM_PATTERN = str.maketrans({".": r"\.", " ": r"[^\p{L}\p{N}]*+"})
+
+# Similarities are rounded to this many decimals.
+_DECIMALS = 6
 
 
 def scan_licenses(
@@ -96,15 +99,41 @@ def _idf(n_with_term: str, n_templates: int) -> str:
     return f"ln(1 + {n_templates} / {n_with_term})"
 
 
-def _passages(text: Column) -> Column:
-    """The distinct sentences, paragraphs and comment blocks with a cue, and the whole of a licence file."""
+def _needed_terms(templates: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of which a passage must have at least one to reach ``min_similarity`` with any template, sorted.
+
+    A cosine is at most the norm of the template's weights over the shared terms (Cauchy-Schwarz). So each template
+    can spare terms whose norm stays below the threshold. It spares short and light ones, which any prose may have;
+    that choice affects only how many passages are scored.
+    """
+    order = "ln(weight) + length(term) / 2, term"
+    norm = f"sqrt(sum(weight * weight) OVER (PARTITION BY template ORDER BY {order}))"
+    needed = with_columns(templates, norm=norm).where(F.col("norm") >= min_similarity - 10**-_DECIMALS)
+    return sorted(row.term for row in needed.select("term").distinct().collect())
+
+
+def _any_of(terms: Sequence[str], depth: int = 4) -> str:
+    """A pattern for any of the sorted terms. Those that start alike share their first ``depth`` steps."""
+    if depth and len(terms) > 1:
+        options = [
+            start.translate(_TERM_PATTERN) + _any_of([term[1:] for term in alike], depth - 1)
+            for start, alike in groupby(terms, lambda term: term[:1])
+        ]
+    else:
+        options = [term.translate(_TERM_PATTERN) for term in terms] or ["(?!)"]
+    return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
+
+
+def _passages(text: Column, terms: Sequence[str]) -> Column:
+    """Of the distinct sentences, paragraphs, comment blocks and whole licence files, those with one of the terms."""
+    pattern = _NOT_INSIDE_WORD + _any_of(terms) + _NOT_INSIDE_WORD
     parts = F.concat(
         F.split(text, _SENTENCE_BREAK),
         F.split(text, _PARAGRAPH_BREAK),
         F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
         F.array(F.when(F.col("is_license_file"), text)),
     )
-    return F.when(text.rlike(CUE), F.array_distinct(F.filter(parts, lambda part: part.rlike(CUE))))
+    return F.when(text.rlike(pattern), F.array_distinct(F.filter(parts, lambda part: part.rlike(pattern))))
 
 
 def _matches(passages: DataFrame, templates: DataFrame, n_templates: int, min_similarity: float) -> DataFrame:
@@ -114,14 +143,14 @@ def _matches(passages: DataFrame, templates: DataFrame, n_templates: int, min_si
     valued = terms.selectExpr("passage_id", "term", f"tf * coalesce(idf, {_idf('1', n_templates)}) AS value")
     unit = with_columns(valued, value="try_divide(value, sqrt(sum(value * value) OVER (PARTITION BY passage_id)))")
     products = unit.join(F.broadcast(templates), "term").groupBy("passage_id", "template", "license")
-    cosines = products.agg(*named(similarity="round(sum(value * weight), 6)"))
+    cosines = products.agg(*named(similarity=f"round(sum(value * weight), {_DECIMALS})"))
     best = "min_by(struct(license, similarity), struct(-similarity, license))"
     return cosines.where(F.col("similarity") >= min_similarity).groupBy("passage_id").agg(*named(found=best))
 
 
 def _own_licenses(files: DataFrame, templates: DataFrame, n_templates: int, min_similarity: float) -> DataFrame:
     """The files without their texts, with the licence that each states as ``own``, or null."""
-    cut = files.withColumn("passages", _passages(F.col("text")))
+    cut = files.withColumn("passages", _passages(F.col("text"), _needed_terms(templates, min_similarity)))
     cut = materialize(with_columns(cut, text_id="unhex(md5(is_license_file || text))").drop("text"))
     listed = cut.selectExpr("text_id", "explode(passages) AS passage").distinct()
     listed = with_columns(listed, passage_id="unhex(md5(passage))", length="length(passage)")

@@ -1,6 +1,7 @@
 """Notices and licence files are recognized, and the nearest directory's licence is inherited."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -64,6 +65,48 @@ def test_files_inherit_from_the_nearest_recognized_licence_file(spark):
     assert scan(spark, []) == []
 
 
+def test_a_bare_licence_name_is_recognized_and_inherited(spark):
+    files = [("r/LICENSE", TEXTS["MIT"]), ("r/art/LICENSE", "CC BY-SA 4.0"), ("r/art/a", ""), ("r/b", "CC BY-SA 4.0")]
+    found = scan(spark, files)
+    assert [row.license for row in found] == ["MIT", *3 * ["CC-BY-SA-4.0"]]
+    assert [row.stated_in for row in found] == ["r/LICENSE", "r/art/LICENSE", "r/art/LICENSE", "r/b"]
+
+
+def test_templates_in_any_words_match(spark):
+    # Made up for the test: notices of licences that do not exist.
+    templates = {"de": "Frei für alle Zwecke.", "ru": "Свободно для всех", "zh": "青石 共享", "short": "X-1.2b"}
+    files = [("f", f"{prose(30, 1)}\n{text}\n{prose(30, 2)}") for text in templates.values()]
+    assert [row.license for row in scan(spark, files, templates=list(templates.items()))] == list(templates)
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.7, 1.0])
+def test_no_passage_that_reaches_the_threshold_is_missed(spark, min_similarity):
+    def words_of(text):
+        return re.findall(r"\d+(?:\.\d+)*|[a-z]+", text.lower())
+
+    def terms(words):
+        return Counter([*words, *zip(words, words[1:])])
+
+    def unit_vector(words):
+        vector = {t: (1 + math.log(n)) * math.log(1 + len(known) / (spread[t] or 1)) for t, n in terms(words).items()}
+        norm = math.hypot(*vector.values())
+        return {term: value / norm for term, value in vector.items()}
+
+    known, draw = [words_of(text) for _, text in built_in_templates()], random.Random(0)
+    spread = Counter(term for words in known for term in terms(words))
+    vectors = [unit_vector(words) for words in known]
+    # Made up for the test: random stretches of the templates, with odd marks between their words.
+    pieces = [words[slice(*sorted(draw.sample(range(len(words) + 1), 2)))] for words in 5 * known]
+    files = [("f", draw.choice([" ", "_", " -- ", "\t"]).join(words)) for words in pieces]
+    best = [
+        round(max(sum(value * vector.get(term, 0) for term, value in piece.items()) for vector in vectors), 6)
+        for piece in map(unit_vector, pieces)
+    ]
+    expected = [value if value >= min_similarity else 0 for value in best]
+    found = [row.similarity or 0 for row in scan(spark, files, min_similarity=min_similarity)]
+    assert any(expected) and found == pytest.approx(expected, abs=2e-6)
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"A": "license to use and use again", "B": "license to copy"}
     passage = "a license to use to use"
