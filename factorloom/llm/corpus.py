@@ -1,6 +1,7 @@
 """Reading corpus tables, and what all operators on documents have in common."""
 
 import pickle
+import string
 from collections.abc import Callable
 from contextvars import copy_context
 
@@ -41,6 +42,11 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def decodable(column: str = "text") -> Column:
     """A text column that Python can decode: never null, and with U+FFFD for broken UTF-8."""
     return F.make_valid_utf8(text_or_empty(column)).alias(column)
