@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm.corpus import read_corpus
+from factorloom.llm.decontamination import BenchmarkIndex, find_contamination
 from factorloom.llm.exact_dedup import find_copies
 from factorloom.llm.html_extraction import extract_main_text
 from factorloom.llm.language_model import train_language_model
+from factorloom.llm.merkle import audit_texts
 from factorloom.llm.mixing import plan_copies
 from factorloom.llm.near_dedup import near_duplicate_classes
 from factorloom.llm.packing import pack_documents
@@ -14,11 +16,40 @@ from factorloom.llm.perplexity import judge_by_perplexity
 from factorloom.llm.quality_rules import LINE_RESULTS, MEASURES, judge_documents
 from factorloom.llm.substring_dedup import remove_repeats
 from factorloom.llm.toxicity import fit_toxicity, score_toxicity
+from factorloom.llm.whitening import Grid, fit_whitening, identity_error, whiten
 from factorloom.operators.skew import KeySet
 
 # The fifth of the documents whose labels the toxicity model never sees, to measure it on.
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
+# What ``benchmark_overlap`` returns, in DuckDB SQL over views of the two tables.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, row_number() OVER () AS row, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (
+        SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+    )
+), places AS (
+    SELECT is_item, id, row, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
+), ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS gram
+    FROM places
+), hits AS (
+    SELECT doc.row, item.id::VARCHAR AS item_id, unnest(range(doc.place, doc.place + len(item.gram))) AS place
+    FROM ahead doc JOIN ahead item ON doc.word = item.word AND doc.gram[:len(item.gram)] = item.gram
+    WHERE item.is_item AND NOT doc.is_item AND len(item.gram) = least(item.n_words, 10)
+)
+SELECT id AS doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+    count(place) > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (row)
+WHERE NOT is_item
+GROUP BY row, id, len(words)
+"""
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its toxicity score and prediction, and whether its label was held out of training."""
@@ -82,3 +113,40 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in ten-word passages of the benchmark, and from which items."""
+    index = BenchmarkIndex.of(read_corpus(spark, data_dir, "benchmark", "item_id"))
+    return find_contamination(read_corpus(spark, data_dir), index).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable vector and leading component: the whitened value, with figures by which to check the fit."""
+    embeddings = read_corpus(spark, data_dir, "embeddings", "vec_id")
+    model = fit_whitening(embeddings, grid=Grid(scale=64, offset=1_000_000))
+    rows = whiten(embeddings, model)
+    return rows.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+def manifest_audit(docs: DataFrame) -> DataFrame:
+    """Per document with a ``received_text``: its digests in the manifest, and whether that text passes its proof."""
+    siblings = "concat_ws('', transform(proof, step -> step.left || step.right))"
+    return audit_texts(docs, "received_text").selectExpr(
+        "doc_id", "leaf", "subroot", "root", f"sha2({siblings}, 256) AS proof_sha256", "folded_root", "verified"
+    )

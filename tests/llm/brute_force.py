@@ -1,5 +1,6 @@
 """The operators' definitions, written as plainly as possible and without regard for cost."""
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
@@ -90,6 +91,68 @@ def near_classes(rows, threshold=0.8):
     return components([doc_id for doc_id, _ in rows], links)
 
 
+def contamination(text, items, n_words):
+    """A text's number of words, the numbers of its hit words, the items found, and what is left of it."""
+
+    def matches(text):
+        lowered = re.sub("[A-Z]", lambda match: match[0].lower(), text or "")
+        return list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
+
+    found, hit, item_ids = matches(text), set(), set()
+    words = tuple(match[0] for match in found)
+    for item_id, item_text in items:
+        own = tuple(match[0] for match in matches(item_text))
+        length = min(len(own), n_words)
+        grams = {own[start : start + length] for start in range(len(own) - length + 1)} - {()}
+        for start in range(len(words)):
+            if words[start : start + length] in grams:
+                hit.update(range(start, start + length))
+                item_ids.add(item_id)
+    left = list(text or "")
+    for word in hit:
+        start, stop = found[word].start(), found[word + (word + 1 in hit)].end()
+        left[start:stop] = (stop - start) * [""]
+    return len(words), sorted(hit), sorted(map(str, item_ids - {None})), text and "".join(left)
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def leaf_of(row):
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def folded(digest, proof):
+    for left, right in proof:
+        digest = sha256(left + digest + right)
+    return digest
+
+
+def merkle_proofs(rows, fan_out=16):
+    """Each row, which starts with doc_id and source, with its leaf, subroot, root and proof."""
+
+    def summit(digests):
+        if len(digests) == 1:
+            return digests[0], [[]]
+        runs = [digests[start : start + fan_out] for start in range(0, len(digests), fan_out)]
+        top, above = summit([sha256("".join(run)) for run in runs])
+        ways = zip(runs, above)
+        return top, [[("".join(run[:n]), "".join(run[n + 1 :])), *way] for run, way in ways for n in range(len(run))]
+
+    def place(row):
+        return row[1] is not None, (row[1] or "").encode(), row[0] is not None, row[0] or 0, leaf_of(row)
+
+    sources = [list(own) for _, own in groupby(sorted(rows, key=place), lambda row: row[1])]
+    trees = [summit(list(map(leaf_of, own))) for own in sources]
+    root, ways = summit([subroot for subroot, _ in trees]) if rows else (None, [])
+    return [
+        (row, leaf_of(row), subroot, root, proof + way)
+        for own, (subroot, proofs), way in zip(sources, trees, ways)
+        for row, proof in zip(own, proofs)
+    ]
+
+
 class KneserNey:
     """An interpolated modified Kneser-Ney trigram model in dictionaries."""
 

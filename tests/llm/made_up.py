@@ -37,7 +37,7 @@ def odd_rows(first_id=1000):
 
 def documents(spark, rows, columns=("doc_id", "text"), n_partitions=3):
     """Rows as a DataFrame, with further columns of clashing names."""
-    types = {name: pa.int64() if name.endswith("_id") or name == "toxic" else pa.string() for name in columns}
+    types = {name: pa.int64() if name.endswith(("_id", "toxic", "n_chars")) else pa.string() for name in columns}
     table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(types))
     for name in CLASHING_COLUMNS:
         table = table.append_column(name, pa.array(len(rows) * ["extra"], pa.string()))
