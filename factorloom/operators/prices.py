@@ -41,8 +41,8 @@ def bars_from_price_feed(feed: DataFrame) -> DataFrame:
 
 
 def build_daily_price(raw_bars: DataFrame, universe: DataFrame) -> DataFrame:
-    """The price table of a universe. Days without a bar are not filled in."""
-    return project_price_feed(restrict_to_universe(closing_bars(raw_bars), universe))
+    """The price table of a universe, in one shuffle of its own bars. Days without a bar are not filled in."""
+    return project_price_feed(closing_bars(restrict_to_universe(raw_bars, universe)))
 
 
 def align_to_calendar(bars: DataFrame, calendar: Calendar) -> DataFrame:

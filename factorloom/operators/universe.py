@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.expressions import named, with_columns
 from factorloom.functions.windows import Timeline
 from factorloom.operators.calendar import Calendar
-from factorloom.operators.skew import salted_join
+from factorloom.operators.skew import KeySet, salted_join
 
 
 def index_members(index_weights: DataFrame, index_code: str) -> DataFrame:
@@ -25,11 +25,12 @@ def index_universe(index_weights: DataFrame, index_code: str) -> DataFrame:
 
 
 def restrict_to_universe(rows: DataFrame, universe: DataFrame) -> DataFrame:
-    """The rows of the listed symbols, for tables with at most one row per symbol and date.
+    """The rows of the listed symbols, repeats included.
 
-    Repeats can make a symbol of a raw table arbitrarily large; filter those by a ``KeySet``.
+    The universe is measured rather than estimated. If it is small enough to broadcast, as over a million symbols
+    are, the rows are filtered where they are read. Otherwise they are joined with salt.
     """
-    return rows.join(universe, "ts_code", "left_semi")
+    return KeySet.of(universe, "ts_code").keep(rows)
 
 
 def index_membership_spans(index_weights: DataFrame) -> DataFrame:
