@@ -1,26 +1,29 @@
-"""A Parquet table whose updates write only what they change, and lose no rows to a stopped job."""
+"""A Parquet table whose updates touch only what they change, and lose no rows to a stopped job."""
 
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from factorloom.functions.expressions import with_columns
+from factorloom.functions.windows import Timeline
 from factorloom.operators.rows import union_panels
 from factorloom.operators.skew import KeySet, with_totals
 from factorloom.sources.files import locate, read_json, write_json
+from factorloom.sources.layers import KeySpans, Layer, select_files
 
 # A table with this many layers has its small, late ones merged before the next update.
 MAX_LAYERS = 8
 
 
 class StoredTable:
-    """Layers of Parquet folders, in which a key's rows are those of the last layer that has the key.
+    """Layers of Parquet files, in which a key's rows are those of the last layer that has the key.
 
     An update writes its keys' rows once, as a new layer, and commits by listing that in ``_table.json``. Until
-    then readers see the table as it was. Files are sized by their bytes and sorted by key, which is never null.
-    One job at a time may update a table.
+    then readers see the table as it was. The list has every file's key ranges, so an update opens only files that
+    may have its keys. Those whose keys it all writes again leave the list, so a full rerun leaves one
+    layer. Keys are text, integers or dates, and never null. One job at a time may update a table.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("ts_code",)) -> None:
@@ -32,23 +35,36 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether a first write has finished."""
-        return bool(self._layers())
+        return bool(self.layers())
 
     @property
     def columns(self) -> list[str]:
         """The columns of all layers; none before the first write."""
-        return list(dict.fromkeys(field["name"] for layer in self._layers() for field in layer["schema"]["fields"]))
+        return list(dict.fromkeys(field["name"] for layer in self.layers() for field in layer.schema["fields"]))
+
+    def layers(self) -> list[Layer]:
+        """The layers that hold current rows, oldest first. A table without rows has one layer without files."""
+        manifest = read_json(self.spark, self._manifest_path) or {"keys": self._keys, "layers": []}
+        if manifest["keys"] != self._keys:
+            raise ValueError(f"{self.path} is keyed by {manifest['keys']}, not by {self._keys}")
+        # Earlier versions of the library listed folders only.
+        return [
+            layer if "files" in saved else layer.listed(self.spark, self.path, self._keys)
+            for saved, layer in zip(manifest["layers"], map(Layer.from_json, manifest["layers"]))
+        ]
 
     def read(self) -> DataFrame:
         """The stored rows. The DataFrame is valid until the next update."""
-        layers = self._layers()
+        layers = self.layers()
         if not layers:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return self._current(layers)
 
     def replace(self, rows: DataFrame) -> None:
         """Store rows in place of all stored rows with one of their keys."""
-        self._commit(self._compacted(), rows)
+        layers, new = self._compacted(), self._write(rows)
+        touched = self._touched(layers, KeySet.of(self._scan(new), *self._keys)) if layers else []
+        self._commit(self._without_covered(layers, touched, new))
 
     def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Merge rows in, and return all rows that their keys now have.
@@ -56,65 +72,90 @@ class StoredTable:
         ``resolve`` reduces the new and stored rows of those keys to the ones to keep. If it ignores order and
         repeats, batches may come in any order and more than once.
         """
-        layers = self._compacted()
+        layers, touched = self._compacted(), []
         if layers:
-            rows = rows.unionByName(self._newest(layers, KeySet.of(rows, *self._keys).keep))
-        return self._scan(self._commit(layers, resolve(rows))[-1])
+            keys = KeySet.of(rows, *self._keys)
+            if touched := self._touched(layers, keys):
+                rows = rows.unionByName(self._newest(touched, keys.keep))
+        new = self._write(resolve(rows))
+        self._commit(self._without_covered(layers, touched, new))
+        return self._scan(new)
 
     def update_columns(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the whole table through a function that keeps every row and its key."""
-        self._commit([], change(self.read()))
+        self._commit([self._write(change(self.read()))])
 
-    def unused_folders(self) -> list[str]:
-        """The layers that earlier runs wrote and that are no longer listed. They are the caller's to remove."""
-        file_system, pattern = locate(self.spark, f"{self.path}/layer-*")
-        found = {status.getPath().getName() for status in file_system.globStatus(pattern)}
-        return [f"{self.path}/{name}" for name in sorted(found - {layer["folder"] for layer in self._layers()})]
+    def unused_paths(self) -> list[str]:
+        """The folders and files that are no longer listed. They are the caller's to remove."""
+        listed = {layer.folder: {file.name for file in layer.files} for layer in self.layers()}
+        unused = [folder for folder in self._names("layer-*") if folder not in listed]
+        for folder, names in listed.items():
+            unused += [f"{folder}/{name}" for name in self._names(f"{folder}/*.parquet") if name not in names]
+        return [f"{self.path}/{name}" for name in sorted(unused)]
 
-    def _layers(self) -> list[dict]:
-        manifest = read_json(self.spark, self._manifest_path) or {"keys": self._keys, "layers": []}
-        if manifest["keys"] != self._keys:
-            raise ValueError(f"{self.path} is keyed by {manifest['keys']}, not by {self._keys}")
-        return manifest["layers"]
+    def _names(self, pattern: str) -> list[str]:
+        file_system, location = locate(self.spark, f"{self.path}/{pattern}")
+        return [status.getPath().getName() for status in file_system.globStatus(location)]
+
+    def _scan(self, layer: Layer) -> DataFrame:
+        return layer.scan(self.spark, self.path)
+
+    def _stacked(self, layers: Sequence[Layer], **columns: str) -> DataFrame:
+        numbered = (with_columns(self._scan(layer), _layer=str(n), **columns) for n, layer in enumerate(layers))
+        return union_panels(*numbered)
 
-    def _scan(self, layer: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(layer["schema"])).parquet(f"{self.path}/{layer['folder']}")
+    @staticmethod
+    def _touched(layers: Sequence[Layer], keys: KeySet) -> list[Layer]:
+        return select_files(layers, KeySpans.of(keys).meet)
 
-    def _current(self, layers: list[dict]) -> DataFrame:
-        """The first layer is by far the largest. It is only filtered, and moves only if the changes are large."""
+    def _current(self, layers: Sequence[Layer]) -> DataFrame:
+        """The first layer is by far the largest. Only its files that the changes meet are even filtered."""
         first, *changes = layers
         if not changes:
             return self._scan(first)
-        changed_keys = KeySet.of(union_panels(*map(self._scan, changes)), *self._keys)
-        return union_panels(changed_keys.drop(self._scan(first)), self._newest(changes, lambda rows: rows))
+        changed_keys = KeySet.of(self._stacked(changes), *self._keys)
+        spans = KeySpans.of(changed_keys)
+        as_they_are = map(self._scan, select_files([first], lambda file: not spans.meet(file)))
+        filtered = (changed_keys.drop(self._scan(part)) for part in select_files([first], spans.meet))
+        return union_panels(*as_they_are, *filtered, self._newest(changes, lambda rows: rows))
 
-    def _newest(self, layers: list[dict], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _newest(self, layers: Sequence[Layer], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """For the keys that ``keep`` lets through, the rows of their last layer."""
-        rows = keep(union_panels(*(with_columns(self._scan(layer), _layer=str(n)) for n, layer in enumerate(layers))))
+        rows = keep(self._stacked(layers))
         if len(layers) > 1:
             rows = with_totals(rows, self._keys, "*", _last="max(_layer)").where("_layer = _last").select(*rows.columns)
         return rows.drop("_layer")
 
-    def _compacted(self) -> list[dict]:
+    def _without_covered(self, layers: Sequence[Layer], touched: Sequence[Layer], new: Layer) -> list[Layer]:
+        """The layers with a new one on top, less the touched files in which no key has its last rows."""
+        covered = {file.name for layer in touched for file in layer.files}
+        if covered:
+            stacked = self._stacked([*touched, new], _file="_metadata.file_name")
+            holders = stacked.select(*self._keys, "_layer", "_file").distinct()
+            ranked = with_columns(holders, _age=f"rank() {Timeline('_layer DESC', self._keys).ordered}")
+            covered -= {name for (name,) in ranked.where("_age = 1").select("_file").distinct().collect()}
+        return [*select_files(layers, lambda file: file.name not in covered), new]
+
+    def _compacted(self) -> list[Layer]:
         """Merge from the first layer that the later ones outweigh, so a row is rewritten as its layer doubles."""
-        layers = self._layers()
+        layers = self.layers()
         if len(layers) < MAX_LAYERS:
             return layers
-        sizes = [layer["bytes"] for layer in layers]
+        sizes = [layer.n_bytes for layer in layers]
         start = next((n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
-        return self._commit(layers[:start], self._current(layers[start:]))
+        return self._commit([*layers[:start], self._write(self._current(layers[start:]))])
 
-    def _commit(self, below: list[dict], rows: DataFrame) -> list[dict]:
-        """Make the table consist of some layers and a new one on top; returns them all."""
+    def _write(self, rows: DataFrame) -> Layer:
         folder = f"layer-{uuid.uuid4().hex}"
         self._own_folders.add(folder)
-        rows.hint("rebalance", *self._keys).sortWithinPartitions(*self._keys).write.parquet(f"{self.path}/{folder}")
-        file_system, location = locate(self.spark, f"{self.path}/{folder}")
-        n_bytes = file_system.getContentSummary(location).getLength()
-        layers = [*below, {"folder": folder, "bytes": n_bytes, "schema": rows.schema.jsonValue()}]
-        write_json(self.spark, self._manifest_path, {"keys": self._keys, "layers": layers})
-
-        for superseded in self._own_folders - {layer["folder"] for layer in layers}:
-            file_system.delete(locate(self.spark, f"{self.path}/{superseded}")[1], True)
+        return Layer.write(rows, self._keys, self.path, folder)
+
+    def _commit(self, layers: Sequence[Layer]) -> list[Layer]:
+        """Make the table consist of those layers that have files, and remove other layers that it wrote itself."""
+        layers = [layer for layer in layers if layer.files] or [layers[-1]]
+        write_json(self.spark, self._manifest_path, {"keys": self._keys, "layers": list(map(asdict, layers))})
+        for superseded in self._own_folders - {layer.folder for layer in layers}:
+            file_system, location = locate(self.spark, f"{self.path}/{superseded}")
+            file_system.delete(location, True)
             self._own_folders.remove(superseded)
         return layers

@@ -1,5 +1,6 @@
 """Declared schemas, stored tables that survive a stop, and the jobs that update them."""
 
+import random
 from itertools import permutations
 from pathlib import Path
 from urllib.parse import urlparse
@@ -13,8 +14,9 @@ from pyspark.errors import PySparkException
 from factorloom.operators.versions import DAY_KEY, latest_versions
 from factorloom.plans import factor_table, ingest, monthly
 from factorloom.plans.definitions import sql_definition
-from factorloom.sources.catalog import DAILY_BARS, read_table
-from factorloom.sources.files import read_json
+from factorloom.sources.catalog import DAILY_BARS, EXTRACTS, read_table
+from factorloom.sources.files import read_json, write_json
+from factorloom.sources.layers import Layer
 from factorloom.sources.scratch import materialize, scratch_scope, shared_folder
 from factorloom.sources.store import Store
 from factorloom.sources.stored_table import StoredTable
@@ -59,10 +61,11 @@ def test_replacing_symbols_writes_only_their_rows_and_keeps_their_neighbours(spa
     StoredTable(spark, path).replace(first)
 
     table, update = StoredTable(spark, path), frame(BARS, *2 * [("A", "2023-01-04", 4, 4)])
+    neighbours = stored_files(table)
     for rows in (update, update, update.limit(0)):
         before = stored_files(table)
         table.replace(rows)
-        assert before < stored_files(table)
+        assert neighbours < stored_files(table) and len(table.layers()) == 2
         assert sum(pq.read_metadata(file).num_rows for file in stored_files(table) - before) == rows.count()
     assert rows_of(table.read(), "ts_code", "close") == [("A", 4), ("A", 4), ("B", 3)]
     with pytest.raises(ValueError, match="is keyed by"):
@@ -97,6 +100,85 @@ def test_small_updates_do_not_pile_up_small_files_or_rewrite_large_ones(spark, t
     assert len(stored_files(table) - large) <= 2
 
 
+@pytest.fixture
+def opened_files(monkeypatch):
+    """The files of stored tables that are scanned during the test. Files hold ten rows."""
+    opened, scan = [], Layer.scan
+
+    def note_and_scan(layer, *arguments):
+        opened.extend(layer.files)
+        return scan(layer, *arguments)
+
+    monkeypatch.setattr("factorloom.sources.layers.MAX_ROWS_PER_FILE", 10)
+    monkeypatch.setattr(Layer, "scan", note_and_scan)
+    return opened
+
+
+def test_an_update_opens_only_the_files_that_may_have_its_keys(spark, frame, tmp_path, opened_files):
+    table = StoredTable(spark, str(tmp_path / "table"), DAY_KEY)
+    table.replace(frame(BARS, *((symbol, f"2023-01-{day}", 1, 1) for day in range(10, 30) for symbol in "ABCDEé")))
+    (first,) = table.layers()
+    assert len(first.files) == 12
+
+    def ranges_opened_for(*keys):
+        opened_files.clear()
+        table.upsert(frame(BARS, *((*key, 2, 2) for key in keys)), latest_versions)
+        return [(*file.ranges["ts_code"], file.ranges["trade_date"][0]) for file in first.files if file in opened_files]
+
+    assert ranges_opened_for(("C", "2023-01-25")) == [("C", "C", "2023-01-20")]
+    far_apart = ranges_opened_for(("A", "2023-01-10"), ("é", "2023-01-19"))
+    assert far_apart == [("A", "A", "2023-01-10"), ("é", "é", "2023-01-10")]
+    assert ranges_opened_for(*((symbol, "2023-01-30") for symbol in "ABCDEé")) == []
+    assert rows_of(table.read().groupBy("seq").count()) == [(1, 117), (2, 9)]
+
+
+def test_a_file_leaves_the_table_when_an_update_writes_all_its_keys_again(spark, tmp_path, opened_files):
+    def write(start, stop):
+        table = StoredTable(spark, str(tmp_path / "table"), ["id"])
+        table.replace(spark.range(start, stop).selectExpr("id", f"{stop} AS n"))
+        return table, [[file.ranges["id"] for file in layer.files] for layer in table.layers()]
+
+    assert write(0, 20)[1] == [[[0, 9], [10, 19]]]
+    assert write(0, 5)[1] == [[[0, 9], [10, 19]], [[0, 4]]]
+    table, ranges = write(0, 11)
+    assert ranges == [[[10, 19]], [[0, 9], [10, 10]]]
+    assert sorted(Path(path).suffix for path in table.unused_paths()) == ["", ".parquet"]
+    assert rows_of(table.read().groupBy("n").count()) == [(11, 11), (20, 9)]
+
+    table, ranges = write(0, 20)
+    assert ranges == [[[0, 9], [10, 19]]] and len(table.unused_paths()) == 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_random_updates_leave_what_a_dictionary_would_hold(spark, frame, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("factorloom.operators.skew.MAX_BROADCAST_KEY_BYTES", broadcast_bytes)
+    monkeypatch.setattr("factorloom.sources.layers.MAX_ROWS_PER_FILE", 3)
+    monkeypatch.setattr("factorloom.sources.stored_table.MAX_LAYERS", 4)
+    table, expected, draw = StoredTable(spark, str(tmp_path / "table")), {}, random.Random(broadcast_bytes)
+    for number, n_keys in enumerate([0, 12, 3, 5, 0, 1, 2, 7]):
+        update = {str(key): draw.randint(1, 5) * [(str(key), number)] for key in draw.sample(range(14), n_keys)}
+        table.replace(frame("ts_code STRING, n BIGINT", *(row for rows in update.values() for row in rows)))
+        expected |= update
+    assert rows_of(table.read()) == sorted(row for rows in expected.values() for row in rows)
+
+
+def test_a_hot_key_is_written_by_many_tasks(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = StoredTable(spark, str(tmp_path / "table"))
+    table.replace(spark.range(0, 8000, 1, 16).selectExpr("string(IF(id % 2 = 0, 0, id)) AS ts_code"))
+    assert max(pq.read_metadata(file).num_rows for file in stored_files(table)) < 2000
+
+
+def test_a_table_listed_by_folders_alone_is_still_read_and_updated(spark, frame, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "table"))
+    table.replace(frame(BARS, ("A", "2023-01-02", 1, 1), ("B", "2023-01-02", 2, 2)))
+    manifest = read_json(spark, f"{table.path}/_table.json")
+    del manifest["layers"][0]["files"]
+    write_json(spark, f"{table.path}/_table.json", manifest)
+    table.upsert(frame(BARS, ("A", "2023-01-03", 3, 3)), latest_versions)
+    assert rows_of(table.read(), "seq") == [(1,), (2,), (3,)]
+
+
 def test_a_stop_before_an_update_is_listed_loses_and_changes_nothing(spark, frame, tmp_path, monkeypatch):
     path, update = str(tmp_path / "table"), frame(BARS, ("A", "2023-01-02", 7, 3))
     StoredTable(spark, path).replace(frame(BARS, ("A", "2023-01-02", 1, 1), ("B", "2023-01-02", 2, 2)))
@@ -111,7 +193,7 @@ def test_a_stop_before_an_update_is_listed_loses_and_changes_nothing(spark, fram
     assert rows_of(table.read(), "ts_code", "close") == [("A", 1), ("B", 2)]
     table.replace(update)
     assert rows_of(table.read(), "ts_code", "close") == [("A", 7), ("B", 2)]
-    assert len(table.unused_folders()) == 1
+    assert len(table.unused_paths()) == 1
 
 
 def test_a_stop_while_a_control_file_is_written_leaves_old_or_new_content(spark, tmp_path):
@@ -153,6 +235,8 @@ def test_running_a_job_again_changes_nothing(spark, odd_dir, tmp_path, job):
     job(spark, odd_dir, str(tmp_path))
     again = job(spark, odd_dir, str(tmp_path)).toArrow()
     assert_same_table(again, run_sql(sql_definition(job.__name__), odd_dir))
+    store = Store(spark, str(tmp_path))
+    assert all(len(stored(table).layers()) <= 1 for table in EXTRACTS for stored in (store.landed, store.monthly))
 
 
 def test_refreshing_a_dated_factor_table_keeps_it_dated(spark, odd_dir, tmp_path):
