@@ -55,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_import)
     for table in _VENDOR_TABLES:
         _add_option(command, table.name, str, None)
+    command.add_argument("--fetched-at", type=datetime.fromisoformat, help="when the files were downloaded")
 
     for job in (*all_jobs().values(), backtest_csv):
         command = _add_command(commands, job)
@@ -72,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _import(options: dict) -> None:
     paths = {table: options[table.name] for table in _VENDOR_TABLES if options[table.name]}
-    import_downloads(start_session(options["master"]), paths, options["data_dir"], datetime.now())
+    import_downloads(start_session(options["master"]), paths, options["data_dir"], options["fetched_at"])
 
 
 def _run_job(job: Callable, options: dict) -> None:

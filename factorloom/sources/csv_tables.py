@@ -1,13 +1,18 @@
 """Whole-market tables as CSV, the format in which researchers exchange them."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.functions.dates import ISO, parse_date
 from factorloom.functions.expressions import named, require_columns, with_columns
 from factorloom.functions.numbers import finite
+from factorloom.sources.csv_records import records_of_large_files
+
+# A file up to this size is read by one task. A larger one is split over several.
+MAX_WHOLE_FILE_BYTES = 16 * 2**20
 
 # Quotes are doubled as in RFC 4180, and spaces at the ends of a field belong to it.
 DIALECT = {
@@ -36,24 +41,38 @@ def scan_table_csv(
 ) -> DataFrame:
     """Read the declared columns of a CSV table by header name. All its files must share a header.
 
-    Pass ``line_breaks=False`` if no field spans lines: Spark can then split a large file. ``optional``
-    columns are read if the header has them. A column named ``order_as`` sorts the rows by file name and line.
+    Large files are read by many tasks. ``line_breaks=False`` promises that no field spans lines, which saves a pass
+    over them. ``optional`` columns are read if the header has them. A column named ``order_as`` sorts the rows by
+    file name and position; its field ``line`` is a unique number that rises along each file. A record with another
+    number of fields than the header fails the job.
     """
     # With a null marker that occurs nowhere, an empty field is null but "" is an empty string.
-    cells = spark.read.csv(
-        path,
-        header=True,
-        enforceSchema=False,
-        multiLine=line_breaks,
-        nullValue=uuid.uuid4().hex,
-        mode="FAILFAST",
-        **DIALECT,
-    )
-    require_columns(cells, types, path)
-    types = {**types, **{name: kind for name, kind in (optional or {}).items() if name in cells.columns}}
-    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
-    order = named(**{order_as: place}) if order_as else []
-    return parse_cells(cells.select(*types, *order), types, date_pattern)
+    options = {**DIALECT, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+    files = spark.read.csv(path, header=True, enforceSchema=False, multiLine=line_breaks, **options)
+    require_columns(files, types, path)
+    types = {**types, **{name: kind for name, kind in (optional or {}).items() if name in files.columns}}
+
+    records = records_of_large_files(spark, path, MAX_WHOLE_FILE_BYTES) if line_breaks else None
+    whole = files if records is None else files.where(f"_metadata.file_size <= {MAX_WHOLE_FILE_BYTES}")
+    cells = whole.select(*types, *named(_place=_place("_metadata", "2 * monotonically_increasing_id()")))
+    if records is not None:
+        cells = cells.union(_cells_of(records, files.columns, list(types), options))
+    placed = cells.withColumnRenamed("_place", order_as) if order_as else cells.drop("_place")
+    return parse_cells(placed, types, date_pattern)
+
+
+def _place(block: str, line: str) -> str:
+    return f"struct({block}.file_path, {block}.file_block_start, {line} AS line)"
+
+
+def _cells_of(records: DataFrame, header: Sequence[str], names: Sequence[str], options: Mapping) -> DataFrame:
+    """The named cells and the ``_place`` of each record. Every file's own header must have them in the same spots."""
+    schema = ", ".join(f"cell_{n} STRING" for n in range(len(header)))
+    parsed = records.withColumn("cells", F.from_csv("text", schema, options))
+    cells = [F.col(f"cells.cell_{header.index(name)}") for name in names]
+    failure = F.expr("raise_error(concat('The header of ', place.file_path, ' differs from the others'))")
+    is_data = F.when(~F.col("is_header"), True).when(F.array(*cells) == F.lit(list(names)), False).otherwise(failure)
+    return parsed.where(is_data).select(*cells, F.expr(_place("place", "2 * place.line + 1")))
 
 
 def parse_cells(cells: DataFrame, types: Mapping[str, str], date_pattern: str) -> DataFrame:

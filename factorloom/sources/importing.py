@@ -26,7 +26,7 @@ def read_download(spark: SparkSession, path: str, table: Table, fetched_at: date
     if types.pop("ts_code", None):
         rows = scan_symbol_csv(spark, path, types, COMPACT, number_rows=True)
     else:
-        rows = with_columns(scan_table_csv(spark, path, types, COMPACT), seq="monotonically_increasing_id()")
+        rows = with_columns(scan_table_csv(spark, path, types, COMPACT, order_as="seq"), seq="seq.line")
     return with_columns(
         rows,
         seq=f"seq + {first_seq}",
@@ -35,23 +35,26 @@ def read_download(spark: SparkSession, path: str, table: Table, fetched_at: date
     )
 
 
-def import_downloads(spark: SparkSession, paths: Mapping[Table, str], data_dir: str, fetched_at: datetime) -> None:
+def import_downloads(
+    spark: SparkSession, paths: Mapping[Table, str], data_dir: str, fetched_at: datetime | None = None
+) -> None:
     """Append each vendor table's CSV download to its table in ``data_dir``, with ``seq`` above all stored rows.
 
-    A download is known by the paths, sizes and times of its files. Importing it again changes nothing, or
-    finishes an import that was stopped. One job at a time may import into a table.
+    A download is known by the names and lines of its files, wherever they lie, and by ``fetched_at``. Without that
+    it is known by its files alone, and dated now. Importing a known download changes nothing, or finishes an import
+    that was stopped. One job at a time may import into a table.
     """
     map_concurrently(spark, lambda table: _append(spark, paths[table], table, data_dir, fetched_at), paths)
 
 
-def _append(spark: SparkSession, path: str, table: Table, data_dir: str, fetched_at: datetime) -> None:
+def _append(spark: SparkSession, path: str, table: Table, data_dir: str, fetched_at: datetime | None) -> None:
     """Write to a folder that readers skip, note that in the journal, and only then move the files in."""
-    folder, download = table.path(data_dir), _fingerprint(spark, path)
+    folder, download = table.path(data_dir), f"{_fingerprint(spark, path)} {fetched_at or ''}"
     journal = read_json(spark, f"{folder}/_imports.json") or {}
-    is_new = download not in journal
+    is_new = download not in journal if fetched_at else not any(known.startswith(download) for known in journal)
     if is_new:
         journal[download] = f"_incoming-{uuid.uuid4().hex}"
-        rows = read_download(spark, path, table, fetched_at, _next_seq(spark, folder))
+        rows = read_download(spark, path, table, fetched_at or datetime.now(), _next_seq(spark, folder))
         rows.write.parquet(f"{folder}/{journal[download]}")
         write_json(spark, f"{folder}/_imports.json", journal)
 
@@ -65,9 +68,9 @@ def _append(spark: SparkSession, path: str, table: Table, data_dir: str, fetched
 
 
 def _fingerprint(spark: SparkSession, path: str) -> str:
-    files = spark.read.format("binaryFile").load(path)
-    n_files, checksum = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-    return f"{n_files}:{checksum}"
+    """A sum over all lines, so that large files can be split and repeated lines do not cancel out."""
+    checksum = "sum(CAST(xxhash64(_metadata.file_name, value) AS DECIMAL(38, 0)))"
+    return ":".join(map(str, spark.read.text(path).selectExpr("count(*)", checksum).first()))
 
 
 def _next_seq(spark: SparkSession, folder: str) -> int:

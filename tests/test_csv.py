@@ -1,8 +1,13 @@
 """CSV tables and per-symbol files."""
 
+import csv
+import os
+import random
+import shutil
 from datetime import date, datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from factorloom import Study
@@ -10,7 +15,7 @@ from factorloom.operators.prices import closing_bars, project_price_feed
 from factorloom.plans.backtests import backtest_csv, backtest_report
 from factorloom.plans.ingest import build_daily_price, index_universe
 from factorloom.plans.monthly import quarterly_to_monthly
-from factorloom.sources import importing
+from factorloom.sources import csv_records, importing
 from factorloom.sources.by_symbol import read_by_symbol, scan_symbol_csv, write_by_symbol
 from factorloom.sources.catalog import ADJ_FACTORS, DAILY_BARS, INCOME_STATEMENTS, INDEX_WEIGHTS, read_table
 from factorloom.sources.csv_tables import scan_table_csv, write_table_csv
@@ -33,6 +38,25 @@ def write_files(folder, files):
     return str(folder)
 
 
+@pytest.fixture
+def split_files(monkeypatch, with_settings):
+    """Returns a function after which all but the tiniest files are cut into blocks of some bytes."""
+
+    def split(block_bytes):
+        for module in ("by_symbol", "csv_tables"):
+            monkeypatch.setattr(f"factorloom.sources.{module}.MAX_WHOLE_FILE_BYTES", 20)
+        with_settings({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
+
+    return split
+
+
+@pytest.fixture(params=["read whole", "split"])
+def any_file_size(request, split_files):
+    if request.param == "split":
+        split_files(32)
+
+
+@pytest.mark.usefixtures("any_file_size")
 def test_a_table_survives_csv_exactly(spark, frame, tmp_path):
     numbers = [0.1 + 0.2, -5e-324, 1.7976931348623157e308, None]
     days = [date(2023, 1, 31), None, date(1, 1, 1)]
@@ -45,6 +69,7 @@ def test_a_table_survives_csv_exactly(spark, frame, tmp_path):
     assert rows_of(scan_table_csv(spark, f"{tmp_path}/table", dict(table.dtypes))) == rows_of(table)
 
 
+@pytest.mark.usefixtures("any_file_size")
 def test_a_table_is_read_by_header_name(spark, tmp_path):
     folder = write_files(tmp_path, {"t.csv": "seq,extra,close,trade_date\r\n7,x,NaN,2023-01-31\r\n"})
     for line_breaks in (True, False):
@@ -60,11 +85,69 @@ def test_a_malformed_date_fails_a_table_scan(spark, tmp_path):
         scan_table_csv(spark, folder, BAR_TYPES).collect()
 
 
-@pytest.fixture(params=["read whole", "split"])
-def any_file_size(request, monkeypatch, with_settings):
-    if request.param == "split":
-        monkeypatch.setattr("factorloom.sources.by_symbol.MAX_WHOLE_FILE_BYTES", 20)
-        with_settings({"spark.sql.files.maxPartitionBytes": "32"})
+@pytest.mark.parametrize(("line_end", "block_bytes"), [("\n", 61), ("\r\n", 500)])
+def test_a_large_file_is_read_by_many_tasks_with_its_line_breaks_and_order(
+    spark, tmp_path, split_files, line_end, block_bytes
+):
+    # Made up for the test: fields that look like records or like the header, and one that spans many blocks.
+    draw, tricky = random.Random(block_bytes), [*AWKWARD_TEXTS[:-1], "\n1,a,b\n", "\nn,first,last\n", '"\n"\n\n']
+    rows = [(n, *draw.choices(tricky if n % 50 < 20 else ["plain"], k=2)) for n in range(150)]
+    rows[70] = (70, 200 * "long\n", "\n")
+    with open(tmp_path / "a.csv", "w", encoding="utf-8-sig", newline="") as file:
+        writer = csv.writer(file, quoting=csv.QUOTE_NONNUMERIC, lineterminator=line_end)
+        writer.writerows([("n", "first", "last"), *rows])
+    folder = write_files(tmp_path, {"b.csv": "n,first,last\n150,x,", "c.csv": "\nn,first,last\n\n151,first,last"})
+
+    split_files(block_bytes)
+    table = scan_table_csv(spark, folder, {"n": "int", "first": "string", "last": "string"}, order_as="place")
+    found = table.orderBy("place").collect()
+    assert [row[:3] for row in found] == [*rows, (150, "x", None), (151, "first", "last")]
+    assert len({row.place.file_block_start for row in found}) > 2000 / block_bytes
+    lines = [row.place.line for row in found]
+    assert len(set(lines)) == len(lines) and lines[:150] == sorted(lines[:150])
+
+
+def test_blocks_without_quoted_line_breaks_are_not_shuffled(spark, tmp_path, split_files, monkeypatch):
+    lines = [f'{n},"a, ""b"""\n' for n in range(1000)]
+    lines[500] = '500,"two\nlines"\n'
+    shuffled, rejoin = [], csv_records._rejoined
+
+    def count_and_rejoin(rows):
+        shuffled.append(rows.count())
+        return rejoin(rows)
+
+    split_files(1000)
+    monkeypatch.setattr(csv_records, "_rejoined", count_and_rejoin)
+    table = scan_table_csv(spark, write_files(tmp_path, {"t.csv": "".join(["n,text\n", *lines])}), {"text": "string"})
+    assert rows_of(table.groupBy("text").count()) == [('a, "b"', 999), ("two\nlines", 1)]
+    assert shuffled[0] < 100 and table.selectExpr("spark_partition_id()").distinct().count() > 10
+
+
+@pytest.mark.usefixtures("any_file_size")
+def test_stray_quotes_are_text_where_no_field_spans_lines(spark, tmp_path):
+    folder = write_files(tmp_path, {"t.csv": 'n,text\n1,5" disk\n2,plain\n3,8" disk\n4,3" disk\n'})
+    found = scan_table_csv(spark, folder, {"n": "int", "text": "string"})
+    assert column_of(found, "text", "n") == ['5" disk', "plain", '8" disk', '3" disk']
+
+
+@pytest.mark.parametrize(
+    ("text", "message"),
+    [
+        ('n,text\n1,"never closed\n2,b\n', "Broken quotes"),
+        ('n,text\n1,"never closed\n' + 100 * "2,b\n", "stays open"),
+        ('n,text\n1,5" disk\n2,8" disk\n3,"a\nb"\n', "Broken quotes"),
+        ("n,text\n1,too,many,cells\n", "MALFORMED"),
+        ("text,n\n111111,222222222\n", "header"),
+    ],
+    ids=["unclosed", "long unclosed", "stray", "cells", "header"],
+)
+def test_a_damaged_large_file_fails_the_scan(spark, tmp_path, split_files, monkeypatch, text, message):
+    # Made up for the test: deliberately damaged files.
+    folder = write_files(tmp_path, {"a.csv": "n,text\n" + 10 * "1,fine\n", "b.csv": text})
+    split_files(32)
+    monkeypatch.setattr(csv_records, "MAX_QUOTED_BYTES", 100)
+    with pytest.raises((ValueError, PySparkException, Py4JJavaError), match=message):
+        scan_table_csv(spark, folder, {"n": "int", "text": "string"}).collect()
 
 
 def test_any_number_of_header_layouts_is_read(spark, tmp_path):
@@ -148,6 +231,7 @@ def test_the_universe_and_the_price_table_are_saved_as_csv(spark, odd_dir, tmp_p
     assert lines[0].startswith("2021-02-")
 
 
+@pytest.mark.usefixtures("any_file_size")
 def test_imported_downloads_keep_the_order_of_their_lines(spark, tmp_path):
     header = "ts_code,ann_date,end_date,revenue,operate_profit,n_income"
     files = {
@@ -189,6 +273,23 @@ def test_later_downloads_are_appended_once_and_win_even_after_a_stop(spark, tmp_
     assert take_in(3) == take_in(2) == take_in(3) == [1, 2, 3, 3, 4]
 
 
+def test_a_download_is_known_by_its_content_and_date_not_by_its_file_times(spark, tmp_path):
+    data_dir = str(tmp_path / "tables")
+    for name, factor in (("first", 1), ("corrected", 2)):
+        (tmp_path / name).mkdir()
+        write_files(tmp_path / name, {"000001.XA.csv": f"trade_date,adj_factor\n20230103,{factor}\n"})
+
+    def take_in(name, day):
+        import_downloads(spark, {ADJ_FACTORS: f"{tmp_path}/{name}"}, data_dir, day and datetime(2023, 5, day))
+        return column_of(read_table(spark, data_dir, ADJ_FACTORS), "adj_factor", "seq")
+
+    assert (take_in("first", 1), take_in("corrected", None)) == ([1], [1, 2])
+    os.utime(tmp_path / "first" / "000001.XA.csv", (0, 0))
+    shutil.copytree(tmp_path / "first", tmp_path / "copied")
+    assert take_in("first", 1) == take_in("copied", None) == take_in("corrected", None) == [1, 2]
+    assert take_in("first", 3) == [1, 2, 1], "the vendor took the correction back"
+
+
 def test_a_csv_backtest_equals_the_backtest_of_the_same_table(spark, odd_dir, tmp_path):
     weights = made_up.market()["rebalance_weights"].to_pandas().sort_values("seq")
     portfolio = weights.portfolio_id.mode()[0]
