@@ -2,17 +2,25 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from factorloom.functions.expressions import named, with_columns
+from factorloom.functions.expressions import with_columns
 from factorloom.operators.rows import union_panels
-from factorloom.session import map_concurrently
-from factorloom.sources.catalog import Table, check_schema, decode
+from factorloom.sources.catalog import Table, decode
 from factorloom.sources.scratch import scratch_scope
 from factorloom.sources.store import Store
 
+# By type, a value that no table holds. It is the default of every column, which a file that lacks one reads as.
+_ABSENT = {
+    "bigint": "-9223372036854775801L",
+    "date": "DATE'1601-02-03'",
+    "double": "-1.6010203E-300D",
+    "string": "'(this file has no such column)'",
+    "timestamp_ntz": "TIMESTAMP_NTZ'1601-02-03 04:05:06'",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -53,21 +61,25 @@ def follow(
 
 
 def _arrivals(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
-    reader = spark.readStream.schema(", ".join(f"{n} {kind}" for n, kind in table.types.items()))
+    schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in table.types.items()))
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": _ABSENT[table.types[field.name]]}
+    reader = spark.readStream.schema(schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Written as a pattern, the path may be a single file as well as a folder.
     rows = reader.parquet(table.path(data_dir).removesuffix("parquet") + "{parquet}")
-    return rows.selectExpr(*table.types, f"'{table.name}' AS _table", "_metadata.file_path AS _file")
+    absent = ", ".join(f"IF({name} = {_ABSENT[kind]}, '{name}', NULL)" for name, kind in table.types.items())
+    fault = f"_metadata.file_path || ' lacks required columns: ' || nullif(concat_ws(', ', {absent}), '')"
+    # As computed columns, they leave their defaults behind.
+    plain = (f"coalesce({name}) AS {name}" for name in table.types)
+    return rows.selectExpr(*plain, f"'{table.name}' AS _table", f"{fault} AS _fault")
 
 
 def _checked(rows: DataFrame, table: Table) -> DataFrame:
-    """Decode a batch. Spark reads a missing column as nulls, so files with an all-null column are looked into."""
-    spark = rows.sparkSession
-    n_known = f"least({', '.join(f'count({column})' for column in table.types)})"
-    suspects = rows.groupBy("_file").agg(*named(n_known=n_known)).where("n_known = 0").collect()
-    map_concurrently(spark, lambda file: check_schema(spark.read.parquet(unquote(file[0])), table), suspects)
-
+    """Decode a batch, once the tasks that read its files have found all declared columns in them."""
+    if fault := rows.selectExpr("min(_fault)").first()[0]:
+        raise ValueError(fault)
     checks = {
         column: f"coalesce({column}, raise_error('A {table.name} row has no {column}'))"
         for column in ("ts_code", "seq", table.date_column if table.from_vendor else "portfolio_id")

@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -118,3 +119,12 @@ def test_a_file_without_a_declared_column_holds_its_batch_back_until_resent(spar
 def test_a_stream_without_files_yet_has_an_empty_table(spark, tmp_path):
     (tmp_path / "daily_bars.parquet").mkdir()
     assert stream_latest_signals(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_column_of_nulls_is_not_taken_for_a_missing_one(spark, tmp_path):
+    bars = made_up.market()["daily_bars"]
+    without_volume = bars.set_column(bars.column_names.index("vol"), "vol", pa.nulls(len(bars), pa.float64()))
+    data_dir = made_up.write_tables({"daily_bars": without_volume}, tmp_path)
+    found = stream_month_end_bars(spark, data_dir)
+    assert_same_table(found.toArrow(), run_sql(sql_definition("stream_month_end_bars"), data_dir))
+    assert not any(field.metadata for field in found.schema)
