@@ -32,6 +32,16 @@ FURNITURE_WORDS = frozenset(
     sponsored subscribe teasers toolbar trending""".split()
 )
 
+# Words that say where or what shape a part is, and so leave no doubt about a furniture word beside them.
+QUALIFIER_WORDS = frozenset(
+    """a area articles bar block bottom box buttons container form global item items leave left links list main page
+    posts primary reader right secondary section site slot stories top unit user widget""".split()
+)
+
+# What a mark leaves of a path's score, and what a doubtful one does, such as related-work or comments-open.
+MARK_WEIGHT = 0.01
+HINT_WEIGHT = 0.6
+
 # The open elements that a start tag ends, besides a paragraph, although their end tags are missing.
 IMPLIED_ENDS = {
     "dd": {"dd", "dt"},
@@ -49,11 +59,14 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False)
 class TagPath:
-    """The block elements from the root down to one, each told by its tag and class. Several may share one."""
+    """The block elements from the root down to one, each told by its tag and class. Several may share one.
+
+    ``weight`` is below 1 where the page marks the last of them as furniture.
+    """
 
     parent: "TagPath | None" = field(default=None, repr=False)
     tag: str = ""
-    is_furniture: bool = False
+    weight: float = 1.0
     in_main: bool = False
     in_article: bool = False
     n_elements: int = 0
@@ -140,26 +153,28 @@ class _BlockReader(HTMLParser):
         parent.n_children += 1
         is_unread = parent.is_unread or tag in UNREAD_TAGS or _is_hidden(attributes)
         is_link = parent.is_link or (tag == "a" and "href" in attributes)
-        marks = _furniture_marks(tag, attributes)
         if tag not in BLOCK_TAGS:
-            return _Element(tag, parent.path, is_unread or bool(marks and parent.path.tag not in HEADINGS), is_link)
+            return _Element(tag, parent.path, is_unread, is_link)
 
-        is_main = tag == "main" or attributes.get("role") == "main"
+        above, is_main = parent.path, tag == "main" or attributes.get("role") == "main"
         # Sections further in are the chapters of one text, and so share their path.
-        is_region = tag in LAYOUT_TAGS and (tag != "section" or parent.path.tag == "body")
-        name = attributes.get("class") or (parent.n_children if is_region else "")
-        key = (parent.path, tag, name, bool(marks), is_main)
+        is_region = tag in LAYOUT_TAGS and (tag != "section" or above.tag == "body")
+        name = attributes.get("class") or (parent.n_children if is_region and not above.in_article else "")
+        weight = 1.0 if is_main or tag in ("body", "html") else _weight(tag, attributes, above)
+        key = (above, tag, name, weight, is_main)
         if key not in self.paths:
-            self.paths[key] = _extend(parent.path, tag, marks, is_main)
+            in_main, in_article = above.in_main or is_main, above.in_article or tag == "article"
+            self.paths[key] = TagPath(above, tag, weight, in_main, in_article)
         self.paths[key].n_elements += 1
         return _Element(tag, self.paths[key], is_unread, is_link)
 
 
-def _extend(above: TagPath, tag: str, marks: set[str], is_main: bool) -> TagPath:
-    """Furniture is inherited, except by the main element and by the title in an article's own header."""
-    is_title = tag in HEADINGS and above.tag == "header" and above.in_article and not above.parent.is_furniture
-    is_furniture = not is_main and not is_title and (above.is_furniture or bool(marks))
-    return TagPath(above, tag, is_furniture, above.in_main or is_main, above.in_article or tag == "article")
+def name_weight(name: str) -> float:
+    """The weight for one class name, id or heading."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    if words.isdisjoint(FURNITURE_WORDS):
+        return 1.0
+    return HINT_WEIGHT if words - FURNITURE_WORDS - QUALIFIER_WORDS else MARK_WEIGHT
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -167,11 +182,12 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
 
-def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
-    """The tag, role and name words that mark an element as furniture."""
-    marks = {tag} & FURNITURE_TAGS | {attributes.get("role")} & FURNITURE_ROLES
-    if tag not in ("body", "html") and ("class" in attributes or "id" in attributes):
-        # The id of a heading is usually made from its words.
-        names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
-        marks |= {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))} & FURNITURE_WORDS
-    return marks
+def _weight(tag: str, attributes: dict[str, str], above: TagPath) -> float:
+    """The least weight for an element's tag, role and names. An article's own header is part of it."""
+    if tag == "header" and (above.in_article or above.in_main):
+        return 1.0
+    if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
+        return MARK_WEIGHT
+    # The id of a heading is usually made from its words.
+    names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
+    return min(map(name_weight, _DESCRIPTIVE_NAME.sub("", names).split()), default=1.0)

@@ -1,16 +1,10 @@
 """The main text of web pages, chosen by tag-path ratios (Wu et al., "Web News Extraction via Path Ratios", 2013).
 
-An article's blocks share few tag paths, and those carry long, punctuated text. So text length and
-punctuation are summed per path, fused into one score, smoothed over neighbouring paths and thresholded.
 Each page is decided on its own, so nothing is shuffled and no site can be a hot key.
 """
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
-from math import sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,38 +12,12 @@ from pyspark.sql.types import StructType
 
 from factorloom.llm.arrays import slices
 from factorloom.llm.corpus import decodable
-from factorloom.llm.html_blocks import HEADINGS, LAYOUT_TAGS, Block, TagPath, read_blocks
-
-PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
-
-# The share of a container's score that reaches the paths one level further out.
-SPILLOVER = 0.25
-
-# How many times more a path scores inside a main element, and again inside an article element.
-SEMANTIC_BOOST = 4.0
+from factorloom.llm.html_blocks import read_blocks
+from factorloom.llm.path_ratios import content_blocks
 
 _RESULTS = pa.schema({"text": pa.string(), "n_blocks": pa.int64(), "n_kept_blocks": pa.int64()})
 
 
-@dataclass
-class _PathTotals:
-    """What the blocks at the end of one tag path add up to."""
-
-    n_blocks: int = 0
-    length: int = 0
-    link_length: int = 0
-    n_marks: int = 0
-
-    @property
-    def plain_share(self) -> float:
-        return 1 - self.link_length / self.length
-
-    def fused(self, n_containers: int) -> float:
-        """The geometric mean of text length and punctuation, each per container and per block."""
-        length, n_marks = self.length - self.link_length, 1 + self.n_marks * self.plain_share
-        return sqrt(length * n_marks / (n_containers * self.n_blocks))
-
-
 def extract_main_text(
     pages: DataFrame, carry: Sequence[str] = ("page_id", "url"), threshold: float = 0.5
 ) -> DataFrame:
@@ -57,75 +25,14 @@ def extract_main_text(
 
     The text is the kept blocks in page order, joined by one space, with character references decoded and
     white space normalized. It is empty for a null or empty page, and for one that is all furniture. Pages are
-    read whole, however long, deep or broken, and repeated rows each get their result. A path is kept from
-    ``threshold`` times the score of the page's best path on.
+    read whole, however long, deep or broken, and repeated rows each get their result. Other columns are
+    ignored, and no rows give no rows. A path is kept from ``threshold`` times the score of the page's best path on.
     """
     rows = pages.select(*carry, decodable("html"))
     schema = StructType(rows.schema.fields[:-1]).add("text", "string").add("n_blocks", "long")
     return rows.mapInArrow(partial(_extract_batches, threshold), schema.add("n_kept_blocks", "long"))
 
 
-def content_blocks(blocks: Sequence[Block], paths: Sequence[TagPath], threshold: float) -> list[Block]:
-    """The blocks on paths that pass the threshold, and the headings that lead up to them."""
-    totals = _path_totals(block for block in blocks if not block.path.is_furniture)
-    smoothed = _smooth(totals, paths)
-    # Links inside prose are normal. Only a path that is mostly links loses score by them.
-    scores = {path: smoothed[path] * min(1.0, 2 * total.plain_share) for path, total in totals.items()}
-    least = threshold * max(scores.values(), default=0.0)
-
-    kept, follower_is_kept = [], False
-    for block in reversed([block for block in blocks if block.path in scores]):
-        score = scores[block.path]
-        is_title = follower_is_kept and block.path.tag in HEADINGS and smoothed[block.path] >= SPILLOVER * least
-        follower_is_kept = is_title or (score >= least and score > 0)
-        if follower_is_kept:
-            kept.append(block)
-    return kept[::-1]
-
-
-def _path_totals(blocks: Iterable[Block]) -> dict[TagPath, _PathTotals]:
-    totals: dict[TagPath, _PathTotals] = defaultdict(_PathTotals)
-    for block in blocks:
-        total = totals[block.path]
-        total.n_blocks += 1
-        total.length += len(block.text)
-        total.link_length += block.link_length
-        total.n_marks += len(PUNCTUATION.findall(block.text))
-    return totals
-
-
-def _containers(totals: dict[TagPath, _PathTotals], paths: Sequence[TagPath]) -> set[TagPath]:
-    """The paths that set a part of the page off: by their tag, as a column, or by grouping several blocks."""
-    n_blocks_below = Counter()
-    for path in reversed(paths[1:]):
-        n_blocks_below[path.parent] += n_blocks_below[path] + (totals[path].n_blocks if path in totals else 0)
-    return {
-        path
-        for path in paths[1:]
-        if path.tag in ("article", "main", "td")
-        or (path.parent.tag == "body" and path.tag in LAYOUT_TAGS)
-        or n_blocks_below[path] > path.n_elements
-    }
-
-
-def _smooth(totals: dict[TagPath, _PathTotals], paths: Sequence[TagPath]) -> dict[TagPath, float]:
-    """Spread scores along the tree of paths, so that headings, lists and short lines share their article's.
-
-    On the way up, a container passes on only ``SPILLOVER`` of its score, unless it lies inside an article element.
-    Other paths pass all on. On the way down, a path takes its best ancestor's score.
-    """
-    scores, containers = dict.fromkeys(paths, 0.0), _containers(totals, paths)
-    for path, total in totals.items():
-        # Comments and teasers fill many containers of one path a little. An article fills one, or its sections.
-        n_containers = path.parent.n_elements if path.parent in containers and path.parent.tag != "section" else 1
-        scores[path] = total.fused(n_containers) * SEMANTIC_BOOST ** (path.in_main + path.in_article)
-    for path in reversed(paths[1:]):
-        scores[path.parent] += scores[path] * (SPILLOVER if path in containers and not path.parent.in_article else 1)
-    for path in paths[1:]:
-        scores[path] = max(scores[path], scores[path.parent])
-    return scores
-
-
 def _extract_batches(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         results = []

@@ -91,6 +91,22 @@ def near_classes(rows, threshold=0.8):
     return components([doc_id for doc_id, _ in rows], links)
 
 
+def paragraph_scores(division, above=0):
+    """Each paragraph of nested lists with its smoothed path score. A list holds either paragraphs or lists."""
+
+    def paragraphs(node):
+        return [node] if isinstance(node, str) else [text for child in node for text in paragraphs(child)]
+
+    def score(node):
+        if node and isinstance(node[0], str):
+            return math.sqrt(len("".join(node)) * (1 + "".join(node).count(".")) / len(node))
+        return sum(score(child) / (4 if len(paragraphs(child)) > 1 else 1) for child in node)
+
+    if isinstance(division, str):
+        return [(division, above)]
+    return [entry for child in division for entry in paragraph_scores(child, max(above, score(division)))]
+
+
 def contamination(text, items, n_words):
     """A text's number of words, the numbers of its hit words, the items found, and what is left of it."""
 

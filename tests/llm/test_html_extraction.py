@@ -1,13 +1,17 @@
 """Articles come out whole and alone. All pages are made up for the test."""
 
 import html
+import re
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from factorloom.llm.html_blocks import read_blocks
-from factorloom.llm.html_extraction import content_blocks, extract_main_text
+from factorloom.llm.html_extraction import extract_main_text
+from factorloom.llm.path_ratios import content_blocks, path_totals, smoothed_scores
+from tests.llm import brute_force
 from tests.llm.made_up import documents, prose
 
 
@@ -49,6 +53,80 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "<div>{}</div>"])
+@pytest.mark.parametrize(
+    "outer",
+    [
+        '<form id="page">{}</form>',
+        '<div class="content-sidebar-wrap">{}</div>',
+        '<div class="post comments-open">{}</div>',
+        '<header><a href="/">Site</a>{}',
+    ],
+)
+def test_a_mark_on_what_wraps_the_page_costs_no_text(outer, inner):
+    page = f"<nav><ul>{LINKS}</ul></nav>{inner.format(f'<h1>{TITLE}</h1>{BODY}')}<aside><p>{LAST}</p></aside>"
+    assert main_text(f"<body>{outer.format(page)}<div>{OTHER}</div></body>") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        f'<article class="post comments-open"><h1>{TITLE}</h1><p>{FIRST}</p></article>',
+        f'<article><p>{FIRST}</p><section id="related-work"><h2>Related work</h2><p>Little.</p></section></article>',
+        f'<article><header class="header"><h1>{TITLE}</h1><p>The lead.</p></header><p>{FIRST}</p></article>',
+        '<article><p>See <a class="related-link" href="/r">the full report</a> for more.</p></article>',
+        f"<article><p>{FIRST}</p>{2 * '<div><pre>some code</pre></div>'}<ul><li>one</li><li>two</li></ul></article>",
+        f"<article><p>{FIRST}</p>{2 * '<div><h2>A chapter</h2><p>Short.</p></div>'}</article>",
+        f"<article><p>{FIRST}</p>{2 * '<div><p>Note</p><p>Mind this.</p></div>'}<p>The end.</p></article>",
+        f"<article><h1>{TITLE}</h1><p>By Someone, in May.</p><div>{OTHER}</div><div>{LAST}</div></article>",
+    ],
+    ids=["state class", "section id", "lead", "inline link", "listings", "chapters", "notes", "divs as paragraphs"],
+)
+def test_no_part_of_an_article_is_lost(article):
+    page = f"<header><p>{OTHER}</p></header>{article}<footer>{LAST}</footer>"
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", article).split())
+
+
+@pytest.mark.parametrize(
+    "comments",
+    [
+        f"""<div class="c3">{4 * f'<div class="c4"><p class="c5">Someone</p><p>{OTHER}</p></div>'}</div>""",
+        3 * f"<div><h4>Someone</h4><p>{FIRST}</p></div>",
+        f"<div>{3 * '<div><p>Thanks, I liked it!</p></div>'}</div>",
+        f"<h2>3 Responses</h2><ol>{3 * f'<li><p>Someone</p><p>{OTHER}</p></li>'}</ol>",
+        f"<section>{2 * f'<article><p>{OTHER}</p></article>'}</section>",
+        f"<div><h3>Reader comments</h3><p>{OTHER}</p></div>",
+    ],
+    ids=["opaque classes", "long ones", "one-liners", "list", "nested articles", "headed"],
+)
+def test_unmarked_comments_inside_the_article_element_go(comments):
+    assert main_text(f"<article><h1>{TITLE}</h1>{BODY}{comments}</article>") == ARTICLE
+
+
+@settings(deadline=None)
+@given(st.recursive(st.lists(st.sampled_from([TITLE, OTHER, LAST]), min_size=1), st.lists, max_leaves=12))
+def test_scores_equal_a_plain_recursion_over_the_page(tree):
+    def markup(node):
+        return f"<p>{node}</p>" if isinstance(node, str) else f"<div>{''.join(map(markup, node))}</div>"
+
+    blocks, paths = read_blocks(markup(tree))
+    scores, expected = smoothed_scores(blocks, paths, path_totals(blocks)), brute_force.paragraph_scores(tree)
+    assert [scores[block.path] for block in blocks] == pytest.approx([score for _, score in expected])
+    least = 0.49 * max((score for _, score in expected), default=0)
+    assert [block.text for block in content_blocks(blocks, paths, 0.49)] == [t for t, s in expected if s >= least]
+
+
+def test_the_ratios_alone_find_most_sample_articles(small_dir):
+    def as_if_unmarked(page):
+        blocks, paths = read_blocks(page)
+        for path in paths:
+            path.weight = 1.0
+        return " ".join(block.text for block in content_blocks(blocks, paths, threshold=0.5))
+
+    pages = pq.read_table(f"{small_dir}/pages.parquet")["html"].to_pylist()
+    assert sum(as_if_unmarked(page) == main_text(page) for page in pages) > 0.95 * len(pages)
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
