@@ -1,6 +1,7 @@
 """The built-in licence templates: public notices and short texts, and the usual ways of naming a licence."""
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
+UNKNOWN = "LicenseRef-Unknown"
 
 # SPDX identifiers, with the names that the licences go by.
 NAMES = {
@@ -17,12 +18,19 @@ NAMES = {
     "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
     "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication", "CC0 1.0"),
+    "EPL-1.0": ("Eclipse Public License v1.0",),
+    "EPL-2.0": ("Eclipse Public License v2.0",),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3"),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
     "Unlicense": ("Unlicense",),
 }
@@ -30,13 +38,25 @@ NAMES = {
 # The title, version and date of the GNU licences.
 GNU_EDITIONS = {
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
 }
 
-APACHE_TITLE = "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"
+# How the full texts of other licences are headed.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
 
 GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the
 {title} as published by the Free Software Foundation, either version {version} of the License, or (at your
@@ -86,6 +106,9 @@ TEXTS = {
         PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR
         ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
         OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+        you may not use this file except in compliance with the License. You may obtain a copy of the License at
+        https://www.mozilla.org/MPL/""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
         of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
@@ -95,7 +118,7 @@ TEXTS = {
 
 def built_in_templates() -> list[tuple[str, str]]:
     """Pairs of a licence's identifier and one of its templates."""
-    templates = [*TEXTS.items(), ("Apache-2.0", APACHE_TITLE)]
+    templates = [*TEXTS.items(), *TITLES.items()]
     for licence, names in NAMES.items():
         templates.append((licence, f"SPDX-License-Identifier: {licence}"))
         for name in names:

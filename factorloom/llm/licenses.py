@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.expressions import named, with_columns
 from factorloom.llm.corpus import stored_result, text_or_empty
-from factorloom.llm.license_templates import built_in_templates
+from factorloom.llm.license_templates import RESERVED, UNKNOWN, built_in_templates
 from factorloom.operators.skew import look_up
 from factorloom.sources.scratch import materialize
 
-LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_.].*)?$"
+# Source files such as license.py deal with licences, but do not grant one.
+_SOURCE_SUFFIXES = "c|cc|cpp|cs|css|go|h|java|js|json|php|py|rb|rs|sh|ts"
+LICENSE_FILE = rf"(?i)^(?!.*\.({_SOURCE_SUFFIXES})$)(un)?(licen[cs]e|copying)([-_.].*)?$"
 
 # The templates are broadcast, so their total length is bounded.
 MAX_TEMPLATE_CHARS = 10**7
@@ -28,6 +30,12 @@ _TERM = r"\p{N}++(?:\.\p{N}++)*+|\p{L}++"
 _NOT_INSIDE_WORD = r"(?!(?<=[a-z])[a-z])"
 _TERM_PATTERN = str.maketrans({".": r"\.", " ": r"[^\p{L}\p{N}]*+"})
 
+# The version number at the end of an identifier.
+_VERSION = r"regexp_extract(license, r'-(\d+(?:\.\d+)+)$')"
+
+# A named licence outranks an unknown one, and that the bare reservation of rights, which most notices begin with.
+_RANK = f"CASE {{}} WHEN '{UNKNOWN}' THEN 1 WHEN '{RESERVED}' THEN 2 ELSE 0 END"
+
 # Similarities are rounded to this many decimals.
 _DECIMALS = 6
 
@@ -38,11 +46,14 @@ def scan_licenses(
     """Per row of ``doc_id``, ``path`` and ``text``: its ``license``, ``similarity``, ``origin`` and ``stated_in``.
 
     The sentences, paragraphs and comment blocks of the whole text, and a licence file as a whole, are compared
-    with ``templates``, which are pairs of identifier and text. The longest passage that reaches ``min_similarity``
-    gives the ``own_license``, and the origin is then ``text``. Otherwise the file inherits from the nearest
-    directory with a recognized licence file (``directory``), or has no licence (``none``). Ties go to the higher
-    similarity, then to the first identifier and path. A null or empty text only inherits, a null path never
-    does, and repeated rows each get their result.
+    with ``templates``, which are pairs of identifier and text. Of the passages that reach ``min_similarity``, the
+    longest that names a licence gives the ``own_license``, and the origin is then ``text``. "All rights reserved"
+    counts only without one. A licence file that matches nothing has the licence ``UNKNOWN``. Any other file inherits
+    from the nearest directory with a licence file (``directory``), unknown or not, or has no licence (``none``).
+
+    Ties go to the higher similarity, then to the first identifier and path. A null or empty text matches nothing,
+    a long one is read whole, a null path never inherits, and repeated rows each get their result. Other columns
+    are ignored, and no rows give no rows.
     """
     spark = files.sparkSession
     templates = built_in_templates() if templates is None else templates
@@ -84,7 +95,7 @@ def _term_counts(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per template and term: the term's ``idf`` among the templates, and its ``weight`` in the unit vector."""
+    """Per template and term: its ``idf`` among the templates, its unit ``weight``, and if it ``is_version``."""
     rows = [(number, licence, text.lower()) for number, (licence, text) in enumerate(templates)]
     literal = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(
         "array<struct<template: int, license: string, passage: string>>"
@@ -92,7 +103,8 @@ def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     terms = _term_counts(spark.range(0, 1, 1, 1).select(F.inline(literal)), "template", "license")
     rated = with_columns(terms, idf=_idf("count(*) OVER (PARTITION BY term)", len(rows)))
     weight = "tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template))"
-    return materialize(with_columns(rated, weight=weight).drop("tf"))
+    weighted = with_columns(rated, weight=weight, is_version=f"{_VERSION} IN (term, term || '.0')").drop("tf")
+    return materialize(with_columns(weighted, has_version="bool_or(is_version) OVER (PARTITION BY template)"))
 
 
 def _idf(n_with_term: str, n_templates: int) -> str:
@@ -137,14 +149,22 @@ def _passages(text: Column, terms: Sequence[str]) -> Column:
 
 
 def _matches(passages: DataFrame, templates: DataFrame, n_templates: int, min_similarity: float) -> DataFrame:
-    """The templates that each ``passage_id`` is similar to. A term in no template counts as the rarest."""
+    """What each ``passage_id`` is ``found`` to state. A term in no template counts as the rarest.
+
+    A passage that resembles a template but lacks its version number may be any version, so its licence is unknown.
+    """
     idfs = F.broadcast(templates.select("term", "idf").distinct())
     terms = _term_counts(passages, "passage_id").join(idfs, "term", "left")
     valued = terms.selectExpr("passage_id", "term", f"tf * coalesce(idf, {_idf('1', n_templates)}) AS value")
     unit = with_columns(valued, value="try_divide(value, sqrt(sum(value * value) OVER (PARTITION BY passage_id)))")
     products = unit.join(F.broadcast(templates), "term").groupBy("passage_id", "template", "license")
-    cosines = products.agg(*named(similarity=f"round(sum(value * weight), {_DECIMALS})"))
-    best = "min_by(struct(license, similarity), struct(-similarity, license))"
+    cosines = products.agg(
+        *named(
+            similarity=f"round(sum(value * weight), {_DECIMALS})",
+            stated=f"IF(bool_or(has_version) = bool_or(is_version), license, '{UNKNOWN}')",
+        )
+    )
+    best = f"min_by(struct(stated AS license, similarity), struct(-similarity, {_RANK.format('stated')}, stated))"
     return cosines.where(F.col("similarity") >= min_similarity).groupBy("passage_id").agg(*named(found=best))
 
 
@@ -158,15 +178,18 @@ def _own_licenses(files: DataFrame, templates: DataFrame, n_templates: int, min_
     distinct = listed.groupBy("passage_id").agg(*named(passage="min(passage)"))
     matches = _matches(distinct, templates, n_templates, min_similarity)
     matched = look_up(listed.drop("passage"), matches, ["passage_id"], "text_id")
-    own = matched.groupBy("text_id").agg(*named(own="min_by(found, struct(-length, -found.similarity, found.license))"))
-    return look_up(cut.drop("passages"), own, ["text_id"], "doc_id, path", "left").drop("text_id")
+    order = f"struct({_RANK.format('found.license')}, -length, -found.similarity, found.license)"
+    own = matched.groupBy("text_id").agg(*named(own=f"min_by(found, {order})"))
+    stated = look_up(cut.drop("passages"), own, ["text_id"], "doc_id, path", "left").drop("text_id")
+    unmatched = f"IF(is_license_file, named_struct('license', '{UNKNOWN}', 'similarity', double(NULL)), NULL)"
+    return with_columns(stated, own=f"coalesce(own, {unmatched})")
 
 
 def _inherited_licenses(files: DataFrame) -> DataFrame:
-    """Per ``folder`` under a recognized licence file: the nearest such ``license_file`` and what it states."""
-    recognized = files.where("is_license_file AND own IS NOT NULL")
-    sources = recognized.groupBy(F.array_join("directory", "/").alias("ancestor"))
-    declared = sources.agg(*named(source="min_by(struct(own, path), struct(-own.similarity, own.license, path))"))
+    """Per ``folder`` under a licence file: the nearest such ``license_file`` and what it states."""
+    sources = files.where("is_license_file").groupBy(F.array_join("directory", "/").alias("ancestor"))
+    order = f"struct({_RANK.format('own.license')}, -own.similarity, own.license, path)"
+    declared = sources.agg(*named(source=f"min_by(struct(own, path), {order})"))
 
     directories = files.select("directory").distinct().where("directory IS NOT NULL")
     ancestors = with_columns(directories, depth="explode(sequence(0, size(directory)))").selectExpr(

@@ -5,10 +5,11 @@ import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import PurePosixPath
 
 import pytest
 
-from factorloom.llm.license_templates import GNU_DISCLAIMER, GNU_NOTICE, RESERVED, TEXTS, built_in_templates
+from factorloom.llm.license_templates import GNU_DISCLAIMER, GNU_NOTICE, RESERVED, TEXTS, UNKNOWN, built_in_templates
 from factorloom.llm.licenses import scan_licenses
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
@@ -39,6 +40,9 @@ def test_headers_and_notices_are_found_anywhere_and_prose_is_left_alone(spark):
         "// SPDX-License-Identifier: GPL-2.0\nint x;": "GPL-2.0",
         f"{prose(50_000, 1)} Licensed under CC BY-NC 4.0. {prose(50, 2)}": "CC-BY-NC-4.0",
         f"{prose(50, 3)}\nAll rights reserved.": RESERVED,
+        "# Copyright 2020 Foo. All rights reserved.\n# MIT License": "MIT",
+        commented(GNU_NOTICE.format(title="GNU General Public License", version="7")): UNKNOWN,
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 3.0 International License.": UNKNOWN,
         "She lost her driving license under the bridge.": None,
         "The MIT campus needs no permission to visit.": None,
         **dict.fromkeys(ODD_TEXTS),
@@ -46,7 +50,7 @@ def test_headers_and_notices_are_found_anywhere_and_prose_is_left_alone(spark):
     assert [row.license for row in scan(spark, [("a/file", text) for text in expected])] == list(expected.values())
 
 
-def test_files_inherit_from_the_nearest_recognized_licence_file(spark):
+def test_files_inherit_from_the_nearest_licence_file(spark):
     files = {
         "r/LICENSE": (f"MIT License\n\nCopyright (c) 2020 Someone\n\n{TEXTS['MIT']}", "MIT", "r/LICENSE"),
         "r/a/b/deep.py": (None, "MIT", "r/LICENSE"),
@@ -54,7 +58,9 @@ def test_files_inherit_from_the_nearest_recognized_licence_file(spark):
         "r/vendor/COPYING.txt": (TEXTS["MPL-2.0"], "MPL-2.0", "r/vendor/COPYING.txt"),
         "r/vendor/LICENSE-APACHE": (TEXTS["Apache-2.0"], "Apache-2.0", "r/vendor/LICENSE-APACHE"),
         "/r//vendor/x/lib.c": ("int x;", "Apache-2.0", "r/vendor/LICENSE-APACHE"),
-        "r/vendored/LICENSE": ("Ask us for permission.", "MIT", "r/LICENSE"),
+        "r/closed/LICENSE": ("Proprietary and confidential", UNKNOWN, "r/closed/LICENSE"),
+        "r/closed/x/secret.c": ("int x;", UNKNOWN, "r/closed/LICENSE"),
+        "r/tools/license_check.py": ("import os", "MIT", "r/LICENSE"),
         "r2/file": ("", None, None),
         "top": ("", None, None),
         None: ("", None, None),
@@ -65,6 +71,32 @@ def test_files_inherit_from_the_nearest_recognized_licence_file(spark):
     assert scan(spark, []) == []
 
 
+def test_licence_files_are_told_from_their_other_versions(spark):
+    # Made up for the test: prose between the real headings and notices of the licences.
+    older_notice = GNU_NOTICE.format(title="GNU Library General Public License", version="2")
+    headings_and_notices = {
+        "LGPL-2.0": ("GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991", older_notice),
+        "GPL-1.0": ("GNU GENERAL PUBLIC LICENSE\n Version 1, February 1989", GNU_DISCLAIMER.format(title="GNU GPL")),
+        "MPL-1.1": ("MOZILLA PUBLIC LICENSE\n Version 1.1", "Copyright (C) ___. All Rights Reserved."),
+        "CC0-1.0": ("Creative Commons Legal Code\n\nCC0 1.0 Universal", ""),
+    }
+    files = [(f"{name}/COPYING", f"\n\n{prose(900, 1)}\n\n".join(ends)) for name, ends in headings_and_notices.items()]
+    assert [row.license for row in scan(spark, files)] == list(headings_and_notices)
+
+
+def test_inheritance_equals_a_walk_up_the_tree(spark):
+    draw, texts = random.Random(0), {"MIT": "MIT License", "ISC": "ISC License", UNKNOWN: "Ask us."}
+    folders = [PurePosixPath(*draw.choices("abc", k=draw.randint(1, 6))) for _ in range(300)]
+    declared = {folder: draw.choice(list(texts)) for folder in folders[:15] if folder != PurePosixPath("c")}
+    files = [(str(folder / "file"), "") for folder in folders]
+    found = scan(spark, files + [(str(folder / "LICENSE"), texts[licence]) for folder, licence in declared.items()])
+
+    nearest = [next((above for above in (folder, *folder.parents) if above in declared), None) for folder in folders]
+    expected = [(declared.get(above), above and str(above / "LICENSE")) for above in nearest]
+    assert [(row.license, row.stated_in) for row in found[:300]] == expected
+    assert {licence for licence, _ in expected} == {*texts, None}
+
+
 def test_a_bare_licence_name_is_recognized_and_inherited(spark):
     files = [("r/LICENSE", TEXTS["MIT"]), ("r/art/LICENSE", "CC BY-SA 4.0"), ("r/art/a", ""), ("r/b", "CC BY-SA 4.0")]
     found = scan(spark, files)
