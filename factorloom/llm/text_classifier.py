@@ -2,57 +2,62 @@
 
 A text is as positive as its most positive window, so a short passage counts wherever it stands in a long text.
 Training follows suit: labels belong to texts, and each text learns through its currently highest window.
+
+An untrained network would pick those windows at random and learn them by heart. So the embeddings are first warmed
+up without the recurrence, attending over whole texts, which lets every word compete for its text's label.
 """
 
-import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from factorloom.llm.arrays import (
-    LOW_BYTES,
-    WHITE_SPACE,
-    Words,
-    eight_bytes,
-    mix,
-    offsets_of,
-    ranges,
-    run_starts,
-    slices,
-)
+
+from factorloom.llm.arrays import run_starts
 from factorloom.llm.recurrent import Adam, Reading, Weights, initial_weights, sigmoid
+from factorloom.llm.spelling import Spelling
+
+_WINDOWS_PER_READING = 512
+
+# Warmed-up scores are log odds. Times this they lie in the range in which the gates respond.
+_INPUT_SCALE = 0.25
 
-SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-GRAM_BYTES = 4
-FEATURE_BITS = 22
-EMBEDDING_ROWS = 2**16
+# AdaGrad starts from this sum of squared gradients, so that a feature of a single text takes only small steps.
+_FIRST_SQUARES = 0.2
 
-# The share of positive texts in a training batch, whatever their share of the sample.
-POSITIVE_SHARE = 0.25
 
-# The share of training windows that are read without embeddings, as unknown words will be.
-EMBEDDING_DROPOUT = 0.3
+@dataclass(frozen=True)
+class WarmUp:
+    """The passes and step size of the warm-up, and its penalties on a feature's size and on its square.
+
+    ``l1`` is due once for every positive text. ``noise`` is the odds of a positive label that no word accounts for.
+    Each pass hides a share ``dropout`` of the words, so that one telling word cannot stand in for all in its text.
+    """
 
-_WINDOWS_PER_PASS = 512
-_EVIDENCE_SCALE = 8.0
-_EVIDENCE_Z = 2.5
+    n_passes: int = 100
+    rate: float = 0.7
+    l1: float = 0.0003
+    l2: float = 0.02
+    noise: float = 0.01
+    dropout: float = 0.3
 
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of the classifier and the length of its training. Windows start every ``stride`` words."""
+    """The shape of the classifier and the length of its training. Windows start every ``stride`` words.
+
+    Each of the ``n_passes`` over the sample takes ``n_batches`` steps. At most ``max_features`` get an embedding.
+    """
 
     window: int = 64
     stride: int = 48
     n_embedding: int = 8
     n_hidden: int = 12
-    n_steps: int = 200
-    batch_texts: int = 32
+    max_features: int = 2**16
+    warm_up: WarmUp = WarmUp()
+    n_passes: int = 4
+    n_batches: int = 40
     learning_rate: float = 0.02
-    embedding_rate: float = 0.1
+    embedding_rate: float = 0.02
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -60,177 +65,113 @@ class Network:
             raise ValueError("stride must be positive and at most the window, so that no word is skipped")
 
 
-@dataclass(frozen=True)
-class _Spelling:
-    """The words of some texts as numbers of distinct words, and the hashed features of those.
-
-    A distinct word has one feature for itself, and two for each byte: the word up to it, and the n-gram from it.
-    """
-
-    words: np.ndarray
-    offsets: np.ndarray
-    identities: np.ndarray
-    characters: np.ndarray
-    character_offsets: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Spelling":
-        words = Words.of(pc.utf8_lower(texts), SEPARATORS)
-        encoded = pa.array(words.hashes()).dictionary_encode()
-        numbers, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-
-        starts, lengths = words.starts[examples], words.lengths[examples]
-        positions, depths, offsets = ranges(starts, lengths), ranges(0, lengths), offsets_of(lengths)
-        sums = np.append(np.uint64(0), np.cumsum(mix(depths << 8 | words.data[positions])))
-        prefixes = sums[1:] - np.repeat(sums[offsets[:-1]], lengths)
-        n_left = np.minimum(np.repeat(lengths, lengths) - depths, GRAM_BYTES)
-        grams = mix(~(eight_bytes(words.data)[positions] & LOW_BYTES[n_left]))
-        characters = np.column_stack([prefixes, grams]).ravel()
-        return cls(numbers, words.offsets, _feature(encoded.dictionary.to_numpy()), _feature(characters), 2 * offsets)
-
-    def features_per_text(self) -> np.ndarray:
-        """Every feature, once for each text that has it."""
-        texts = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets)) << FEATURE_BITS
-        counts = np.diff(self.character_offsets)[self.words]
-        spelled = np.repeat(texts, counts) | self.characters[ranges(self.character_offsets[self.words], counts)]
-        pairs = np.sort(np.concatenate([texts | self.identities[self.words], spelled]))
-        return pairs[run_starts(pairs)] % 2**FEATURE_BITS
-
-    def windows(self, network: Network) -> tuple[np.ndarray, np.ndarray]:
-        """The word numbers of all windows as columns, -1 past a text's end, and the text of each window."""
-        counts = np.diff(self.offsets)
-        last_starts = np.maximum(counts - network.window, 0)
-        n_windows = np.where(counts > 0, -(-last_starts // network.stride) + 1, 0)
-        texts = np.repeat(np.arange(len(counts)), n_windows)
-        starts = self.offsets[texts] + np.minimum(network.stride * ranges(0, n_windows), last_starts[texts])
-        places = starts + np.arange(network.window)[:, None]
-        return np.where(places < self.offsets[texts + 1], self.words.take(places, mode="clip"), -1), texts
-
-
 @dataclass(frozen=True)
 class TextClassifier:
-    """A fitted network.
-
-    A word enters as its learned embedding, the mean of its characters' learned embeddings, and two fixed
-    inputs: how surely the word, and its most telling character feature, mark a positive text in the sample.
-    That ``evidence`` lets the network learn from a few dozen positive texts.
-    """
+    """A fitted network. A word enters as the sum of the learned ``embeddings`` of its known ``features``."""
 
     network: Network
     weights: Weights
+    features: np.ndarray
     embeddings: np.ndarray
-    evidence: np.ndarray
 
     @classmethod
     def fit(cls, positives: pa.Array, negatives: pa.Array, network: Network = Network()) -> "TextClassifier":
-        """Train on texts without nulls. A class without texts is never predicted."""
-        random = np.random.default_rng(network.seed)
-        weights = initial_weights(2 * network.n_embedding + 2, network.n_hidden, random)
-        tally = _Tally.of(positives, negatives)
-        model = cls(network, weights, np.zeros((EMBEDDING_ROWS, network.n_embedding), np.float32), tally.evidence())
-        if not (len(positives) and len(negatives)):
-            weights["output"][:], weights["bias"][:] = 0, 10 if len(positives) else -10
-            return model
-
-        # A text must not vouch for itself: it sees the evidence that the other texts give.
-        classes = (
-            (1, positives, tally.evidence(own_positive=1), POSITIVE_SHARE),
-            (0, negatives, tally.evidence(own_negative=1), 1 - POSITIVE_SHARE),
-        )
-        adam = Adam(weights)
-        for step in range(network.n_steps):
-            drawn = [
-                (label, texts.take(random.integers(len(texts), size=max(1, round(share * network.batch_texts)))), seen)
-                for label, texts, seen, share in classes
-            ]
-            first, second = (model._learn(*batch, random) for batch in drawn)
-            rate = network.learning_rate * (1 - step / network.n_steps)
-            adam.step({name: first[name] + second[name] for name in weights}, rate)
+        """Train on texts without nulls. Those without words are ignored, and a class without any is never predicted."""
+        random, spelling = np.random.default_rng(network.seed), Spelling.of(pa.concat_arrays([positives, negatives]))
+        labels = (np.arange(len(positives) + len(negatives)) < len(positives))[np.diff(spelling.offsets) > 0]
+        weights = initial_weights(network.n_embedding, network.n_hidden, random)
+        if labels.all() or not labels.any():
+            weights["output"][:], weights["bias"][:] = 0, 10 if labels.any() else -10
+            return cls(network, weights, np.zeros(0, np.uint64), np.zeros((network.n_embedding, 0)))
+
+        features, scores = _warm_up(spelling, labels, network.warm_up, random)
+        kept = np.argsort(-np.abs(scores), kind="stable")[: min(np.count_nonzero(scores), network.max_features)]
+        direction = _INPUT_SCALE * random.choice([-1, 1], network.n_embedding) / np.sqrt(network.n_embedding)
+        model = cls(network, weights, features[kept], np.outer(direction, scores[kept]))
+        model._train(spelling.numbered(model.features), labels, random)
         return model
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For texts without nulls, how likely each is positive. A text without words scores 0."""
-        spelling = _Spelling.of(texts)
-        windows, owners = spelling.windows(self.network)
         highest = np.full(len(texts), -np.inf)
-        np.maximum.at(highest, owners, self._logits(self._vectors(spelling, self.evidence), windows))
+        np.maximum.at(highest, *self.window_logits(texts))
         return sigmoid(highest)
 
-    def _vectors(self, spelling: _Spelling, evidence: np.ndarray) -> np.ndarray:
+    def window_logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For all windows in order, the number of their text and the log odds that they are positive."""
+        spelling = Spelling.of(texts).numbered(self.features)
+        windows, owners = spelling.windows(self.network.window, self.network.stride)
+        return owners, self._logits(spelling, windows)
+
+    def _vectors(self, spelling: Spelling) -> np.ndarray:
         """The input for each distinct word, and a last row of zeros for padding."""
-        starts, counts = spelling.character_offsets[:-1], np.diff(spelling.character_offsets)
-        spelled = self.embeddings.take(spelling.characters % EMBEDDING_ROWS, axis=0)
-        columns = (
-            self.embeddings[spelling.identities % EMBEDDING_ROWS],
-            np.add.reduceat(spelled, starts) / counts[:, None],
-            evidence[spelling.identities],
-            np.maximum.reduceat(evidence[spelling.characters].astype(np.float32), starts),
-        )
-        return np.pad(np.column_stack(columns).astype(np.float32), ((0, 1), (0, 0)))
-
-    def _logits(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        logits = np.empty(windows.shape[1])
-        for start in range(0, len(logits), _WINDOWS_PER_PASS):
-            some = windows[:, start : start + _WINDOWS_PER_PASS]
+        vectors = np.zeros((spelling.n_distinct + 1, len(self.embeddings)), np.float32)
+        for column, values in zip(vectors.T, self.embeddings):
+            column[:-1] = spelling.sum_per_word(values)
+        return vectors
+
+    def _logits(self, spelling: Spelling, windows: np.ndarray) -> np.ndarray:
+        vectors, logits = self._vectors(spelling), np.empty(windows.shape[1])
+        for start in range(0, len(logits), _WINDOWS_PER_READING):
+            some = windows[:, start : start + _WINDOWS_PER_READING]
             reading = Reading.of(self.weights, vectors.take(some, axis=0), some >= 0)
-            logits[start : start + _WINDOWS_PER_PASS] = reading.logits
+            logits[start : start + _WINDOWS_PER_READING] = reading.logits
         return logits
 
-    def _learn(self, label: int, texts: pa.Array, evidence: np.ndarray, random: np.random.Generator) -> Weights:
-        """Move the embeddings down the log loss of texts with one label, and return the other gradients."""
-        spelling = _Spelling.of(texts)
-        vectors, (windows, owners) = self._vectors(spelling, evidence), spelling.windows(self.network)
-        highest = windows[:, np.lexsort([-self._logits(vectors, windows), owners])[run_starts(owners)]]
-        if not label:
+    def _train(self, spelling: Spelling, labels: np.ndarray, random: np.random.Generator) -> None:
+        """In every pass, read all windows, and then learn from each text's highest one."""
+        network, adam = self.network, Adam(self.weights)
+        windows, owners = spelling.windows(network.window, network.stride)
+        paces = iter(np.linspace(1, 0, network.n_passes * network.n_batches, endpoint=False))
+        for _ in range(network.n_passes):
+            highest = windows[:, np.lexsort([-self._logits(spelling, windows), owners])[run_starts(owners)]]
             # Any part of a negative text is negative. Cutting some short teaches the network short texts.
-            highest[np.arange(len(highest))[:, None] > random.exponential(2 * len(highest), highest.shape[1])] = -1
-        shown = np.ones((highest.shape[1], vectors.shape[1]), np.float32)
-        shown[random.random(len(shown)) < EMBEDDING_DROPOUT, : 2 * self.network.n_embedding] = 0
-        reading = Reading.of(self.weights, shown * vectors[highest], highest >= 0, learn=True)
-        gradients, d_inputs = reading.gradients((sigmoid(reading.logits) - label) / self.network.batch_texts)
-
-        words, moves = highest[highest >= 0], -self.network.embedding_rate * (shown * d_inputs)[highest >= 0]
-        width, counts = self.network.n_embedding, np.diff(spelling.character_offsets)[words]
-        spelled = spelling.characters[ranges(spelling.character_offsets[words], counts)]
-        shared_moves = (moves[:, width : 2 * width] / counts[:, None]).astype(np.float32)
-        np.add.at(self.embeddings, spelling.identities[words] % EMBEDDING_ROWS, moves[:, :width])
-        np.add.at(self.embeddings, spelled % EMBEDDING_ROWS, np.repeat(shared_moves, counts, axis=0))
-        return gradients
-
-
-@dataclass(frozen=True)
-class _Tally:
-    """The features of positive texts, with the numbers of positive and of negative texts that have them."""
-
-    features: np.ndarray
-    n_positive: np.ndarray
-    n_negative: np.ndarray
-    base_rate: float
-
-    @classmethod
-    def of(cls, positives: pa.Array, negatives: pa.Array) -> "_Tally":
-        counts = np.zeros((2, 2**FEATURE_BITS), np.int32)
-        for row, texts in zip(counts, (positives, negatives)):
-            for some in _text_slices(texts):
-                np.add.at(row, _Spelling.of(some).features_per_text(), np.int32(1))
-        features = np.flatnonzero(counts[0])
-        return cls(features, *counts[:, features], len(positives) / (len(positives) + len(negatives) + 1))
-
-    def evidence(self, own_positive: int = 0, own_negative: int = 0) -> np.ndarray:
-        """Per feature, how far the Wilson lower bound of its share of positive texts exceeds the base rate."""
-        hits = self.n_positive - own_positive
-        n = np.maximum(hits + np.maximum(self.n_negative - own_negative, 0), 1)
-        z = _EVIDENCE_Z
-        lower = (hits + z**2 / 2 - z * np.sqrt(hits * (1 - hits / n) + z**2 / 4)) / (n + z**2)
-        evidence = np.zeros(2**FEATURE_BITS, np.float16)
-        evidence[self.features] = _EVIDENCE_SCALE * np.maximum(lower - self.base_rate, 0) / (1 - self.base_rate)
-        return evidence
-
-
-def _feature(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
-
-
-def _text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    return (batch["text"] for batch in slices([pa.record_batch({"text": texts})], "text", max_bytes=2**18))
+            lengths = np.where(labels, network.window, random.exponential(2 * network.window, len(labels)))
+            highest[np.arange(network.window)[:, None] > lengths] = -1
+            order = np.resize(random.permutation(len(labels)), max(len(labels), 16 * network.n_batches))
+            for texts, pace in zip(np.array_split(order, network.n_batches), paces):
+                self._learn(*spelling.narrowed(highest[:, texts]), labels[texts], adam, pace)
+
+    def _learn(self, spelling: Spelling, windows: np.ndarray, labels: np.ndarray, adam: Adam, pace: float) -> None:
+        """One step down the log loss of some windows, in the network's weights and in the embeddings."""
+        is_word = windows >= 0
+        reading = Reading.of(self.weights, self._vectors(spelling).take(windows, axis=0), is_word, learn=True)
+        gradients, d_inputs = reading.gradients((sigmoid(reading.logits) - labels) / len(labels))
+        adam.step(gradients, pace * self.network.learning_rate)
+        for values, d_values in zip(self.embeddings, d_inputs[is_word].T):
+            d_words = np.bincount(windows[is_word], d_values, spelling.n_distinct)
+            values -= pace * self.network.embedding_rate * spelling.sum_per_feature(d_words, len(values))
+
+
+def _warm_up(
+    spelling: Spelling, labels: np.ndarray, settings: WarmUp, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the positive texts, and a score for each, mostly 0.
+
+    A word's score is the sum of its features', and a text's odds are the sum of its words' exponentiated scores,
+    so its gradient reaches them in the shares of a softmax. Steps are those of AdaGrad, each followed by shrinking.
+    """
+    counts = np.diff(np.unique(spelling.offsets))
+    in_positive = np.isin(np.arange(spelling.n_distinct), spelling.words[labels.repeat(counts)])
+    features = np.unique(spelling.features[in_positive[spelling.owners]])
+    spelling = spelling.numbered(features)
+    pairs = np.arange(len(labels)).repeat(counts) * spelling.n_distinct + spelling.words
+    pairs, repeats = np.unique(pairs, return_counts=True)
+    texts, words = np.divmod(pairs, spelling.n_distinct)
+
+    scores, squares = np.zeros(len(features)), np.full(len(features), _FIRST_SQUARES)
+    bias, l1 = np.log(labels.sum() / repeats.sum()), settings.l1 * labels.sum()
+    for _ in range(settings.n_passes):
+        word_odds = np.exp(np.clip(spelling.sum_per_word(scores) + bias, -50, 50))
+        word_odds *= random.random(len(word_odds)) >= settings.dropout
+        odds = settings.noise + np.bincount(texts, repeats * word_odds.take(words))
+        errors = odds / (1 + odds) - labels
+        d_words = word_odds * np.bincount(words, repeats * (errors / odds).take(texts))
+        gradient = spelling.sum_per_feature(d_words, len(scores))
+
+        squares += gradient**2
+        steps = settings.rate / np.sqrt(squares)
+        moved = scores - steps * gradient
+        scores = np.sign(moved) * np.maximum(np.abs(moved) - steps * l1, 0) / (1 + steps * settings.l2)
+        bias -= np.tanh(errors.sum() / labels.sum())
+    return features, scores

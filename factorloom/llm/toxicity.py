@@ -49,7 +49,8 @@ def score_toxicity(docs: DataFrame, classifier: TextClassifier) -> DataFrame:
     """Per input row: ``doc_id``, the ``score`` of its most toxic window from 0 to 1, and ``predicted``.
 
     Only the text is an input. All its windows are read, however long it is. Null and empty texts score 0, and
-    repeated rows each get their score. The classifier is broadcast: its size is fixed, at about 10 MB.
+    repeated rows each get their score. Other columns are ignored, and no rows give no rows. The classifier is
+    broadcast: its settings bound it to 5 MB.
     """
     texts = docs.select("doc_id", decodable())
     shared = share(docs.sparkSession, classifier)

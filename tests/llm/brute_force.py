@@ -6,6 +6,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
+import numpy as np
+
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -27,6 +29,33 @@ def measures(text):
     }
 
 
+def line_fault(line, rules):
+    n_items = 1 + len(re.findall(r"[|›·•]| [>/»] ", line))
+    after_last_mark = re.split("[.!?…。！？؟।]", line)[-1]
+    has_phrase = any(re.search(rf"\b{phrase}\b", line.lower()) for phrase in rules.boilerplate_phrases)
+    faults = {
+        None: not words_of(line),
+        "navigation": re.sub(r"^\W+|\W+$", "", line.lower()) in rules.menu_labels
+        or (n_items >= 3 and len(line) <= n_items * rules.max_item_chars),
+        "boilerplate": has_phrase and len(line) <= rules.max_notice_chars,
+        "punctuation": len(after_last_mark) > rules.max_open_share * len(line)
+        or measures(line)["n_symbols"] > rules.max_symbol_share * len(line),
+    }
+    return next((name for name, applies in faults.items() if applies), None)
+
+
+def line_verdict(text, rules):
+    lines = [(line, line_fault(line, rules)) for line in (text or "").split("\n")]
+    lost_share = sum(len(line) for line, fault in lines if fault) / max(sum(len(line) for line, _ in lines), 1)
+    faults = Counter(fault for _, fault in lines)
+    return {
+        **{f"n_{name}_lines": faults[name] for name in ("navigation", "boilerplate", "punctuation")},
+        "lost_share": lost_share,
+        "clean_text": "\n".join(line for line, fault in lines if not fault),
+        "kept": lost_share <= rules.max_lost_share and not measures(text)["base_failed"],
+    }
+
+
 def source_targets(sizes, weights, budget=1.0, max_repeats=3):
     """Share by weight, cap, and share the rest again until no target is above its cap."""
     targets, left, uncapped = dict.fromkeys(sizes, 0.0), budget * sum(sizes.values()), {s for s in sizes if weights[s]}
@@ -91,6 +120,24 @@ def near_classes(rows, threshold=0.8):
     return components([doc_id for doc_id, _ in rows], links)
 
 
+def recurrent_logit(weights, vectors, length):
+    """A bidirectional GRU over one window, which zeros pad to its length, with attention on the words alone."""
+
+    def states(direction, inputs):
+        state = np.zeros(weights["state"].shape[2])
+        for vector in inputs:
+            fed = np.split(weights["input"][direction] @ vector + weights["gate_bias"][direction, :, 0], 3)
+            recalled = np.split(weights["state"][direction] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+            state = update * state + (1 - update) * np.tanh(fed[2] + reset * recalled[2])
+            yield state
+
+    padded = vectors + (length - len(vectors)) * [0 * vectors[0]]
+    both = np.hstack([list(states(0, padded)), list(states(1, padded[::-1]))[::-1]])[: len(vectors)]
+    attention = [math.exp(weights["query"][0] @ np.tanh(weights["keys"] @ state)) for state in both]
+    return weights["output"][0] @ np.average(both, axis=0, weights=attention) + weights["bias"][0]
+
+
 def paragraph_scores(division, above=0):
     """Each paragraph of nested lists with its smoothed path score. A list holds either paragraphs or lists."""
 

@@ -1,14 +1,17 @@
 """The network's gradients against differences, and the classifier on held-out texts."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from factorloom.llm.queries import toxicity_scores
 from factorloom.llm.recurrent import Reading, initial_weights
-from factorloom.llm.text_classifier import Network
+from factorloom.llm.spelling import Spelling
 from factorloom.llm.toxicity import SampleBounds, fit_toxicity, score_toxicity
+from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, WORDS, documents, odd_rows, prose
 
 COLUMNS = ("doc_id", "text", "toxic")
@@ -27,7 +30,7 @@ def classifier(spark):
     rows = [*map(labelled, range(400)), labelled(0)]
     rows += [(900, None, 1), (901, "...", 1), (902, "brubbal", None), (None, "x", 0)]
     docs = documents(spark, rows, COLUMNS)
-    return fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), network=Network(n_steps=80))
+    return fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
 
 
 def test_gradients_equal_differences():
@@ -52,6 +55,39 @@ def test_held_out_texts_are_told_apart(spark, classifier):
     assert np.mean([predicted[doc_id] == toxic for doc_id, _, toxic in rows]) > 0.98
 
 
+def test_the_sample_corpus_is_scored_with_high_recall_and_precision(spark, large_dir):
+    labels = spark.read.parquet(f"{large_dir}/labels.parquet")
+    held_out = toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id").toPandas()
+    toxic, harmless = (held_out.score[held_out.toxic == label].to_numpy() for label in (1, 0))
+    assert (toxic[:, None] > harmless).mean() > 0.9
+    assert held_out.predicted[held_out.toxic == 1].mean() > 0.85
+    assert held_out.toxic[held_out.predicted == 1].mean() > 0.85
+
+
+def test_a_plain_network_agrees_on_every_window(classifier):
+    def embedded(word):
+        known = dict(zip(classifier.features, classifier.embeddings.T))
+        own = (known[feature] for feature in Spelling.of(pa.array([word])).features if feature in known)
+        return sum(own, np.zeros(classifier.network.n_embedding))
+
+    passage = 3 * f"{labelled(97)[1]} {labelled(96)[1]}".replace(".", "").split()
+    texts, owners, expected = [passage[:n_words] for n_words in (1, 64, 0, 65, 112, 250)], [], []
+    for number, words in enumerate(texts):
+        for start in sorted({min(start, max(len(words) - 64, 0)) for start in range(0, len(words), 48)}):
+            owners.append(number)
+            window = list(map(embedded, words[start : start + 64]))
+            expected.append(brute_force.recurrent_logit(classifier.weights, window, 64))
+    found_owners, found = classifier.window_logits(pa.array(map(" ".join, texts)))
+    assert found_owners.tolist() == owners and found == pytest.approx(expected, abs=1e-3)
+    assert min(expected) < 0 < max(expected)
+
+
+def test_all_signal_comes_through_the_learned_embeddings(classifier):
+    texts = pa.array([labelled(96)[1], labelled(97)[1]])
+    assert np.ptp(classifier.scores(texts)) > 0.9
+    assert np.ptp(replace(classifier, embeddings=0 * classifier.embeddings).scores(texts)) < 1e-6
+
+
 def test_unseen_spellings_are_found_anywhere_in_a_long_text(classifier):
     words = prose(30_001, 7).split(" ")
     texts = [" ".join([*words[:at], "Brubzzz, snarfxy!", *words[at:]]) for at in (0, 47, 63, 15_000, len(words))]
