@@ -2,7 +2,8 @@
 
 import pickle
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import Broadcast, cloudpickle
@@ -63,9 +64,12 @@ def identified(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``doc_id`` in ``kept``: of several, the one with the least text."""
+    """One whole row of ``docs`` for each ``doc_id`` in ``kept``: of several, the one with the least text.
+
+    Rows that tie on the text too are told apart by a hash of all their columns, so reruns agree.
+    """
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept.select("doc_id"), "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text", F.expr("xxhash64(string(row))")))
     return rows.withColumn("place", place).where("place = 1").select("row.*")
 
 
@@ -75,13 +79,22 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
     Its intermediate tables go at the end. Its shuffle files go as soon as the table that they fed is written,
     instead of whenever the application next collects garbage.
     """
-    outside, setting = copy_context(), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    outside = copy_context()
+    with settings_changed(spark, {_FREE_SHUFFLES: "true"}), scratch_scope(spark):
+        return outside.run(materialize, build())
+
+
+@contextmanager
+def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the jobs that run in the block."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        with scratch_scope(spark):
-            return outside.run(materialize, build())
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:

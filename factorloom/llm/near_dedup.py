@@ -7,6 +7,8 @@ Documents that agree in a band share a bucket. No bucket is capped, and none has
    That settles a group of near copies of any size with a few comparisons per member.
 3. A leader's buckets that still hold several classes form its neighbourhood. There the members outside the
    leader's class meet all others, in tiles of bounded size. Only links that join two classes leave a tile.
+4. The others come in waves of growing size, and classes are merged after each. An outsider that has joined the
+   leader's class sits the later waves out, so its cost depends on how rare its partners are, not on their number.
 
 So no link between two documents that share a bucket is lost.
 """
@@ -38,6 +40,9 @@ _SKETCH_BYTES = 2**18
 # In a tile, a text counts as this long at least, which bounds the number of short ones.
 _MIN_TEXT_BYTES = 4096
 
+# After each wave, outsiders have met this many times as many members as before it.
+_WAVE_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -89,7 +94,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One whole row of every class: the one with the least ``doc_id``."""
+    """One whole row of every class: the one with the least ``doc_id``, and of several such the least text."""
     return keep_documents(docs, near_duplicate_classes(docs, similarity).where("kept"))
 
 
@@ -106,9 +111,7 @@ def _classify(texts: DataFrame, similarity: Similarity) -> DataFrame:
     roots = connected_components(links)
 
     neighbours = _without_hopeless(materialize(_neighbourhoods(_with_class(members, roots))), candidates, similarity)
-    further = materialize(_links_in_tiles(materialize(neighbours.join(candidates, "doc_id")), similarity))
-    if not further.isEmpty():
-        roots = connected_components(roots.union(further))
+    roots = _merge_in_waves(materialize(neighbours.join(candidates, "doc_id")), roots, similarity)
     return _with_class(sketches.select("doc_id").distinct(), roots)
 
 
@@ -166,21 +169,45 @@ def _without_hopeless(neighbours: DataFrame, texts: DataFrame, similarity: Simil
     return compared.where(~F.col("is_crowded") | hopeful).select(*neighbours.columns)
 
 
-def _links_in_tiles(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
-    """Lay each neighbourhood out as a grid, with its outsiders in the rows and all its members in the columns."""
-    load = f"greatest(octet_length(text), {_MIN_TEXT_BYTES})"
+def _merge_in_waves(neighbours: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """The roots once every member that is still outside its leader's class has met its whole neighbourhood."""
+    spark, members = neighbours.sparkSession, materialize(_in_lines(neighbours, "column", similarity))
+    widest, start, stop = members.selectExpr("max(n_columns)").first()[0] or 0, 0, 1
+    while start < widest:
+        classed = _with_class(members.where(f"n_columns > {start}").drop("class_id"), roots)
+        wave = classed.where(f"column >= {start} AND column < {stop}")
+        led = look_up(classed.where("is_outsider"), roots.toDF("leader", "main_class"), ["leader"], "doc_id", "left")
+        outsiders = stored_result(spark, partial(led.where, "class_id != coalesce(main_class, leader)"))
+        if outsiders.isEmpty():
+            break
+        links = stored_result(spark, partial(_links_in_tiles, outsiders, wave, range(start, stop), similarity))
+        if not links.isEmpty():
+            roots = connected_components(roots.union(links))
+        start, stop = stop, _WAVE_GROWTH * stop
+    return roots
+
+
+def _in_lines(neighbours: DataFrame, line: str, similarity: Similarity) -> DataFrame:
+    """Deal each neighbourhood's documents out to as many rows or columns as their texts fill."""
+    filled = f"ceil(sum(greatest(octet_length(text), {_MIN_TEXT_BYTES})) / {similarity.tile_bytes})"
+    sized = with_totals(neighbours, ["leader"], "doc_id", **{f"n_{line}s": f"least(count(*), {filled})"})
+    return with_columns(sized, **{line: f"pmod(xxhash64(doc_id, leader), n_{line}s)"})
+
+
+def _tiles(outsiders: DataFrame, wave: DataFrame, columns: range, similarity: Similarity) -> DataFrame:
+    """Lay each neighbourhood out as a grid, with its outsiders in the rows and a wave's members in the columns."""
+    rows = _in_lines(outsiders, "row", similarity)
+    needed = look_up(wave, rows.select("leader", "n_rows").distinct(), ["leader"], "doc_id")
+    across = f"explode(sequence({columns.start}, least({columns.stop}, n_columns) - 1))"
+    sides = (
+        with_columns(rows, in_row="true", column=across),
+        with_columns(needed, in_row="false", row="explode(sequence(0, n_rows - 1))"),
+    )
+    return DataFrame.union(*(side.select("leader", "row", "column", "in_row", "class_id", "text") for side in sides))
 
-    def n_lines(of_whom: str) -> str:
-        return f"least(count_if({of_whom}), ceil(sum(if({of_whom}, {load}, 0)) / {similarity.tile_bytes}))"
 
-    sized = with_totals(
-        neighbours, ["leader"], "doc_id", having="n_rows > 0", n_rows=n_lines("is_outsider"), n_columns=n_lines("true")
-    )
-    sided = with_columns(sized, in_row="explode(if(is_outsider, array(true, false), array(false)))")
-    copies = with_columns(sided, across="explode(sequence(0, if(in_row, n_columns, n_rows) - 1))")
-    own = "pmod(xxhash64(doc_id), if(in_row, n_rows, n_columns))"
-    placed = with_columns(copies, tile=f"if(in_row, {own} * n_columns + across, across * n_columns + {own})")
-    tiles = placed.select("leader", "tile", "in_row", "class_id", "text").groupBy("leader", "tile")
+def _links_in_tiles(outsiders: DataFrame, wave: DataFrame, columns: range, similarity: Similarity) -> DataFrame:
+    tiles = _tiles(outsiders, wave, columns, similarity).groupBy("leader", "row", "column")
     return tiles.applyInArrow(lambda tile: _link_classes(tile, similarity), "node long, root long")
 
 

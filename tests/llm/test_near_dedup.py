@@ -73,13 +73,28 @@ def test_a_large_group_and_a_common_passage_take_few_comparisons(spark, monkeypa
         monkeypatch.setattr(near_dedup, step.__name__, counting)
 
     count_input_of(near_dedup._verified)
-    count_input_of(near_dedup._links_in_tiles, "leader")
+    count_input_of(near_dedup._merge_in_waves, "leader")
     docs = documents(spark, list(enumerate(near_copies + mostly_one_passage)))
     kept = drop_near_duplicates(docs, SMALL_TILES)
     assert kept.dtypes == docs.dtypes
     assert sorted(row.doc_id for row in kept.collect()) == [0, *range(400, 800)]
     assert sum(n_rows["_verified"]) < 5 * 800
-    assert max(n_rows["_links_in_tiles"], default=0) < 10
+    assert max(n_rows["_merge_in_waves"], default=0) < 10
+
+
+def test_tile_rows_grow_with_the_variants_of_a_template_not_with_their_square(spark, monkeypatch):
+    template, n_rows, lay_out = prose(220, 7), [], near_dedup._tiles
+
+    def count_and_lay_out(*arguments):
+        n_rows[-1] += lay_out(*arguments).count()
+        return lay_out(*arguments)
+
+    monkeypatch.setattr(near_dedup, "_tiles", count_and_lay_out)
+    for n_variants in (400, 1600):
+        n_rows.append(0)
+        docs = documents(spark, [(number, edited(template, 3, number)) for number in range(n_variants)])
+        assert near_duplicate_classes(docs, Similarity(tile_bytes=2**18)).where("kept").count() == 1
+    assert 0 < n_rows[1] < 6 * n_rows[0]
 
 
 def test_no_rows_give_no_classes(spark):
