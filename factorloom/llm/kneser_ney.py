@@ -62,6 +62,12 @@ def discounts_of(counts_of_counts: Sequence[int]) -> np.ndarray:
     return np.array([0.0, *FALLBACK_DISCOUNTS])
 
 
+def from_totals(counts: np.ndarray, totals: np.ndarray, lower: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """As ``Counts.interpolate``, from each gram's count and its context's sum and numbers of counts 1, 2 and more."""
+    mass = counts - discounts.take(counts, mode="clip") + totals[:, 1:] @ discounts[1:] * lower
+    return np.divide(mass, totals[:, 0], out=lower.copy(), where=totals[:, 0] > 0)
+
+
 @dataclass(frozen=True)
 class UnigramRule:
     """How a word's probability follows from the number of different words seen before it."""
@@ -121,6 +127,15 @@ class Counts:
         """For the bigrams that end these trigrams, the number of different words before each."""
         return Counts.of(last_bigrams(self.grams))
 
+    def look_up(self, grams: np.ndarray) -> np.ndarray:
+        """The count of each gram, 0 if it was not seen."""
+        n = len(self.counts)
+        if not n:
+            return np.zeros_like(grams[0])
+        keys = gram_keys(np.hstack([self.grams, grams]))
+        places, is_known = _find(keys[:n], keys[n:])
+        return is_known * self.counts[places]
+
     def interpolate(self, grams: np.ndarray, lower: np.ndarray, discounts: np.ndarray) -> np.ndarray:
         """The probability of each gram's last word: its discounted count, plus what was freed times ``lower``."""
         n = len(self.counts)

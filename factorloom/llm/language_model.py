@@ -1,9 +1,8 @@
 """A trigram model of all trusted text, with its counts sharded over the cluster.
 
 Words are laid out along the shards by their frequency, and a trigram belongs to a shard of its middle word.
-A frequent word spans many shards, among which the first word chooses. So one shard holds all counts of a
-context, along with a copy of its middle word's bigrams, and a single join finds all that a word's probability
-needs.
+A frequent word spans many shards. Among those the first word chooses for a trigram, and the last for a bigram, so
+no shard holds all bigrams of such a word. It has one row of totals instead, which is broadcast.
 
 The vocabulary has no limit. Only its most frequent words are collected and broadcast. The others, called rare,
 stay in a table that texts are joined with, and each lies in a single shard.
@@ -77,9 +76,13 @@ class Vocabulary:
         spans = np.minimum(middle, self.first_rare)
         return (self.edges[spans] + fraction * np.diff(self.edges)[spans]).astype(np.int64)
 
-    def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
-        """The shard of each trigram."""
-        return self.shards(trigrams[1], mix(trigrams[0]) / 2.0**64)
+    def shards_of(self, trigrams: np.ndarray, order: int = 3) -> np.ndarray:
+        """The shard of each trigram, or for order 2 that of the bigram which ends it."""
+        return self.shards(trigrams[1], mix(trigrams[0 if order == 3 else 2]) / 2.0**64)
+
+    def is_spread(self, words: np.ndarray) -> np.ndarray:
+        """Whether each word spans several shards."""
+        return np.append(np.diff(self.edges[:-1].astype(np.int64)) > 0, False).take(words, mode="clip")
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,8 @@ class LanguageModel:
     """Packed ``counts`` by ``shard`` and ``order``, the unigram probabilities, and each order's discounts.
 
     ``unigrams`` covers the ids below the rare words. For those, ``rare_words`` has the hash ``word``, the ``id``
-    and ``n_before``, from which ``unigram_rule`` gives the probability.
+    and ``n_before``, from which ``unigram_rule`` gives the probability. ``context_totals`` has a row for each
+    frequent word: the sum of its bigrams' counts, and how many of them are 1, 2 and more.
 
     The probability of the unknown word is shared equally among the trusted words outside the vocabulary, and
     a word never seen gets one such share.
@@ -98,6 +102,7 @@ class LanguageModel:
     unigrams: np.ndarray
     unigram_rule: UnigramRule
     discounts: dict[int, np.ndarray]
+    context_totals: np.ndarray
     counts: DataFrame
 
 
@@ -114,10 +119,8 @@ def train_language_model(trusted: DataFrame, broadcast_words: int = 2**17, shard
     def count() -> DataFrame:
         packed, encoded = from_arrow_schema(PACKED), encode(texts, shared, ids.withColumn("n_before", F.lit(0)))
         trigrams = materialize(_add_up(encoded.mapInArrow(partial(_count_trigrams, shared), packed)))
-        # Stored, because adding up and copying in one stage would take two Python workers per core.
-        bigrams = materialize(_add_up(trigrams.mapInArrow(partial(_count_continuations, shared), packed)))
-        copies = bigrams.mapInArrow(partial(_copy_bigrams, shared), packed)
-        return trigrams.withColumn("order", F.lit(3)).union(copies.withColumn("order", F.lit(2)))
+        bigrams = _add_up(trigrams.mapInArrow(partial(_count_continuations, shared), packed))
+        return trigrams.withColumn("order", F.lit(3)).union(bigrams.withColumn("order", F.lit(2)))
 
     with scratch_scope(spark):
         vocabulary, ids = _build_vocabulary(texts, broadcast_words, shard_words)
@@ -128,7 +131,7 @@ def train_language_model(trusted: DataFrame, broadcast_words: int = 2**17, shard
         words = summary.where(F.col("order") == 1).selectExpr("entry AS id", "n AS n_before")
         rare_words = outside.run(stored_result, spark, lambda: ids.join(words, "id"))
         histogram = _columns(words.groupBy("n_before").count(), "n_before")
-        bounded = summary.where((F.col("order") > 1) | (F.col("entry") < vocabulary.first_rare))
+        bounded = summary.where((F.col("order") != 1) | (F.col("entry") < vocabulary.first_rare))
         order, entry, n = _columns(bounded, "entry")
 
     # Besides the known words, the unknown word and the end can be predicted.
@@ -136,7 +139,8 @@ def train_language_model(trusted: DataFrame, broadcast_words: int = 2**17, shard
     n_before = np.zeros(vocabulary.first_rare, np.int64)
     n_before[entry[order == 1]] = n[order == 1]
     discounts = {k: discounts_of(np.bincount(entry[order == k], n[order == k], 4)) for k in (2, 3)}
-    return LanguageModel(vocabulary, rare_words, rule.probabilities(n_before), rule, discounts, counts)
+    totals = np.bincount(entry[order == 0], n[order == 0], 4 * vocabulary.first_rare).reshape(-1, 4)
+    return LanguageModel(vocabulary, rare_words, rule.probabilities(n_before), rule, discounts, totals, counts)
 
 
 def encode(texts: DataFrame, vocabulary: Broadcast, rare_words: DataFrame) -> DataFrame:
@@ -266,24 +270,14 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_continuations(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shard's share of the bigram counts, sent to the first shard of their context."""
+    """Each shard's share of the bigram counts, sent to the bigrams' own shards."""
     for row in _rows(batches):
         bigrams = Counts.unpack(row).continuations()
-        yield packed_by_shard(vocabulary.value.shards(bigrams.grams[1], 0.0), bigrams.grams, bigrams.counts)
-
-
-def _copy_bigrams(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copy a context's bigrams, of which there is at most one per known word, to all shards that it spans."""
-    for row in _rows(batches):
-        bigrams = Counts.unpack(row)
-        last_shards = vocabulary.value.shards(bigrams.grams[1], 1.0)
-        for shard in range(row["shard"][0].as_py(), last_shards.max() + 1):
-            reaches = last_shards >= shard
-            yield packed_by_shard(np.full(reaches.sum(), shard), bigrams.grams[:, reaches], bigrams.counts[reaches])
+        yield packed_by_shard(vocabulary.value.shards_of(bigrams.grams, 2), bigrams.grams, bigrams.counts)
 
 
 def _summarize(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of counts of each order, and as order 1 the number of different words before each word."""
+    """The counts of counts of each order; as order 1 the number of words before each word, as 0 the context totals."""
 
     def entries(order: int, places: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"order": np.full(len(places), order), "entry": places.astype(np.int64), "n": numbers})
@@ -291,7 +285,9 @@ def _summarize(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iter
     for row in _rows(batches):
         known, order = Counts.unpack(row), row["order"][0].as_py()
         if order == 2:
-            is_original = vocabulary.value.shards(known.grams[1], 0.0) == row["shard"][0].as_py()
-            known = Counts(known.grams[:, is_original], known.counts[is_original])
+            is_frequent = known.grams[1] < vocabulary.value.first_rare
+            cells, counts = 4 * known.grams[1, is_frequent], known.counts[is_frequent]
+            totals = np.bincount(np.append(cells, cells + np.minimum(counts, 3)), np.append(counts, counts > 0))
+            yield entries(0, np.flatnonzero(totals), totals[totals > 0].astype(np.int64))
             yield entries(1, *np.unique(known.grams[2], return_counts=True))
         yield entries(order, np.arange(4), known.counts_of_counts)

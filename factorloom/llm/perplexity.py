@@ -1,6 +1,7 @@
 """Judging documents by their perplexity under a model of trusted text, against the others of their language."""
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
@@ -9,54 +10,67 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from factorloom.functions.expressions import named
+from factorloom.functions.expressions import named, with_columns
 from factorloom.llm.arrays import mix, run_starts
 from factorloom.llm.corpus import decodable, group_key, identified, share, stored_result
-from factorloom.llm.kneser_ney import Counts, from_planes, gram_keys, last_bigrams
-from factorloom.llm.language_model import PACKED, UNKNOWN, LanguageModel, encode, packed_by_shard, trigrams_of
+from factorloom.llm.kneser_ney import Counts, from_planes, from_totals, gram_keys, last_bigrams
+from factorloom.llm.language_model import (
+    PACKED,
+    UNKNOWN,
+    LanguageModel,
+    encode,
+    packed_by_shard,
+    train_language_model,
+    trigrams_of,
+)
 from factorloom.operators.skew import look_up, running_totals
 from factorloom.sources.scratch import materialize
 
 # Surprisal is summed as multiples of this, so that totals are the same in any order.
 RESOLUTION = 2.0**-24
 
+TASK_WORDS = 10**6
 
-def score_perplexity(docs: DataFrame, model: LanguageModel, task_words: int = 10**6, n_passes: int = 3) -> DataFrame:
+
+def score_perplexity(
+    docs: DataFrame, model: LanguageModel, task_words: int = TASK_WORDS, n_passes: int = 3
+) -> DataFrame:
     """Per ``doc_id`` with words: ``n_tokens``, which are its words and its end, and its ``perplexity``.
 
-    Every trigram of every text is sent to its shard and joined with the counts there. A shard that is asked for
-    more than ``task_words`` is copied to as many tasks as that takes. The documents go through in ``n_passes``
-    parts, one after the other, so that only one part's shuffle is on disk. Neither setting changes the result.
+    Every trigram of every text is sent to its shard and joined with the counts there. If its middle word spans
+    several shards, it first picks up its bigram's count in another. A shard that is asked for more than
+    ``task_words`` is copied to as many tasks as that takes. The documents go through in ``n_passes`` parts, one
+    after the other, so that only one part's shuffle is on disk. Neither setting changes the result.
     Rows that repeat a ``doc_id`` are scored as one document, and rows without one are left out.
     """
+    texts = identified(docs, decodable())
+    return stored_result(docs.sparkSession, lambda: _perplexities(_surprisals(texts, model, task_words, n_passes)))
+
+
+def cross_fitted_perplexity(docs: DataFrame, trusted: DataFrame, n_passes: int = 2) -> DataFrame:
+    """As ``score_perplexity``, for documents that may be among the ``trusted`` ones themselves.
+
+    A model finds the texts that it has counted far likelier than any others. So a hash of the text cuts both tables
+    in two, and each half is scored by a model of the other half's trusted texts. Exact copies share their half.
+    """
     spark, texts = docs.sparkSession, identified(docs, decodable())
-    vocabulary = share(spark, model.vocabulary)
-    shared = share(spark, (model.vocabulary.n_unknown_words, model.unigrams, model.unigram_rule, model.discounts))
+    half = F.pmod(F.xxhash64(decodable()), 2)
 
-    def score(part: DataFrame) -> DataFrame:
-        encoded = encode(part, vocabulary, model.rare_words)
-        demand = encoded.mapInArrow(partial(_demand, vocabulary), "shard long, n long").groupBy("shard")
-        # There is one load per shard, and the number of shards is bounded.
-        loads = F.broadcast(materialize(demand.agg(*named(n_tasks=f"ceil(sum(n) / {task_words})"))))
-        requests = encoded.mapInArrow(partial(_requests, vocabulary), from_arrow_schema(PACKED).add("draw", "long"))
-        asked = requests.join(loads, "shard").selectExpr("shard", "pmod(draw, n_tasks) AS task", "n", "planes")
-        counts = model.counts.join(loads, "shard").withColumn("task", F.expr("explode(sequence(0, n_tasks - 1))"))
-        joined = asked.groupBy("shard", "task").cogroup(counts.groupBy("shard", "task"))
-        sums = joined.applyInArrow(lambda a, b: _surprisal(shared, a, b), "doc_id long, n long, surprisal long")
-        totals = named(n_tokens="sum(n)", perplexity=f"exp(sum(surprisal) * {RESOLUTION}D / sum(n))")
-        return sums.groupBy("doc_id").agg(*totals)
+    def score_half(number: int) -> DataFrame:
+        model = train_language_model(trusted.where(half != number))
+        return _surprisals(texts.where(half == number), model, TASK_WORDS, n_passes)
 
-    def score_all() -> DataFrame:
-        parts = (texts.where(F.pmod(F.xxhash64("doc_id"), n_passes) == n) for n in range(n_passes))
-        return reduce(DataFrame.union, [stored_result(spark, partial(score, part)) for part in parts])
+    def score_both() -> DataFrame:
+        return _perplexities(DataFrame.union(*(stored_result(spark, partial(score_half, n)) for n in (0, 1))))
 
-    return stored_result(spark, score_all)
+    return stored_result(spark, score_both)
 
 
-def judge_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float = 0.9) -> DataFrame:
-    """Per input row: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its language's ``threshold`` and ``kept``.
+def judge_by_perplexity(docs: DataFrame, scores: DataFrame, quantile: float = 0.9) -> DataFrame:
+    """Per input row: ``doc_id``, ``lang``, its two ``scores``, its language's ``threshold`` and ``kept``.
 
     The threshold is the least perplexity at or below which ``quantile`` of a language's scored rows lie, exactly,
     and rows up to it are kept, ties included. Null is a language of its own. A text without words has no
@@ -84,33 +98,87 @@ def judge_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float =
     return stored_result(docs.sparkSession, judge)
 
 
+def _perplexities(surprisals: DataFrame) -> DataFrame:
+    totals = named(n_tokens="sum(n)", perplexity=f"exp(sum(surprisal) * {RESOLUTION}D / sum(n))")
+    return surprisals.groupBy("doc_id").agg(*totals)
+
+
+def _surprisals(texts: DataFrame, model: LanguageModel, task_words: int, n_passes: int) -> DataFrame:
+    """Per ``doc_id``: the number ``n`` of its tokens and the sum of their ``surprisal``, in stored parts."""
+    spark, packed = texts.sparkSession, from_arrow_schema(PACKED).add("draw", "long")
+    vocabulary = share(spark, model.vocabulary)
+    shared = share(spark, replace(model, rare_words=None, counts=None))
+
+    def score(part: DataFrame) -> DataFrame:
+        encoded = encode(part, vocabulary, model.rare_words)
+        demand = encoded.mapInArrow(partial(_demand, vocabulary), "order long, shard long, n long")
+        # There is one load per shard and order, and the number of shards is bounded.
+        loads = materialize(demand.groupBy("order", "shard").agg(*named(n_tasks=f"ceil(sum(n) / {task_words})")))
+
+        def with_counts(requests: DataFrame, order: int) -> PandasCogroupedOps:
+            own = F.broadcast(loads.where(F.col("order") == order).drop("order"))
+            asked = requests.join(own, "shard").selectExpr("shard", "pmod(draw, n_tasks) AS task", "n", "planes")
+            counts = model.counts.where(F.col("order") <= order).join(own, "shard")
+            copies = with_columns(counts, task="explode(sequence(0, n_tasks - 1))")
+            return asked.groupBy("shard", "task").cogroup(copies.groupBy("shard", "task"))
+
+        direct, detoured = (encoded.mapInArrow(partial(_requests, vocabulary, order), packed) for order in (3, 2))
+        forwarded = with_counts(detoured, 2).applyInArrow(lambda a, b: _forward(vocabulary, a, b), packed)
+        joined = with_counts(direct.union(forwarded), 3)
+        sums = joined.applyInArrow(lambda a, b: _surprisal(shared.value, a, b), "doc_id long, n long, surprisal long")
+        return sums.groupBy("doc_id").agg(*named(n="sum(n)", surprisal="sum(surprisal)"))
+
+    parts = (texts.where(F.pmod(F.xxhash64("doc_id"), n_passes) == n) for n in range(n_passes))
+    return reduce(DataFrame.union, [stored_result(spark, partial(score, part)) for part in parts])
+
+
 def _demand(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for trigrams, _, _ in trigrams_of(vocabulary.value, batches):
-        loads = np.bincount(vocabulary.value.shards_of(trigrams))
-        yield pa.record_batch({"shard": np.flatnonzero(loads), "n": loads[loads > 0]})
+        for order, asking in ((3, trigrams), (2, trigrams[:, vocabulary.value.is_spread(trigrams[1])])):
+            loads = np.bincount(vocabulary.value.shards_of(asking, order))
+            shards = np.flatnonzero(loads)
+            yield pa.record_batch({"order": np.full(len(shards), order), "shard": shards, "n": loads[shards]})
 
 
-def _requests(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _requests(vocabulary: Broadcast, order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The trigrams whose first stop is a shard of some order, with ``n_before``, ``doc_id`` and no bigram count."""
     for trigrams, n_before, doc_ids in trigrams_of(vocabulary.value, batches):
-        rows = packed_by_shard(vocabulary.value.shards_of(trigrams), trigrams, n_before, doc_ids)
-        yield rows.append_column("draw", pa.array(np.repeat(mix(doc_ids[:1]).view(np.int64), len(rows))))
+        own = np.flatnonzero(vocabulary.value.is_spread(trigrams[1]) == (order == 2))
+        grams, values = trigrams.take(own, axis=1), (n_before[own], doc_ids[own], np.zeros(len(own), np.int8))
+        yield _with_draw(packed_by_shard(vocabulary.value.shards_of(grams, order), grams, *values), doc_ids[:1])
+
+
+def _forward(vocabulary: Broadcast, requests: pa.Table, bigrams: pa.Table) -> pa.Table:
+    """Fill in each trigram's bigram count, and send it on to its own shard."""
+    trigrams, values = from_planes(requests, 0, 1, 2), from_planes(requests, 3, 4)
+    counts = Counts.unpack(bigrams).look_up(last_bigrams(trigrams))
+    rows = packed_by_shard(vocabulary.value.shards_of(trigrams), trigrams, *values, counts)
+    return pa.table(_with_draw(rows, values[1]))
+
+
+def _with_draw(rows: pa.RecordBatch, doc_ids: np.ndarray) -> pa.RecordBatch:
+    """Add the number that chooses among a shard's tasks. A retry draws the same, in whatever order its rows come."""
+    return rows.append_column("draw", pa.array(mix(doc_ids).sum(keepdims=True).view(np.int64).repeat(len(rows))))
 
 
-def _surprisal(shared: Broadcast, requests: pa.Table, counts: pa.Table) -> pa.Table:
+def _surprisal(model: LanguageModel, requests: pa.Table, counts: pa.Table) -> pa.Table:
     """Per document, the number of its trigrams in one shard and the sum of their negative log probabilities."""
-    n_unknown_words, unigrams, unigram_rule, discounts = shared.value
     trigrams = from_planes(requests, 0, 1, 2)
     distinct, places = np.unique(gram_keys(trigrams), return_index=True, return_inverse=True)[1:]
     trigrams = trigrams.take(distinct, axis=1)
-    last = trigrams[2]
+    _, middle, last = trigrams
 
-    probabilities, is_rare = unigrams.take(last, mode="clip"), last >= len(unigrams)
-    probabilities[is_rare] = unigram_rule.probabilities(from_planes(requests, 3)[0, distinct[is_rare]])
-    for order in (2, 3):
-        grams = last_bigrams(trigrams) if order == 2 else trigrams
+    def interpolate(order: int, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         known = Counts.unpack(counts.filter(pc.field("order") == order))
-        probabilities = known.interpolate(grams, probabilities, discounts[order])
-    probabilities[last == UNKNOWN] /= n_unknown_words
+        return known.interpolate(grams, lower, model.discounts[order])
+
+    alone, is_rare = model.unigrams.take(last, mode="clip"), last >= len(model.unigrams)
+    alone[is_rare] = model.unigram_rule.probabilities(from_planes(requests, 3)[0, distinct[is_rare]])
+    after_one, spread = interpolate(2, last_bigrams(trigrams), alone), model.vocabulary.is_spread(middle)
+    brought = from_planes(requests, 5)[0, distinct[spread]]
+    after_one[spread] = from_totals(brought, model.context_totals[middle[spread]], alone[spread], model.discounts[2])
+    probabilities = interpolate(3, trigrams, after_one)
+    probabilities[last == UNKNOWN] /= model.vocabulary.n_unknown_words
 
     doc_ids = from_planes(requests, 4)[0].astype(np.int64)
     surprisal, firsts = np.rint(-np.log(probabilities) / RESOLUTION).astype(np.int64), run_starts(doc_ids)

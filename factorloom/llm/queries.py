@@ -7,12 +7,11 @@ from factorloom.llm.corpus import read_corpus
 from factorloom.llm.decontamination import BenchmarkIndex, find_contamination
 from factorloom.llm.exact_dedup import find_copies
 from factorloom.llm.html_extraction import extract_main_text
-from factorloom.llm.language_model import train_language_model
 from factorloom.llm.merkle import audit_texts
 from factorloom.llm.mixing import plan_copies
 from factorloom.llm.near_dedup import near_duplicate_classes
 from factorloom.llm.packing import pack_documents
-from factorloom.llm.perplexity import judge_by_perplexity
+from factorloom.llm.perplexity import cross_fitted_perplexity, judge_by_perplexity
 from factorloom.llm.quality_rules import LINE_RESULTS, MEASURES, judge_documents
 from factorloom.llm.substring_dedup import remove_repeats
 from factorloom.llm.toxicity import fit_toxicity, score_toxicity
@@ -59,10 +58,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its perplexity under a model of all documents labelled as good, and whether it is kept."""
+    """Per document: its perplexity under a model of other documents labelled as good, and whether it is kept."""
     docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
     trusted = KeySet.of(labels.where("quality = 1"), "doc_id").keep(docs.select("doc_id", "text"))
-    return judge_by_perplexity(docs, train_language_model(trusted))
+    return judge_by_perplexity(docs, cross_fitted_perplexity(docs, trusted))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

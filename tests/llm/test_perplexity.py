@@ -5,10 +5,11 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from factorloom.llm.kneser_ney import Counts
-from factorloom.llm.language_model import START, packed_by_shard, train_language_model
-from factorloom.llm.perplexity import judge_by_perplexity, score_perplexity
+from factorloom.llm.language_model import FIRST_WORD, START, packed_by_shard, train_language_model
+from factorloom.llm.perplexity import cross_fitted_perplexity, judge_by_perplexity, score_perplexity
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, edited, odd_rows, prose
 
@@ -40,6 +41,28 @@ def test_perplexities_equal_those_of_the_plain_model(spark, model, settings):
     assert dict(found.select("doc_id", "perplexity").collect()) == pytest.approx(expected, rel=1e-6)
 
 
+def test_no_text_is_scored_by_a_model_that_has_counted_it(spark):
+    def half(text):
+        return xxhash.xxh64_intdigest((text or "").encode(), seed=42) % 2
+
+    rows = list(enumerate([*TRUSTED, TRUSTED[0], *(edited(prose(80, -n), 2, -n) for n in range(100, 160))]))
+    others = [brute_force.KneserNey([text for text in TRUSTED if half(text) != own]) for own in (0, 1)]
+    expected = {doc_id: value for doc_id, text in rows if (value := others[half(text)].perplexity(text))}
+    scores = cross_fitted_perplexity(documents(spark, rows), documents(spark, rows[: len(TRUSTED)]), n_passes=1)
+    found = dict(scores.select("doc_id", "perplexity").collect())
+    assert found == pytest.approx(expected, rel=1e-6)
+    trusted, unseen = (np.median([found[doc_id] for doc_id, _ in some]) for some in (rows[:60], rows[-60:]))
+    assert trusted == pytest.approx(unseen, rel=0.1)
+
+
+def test_the_bigrams_of_a_frequent_word_are_stored_once_and_spread(model):
+    stored = model.counts.where(model.counts["order"] == 2).toArrow()
+    shards = [Counts.unpack(stored[n : n + 1]).grams for n in range(len(stored))]
+    followers = [grams[2, grams[1] == FIRST_WORD].tolist() for grams in shards]
+    everywhere = [word for own in followers for word in own]
+    assert len(set(everywhere)) == len(everywhere) > 2 * max(map(len, followers))
+
+
 def test_each_language_keeps_its_own_quantile(spark, model):
     languages = {"en": 0, "xx": 25, None: 10}
     rows = [
@@ -50,7 +73,8 @@ def test_each_language_keeps_its_own_quantile(spark, model):
     # Made up for the test: gibberish, texts without words, and a language of ties.
     rows += [(900, "zq$ xk# vv%", "en"), (901, None, "en"), (902, "", "none")]
     rows += [(910 + n, "bal bam", "tie") for n in range(5)]
-    judged = judge_by_perplexity(documents(spark, rows, ("doc_id", "text", "lang")), model).collect()
+    docs = documents(spark, rows, ("doc_id", "text", "lang"))
+    judged = judge_by_perplexity(docs, score_perplexity(docs, model)).collect()
 
     assert len(judged) == len(rows)
     for row in judged:
@@ -95,4 +119,5 @@ def test_word_ids_of_any_size_stay_apart(step):
 def test_no_trusted_text_gives_a_uniform_model_and_no_rows_no_verdicts(spark):
     uniform = train_language_model(documents(spark, []))
     assert score_perplexity(documents(spark, [(1, "a b")]), uniform).first().perplexity == pytest.approx(2)
-    assert judge_by_perplexity(documents(spark, [], ("doc_id", "text", "lang")), uniform).isEmpty()
+    no_rows = documents(spark, [], ("doc_id", "text", "lang"))
+    assert judge_by_perplexity(no_rows, score_perplexity(no_rows, uniform)).isEmpty()
