@@ -9,6 +9,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from factorloom.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, run_starts, slices
+from factorloom.functions.expressions import named, with_columns
+from factorloom.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, run_starts, runs, slices
 from factorloom.llm.corpus import decodable, identified
 from factorloom.llm.tokenizing import WordTokenizer, check_definition
 from factorloom.operators.skew import running_totals
@@ -27,16 +29,16 @@ from factorloom.sources.scratch import scratch_scope
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Shards grow rather than exceed this number, which bounds the broadcast list of their first ids to 8 MB.
-MAX_SHARDS = 2**20
+# Shards are shuffled in at most this many stretches, which bounds the broadcast list of those to 16 MB. A stretch is
+# sorted and then read a shard at a time, so neither the cuts nor a task's memory depend on this number.
+MAX_STRETCHES = 2**20
 
 # A sentence that no sequence can hold may be cut at this many places per sequence length.
 FORCED_CUTS_PER_SEQUENCE = 64
 
 _SEQUENCE_BITS = 32
-_TOKENIZED = pa.schema(
-    {"shard": pa.int64(), "doc_id": pa.int64(), "ids": pa.binary(), "sentence_lengths": pa.binary()}
-)
+_PLACE = dict.fromkeys(("stretch_start", "doc_id", "n_bytes"), pa.int64())
+_TOKENIZED = pa.schema({**_PLACE, "ids": pa.binary(), "sentence_lengths": pa.binary()})
 _PIECE_NUMBERS = ("doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema({**dict.fromkeys(_PIECE_NUMBERS, pa.int64()), "token_ids": pa.binary()})
 
@@ -73,12 +75,15 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), tokenizer_path
     check_definition(definition)
     id_type = np.min_scalar_type(max(*Tokenizer.from_str(definition).get_vocab().values(), packing.end_id))
 
-    texts = identified(docs, decodable())
-    shared = docs.sparkSession.sparkContext.broadcast((definition, _shard_starts(texts, packing.shard_bytes)))
+    texts = with_columns(identified(docs, decodable()), n_bytes="octet_length(text) + 1L")
+    shared = docs.sparkSession.sparkContext.broadcast((definition, *_stretches(texts, packing.shard_bytes)))
     tokenized = texts.mapInArrow(partial(_tokenize, shared, packing.end_id, id_type), from_arrow_schema(_TOKENIZED))
-    return tokenized.groupBy("shard").applyInArrow(
-        lambda shard: _pack_shard(shard, packing, id_type), from_arrow_schema(_PIECES)
-    )
+
+    total = "sum(n_bytes) OVER (PARTITION BY stretch_start ORDER BY doc_id RANGE {})"
+    n_bytes_before = f"stretch_start + {total.format('UNBOUNDED PRECEDING')} - {total.format('CURRENT ROW')}"
+    sharded = with_columns(tokenized, shard=f"({n_bytes_before}) DIV {packing.shard_bytes}")
+    in_order = sharded.sortWithinPartitions("stretch_start", "doc_id")
+    return in_order.mapInArrow(partial(_pack_shards, packing, id_type), from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = Packing.capacity) -> DataFrame:
@@ -114,13 +119,14 @@ def best_cuts(positions: Sequence[int], penalties: Sequence[int], capacity: int)
     return cuts[::-1]
 
 
-def _shard_starts(texts: DataFrame, shard_bytes: int) -> np.ndarray:
-    """The first ``doc_id`` of every shard, from a running total of the texts' sizes."""
-    sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + 1).alias("n_bytes"))
-    shard = F.expr(f"n_bytes_before DIV greatest({shard_bytes}, n_bytes_total DIV {MAX_SHARDS} + 1)")
+def _stretches(texts: DataFrame, shard_bytes: int) -> list[np.ndarray]:
+    """For every stretch of whole shards: its first ``doc_id``, and the bytes of all texts before that."""
+    sizes = texts.groupBy("doc_id").agg(*named(n_bytes="sum(n_bytes)"))
+    stretch = f"n_bytes_before DIV {shard_bytes} DIV (n_bytes_total DIV {shard_bytes} DIV {MAX_STRETCHES} + 1)"
     with scratch_scope(texts.sparkSession):
-        starts = running_totals(sizes, [], ["doc_id"], ["n_bytes"]).groupBy(shard).agg(F.min("doc_id").alias("first"))
-        return np.sort(starts.select("first").toArrow()["first"].to_numpy())
+        totals = running_totals(sizes, [], ["doc_id"], ["n_bytes"])
+        starts = totals.groupBy(*named(stretch=stretch)).min("doc_id", "n_bytes_before").drop("stretch")
+        return [np.sort(column.to_numpy()) for column in starts.toArrow().columns]
 
 
 def _tokenize(
@@ -128,7 +134,7 @@ def _tokenize(
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = None
     for batch in slices(batches, "text", max_bytes=2**22):
-        definition, shard_starts = shared.value
+        definition, first_ids, stretch_starts = shared.value
         tokenizer = tokenizer or WordTokenizer(definition)
         tokens = tokenizer.encode(batch["text"])
 
@@ -137,8 +143,9 @@ def _tokenize(
         inner = tokens.sentence_starts + np.searchsorted(tokens.offsets[1:], tokens.sentence_starts)
         bounds = np.sort(np.concatenate([offsets, inner]))
         lengths = binary_array(np.diff(bounds).astype(np.uint32), np.searchsorted(bounds, offsets))
-        shards = np.searchsorted(shard_starts[1:], batch["doc_id"].to_numpy(), side="right")
-        yield pa.record_batch([shards, batch["doc_id"], binary_array(ids, offsets), lengths], _TOKENIZED)
+        stretches = np.searchsorted(first_ids[1:], batch["doc_id"].to_numpy(), side="right")
+        place = (stretch_starts[stretches], batch["doc_id"], batch["n_bytes"])
+        yield pa.record_batch([*place, binary_array(ids, offsets), lengths], _TOKENIZED)
 
 
 def _allowed_cuts(sentence_lengths: np.ndarray, doc_ends: np.ndarray, packing: Packing) -> tuple[list[int], list[int]]:
@@ -154,6 +161,12 @@ def _allowed_cuts(sentence_lengths: np.ndarray, doc_ends: np.ndarray, packing: P
     return positions.tolist(), penalties.tolist()
 
 
+def _pack_shards(packing: Packing, id_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (batch[start:stop] for batch in batches for start, stop in runs(batch["shard"].to_numpy()))
+    for _, own in groupby(parts, lambda part: part["shard"][0].as_py()):
+        yield from _pack_shard(pa.Table.from_batches(own), packing, id_type).to_batches()
+
+
 def _pack_shard(shard: pa.Table, packing: Packing, id_type: np.dtype) -> pa.Table:
     docs = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     id_bytes, byte_offsets = flat_bytes(docs["ids"])

@@ -86,6 +86,12 @@ def test_partitioning_changes_nothing_and_sequences_are_padded(spark, pieces):
     assert not joined
 
 
+def test_shards_keep_their_size_however_many_share_a_stretch(spark, pieces, monkeypatch, with_settings):
+    monkeypatch.setattr("factorloom.llm.packing.MAX_STRETCHES", 2)
+    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert sorted(pack_documents(documents(spark, ROWS), SMALL).collect()) == sorted(pieces)
+
+
 def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, tiny_dir):
     texts = spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text").collect()
     ids = {doc_id: np.array([*ids_of(text), 0], "<u4") for doc_id, text in texts}
