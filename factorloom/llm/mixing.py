@@ -48,7 +48,8 @@ def plan_copies(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     The source's figures are ``source_size``, ``target`` and their ratio, the ``rate``. A document gets
     floor(rate) copies, and one more if a hash of its ``doc_id`` falls below the rate's fraction, so reruns and
     retries agree. A null text has size 0, null is a source of its own, and a source without words has rate 0.
-    Rows that repeat a ``doc_id``, or have none, all count and share one draw. No rows give no rows.
+    Rows that repeat a ``doc_id``, or have none, all count and share one draw. A long text is counted whole and
+    never cut, so it may take its source past the target. Columns may have any names, and no rows give no rows.
     """
     sized = docs.select(
         "doc_id",

@@ -84,8 +84,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
     ``word_chars`` counts the code points in words, ``n_dup_lines`` the lines with a word that equal an earlier
     line, and ``n_repeat_words`` the words in five-word windows that occur twice or more. A null or empty text
-    measures 0 throughout and is rejected. Repeated rows are judged alike, each on its own. Input columns
-    with the names of these results are replaced.
+    measures 0 throughout and is rejected, and a long one is judged whole. Repeated rows are judged alike, each on
+    its own. Input columns with the names of these results are replaced, and no rows give no rows.
     """
     text = text_or_empty()
     # A generator is evaluated once per row, however many columns and filters use its fields.

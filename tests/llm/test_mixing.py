@@ -67,6 +67,12 @@ def test_the_mix_repeats_whole_rows_alike_however_they_are_partitioned(spark):
     assert Counter(mixed) == Counter(entry.row for entry in planned for _ in range(entry.copies))
 
 
+def test_a_very_long_text_is_counted_and_copied_whole(spark):
+    rows = [(1, prose(300_000, 1), "long"), (2, prose(300_000, 2), "other")]
+    mixed = mix_documents(documents(spark, rows, COLUMNS), Mixture({"long": 1}))
+    assert mixed.select(*COLUMNS).collect() == 2 * rows[:1]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_without_words_nothing_is_taken(spark, rows):
     planned = plan_copies(documents(spark, rows, COLUMNS))

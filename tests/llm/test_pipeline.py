@@ -4,7 +4,9 @@ import hashlib
 import html
 import re
 import time
+from collections import Counter
 from functools import partial
+from itertools import cycle
 from threading import Timer
 
 import pyarrow as pa
@@ -43,6 +45,25 @@ def test_every_stage_works_on_what_the_last_one_kept(spark):
     assert ids["packing"] == ids["source_mixing"]
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [None, 4, 5, 5, 5]),
+        ("exact_dedup", [2, 3, 4, 5]),
+        ("near_dedup", [1, 4, 5]),
+        ("source_mixing", [None, 1, 2, 3, 4, 5, 5, 5]),
+        ("packing", [1, 2, 3, 4, 5, 5, 5]),
+    ],
+)
+def test_each_stage_takes_odd_rows_as_it_says_and_alike_in_any_order(spark, name, ids):
+    texts = [(None, prose(30, 1)), (1, None), (2, ""), (3, " "), (4, prose(100_000, 2))]
+    rows = [*((*row, None, None) for row in texts), *((5, prose(30, 3), lang, None) for lang in ("de", "en", "en"))]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    one, other = (stage(spark, documents(spark, own, tuple(COLUMNS), 1), "").collect() for own in (rows, rows[::-1]))
+    assert Counter(one) == Counter(other)
+    assert Counter(row.doc_id for row in one if name != "packing" or row.start == 0) == Counter(ids)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     pq.write_table(pa.schema(COLUMNS).empty_table(), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
@@ -62,6 +83,27 @@ def test_a_run_that_loses_all_shuffle_output_on_the_way_gives_the_same_sequences
             loss.cancel()
 
 
+def test_exact_and_near_copies_of_the_sample(spark, tiny_dir):
+    rows = sorted(table_of(tiny_dir, "documents", "doc_id", "text"))
+    sizes, last = Counter(text for _, text in rows), {text: doc_id for doc_id, text in rows}
+    expected = [(n, last[text], sizes[text], n == last[text], brute_force.sha256(text)) for n, text in rows]
+    assert sorted(queries.exact_copies(spark, tiny_dir).collect()) == expected
+    classes = [(n, root, n == root) for n, root in brute_force.near_classes(rows).items()]
+    assert sorted(queries.near_copies(spark, tiny_dir).collect()) == classes
+
+
+def test_the_source_mix_of_the_sample(spark, small_dir):
+    sizes, taken = Counter(), Counter()
+    for source, text in table_of(small_dir, "documents", "source", "text"):
+        sizes[source] += len(brute_force.words_of(text))
+    targets = brute_force.source_targets(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))))
+    for row in queries.source_mix(spark, small_dir).collect():
+        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.taken in [copies * row.size for copies in range(4)]
+        taken[row.source] += row.taken
+    assert dict(taken) == pytest.approx(targets, rel=0.1)
+
+
 def test_repeated_passages_of_the_sample(spark, tiny_dir):
     cut = brute_force.without_repeats(table_of(tiny_dir, "documents", "doc_id", "text"), 50)
     expected = [

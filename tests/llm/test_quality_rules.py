@@ -35,6 +35,17 @@ def test_counts_equal_their_definition(spark):
         assert row.kept is not None and not (row.kept and row.base_failed)
 
 
+def test_line_rules_and_verdicts_equal_their_definition(spark):
+    draw = random.Random(1)
+    parts = [*BAD_LINES, *GOOD_LINES, " | ", " / ", "#", *(prose(n, n) for n in range(3, 40, 4))]
+    texts = ["".join(draw.choice(parts) + draw.choice(" \n\n") for _ in range(n % 12)) for n in range(600)]
+    judged = judge_documents(documents(spark, [*enumerate(texts), *odd_rows()])).collect()
+    for row in judged:
+        expected = brute_force.line_verdict(row.text, QualityRules())
+        assert {name: row[name] for name in expected} == expected
+    assert {(row.base_failed, row.kept) for row in judged} == {(True, False), (False, False), (False, True)}
+
+
 def test_each_line_fails_its_own_rule_and_goes(spark):
     lines = {**BAD_LINES, **dict.fromkeys(GOOD_LINES)}
     rows = [(n, f"{prose(60, n)}\n{line}") for n, line in enumerate(lines)]
