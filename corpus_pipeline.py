@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: clean, deduplicate twice, mix and pack.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
-return the columns of their input.
+return the columns of their input, whatever their names. Texts are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +17,48 @@ from factorloom.sources.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, without the lines that fail them."""
+    """The documents that pass the quality rules, without the lines that fail them.
+
+    Null and empty texts fail, and long ones are judged whole. Repeated rows stay or go together. Nulls in other
+    columns and further columns pass through, and no rows give no rows.
+    """
     return clean_documents(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, the one with the largest ``doc_id``."""
+    """Of documents with the same text, the one with the largest ``doc_id``.
+
+    Null equals empty, and long texts are compared whole. Of rows that repeat a ``doc_id``, the same one stays in
+    every run. Rows without a ``doc_id`` go, other nulls and further columns pass through, and no rows give no rows.
+    """
     return drop_copies(docs, keep="largest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, the document with the least ``doc_id``."""
+    """Of each class of near duplicates, the document with the least ``doc_id``.
+
+    Null, empty and blank texts are one class, and long texts are compared whole. Of rows that repeat a ``doc_id``,
+    the same one stays in every run. Rows without a ``doc_id`` go, other nulls and further columns pass through, and
+    no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as its source's target asks: not at all, once, or up to three times."""
+    """Each document as often as its source's target asks: not at all, once, or up to three times.
+
+    Null and empty texts have size 0, a long text is never cut, and null is a source of its own. Rows that repeat a
+    ``doc_id``, or have none, all count and share one draw. Further columns pass through, and no rows give no rows.
+    """
     return mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents and their copies in sequences of 1024 tokens, with ids and checksums."""
+    """The pieces of all documents and their copies in sequences of 1024 tokens, with ids and checksums.
+
+    A null or empty text is one end token, and a long one fills many sequences. Repeated rows are all packed. Rows
+    without a ``doc_id`` go, other columns are ignored, and no rows give no rows.
+    """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
