@@ -20,15 +20,24 @@ _OPENS_FIELD = rf'\A(?:(?:{_QUOTED}"|(?!")[^,]*+),)*+{_QUOTED}\z'
 _WELL_FORMED = rf'\A(?:(?:{_QUOTED}"|[^,"\n]*+)(?:,|\r?\z))*+\z'
 
 
-def records_of_large_files(spark: SparkSession, path: str, min_bytes: int) -> DataFrame | None:
+def has_large_files(spark: SparkSession, path: str, min_bytes: int) -> bool:
+    """Whether any file has over ``min_bytes``. No smaller one is opened."""
+    return not _lines_of_large_files(spark, path, min_bytes).isEmpty()
+
+
+def has_quoted_line_breaks(spark: SparkSession, path: str, min_bytes: int) -> bool:
+    """Whether a field spans lines in any file of over ``min_bytes``."""
+    lines = _lines_of_large_files(spark, path, min_bytes)
+    return not lines.where(F.col("value").contains('"') & F.col("value").rlike(_OPENS_FIELD)).isEmpty()
+
+
+def records_of_large_files(spark: SparkSession, path: str, min_bytes: int) -> DataFrame:
     """The ``text`` of each record in the files of over ``min_bytes``, its ``place``, and whether it ``is_header``.
 
     Places sort by file and position. Lines end with LF or CRLF, and blank ones between records are skipped. A stray
-    quote in an unquoted field fails the job, unless no field of its file spans lines. None if there is no such file.
+    quote in an unquoted field fails the job, unless no field of its file spans lines.
     """
-    files = spark.read.text(path, lineSep="\n").where(f"_metadata.file_size > {min_bytes}")
-    if files.isEmpty():
-        return None
+    files = _lines_of_large_files(spark, path, min_bytes, line_end="\n")
     lines = files.selectExpr(
         "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS line", "value AS text"
     )
@@ -45,6 +54,10 @@ def records_of_large_files(spark: SparkSession, path: str, min_bytes: int) -> Da
     )
 
 
+def _lines_of_large_files(spark: SparkSession, path: str, min_bytes: int, line_end: str | None = None) -> DataFrame:
+    return spark.read.text(path, lineSep=line_end).where(f"_metadata.file_size > {min_bytes}")
+
+
 def _blocks(lines: DataFrame) -> DataFrame:
     """Per block: its file's ``header`` line, and how often quotes open or close across lines, in it and before it."""
     blocks = lines.groupBy("file_path", "file_block_start").agg(

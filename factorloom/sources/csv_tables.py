@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.dates import ISO, parse_date
 from factorloom.functions.expressions import named, require_columns, with_columns
 from factorloom.functions.numbers import finite
-from factorloom.sources.csv_records import records_of_large_files
+from factorloom.sources.csv_records import has_large_files, has_quoted_line_breaks, records_of_large_files
 
 # A file up to this size is read by one task. A larger one is split over several.
 MAX_WHOLE_FILE_BYTES = 16 * 2**20
@@ -41,22 +42,30 @@ def scan_table_csv(
 ) -> DataFrame:
     """Read the declared columns of a CSV table by header name. All its files must share a header.
 
-    Large files are read by many tasks. ``line_breaks=False`` promises that no field spans lines, which saves a pass
-    over them. ``optional`` columns are read if the header has them. A column named ``order_as`` sorts the rows by
+    Large files are read by many tasks. ``line_breaks=False`` promises that no field spans lines, which saves looking
+    for one. ``optional`` columns are read if the header has them. A column named ``order_as`` sorts the rows by
     file name and position; its field ``line`` is a unique number that rises along each file. A record with another
     number of fields than the header fails the job.
     """
     # With a null marker that occurs nowhere, an empty field is null but "" is an empty string.
     options = {**DIALECT, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
-    files = spark.read.csv(path, header=True, enforceSchema=False, multiLine=line_breaks, **options)
+    read = partial(spark.read.options(columnPruning=False, **options).csv, path, header=True, enforceSchema=False)
+    files = read(multiLine=line_breaks)
     require_columns(files, types, path)
     types = {**types, **{name: kind for name, kind in (optional or {}).items() if name in files.columns}}
 
-    records = records_of_large_files(spark, path, MAX_WHOLE_FILE_BYTES) if line_breaks else None
-    whole = files if records is None else files.where(f"_metadata.file_size <= {MAX_WHOLE_FILE_BYTES}")
-    cells = whole.select(*types, *named(_place=_place("_metadata", "2 * monotonically_increasing_id()")))
-    if records is not None:
-        cells = cells.union(_cells_of(records, files.columns, list(types), options))
+    def placed_cells(rows: DataFrame, parity: int) -> DataFrame:
+        return rows.select(*types, *named(_place=_place("_metadata", f"2 * monotonically_increasing_id() + {parity}")))
+
+    large_files, is_large = (spark, path, MAX_WHOLE_FILE_BYTES), F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
+    if not (line_breaks and has_large_files(*large_files)):
+        cells = placed_cells(files, 0)
+    elif has_quoted_line_breaks(*large_files):
+        rejoined = _cells_of(records_of_large_files(*large_files), files.columns, list(types), options)
+        cells = placed_cells(files.where(~is_large), 0).union(rejoined)
+    else:
+        by_line = read(schema=files.schema, multiLine=False).where(is_large)
+        cells = placed_cells(files.where(~is_large), 0).union(placed_cells(by_line, 1))
     placed = cells.withColumnRenamed("_place", order_as) if order_as else cells.drop("_place")
     return parse_cells(placed, types, date_pattern)
 

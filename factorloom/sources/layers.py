@@ -37,8 +37,9 @@ class Layer:
     @classmethod
     def write(cls, rows: DataFrame, keys: Sequence[str], table_path: str, folder: str) -> "Layer":
         """Write rows in the order of their keys, so that few files have any one key. A hot key fills several."""
-        # Exact copies of a row differ only in where they lie.
-        spread = with_columns(rows, _spread="xxhash64(*, spark_partition_id())")
+        # Exact copies of a row differ only in where they lie. Sums of doubles could differ in a retry.
+        exact = (f"`{name}`" for name, kind in rows.dtypes if kind in ("string", "date", "int", "bigint"))
+        spread = with_columns(rows, _spread=f"xxhash64({', '.join([*exact, 'spark_partition_id()'])})")
         ordered = spread.repartitionByRange(*keys, "_spread").drop("_spread").sortWithinPartitions(*keys)
         ordered.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(f"{table_path}/{folder}")
         return cls(folder, rows.schema.jsonValue()).listed(rows.sparkSession, table_path, keys)

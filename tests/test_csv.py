@@ -56,8 +56,10 @@ def any_file_size(request, split_files):
         split_files(32)
 
 
-@pytest.mark.usefixtures("any_file_size")
-def test_a_table_survives_csv_exactly(spark, frame, tmp_path):
+@pytest.mark.parametrize("block_bytes", [None, 150])
+def test_a_table_survives_csv_exactly(spark, frame, tmp_path, split_files, block_bytes):
+    if block_bytes:
+        split_files(block_bytes)
     numbers = [0.1 + 0.2, -5e-324, 1.7976931348623157e308, None]
     days = [date(2023, 1, 31), None, date(1, 1, 1)]
     table = frame(
@@ -123,11 +125,21 @@ def test_blocks_without_quoted_line_breaks_are_not_shuffled(spark, tmp_path, spl
     assert shuffled[0] < 100 and table.selectExpr("spark_partition_id()").distinct().count() > 10
 
 
+def test_a_large_file_without_quoted_line_breaks_is_split_in_place(spark, tmp_path, split_files):
+    split_files(1000)
+    text = "trade_date,ts_code,weight\n" + "".join(f'2023-01-02,"A, ""B""",{n}\n' for n in range(500))
+    table = importing.read_rebalance_csv(spark, write_files(tmp_path, {"t.csv": text}))
+    assert table.inputFiles() == [(tmp_path / "t.csv").as_uri()]
+    assert table.selectExpr("spark_partition_id()").distinct().count() > 10
+    assert column_of(table, "weight", "seq") == list(range(500))
+
+
+@pytest.mark.parametrize("neighbour", ["a line of its own", "a line\nand another"])
 @pytest.mark.usefixtures("any_file_size")
-def test_stray_quotes_are_text_where_no_field_spans_lines(spark, tmp_path):
-    folder = write_files(tmp_path, {"t.csv": 'n,text\n1,5" disk\n2,plain\n3,8" disk\n4,3" disk\n'})
-    found = scan_table_csv(spark, folder, {"n": "int", "text": "string"})
-    assert column_of(found, "text", "n") == ['5" disk', "plain", '8" disk', '3" disk']
+def test_stray_quotes_are_text_in_a_file_whose_fields_span_no_lines(spark, tmp_path, neighbour):
+    files = {"t.csv": 'n,text\n1,5" disk\n2,plain\n3,8" disk\n4,3" disk\n', "u.csv": f'n,text\n5,"{neighbour}"\n'}
+    found = scan_table_csv(spark, write_files(tmp_path, files), {"n": "int", "text": "string"})
+    assert column_of(found, "text", "n") == ['5" disk', "plain", '8" disk', '3" disk', neighbour]
 
 
 @pytest.mark.parametrize(
@@ -141,9 +153,10 @@ def test_stray_quotes_are_text_where_no_field_spans_lines(spark, tmp_path):
     ],
     ids=["unclosed", "long unclosed", "stray", "cells", "header"],
 )
-def test_a_damaged_large_file_fails_the_scan(spark, tmp_path, split_files, monkeypatch, text, message):
+@pytest.mark.parametrize("neighbour", ["1,fine\n", '1,"fi\nne"\n'], ids=["plain", "with line breaks"])
+def test_a_damaged_large_file_fails_the_scan(spark, tmp_path, split_files, monkeypatch, text, message, neighbour):
     # Made up for the test: deliberately damaged files.
-    folder = write_files(tmp_path, {"a.csv": "n,text\n" + 10 * "1,fine\n", "b.csv": text})
+    folder = write_files(tmp_path, {"a.csv": "n,text\n" + 10 * neighbour, "b.csv": text})
     split_files(32)
     monkeypatch.setattr(csv_records, "MAX_QUOTED_BYTES", 100)
     with pytest.raises((ValueError, PySparkException, Py4JJavaError), match=message):
