@@ -60,15 +60,23 @@ class Market:
     @property
     def is_broadcast(self) -> bool:
         """Whether the prices are small enough to send to every executor."""
-        row_bytes = _BYTES_PER_SYMBOL + _BYTES_PER_DAY * len(self.calendar)
-        return self.n_symbols * row_bytes <= MAX_BROADCAST_BYTES
+        return _fits_broadcast(self.n_symbols, len(self.calendar))
 
     def materialized(self) -> "Market":
         """The same market with its prices computed once, for use in several backtests."""
         return replace(self, prices=materialize(self.prices))
 
     def attach_prices(self, listings: DataFrame, how: str) -> DataFrame:
-        """Add each listed symbol's price arrays. Every portfolio may list the same symbol."""
-        if self.is_broadcast:
-            return listings.join(F.broadcast(self.prices), "ts_code", how)
-        return look_up(listings, self.prices, ["ts_code"], "portfolio_id, day", how)
+        """Add each listed symbol's price arrays."""
+        return attach_arrays(listings, self.prices, self.n_symbols, len(self.calendar), how)
+
+
+def attach_arrays(listings: DataFrame, arrays: DataFrame, n_symbols: int, n_days: int, how: str) -> DataFrame:
+    """Join listings to a table with one or two arrays of daily numbers per symbol. All may list the same symbol."""
+    if _fits_broadcast(n_symbols, n_days):
+        return listings.join(F.broadcast(arrays), "ts_code", how)
+    return look_up(listings, arrays, ["ts_code"], "portfolio_id, day", how)
+
+
+def _fits_broadcast(n_symbols: int, n_days: int) -> bool:
+    return n_symbols * (_BYTES_PER_SYMBOL + _BYTES_PER_DAY * n_days) <= MAX_BROADCAST_BYTES

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.backtest import performance, schedule, trades
+from factorloom.backtest import performance, risk, schedule, trades
 from factorloom.backtest.exposures import factor_exposures
 from factorloom.backtest.market import Market
 from factorloom.backtest.valuation import Backtest
@@ -21,7 +21,7 @@ from factorloom.plans.inputs import backtest_bars, backtest_market
 from factorloom.plans.panel import monthly_zscores
 from factorloom.session import run_concurrently
 from factorloom.settings import DEFAULT_STUDY, DEFAULT_TERMS, Study, Terms
-from factorloom.sources.catalog import INDEX_WEIGHTS, PRICE_LIMITS, REBALANCE_WEIGHTS, read_table
+from factorloom.sources.catalog import DAILY_BARS, INDEX_WEIGHTS, PRICE_LIMITS, REBALANCE_WEIGHTS, read_table
 from factorloom.sources.csv_tables import scan_table_csv
 from factorloom.sources.importing import read_rebalance_csv
 from factorloom.sources.scratch import materialize
@@ -67,6 +67,15 @@ def portfolio_factor_exposures(
     return factor_exposures(targets, zscores)
 
 
+def rebalance_risk(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, terms: Terms = DEFAULT_TERMS
+) -> DataFrame:
+    """Each rebalance's volatility, value at risk and expected shortfall under the past year's daily returns."""
+    bars = read_table(spark, data_dir, DAILY_BARS, end=study.backtest_end)
+    targets = target_positions(spark, data_dir, study, terms)
+    return risk.risk_figures(risk.scenario_returns(targets, bars, study.backtest_start))
+
+
 def rebalance_exits(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The symbols that each rebalance drops from the list before it."""
     calendar = market_calendar(backtest_bars(spark, data_dir, study))

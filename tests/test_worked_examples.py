@@ -6,11 +6,22 @@ import numpy as np
 import pytest
 
 from factorloom import Terms
-from factorloom.columns import FEATURES, LABEL
-from factorloom.plans import backtests, factors, lookups, panel
-from factorloom.sources.catalog import ADJ_FACTORS, DAILY_BARS, INDEX_WEIGHTS, PRICE_LIMITS, REBALANCE_WEIGHTS
+from factorloom.columns import FEATURES, FLAGS, LABEL
+from factorloom.operators.folds import month_end_range
+from factorloom.plans import backtests, factor_table, factors, lookups, market, panel, quality, scores
+from factorloom.sources.catalog import (
+    ADJ_FACTORS,
+    DAILY_BARS,
+    DAILY_BASIC,
+    EXTRACTS,
+    INDEX_WEIGHTS,
+    MODEL_SCORES,
+    MONEY_FLOW,
+    PRICE_LIMITS,
+    REBALANCE_WEIGHTS,
+)
 from tests import made_up
-from tests.comparing import column_of, rows_of
+from tests.comparing import INPUT_TABLES, column_of, rows_of
 
 FREE = Terms(capital=1000, exposure=1, commission=0, slippage=0)
 
@@ -44,16 +55,159 @@ PORTFOLIO_VALUES = [1000, 1100, 900, 1500, 600]
 INDEX_VALUES = [1000, 1050, 950, 1125, 900]
 
 
-@pytest.fixture(scope="module")
-def data_dir(spark, tmp_path_factory):
+def write_market(folder, rows_by_table, late_rows=()):
+    """Write all tables, each with its rows in the order of their delivery. Late rows come with a later download."""
     tables = {
         table.name: made_up.arrow_table(
             ", ".join(f"{name} {kind}" for name, kind in table.types.items()),
-            [(*row, seq, datetime(2024, 1, 1)) for seq, row in enumerate(rows)],
+            [
+                (*row, seq, datetime(2023, 12 if row in late_rows else 1, 1))
+                for seq, row in enumerate(rows_by_table.get(table, []))
+            ],
         )
-        for table, rows in ROWS.items()
+        for table in INPUT_TABLES
+    }
+    return made_up.write_tables(tables, folder)
+
+
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory):
+    return write_market(tmp_path_factory.mktemp("worked"), ROWS)
+
+
+@pytest.fixture(scope="module")
+def monthly_dir(spark, tmp_path_factory):
+    """Thirty month-ends from January 2021, in which A always costs 10, B 30, and every other number is 1.
+
+    Money flows end with March 2023 for B. The index also lists C, which has only one bar, and drops B in February
+    2023. A later download corrects A's close of June 2023 to 13, and its last price over book value to 0.
+    """
+    days = [f"{day:%Y%m%d}" for day in month_end_range(date(2021, 1, 1), date(2023, 6, 30))]
+    rows = {
+        table: [
+            (symbol, *len(table.text_dates) * [day], *len(table.fields) * [price if table is DAILY_BARS else 1])
+            for symbol, price in (("A", 10), ("B", 30))
+            for day in (days[:27] if (table, symbol) == (MONEY_FLOW, "B") else days)
+        ]
+        for table in EXTRACTS
     }
-    return made_up.write_tables(tables, tmp_path_factory.mktemp("worked"))
+    late_rows = [("A", days[-1], 10, 13, 10, 13, 1), ("A", days[-1], 1, 1, 1, 0, 1, 1)]
+    rows[DAILY_BARS] += [("C", days[0], 1, 1, 1, 1, 1), late_rows[0]]
+    rows[DAILY_BASIC].append(late_rows[1])
+    rows[INDEX_WEIGHTS] = [*(("MAIN.IX", symbol, days[0], 1) for symbol in "ABC"), ("MAIN.IX", "A", "20230215", None)]
+    rows[REBALANCE_WEIGHTS] = [("p", "2023-02-28", symbol, weight) for symbol, weight in zip("ABC", (0.2, 0.5, 0.3))]
+    rows[MODEL_SCORES] = [
+        ("run", model, symbol, "2023-04-30", score)
+        for model, scores in (("trees", (2, 3, 1)), ("kernel", (0, 3, -2)))
+        for symbol, score in zip("ABC", scores)
+    ]
+    return write_market(tmp_path_factory.mktemp("monthly"), rows, late_rows)
+
+
+def test_raw_table_audit(spark, data_dir):
+    assert rows_of(quality.raw_table_audit(spark, data_dir).where("field IN ('high', 'up_limit', 'down_limit')")) == [
+        ("daily_bars", "high", 8, 8, 2, "2023-01-02", "2023-02-06", 8, 0, 0),
+        ("price_limits", "down_limit", 3, 2, 2, "2023-01-03", "2023-01-03", 0, 0, 0),
+        ("price_limits", "up_limit", 3, 2, 2, "2023-01-03", "2023-01-03", 1, 0, 1),
+    ]
+
+
+def test_validate_bars(spark, tmp_path):
+    # Open, high, low and close, with the first reason that applies.
+    reasons = {
+        (0, 1, 2, None): "missing_close",
+        (0, 1, 2, 3): "non_positive_price",
+        (5, 1, 2, 3): "high_below_low",
+        (2, 3, 1, 4): "outside_range",
+        (2, None, 1, 4): None,
+        (1, 3, 1, 3): None,
+    }
+    folder = write_market(tmp_path, {DAILY_BARS: [("A", "20230102", *prices, 1) for prices in reasons]})
+    assert column_of(quality.validate_bars(spark, folder), "reason", "seq") == list(filter(None, reasons.values()))
+
+
+def test_check_rebalance_tables(spark, tmp_path):
+    on_a_sunday = [("p", "2023-01-08", "a", 0.25), ("p", "2023-01-08", "B", float("nan"))]
+    folder = write_market(tmp_path, {**ROWS, REBALANCE_WEIGHTS: ROWS[REBALANCE_WEIGHTS] + on_a_sunday})
+    assert rows_of(quality.check_rebalance_tables(spark, folder)) == [
+        ("p", None, 1, 1, 0, 0.2, False, 0, False),
+        ("p", "2023-01-02", 2, 2, 0, 1, True, 0, True),
+        ("p", "2023-01-04", 2, 1, 0, 1, True, 0, True),
+        ("p", "2023-01-08", 2, 2, 1, 0.25, False, 1, False),
+    ]
+
+
+def test_suspension_spans(spark, tmp_path):
+    later_bars = [("B", "20230206", 1, 1, 1, None, 1), ("B", "20230207", 1, 1, 1, 1, 1)]
+    folder = write_market(tmp_path, {DAILY_BARS: ROWS[DAILY_BARS] + later_bars})
+    assert rows_of(market.suspension_spans(spark, folder)) == [("B", "2023-01-05", "2023-02-06", 2, "2023-02-07")]
+
+
+def test_index_membership_spans(spark, tmp_path):
+    snapshots = {"20230131": "AAB", "20230228": "AB", "20230331": "B", "20230428": "A"}
+    rows = [("X", symbol, day, None) for day, symbols in snapshots.items() for symbol in symbols]
+    assert rows_of(market.index_membership_spans(spark, write_market(tmp_path, {INDEX_WEIGHTS: rows}))) == [
+        ("X", "A", "2023-01-31", "2023-03-31", 2),
+        ("X", "A", "2023-04-28", None, 1),
+        ("X", "B", "2023-01-31", "2023-04-28", 3),
+    ]
+
+
+def test_join_coverage(spark, monthly_dir):
+    assert rows_of(quality.join_coverage(spark, monthly_dir)) == [
+        ("A", 9, 30, 30, "2021-01-31", "2023-06-30", 30 - 24 - 1),
+        ("B", 9, 30, 27, "2021-01-31", "2023-03-31", 27 - 24 - 1),
+        ("C", 1, 1, 0, None, None, 0),
+    ]
+
+
+def test_point_in_time_panel(spark, monthly_dir):
+    found = panel.point_in_time_panel(spark, monthly_dir).selectExpr("ts_code", "month(month_end)", "close")
+    assert rows_of(found) == [*(("A", month, 10) for month in range(1, 6)), ("B", 1, 30)]
+
+
+def test_portfolio_factor_exposures(spark, monthly_dir):
+    found = backtests.portfolio_factor_exposures(spark, monthly_dir, terms=FREE)
+    # A price that never moves has no relative strength.
+    coverage = found.selectExpr("factor = 'rsi'", "month_end", "n_covered", "covered_share").distinct()
+    assert rows_of(coverage) == [(False, "2023-02-28", 2, 0.7), (True, "2023-02-28", 0, 0)]
+    # In all that depends on the price level, A lies one deviation below the mean and B one above.
+    expected = dict.fromkeys(FEATURES, 0) | dict.fromkeys(["close", "ma3", "ma6", "ma9", "ma12"], 0.5 - 0.2)
+    assert dict(rows_of(found, "factor", "exposure")) == pytest.approx(expected)
+
+
+def test_backtest_score_runs(spark, monthly_dir):
+    # The mean scores 1, 3 and -0.5 put a quarter into A, which then gains 30%.
+    (report,) = scores.backtest_score_runs(spark, monthly_dir, terms=FREE).collect()
+    assert report[:4] == pytest.approx(("run", 29, 1075, np.log(1.075)))
+    assert report.max_drawdown == 0
+
+
+def test_factor_revisions(spark, monthly_dir):
+    found = factor_table.factor_revisions(spark, monthly_dir)
+    assert rows_of(found.where("month_end < '2023-06-30'")) == [("A", "2023-05-31", LABEL, 0, 30, "revised")]
+    revised = {"close": 13, "ma3": 11, "ma6": 10.5, "ma9": 10 + 3 / 9, "ma12": 10.25}
+    from_zero = {"momentum": 3, "shift_predict_value": 30, "volatility": 3 / 24**0.5, **dict.fromkeys(FLAGS, 1)}
+    assert {row.field: row[3:] for row in found.where("month_end = '2023-06-30'").collect()} == {
+        **{field: pytest.approx((10, value, "revised")) for field, value in revised.items()},
+        **{field: pytest.approx((0, value, "revised")) for field, value in from_zero.items()},
+        "rsi": (None, 100, "filled"),
+        "bp": (1, None, "emptied"),
+    }
+
+
+def test_turnover_and_costs(spark, data_dir):
+    # All 1000 are invested, and later half is swapped. Costs of 1% leave 990 for the swap.
+    terms = Terms(capital=1000, exposure=1, commission=0.004, slippage=0.006)
+    expected = ("p", 2023, 2, 3, 1, 2, 1990, 0.004 * 1990, 0.006 * 1990)
+    assert rows_of(backtests.turnover_and_costs(spark, data_dir, terms=terms)) == [pytest.approx(expected)]
+
+
+def test_rebalance_risk(spark, data_dir):
+    assert rows_of(backtests.rebalance_risk(spark, data_dir, terms=FREE)) == [
+        ("p", "2023-01-02", 1, 0, 0, 0),
+        pytest.approx(("p", "2023-01-04", 3, np.std([0, 0.2, -1 / 3]) * 252**0.5, 1 / 3, 1 / 3)),
+    ]
 
 
 def test_position_history(spark, data_dir):
