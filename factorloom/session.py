@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent Spark jobs side by side in it."""
 
+import socket
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -23,6 +24,10 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Over TCP, every Python job waits 40 ms for a delayed acknowledgement, and a fit runs hundreds of jobs. Clusters
+# gain as much, but must name a short ``spark.python.unix.domain.socket.dir`` first.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower()}
+
 MAX_CONCURRENT_JOBS = 12
 
 
@@ -30,7 +35,8 @@ def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
-    conf = SparkConf().setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
+    local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    conf = SparkConf().setAll(list({**SESSION_DEFAULTS, **local, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
     return SparkSession.builder.appName("factorloom").config(conf=conf).getOrCreate()

@@ -3,12 +3,13 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.sources.files import locate
@@ -55,14 +56,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     need, and tells the optimizer its true size. It is removed at the end of the enclosing
     ``scratch_scope``, or else when the application ends.
     """
-    spark = rows.sparkSession
+    return rows.sparkSession.read.schema(rows.schema).parquet(_written(rows.sparkSession, rows.write.parquet))
+
+
+def materialize_objects(spark: SparkSession, items: RDD) -> RDD:
+    """As ``materialize``, for Python objects. Jobs on the result need not ship a query plan with every task."""
+    return spark.sparkContext.pickleFile(_written(spark, lambda path: items.saveAsPickleFile(path, batchSize=1)), 1)
+
+
+def _written(spark: SparkSession, write: Callable[[str], None]) -> str:
     scope = _scope.get()
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    write(path)
     if not scope:
         file_system, location = locate(spark, path)
         file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
 
 
 @contextmanager
