@@ -83,7 +83,8 @@ def decontaminate(docs: DataFrame, index: BenchmarkIndex, remove: Literal["spans
     """The rows of ``docs`` with all their columns, without the hit spans or without the documents that have any.
 
     A span goes from the first character of its first word to the last of its last. All other text stays as it
-    was, and so do clean rows, null texts and repeats among them. Hits are judged on the input.
+    was, and so do clean rows, null texts and repeats among them. Hits are judged on the input. An ``n_chars`` is
+    counted anew.
     """
     if remove not in ("spans", "documents"):
         raise ValueError("remove must be 'spans' or 'documents'")
@@ -100,8 +101,11 @@ def decontaminate(docs: DataFrame, index: BenchmarkIndex, remove: Literal["spans
         array(0) || transform(spans, span -> 2 * span.stop),
         transform(spans, span -> 2 * span.start + 1) || array(size(parts)),
         (start, stop) -> array_join(slice(parts, start + 1, stop - start), ''))"""
-    cut = F.col("row").withField("text", F.expr(f"substring(array_join({gaps}, ''), 2)"))
-    return clean.union(marked.withColumn("parts", parts).select(cut.alias("row")).select("row.*"))
+    cut = with_columns(marked.withColumn("parts", parts), remainder=f"substring(array_join({gaps}, ''), 2)")
+    row = F.col("row").withField("text", F.col("remainder"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("remainder").cast(docs.schema["n_chars"].dataType))
+    return clean.union(cut.select(row.alias("row")).select("row.*"))
 
 
 def _words() -> Column:

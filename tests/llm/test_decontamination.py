@@ -79,12 +79,13 @@ def test_empty_tables(spark):
 
 
 def test_spans_or_documents_go_and_all_else_stays(spark):
-    docs, index = documents(spark, ROWS).withColumn("spans", F.lit(1)), index_of(spark, ITEMS)
+    docs = documents(spark, ROWS).withColumns({"spans": F.lit(1), "n_chars": F.length("text")})
+    index = index_of(spark, ITEMS)
     left = [(doc_id, brute_force.contamination(text, ITEMS, 10)[3]) for doc_id, text in ROWS]
     untouched = [row for row, cut in zip(ROWS, left) if row == cut]
     for remove, expected in (("spans", left), ("documents", untouched)):
         cleaned = decontaminate(docs, index, remove)
-        assert cleaned.dtypes == docs.dtypes
+        assert cleaned.dtypes == docs.dtypes and cleaned.where("n_chars != length(text)").isEmpty()
         assert Counter(row[:2] for row in cleaned.collect()) == Counter(expected)
     assert (6, "(.") in left and 0 < len(untouched) < len(ROWS)
 
