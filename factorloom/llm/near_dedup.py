@@ -171,16 +171,17 @@ def _without_hopeless(neighbours: DataFrame, texts: DataFrame, similarity: Simil
 
 def _merge_in_waves(neighbours: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """The roots once every member that is still outside its leader's class has met its whole neighbourhood."""
-    spark, members = neighbours.sparkSession, materialize(_in_lines(neighbours, "column", similarity))
+    members = materialize(_in_lines(neighbours, "column", similarity))
     widest, start, stop = members.selectExpr("max(n_columns)").first()[0] or 0, 0, 1
     while start < widest:
         classed = _with_class(members.where(f"n_columns > {start}").drop("class_id"), roots)
         wave = classed.where(f"column >= {start} AND column < {stop}")
         led = look_up(classed.where("is_outsider"), roots.toDF("leader", "main_class"), ["leader"], "doc_id", "left")
-        outsiders = stored_result(spark, partial(led.where, "class_id != coalesce(main_class, leader)"))
+        outsiders = materialize(led.where("class_id != coalesce(main_class, leader)"))
         if outsiders.isEmpty():
             break
-        links = stored_result(spark, partial(_links_in_tiles, outsiders, wave, range(start, stop), similarity))
+        tiles = _tiles(outsiders, wave, range(start, stop), similarity).groupBy("leader", "row", "column")
+        links = materialize(tiles.applyInArrow(lambda tile: _link_classes(tile, similarity), "node long, root long"))
         if not links.isEmpty():
             roots = connected_components(roots.union(links))
         start, stop = stop, _WAVE_GROWTH * stop
@@ -206,11 +207,6 @@ def _tiles(outsiders: DataFrame, wave: DataFrame, columns: range, similarity: Si
     return DataFrame.union(*(side.select("leader", "row", "column", "in_row", "class_id", "text") for side in sides))
 
 
-def _links_in_tiles(outsiders: DataFrame, wave: DataFrame, columns: range, similarity: Similarity) -> DataFrame:
-    tiles = _tiles(outsiders, wave, columns, similarity).groupBy("leader", "row", "column")
-    return tiles.applyInArrow(lambda tile: _link_classes(tile, similarity), "node long, root long")
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose exact similarity reaches the threshold. A ``doc_id`` has few pairs, an ``other`` any number."""
     whole = look_up(pairs, texts.toDF("other", "other_text"), ["other"], "doc_id").join(texts, "doc_id")
