@@ -1,28 +1,40 @@
 """Texts as sequences of words, and words as sets of features: the word itself, its prefixes and its n-grams."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from factorloom.llm.arrays import LOW_BYTES, WHITE_SPACE, Words, eight_bytes, mix, offsets_of, ranges
+from factorloom.llm.arrays import (
+    LOW_BYTES,
+    WHITE_SPACE,
+    Words,
+    binary_array,
+    eight_bytes,
+    flat_bytes,
+    mix,
+    offsets_of,
+    ranges,
+    slices,
+)
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 GRAM_BYTES = 4
 
-# Features are hashed for this many words at a time, which bounds the arrays that have an entry per byte.
+# Distinct words, and their pairs with features, are worked on this many at a time, to keep temporary arrays small.
 _WORDS_PER_STEP = 2**15
+_PAIRS_PER_STEP = 2**20
 
 
 @dataclass(frozen=True)
 class Spelling:
     """The ``words`` of some texts as numbers of distinct words, and pairs of such a number and one of its features.
 
-    Text i has the words from ``offsets[i]`` to the next. A distinct word has one feature for itself, and two for
-    each byte: the word up to it, and the n-gram from it. Features are 64-bit hashes until they are ``numbered``.
+    Text i has the words from ``offsets[i]`` to the next. Texts are put in lower case, and split at white space and
+    punctuation. A word has one feature for itself, and two for each byte: the word up to it, and the n-gram from it.
     """
 
     words: np.ndarray
@@ -32,23 +44,20 @@ class Spelling:
     features: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Spelling":
-        """From texts without nulls, in lower case and split at white space and punctuation."""
-        words = Words.of(pc.utf8_lower(texts), SEPARATORS)
-        encoded = pa.array(words.hashes()).dictionary_encode()
-        numbers, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-
-        distinct, lengths = np.arange(len(examples), dtype=np.int32), words.lengths[examples]
-        loads, steps = eight_bytes(words.data), range(_WORDS_PER_STEP, len(examples), _WORDS_PER_STEP)
-        spelled = (_characters(loads, words.starts[some], words.lengths[some]) for some in np.split(examples, steps))
-        features = np.concatenate([encoded.dictionary.to_numpy(), *spelled])
-        return cls(numbers, words.offsets, len(distinct), np.append(distinct, distinct.repeat(2 * lengths)), features)
-
-    def numbered(self, known: Sequence[int]) -> "Spelling":
-        """With only the known features, each as its place among those."""
-        places = pc.index_in(self.features, pa.array(known, pa.uint64())).fill_null(-1).to_numpy()
-        return replace(self, owners=self.owners[places >= 0], features=places[places >= 0])
+    def of(cls, texts: pa.Array, known: np.ndarray) -> "Spelling":
+        """From texts without nulls. Only the ``known`` features are listed, each as its place among those."""
+        (words, offsets), pairs = _encoded_words(texts), [np.zeros((2, 0), np.int32)]
+        for owners, hashes in _hashed_features(words.dictionary):
+            places = pc.index_in(hashes, pa.array(known)).fill_null(-1).to_numpy()
+            pairs.append(np.stack([owners[places >= 0], places[places >= 0]]))
+        return cls(words.indices.to_numpy(), offsets, len(words.dictionary), *np.hstack(pairs))
+
+    def with_only(self, kept: np.ndarray, n_features: int) -> "Spelling":
+        """The same texts with some of the features, numbered anew."""
+        places = np.full(n_features, -1, np.int32)
+        places[kept] = np.arange(len(kept))
+        features = places[self.features]
+        return replace(self, owners=self.owners[features >= 0], features=features[features >= 0])
 
     def narrowed(self, windows: np.ndarray) -> tuple["Spelling", np.ndarray]:
         """The words of some windows as one text, and the windows in the new numbers of their words."""
@@ -59,12 +68,12 @@ class Spelling:
         return Spelling(words, np.array([0, len(words)]), len(distinct), *pairs), numbers[windows]
 
     def sum_per_word(self, by_feature: np.ndarray) -> np.ndarray:
-        """For each distinct word, the sum of its numbered features' values."""
-        return np.bincount(self.owners, by_feature.take(self.features), self.n_distinct)
+        """For each distinct word, the sum of its features' values."""
+        return _spread(by_feature, self.features, self.owners, self.n_distinct)
 
     def sum_per_feature(self, by_word: np.ndarray, n_features: int) -> np.ndarray:
-        """For each numbered feature, the sum of its distinct words' values."""
-        return np.bincount(self.features, by_word.take(self.owners), n_features)
+        """For each feature, the sum of its distinct words' values."""
+        return _spread(by_word, self.owners, self.features, n_features)
 
     def windows(self, length: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """The word numbers of all windows as columns, -1 past a text's end, and the text of each window."""
@@ -73,13 +82,42 @@ class Spelling:
         n_windows = np.where(counts > 0, -(-last_starts // stride) + 1, 0)
         texts = np.repeat(np.arange(len(counts)), n_windows)
         starts = self.offsets[texts] + np.minimum(stride * ranges(0, n_windows), last_starts[texts])
-        places = starts + np.arange(length)[:, None]
-        return np.where(places < self.offsets[texts + 1], self.words.take(places, mode="clip"), -1), texts
-
-
-def _characters(loads: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    ahead, depths = loads[ranges(starts, lengths)], ranges(0, lengths)
-    sums = np.append(np.uint64(0), np.cumsum(mix(depths << 8 | (ahead & LOW_BYTES[1]).view(np.int64))))
-    prefixes = sums[1:] - np.repeat(sums[offsets_of(lengths)[:-1]], lengths)
-    grams = mix(~(ahead & LOW_BYTES[np.minimum(np.repeat(lengths, lengths) - depths, GRAM_BYTES)]))
-    return np.column_stack([prefixes, grams]).ravel()
+        n_words = self.offsets[texts + 1] - starts
+        rows = [np.where(n < n_words, self.words.take(starts + n, mode="clip"), -1) for n in range(length)]
+        return np.stack(rows), texts
+
+
+def features_of(texts: pa.Array) -> np.ndarray:
+    """The hashes of all features of the texts' distinct words, with repeats."""
+    hashed = _hashed_features(_encoded_words(texts)[0].dictionary)
+    return np.concatenate([np.zeros(0, np.uint64), *(hashes for _, hashes in hashed)])
+
+
+def _encoded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    parts, counts = [], []
+    for batch in slices([pa.record_batch({"text": texts})], "text"):
+        words = Words.of(pc.utf8_lower(batch["text"]), SEPARATORS)
+        letters = np.frombuffer(words.data.tobytes().translate(None, SEPARATORS), np.uint8)
+        parts.append(binary_array(letters, offsets_of(words.lengths)))
+        counts.extend(words.counts.tolist())
+    return pa.chunked_array(parts, pa.binary()).combine_chunks().dictionary_encode(), offsets_of(counts)
+
+
+def _hashed_features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some words at a time, pairs of a word's number and the hash of a feature."""
+    for first in range(0, len(words), _WORDS_PER_STEP):
+        data, offsets = flat_bytes(words[first : first + _WORDS_PER_STEP])
+        lengths, numbers = np.diff(offsets), np.arange(first, first + len(offsets) - 1, dtype=np.int32)
+        depths = ranges(0, lengths)
+        sums = np.append(np.uint64(0), np.cumsum(mix(depths << 8 | data)))
+        prefixes = sums[1:] - sums[offsets[:-1]].repeat(lengths)
+        grams = mix(~(eight_bytes(data) & LOW_BYTES[np.minimum(lengths.repeat(lengths) - depths, GRAM_BYTES)]))
+        owners = np.concatenate([numbers, *2 * [numbers.repeat(lengths)]])
+        yield owners, np.concatenate([mix(np.diff(sums[offsets])), prefixes, grams])
+
+
+def _spread(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
+    """For each target, the sum of the values of the sources that it is paired with."""
+    steps = (slice(first, first + _PAIRS_PER_STEP) for first in range(0, len(sources), _PAIRS_PER_STEP))
+    sums = (np.bincount(targets[step], values.take(sources[step]), n_targets) for step in steps)
+    return sum(sums, np.zeros(n_targets))

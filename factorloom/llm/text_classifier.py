@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from factorloom.llm.arrays import run_starts
 from factorloom.llm.recurrent import Adam, Reading, Weights, initial_weights, sigmoid
-from factorloom.llm.spelling import Spelling
+from factorloom.llm.spelling import Spelling, features_of
 
 _WINDOWS_PER_READING = 512
 
@@ -29,8 +29,9 @@ _FIRST_SQUARES = 0.2
 class WarmUp:
     """The passes and step size of the warm-up, and its penalties on a feature's size and on its square.
 
-    ``l1`` is due once for every positive text. ``noise`` is the odds of a positive label that no word accounts for.
-    Each pass hides a share ``dropout`` of the words, so that one telling word cannot stand in for all in its text.
+    ``l1`` is due once for every positive text. It is phased in, because a word gets little gradient until it has
+    some score. ``noise`` is the odds of a positive label that no word accounts for. Each pass hides a share
+    ``dropout`` of the words, so that one telling word cannot stand in for all in its text.
     """
 
     n_passes: int = 100
@@ -77,18 +78,20 @@ class TextClassifier:
     @classmethod
     def fit(cls, positives: pa.Array, negatives: pa.Array, network: Network = Network()) -> "TextClassifier":
         """Train on texts without nulls. Those without words are ignored, and a class without any is never predicted."""
-        random, spelling = np.random.default_rng(network.seed), Spelling.of(pa.concat_arrays([positives, negatives]))
+        random, texts = np.random.default_rng(network.seed), pa.concat_arrays([positives, negatives])
+        features = np.unique(features_of(positives))
+        spelling = Spelling.of(texts, features)
         labels = (np.arange(len(positives) + len(negatives)) < len(positives))[np.diff(spelling.offsets) > 0]
         weights = initial_weights(network.n_embedding, network.n_hidden, random)
         if labels.all() or not labels.any():
             weights["output"][:], weights["bias"][:] = 0, 10 if labels.any() else -10
             return cls(network, weights, np.zeros(0, np.uint64), np.zeros((network.n_embedding, 0)))
 
-        features, scores = _warm_up(spelling, labels, network.warm_up, random)
+        scores = _warm_up(spelling, len(features), labels, network.warm_up, random)
         kept = np.argsort(-np.abs(scores), kind="stable")[: min(np.count_nonzero(scores), network.max_features)]
         direction = _INPUT_SCALE * random.choice([-1, 1], network.n_embedding) / np.sqrt(network.n_embedding)
         model = cls(network, weights, features[kept], np.outer(direction, scores[kept]))
-        model._train(spelling.numbered(model.features), labels, random)
+        model._train(spelling.with_only(kept, len(features)), labels, random)
         return model
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -99,7 +102,7 @@ class TextClassifier:
 
     def window_logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For all windows in order, the number of their text and the log odds that they are positive."""
-        spelling = Spelling.of(texts).numbered(self.features)
+        spelling = Spelling.of(texts, self.features)
         windows, owners = spelling.windows(self.network.window, self.network.stride)
         return owners, self._logits(spelling, windows)
 
@@ -144,24 +147,21 @@ class TextClassifier:
 
 
 def _warm_up(
-    spelling: Spelling, labels: np.ndarray, settings: WarmUp, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features of the positive texts, and a score for each, mostly 0.
+    spelling: Spelling, n_features: int, labels: np.ndarray, settings: WarmUp, random: np.random.Generator
+) -> np.ndarray:
+    """A score for each feature, mostly 0.
 
     A word's score is the sum of its features', and a text's odds are the sum of its words' exponentiated scores,
     so its gradient reaches them in the shares of a softmax. Steps are those of AdaGrad, each followed by shrinking.
     """
     counts = np.diff(np.unique(spelling.offsets))
-    in_positive = np.isin(np.arange(spelling.n_distinct), spelling.words[labels.repeat(counts)])
-    features = np.unique(spelling.features[in_positive[spelling.owners]])
-    spelling = spelling.numbered(features)
     pairs = np.arange(len(labels)).repeat(counts) * spelling.n_distinct + spelling.words
     pairs, repeats = np.unique(pairs, return_counts=True)
     texts, words = np.divmod(pairs, spelling.n_distinct)
 
-    scores, squares = np.zeros(len(features)), np.full(len(features), _FIRST_SQUARES)
-    bias, l1 = np.log(labels.sum() / repeats.sum()), settings.l1 * labels.sum()
-    for _ in range(settings.n_passes):
+    scores, squares = np.zeros(n_features), np.full(n_features, _FIRST_SQUARES)
+    bias = np.log(labels.sum() / repeats.sum())
+    for l1 in np.linspace(0, settings.l1 * labels.sum(), settings.n_passes):
         word_odds = np.exp(np.clip(spelling.sum_per_word(scores) + bias, -50, 50))
         word_odds *= random.random(len(word_odds)) >= settings.dropout
         odds = settings.noise + np.bincount(texts, repeats * word_odds.take(words))
@@ -174,4 +174,4 @@ def _warm_up(
         moved = scores - steps * gradient
         scores = np.sign(moved) * np.maximum(np.abs(moved) - steps * l1, 0) / (1 + steps * settings.l2)
         bias -= np.tanh(errors.sum() / labels.sum())
-    return features, scores
+    return scores

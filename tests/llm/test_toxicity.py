@@ -9,7 +9,7 @@ import pytest
 
 from factorloom.llm.queries import toxicity_scores
 from factorloom.llm.recurrent import Reading, initial_weights
-from factorloom.llm.spelling import Spelling
+from factorloom.llm.spelling import features_of
 from factorloom.llm.toxicity import SampleBounds, fit_toxicity, score_toxicity
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, WORDS, documents, odd_rows, prose
@@ -67,7 +67,7 @@ def test_the_sample_corpus_is_scored_with_high_recall_and_precision(spark, large
 def test_a_plain_network_agrees_on_every_window(classifier):
     def embedded(word):
         known = dict(zip(classifier.features, classifier.embeddings.T))
-        own = (known[feature] for feature in Spelling.of(pa.array([word])).features if feature in known)
+        own = (known[feature] for feature in features_of(pa.array([word])) if feature in known)
         return sum(own, np.zeros(classifier.network.n_embedding))
 
     passage = 3 * f"{labelled(97)[1]} {labelled(96)[1]}".replace(".", "").split()
