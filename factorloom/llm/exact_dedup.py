@@ -41,11 +41,9 @@ def find_copies(
     """Per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the text's SHA-256 ``digest``.
 
     Texts of any length are equal if all their bytes are, and null equals empty. Other columns are ignored. Of equal
-    texts, the smallest or largest ``doc_id`` stays.
-
-    Repeated rows each count towards ``group_size`` and get the same answer. Rows without a
-    ``doc_id`` are left out, and no rows give no rows. A task's trie holds about ``trie_bytes`` at most, and a
-    text with more than ``copies_per_task`` copies may be split. Neither changes the result.
+    texts, the smallest or largest ``doc_id`` stays. Repeated rows each count towards ``group_size`` and get the same
+    answer. Rows without a ``doc_id`` are left out, and no rows give no rows. A task's trie holds about ``trie_bytes``
+    at most, and a text with more than ``copies_per_task`` copies may be split. Neither changes the result.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")

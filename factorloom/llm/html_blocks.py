@@ -34,8 +34,9 @@ FURNITURE_WORDS = frozenset(
 
 # Words that say where or what shape a part is, and so leave no doubt about a furniture word beside them.
 QUALIFIER_WORDS = frozenset(
-    """a area articles bar block bottom box buttons container form global item items leave left links list main page
-    posts primary reader right secondary section site slot stories top unit user widget""".split()
+    """a area article articles bar block body bottom box buttons col column container entry form global icons inner
+    item items leave left links list main module page panel post posts primary reader right secondary section site
+    slot stories thread top unit user widget wrap wrapper""".split()
 )
 
 # What a mark leaves of a path's score, and what a doubtful one does, such as related-work or comments-open.
@@ -52,8 +53,8 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Class names such as has-sidebar or tag-social describe an element without saying what it is.
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
+# Class names such as has-sidebar or tag-social describe an element without making it furniture.
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*|\b(?:article|entry|post)[-_]+header")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -184,10 +185,12 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _weight(tag: str, attributes: dict[str, str], above: TagPath) -> float:
     """The least weight for an element's tag, role and names. An article's own header is part of it."""
-    if tag == "header" and (above.in_article or above.in_main):
+    is_inside = above.in_article or above.in_main
+    if tag == "header" and is_inside:
         return 1.0
     if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
         return MARK_WEIGHT
     # The id of a heading is usually made from its words.
     names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
-    return min(map(name_weight, _DESCRIPTIVE_NAME.sub("", names).split()), default=1.0)
+    names = _DESCRIPTIVE_NAME.sub("", names.replace("header", "") if is_inside else names)
+    return min(map(name_weight, names.split()), default=1.0)

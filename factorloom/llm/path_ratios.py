@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import sqrt
 
-from factorloom.llm.html_blocks import HEADINGS, LAYOUT_TAGS, MARK_WEIGHT, Block, TagPath, name_weight
+from factorloom.llm.html_blocks import HEADINGS, HINT_WEIGHT, LAYOUT_TAGS, MARK_WEIGHT, Block, TagPath, name_weight
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
@@ -33,6 +33,9 @@ _ARTICLE_TAGS = ("h1", "h2", "h3", "figcaption", "pre", "td")
 # Furniture that some pages put around all of their content, or leave unclosed.
 _WRAPPING_TAGS = ("form", "header")
 
+# A short block that is no sentence, such as the name or date above a comment.
+_LABEL = re.compile(r".{0,50}[^.!?。！？]")
+
 ByPath = Mapping[TagPath, float]
 
 
@@ -103,7 +106,7 @@ def smoothed_scores(blocks: Sequence[Block], paths: Sequence[TagPath], totals: M
         for path, total in totals.items()
     }
     weights = _marked_weights(paths, totals)
-    for path in _trailing_records(blocks, paths, containers, _weighted(fused, paths, weights)):
+    for path in _trailing_records(blocks, paths, totals, _weighted(fused, paths, weights)):
         weights[path] *= RECORD_WEIGHT
 
     scores = _weighted(fused, paths, weights)
@@ -153,7 +156,7 @@ def _marked_weights(paths: Sequence[TagPath], totals: Mapping[TagPath, PathTotal
     articles = {path: 1 for path in paths if (path.in_main or path.tag == "article") and path.n_elements == 1}
     if max(_weighted(articles, paths, weights).values()) <= MARK_WEIGHT:
         lengths = _subtree_sums(paths, {path: total.length - total.link_length for path, total in totals.items()})
-        n_articles = _subtree_sums(paths, articles)
+        n_articles = _subtree_sums(paths, articles | {path: 1 for path in paths if path.tag == "h1"})
         for path in paths:
             if 2 * lengths[path] > lengths[paths[0]] and (n_articles[path] or path.tag in _WRAPPING_TAGS):
                 weights[path] = 1.0
@@ -161,7 +164,7 @@ def _marked_weights(paths: Sequence[TagPath], totals: Mapping[TagPath, PathTotal
 
 
 def _trailing_records(
-    blocks: Sequence[Block], paths: Sequence[TagPath], containers: set[TagPath], scores: ByPath
+    blocks: Sequence[Block], paths: Sequence[TagPath], totals: Mapping[TagPath, PathTotals], scores: ByPath
 ) -> list[TagPath]:
     """The parts that start after the page's best prose has ended, and that repeat or are headed like furniture."""
     firsts, lasts = dict.fromkeys(paths, len(blocks)), {block.path: n for n, block in enumerate(blocks)}
@@ -169,19 +172,23 @@ def _trailing_records(
     for path in reversed(paths[1:]):
         firsts[path.parent] = min(firsts[path.parent], firsts[path])
     n_article_parts = _subtree_sums(paths, {path: path.tag in _ARTICLE_TAGS for path in paths})
+    n_labels = _subtree_sums(paths, Counter(block.path for block in blocks if _LABEL.fullmatch(block.text)))
+    n_blocks = _subtree_sums(paths, Counter(block.path for block in blocks if block.path.tag != "li"))
 
-    def is_record(path: TagPath) -> bool:
-        if path.tag not in ("article", "div", "li", "section") or firsts[path] == len(blocks):
-            return False
-        opening = blocks[firsts[path]]
+    headed, signed, unsigned = [], [], []
+    for path in (path for path in paths if path.tag in ("article", "div", "li", "section") and n_blocks[path]):
+        opening, repeats = blocks[firsts[path]], path.n_elements > path.parent.n_elements and not n_article_parts[path]
         if opening.path.tag in HEADINGS and name_weight(opening.text) == MARK_WEIGHT:
-            return True
-        is_box = path.tag == "div" or (path in containers and path.tag != "section")
-        return is_box and path.n_elements > path.parent.n_elements and not n_article_parts[path]
-
-    records = list(filter(is_record, paths))
-    # Records of one block each may well be the article's paragraphs, so they compete undamped.
-    weights = dict.fromkeys(paths, 1.0) | dict.fromkeys(containers.intersection(records), RECORD_WEIGHT)
-    damped = _weighted(scores, paths, weights)
-    prose = max((path for path in lasts if path.tag not in HEADINGS), key=damped.get, default=None)
-    return [path for path in records if firsts[path] > lasts.get(prose, len(blocks))]
+            headed.append(path)
+        elif repeats and path.tag != "section" and min(n_labels[path], n_blocks[path] / 2) >= path.n_elements:
+            signed.append(path)
+        elif repeats and path.tag in ("article", "div"):
+            unsigned.append(path)
+
+    # A lone block may be just the lead, and records without a name or date may be the article's own paragraphs.
+    certain = dict.fromkeys(headed + [path for path in signed + unsigned if path.tag == "article"], RECORD_WEIGHT)
+    rivals = _weighted(scores, paths, dict.fromkeys(paths, 1.0) | dict.fromkeys(signed, HINT_WEIGHT) | certain)
+    prose = {path: rivals[path] * (HINT_WEIGHT if total.n_blocks == 1 else 1) for path, total in totals.items()}
+    end = lasts.get(max((path for path in prose if path.tag not in HEADINGS), key=prose.get, default=None), len(blocks))
+    set_apart = [path for path in unsigned if path.n_elements > 2 or firsts[path.parent] > end]
+    return [path for path in headed + signed + set_apart if firsts[path] > end]

@@ -60,6 +60,7 @@ def test_the_article_is_found_in_any_layout(page):
         '<form id="page">{}</form>',
         '<div class="content-sidebar-wrap">{}</div>',
         '<div class="post comments-open">{}</div>',
+        '<div class="page sidebar-left">{}</div>',
         '<header><a href="/">Site</a>{}',
     ],
 )
@@ -79,8 +80,12 @@ def test_a_mark_on_what_wraps_the_page_costs_no_text(outer, inner):
         f"<article><p>{FIRST}</p>{2 * '<div><h2>A chapter</h2><p>Short.</p></div>'}</article>",
         f"<article><p>{FIRST}</p>{2 * '<div><p>Note</p><p>Mind this.</p></div>'}<p>The end.</p></article>",
         f"<article><h1>{TITLE}</h1><p>By Someone, in May.</p><div>{OTHER}</div><div>{LAST}</div></article>",
+        f"<article><p>{LAST}</p><div>{3 * f'<div><p>{LAST}</p><p>{OTHER}</p></div>'}</div></article>",
+        f"<article><p>{LAST}</p><div>{2 * f'<div><p>{LAST}</p></div>'}</div></article>",
+        f"<article><p>{FIRST}</p><p>{LAST}</p>{2 * '<div><p>A footnote.</p></div>'}</article>",
+        f'<article><div class="header"><h1>{TITLE}</h1></div><p>{FIRST}</p></article>',
     ],
-    ids=["state class", "section id", "lead", "inline link", "listings", "chapters", "notes", "divs as paragraphs"],
+    ids="state id lead link listings chapters notes divs columns wrapped footnotes title".split(),
 )
 def test_no_part_of_an_article_is_lost(article):
     page = f"<header><p>{OTHER}</p></header>{article}<footer>{LAST}</footer>"
@@ -96,8 +101,9 @@ def test_no_part_of_an_article_is_lost(article):
         f"<h2>3 Responses</h2><ol>{3 * f'<li><p>Someone</p><p>{OTHER}</p></li>'}</ol>",
         f"<section>{2 * f'<article><p>{OTHER}</p></article>'}</section>",
         f"<div><h3>Reader comments</h3><p>{OTHER}</p></div>",
+        f"<div><h3>Comments (9)</h3>{9 * f'<p>{FIRST}</p>'}</div>",
     ],
-    ids=["opaque classes", "long ones", "one-liners", "list", "nested articles", "headed"],
+    ids=["opaque classes", "long ones", "one-liners", "list", "nested articles", "headed", "headed and long"],
 )
 def test_unmarked_comments_inside_the_article_element_go(comments):
     assert main_text(f"<article><h1>{TITLE}</h1>{BODY}{comments}</article>") == ARTICLE
