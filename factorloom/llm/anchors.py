@@ -7,6 +7,7 @@ which their anchor first occurs. So a copied passage travels in long fragments,
 A hash collision only routes more text than needed.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.llm.arrays import LOW_BYTES, binary_array, eight_bytes, flat_bytes, mix, ranges, run_starts
+from factorloom.llm.chunks import Batches, Chunk, Chunks
+from factorloom.llm.post import BUNDLES, Post
 
 BLOCK_BYTES = 1024
 MAX_FRAGMENT_WINDOWS = 4096
@@ -24,7 +27,7 @@ _STEP_BYTES = 2**15
 _SPLIT_BITS = 6
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-# Anchors travel packed, one row for each chunk and bucket.
+# Anchors travel packed, one parcel for each chunk and bucket.
 _SIGHTINGS = pa.schema(
     {"bucket": pa.int64(), "chunk": pa.int64(), "tags": pa.binary(), "blocks": pa.binary(), "tallies": pa.binary()}
 )
@@ -33,30 +36,6 @@ _FRAGMENT_NUMBERS = dict.fromkeys(("place", "home", "doc_id", "start"), pa.int64
 _FRAGMENTS = pa.schema({**_FRAGMENT_NUMBERS, "is_split": pa.bool_(), "content": pa.binary()})
 
 
-@dataclass(frozen=True)
-class Chunk:
-    """Some pieces of text end to end, in an order that every task reproduces.
-
-    Every piece has a home, the chunk that holds its whole document, and a start within that chunk.
-    """
-
-    number: int
-    doc_ids: np.ndarray
-    data: np.ndarray
-    offsets: np.ndarray
-    homes: np.ndarray
-    home_starts: np.ndarray
-
-    @classmethod
-    def of(cls, pieces: pa.Table) -> "Chunk":
-        """From one ``chunk`` of ``doc_id``, ``content`` and, for pieces not at home, ``home`` and ``start``."""
-        pieces = pieces.sort_by([("doc_id", "ascending"), ("content", "ascending")])
-        numbers, (data, offsets) = pieces["chunk"].to_numpy(), flat_bytes(pieces["content"])
-        is_away = "home" in pieces.column_names
-        home = (pieces["home"].to_numpy(), pieces["start"].to_numpy()) if is_away else (numbers, offsets[:-1])
-        return cls(int(numbers[0]), pieces["doc_id"].to_numpy(), data, offsets, *home)
-
-
 @dataclass(frozen=True)
 class Anchoring:
     """The bytes of a window and of the substrings that compete to be its anchor, and the buckets of anchors."""
@@ -100,24 +79,31 @@ class _Runs:
         return cls(keys, bounds[inside], bounds[inside + 1], segments, pieces[inside])
 
 
-def shared_fragments(chunks: DataFrame, anchoring: Anchoring, copies_per_place: int) -> DataFrame:
+def shared_fragments(chunks: Chunks, anchoring: Anchoring, copies_per_place: int, max_fan_out: int) -> DataFrame:
     """The fragments that hold all windows which may occur in two documents, each with its ``place``.
 
-    ``chunks`` has the rows of ``Chunk.of``, and a fragment has a ``home`` and ``start`` like them. All
-    occurrences of a window get the same place, unless ``is_split``: an anchor with more than ``copies_per_place``
-    occurrences is dealt out to as many places as it needs. A chunk reports each anchor once, however frequent.
+    A fragment has a ``home`` and ``start`` like the piece that it is cut from. All occurrences of a window get the
+    same place, unless ``is_split``: an anchor with more than ``copies_per_place`` occurrences is dealt out to as many
+    places as it needs. A chunk reports each anchor once, however frequent.
     """
-    sightings = chunks.groupBy("chunk").applyInArrow(
-        lambda docs: _sight(Chunk.of(docs), anchoring), from_arrow_schema(_SIGHTINGS)
-    )
-    routes = sightings.groupBy("bucket").applyInArrow(
-        lambda bucket: _route(bucket, copies_per_place), from_arrow_schema(_ROUTES)
-    )
+    outward, back = (Post.between(parcels, chunks.count, max_fan_out) for parcels in (_SIGHTINGS, _ROUTES))
+
+    def sight(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for chunk in (chunk for batch in batches for chunk in Chunk.all_of(batch)):
+            yield from outward.send(_sight(chunk, anchoring), chunk.number).to_batches()
+
+    def route(bucket: pa.Table) -> pa.Table:
+        return back.send(_route(outward.open(bucket), copies_per_place), bucket["address"][0].as_py())
 
-    def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        return _cut(Chunk.of(docs), answers, anchoring) if len(answers) else _FRAGMENTS.empty_table()
+    def cut(rows: pa.Table) -> pa.Table:
+        (chunk,) = Chunk.all_of(rows.select(["chunk", "pieces"]).drop_null())
+        answers = rows.select(["bundle"]).drop_null()
+        return _cut(chunk, back.open(answers), anchoring) if len(answers) else _FRAGMENTS.empty_table()
 
-    return chunks.groupBy("chunk").cogroup(routes.groupBy("chunk")).applyInArrow(cut, from_arrow_schema(_FRAGMENTS))
+    sightings = outward.deliver(chunks.rows.mapInArrow(sight, from_arrow_schema(BUNDLES)))
+    routes = back.deliver(sightings.groupBy("address").applyInArrow(route, from_arrow_schema(BUNDLES)))
+    both = chunks.rows.unionByName(routes.selectExpr("address AS chunk", "bundle"), allowMissingColumns=True)
+    return both.groupBy("chunk").applyInArrow(cut, from_arrow_schema(_FRAGMENTS))
 
 
 def gather(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:

@@ -9,7 +9,6 @@ split, text with millions of copies, is settled by an aggregate on its bytes.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from factorloom.llm.anchors import Anchoring, Chunk, gather, shared_fragments
+from factorloom.llm.anchors import Anchoring, gather, shared_fragments
 from factorloom.llm.arrays import binary_array, flat_bytes, offsets_of, run_starts, runs
-from factorloom.llm.corpus import identified, stored_result, text_or_empty
+from factorloom.llm.chunks import Chunks, whole_documents
+from factorloom.llm.corpus import identified, settings_changed, stored_result, text_or_empty
 from factorloom.llm.suffix_array import permuted_lcp, suffix_array
 from factorloom.operators.skew import with_totals
-from factorloom.sources.scratch import materialize
 
 # A span of its home chunk. With content it is still in doubt; without, it is to be removed.
 _FINDINGS = pa.schema(
@@ -31,17 +30,31 @@ _FINDINGS = pa.schema(
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary()})
 
+# Spark's usual batches would hold a task's whole text at once: on the heap, twice outside it, and in the worker.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+}
+
+# An anchor per window takes up to this many times the memory of the usual anchors.
+_DOUBT_COST = 16
+
 
 @dataclass(frozen=True)
 class Sharding:
     """What a task holds at a time: bytes of documents, bytes under one suffix array, copies of one passage.
 
-    No result depends on these.
+    A chunk sends its anchors in at most ``max_fan_out`` rows. No result depends on any of these.
     """
 
-    chunk_bytes: int = 2**23
+    chunk_bytes: int = 2**22
     shard_bytes: int = 2**20
     copies_per_place: int = 1024
+    max_fan_out: int = 512
+
+    def __post_init__(self) -> None:
+        if not _DOUBT_COST <= self.chunk_bytes <= 2**25 or self.max_fan_out < 2:
+            raise ValueError(f"chunk_bytes must lie from {_DOUBT_COST} to 2 ** 25, and max_fan_out be at least 2")
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
@@ -49,44 +62,39 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, sharding: Sharding = S
 
     A byte of a text's UTF-8 is removed if a string of ``min_length`` bytes covers it that also occurs in a
     document with a smaller ``doc_id``. Strings are judged on the input and never cross documents. A cut may fall
-    inside a character. Null and short texts lose nothing. Rows that repeat a ``doc_id`` do not count against
-    each other, and each gets its result. Rows without a ``doc_id`` are left out, and no rows give no rows.
+    inside a character. Null and short texts lose nothing, and long ones are searched in overlapping chunks. Rows
+    that repeat a ``doc_id`` do not count against each other, and each gets its result. Rows without a ``doc_id``
+    are left out, other columns are ignored, and no rows give no rows.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
     texts = identified(docs, text_or_empty().cast("binary").alias("content"))
     anchor_length = min_length // 16 * 8 or max(min_length // 2, 1)
-    chunks, n_chunks = _in_chunks(texts, "length(content) + 32", ["doc_id"], sharding)
 
     def find_spans() -> DataFrame:
-        found = _find(chunks, Anchoring(min_length, anchor_length, n_chunks), sharding)
-        # An anchor per window takes about 16 times the memory of the usual anchors.
-        load = f"length(content) + 16 * (length(content) - {min_length})"
-        in_doubt, n_doubt_chunks = _in_chunks(found.where("content IS NOT NULL"), load, ["home", "start"], sharding)
-        found_later = _find(in_doubt, Anchoring(min_length, min_length, n_doubt_chunks), sharding)
+        found = _find(chunks, min_length, anchor_length, sharding)
+        in_doubt = Chunks.of_pieces(found.where("content IS NOT NULL"), sharding.chunk_bytes // _DOUBT_COST)
+        found_later = _find(in_doubt, min_length, min_length, sharding)
         certain = found.union(found_later).where("content IS NULL").select("home", "start", "stop")
         return certain.union(_repeated_windows(found_later.where("content IS NOT NULL"), min_length))
 
-    spans = stored_result(docs.sparkSession, find_spans)
-    return chunks.groupBy("chunk").cogroup(spans.groupBy("home")).applyInArrow(_remove, from_arrow_schema(_RESULT))
-
-
-def _in_chunks(pieces: DataFrame, load: str, keys: list[str], sharding: Sharding) -> tuple[DataFrame, int]:
-    """Deal pieces out by a hash into chunks of a bounded load; also returns the number of chunks."""
-    total = pieces.selectExpr(f"coalesce(sum({load}), 0)").first()[0]
-    n_chunks = max(pieces.sparkSession.sparkContext.defaultParallelism, ceil(total / sharding.chunk_bytes))
-    return pieces.withColumn("chunk", F.pmod(F.xxhash64(*keys), n_chunks)), n_chunks
+    with settings_changed(docs.sparkSession, _SMALL_BATCHES):
+        chunks = Chunks.of_documents(texts, sharding.chunk_bytes, overlap=min_length - 1)
+        spans = stored_result(docs.sparkSession, find_spans)
+    both = chunks.rows.unionByName(spans, allowMissingColumns=True)
+    return both.groupBy("home").applyInArrow(_remove, from_arrow_schema(_RESULT))
 
 
-def _find(chunks: DataFrame, anchoring: Anchoring, sharding: Sharding) -> DataFrame:
+def _find(chunks: Chunks, window: int, anchor_length: int, sharding: Sharding) -> DataFrame:
     """The stored findings of the suffix arrays over all fragments that the chunks may share."""
 
     def search(fragments: pa.Table) -> pa.Table:
-        return pa.concat_tables(_search(fragments, anchoring.window, sharding.shard_bytes))
+        return pa.concat_tables(_search(fragments, window, sharding.shard_bytes))
 
-    shared = shared_fragments(chunks, anchoring, sharding.copies_per_place)
+    anchoring = Anchoring(window, anchor_length, max(chunks.count, 1))
+    shared = shared_fragments(chunks, anchoring, sharding.copies_per_place, sharding.max_fan_out)
     groups = shared.groupBy(F.pmod("place", anchoring.n_buckets))
-    return materialize(groups.applyInArrow(search, from_arrow_schema(_FINDINGS)))
+    return stored_result(shared.sparkSession, lambda: groups.applyInArrow(search, from_arrow_schema(_FINDINGS)))
 
 
 def _repeated_windows(pieces: DataFrame, window: int) -> DataFrame:
@@ -170,19 +178,19 @@ def _findings(
     return pa.table([homes, doc_ids, starts + shifts, starts + shifts + lengths, content], _FINDINGS)
 
 
-def _remove(docs: pa.Table, spans: pa.Table) -> pa.Table:
-    """Merge the spans of one chunk where they touch within a document, and cut them out."""
-    chunk = Chunk.of(docs)
-    starts, stops = np.sort(spans["start"].to_numpy()), np.sort(spans["stop"].to_numpy())
-    rows = np.searchsorted(chunk.offsets, starts, side="right") - 1
+def _remove(home: pa.Table) -> pa.Table:
+    """From the chunks and spans of one home: merge the spans where they touch within a document, and cut them out."""
+    doc_ids, data, offsets = whole_documents(home.select(["chunk", "pieces"]).drop_null())
+    starts, stops = (np.sort(home[edge].drop_null().to_numpy()) for edge in ("start", "stop"))
+    rows = np.searchsorted(offsets, starts, side="right") - 1
     opens = np.ones(len(starts), bool)
     opens[1:] = (starts[1:] > stops[:-1]) | (rows[1:] != rows[:-1])
     starts, stops, rows = starts[opens], stops[np.roll(opens, -1)], rows[opens]
 
-    edges = np.concatenate([[0], np.column_stack([starts, stops]).ravel(), [len(chunk.data)]])
+    edges = np.concatenate([[0], np.column_stack([starts, stops]).ravel(), [len(data)]])
     is_kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-    first_spans = np.searchsorted(rows, np.arange(len(chunk.offsets)))
-    kept = binary_array(chunk.data[is_kept], chunk.offsets - offsets_of(stops - starts)[first_spans])
-    own = pa.StructArray.from_arrays([starts - chunk.offsets[rows], stops - chunk.offsets[rows]], fields=list(_SPAN))
+    first_spans = np.searchsorted(rows, np.arange(len(offsets)))
+    kept = binary_array(data[is_kept], offsets - offsets_of(stops - starts)[first_spans])
+    own = pa.StructArray.from_arrays([starts - offsets[rows], stops - offsets[rows]], fields=list(_SPAN))
     lists = pa.ListArray.from_arrays(first_spans.astype(np.int32), own)
-    return pa.table([chunk.doc_ids, np.diff(chunk.offsets), lists, kept], _RESULT)
+    return pa.table([doc_ids, np.diff(offsets), lists, kept], _RESULT)

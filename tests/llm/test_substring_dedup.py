@@ -4,16 +4,19 @@ import random
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from factorloom.llm.chunks import Chunk, Chunks
+from factorloom.llm.post import Post
 from factorloom.llm.substring_dedup import Sharding, remove_repeats
 from factorloom.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm import brute_force
 from tests.llm.made_up import documents, edited, odd_rows, prose
 
-TINY = Sharding(chunk_bytes=30_000, shard_bytes=2000, copies_per_place=3)
+TINY = Sharding(chunk_bytes=30_000, shard_bytes=2000, copies_per_place=3, max_fan_out=4)
 
 
 @settings(max_examples=300, deadline=None)
@@ -46,6 +49,28 @@ def test_copies_passages_and_odd_rows(spark, sharding):
     assert_as_defined(spark, [*enumerate(texts), *odd_rows(), (3, passage)], 50, sharding)
 
 
+def test_a_text_far_longer_than_a_chunk_is_searched_in_bounded_pieces(spark):
+    text, sharding = random.Random(0).randbytes(10_000).hex(), Sharding(chunk_bytes=500)
+    rows = [(50, text), (99, text[7:]), *((n, text[500 * n - n - 10 :][:50]) for n in range(1, 40))]
+    assert_as_defined(spark, rows, 50, sharding)
+
+    stored = Chunks.of_documents(documents(spark, rows).selectExpr("doc_id", "binary(text) AS content"), 500, 49)
+    chunks = list(Chunk.all_of(stored.rows.toArrow()))
+    assert max(len(chunk.data) for chunk in chunks) == 549
+    assert sorted(chunk.number for chunk in chunks) == list(range(stored.count))
+
+
+def test_parcels_reach_their_addresses_in_a_bounded_number_of_rows(spark):
+    sent = [pa.table({"address": range(27), "sender": 27 * [sender]}) for sender in range(27)]
+    post = Post.between(sent[0].schema, 27, max_fan_out=4)
+    bundles = pa.concat_tables(post.send(parcels, sender) for sender, parcels in enumerate(sent))
+    delivered = post.deliver(spark.createDataFrame(bundles)).toArrow()
+    assert len(bundles) == len(delivered) == 27 * 3
+    for address in range(27):
+        received = post.open(delivered.filter(delivered["address"].to_numpy() == address)).sort_by("sender")
+        assert received.to_pydict() == {"address": 27 * [address], "sender": list(range(27))}
+
+
 @pytest.mark.parametrize("length", [1, 9, 17])
 def test_random_texts_full_of_short_repeats(spark, length):
     draw = random.Random(length)
