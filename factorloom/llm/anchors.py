@@ -108,8 +108,9 @@ def shared_fragments(chunks: Chunks, anchoring: Anchoring, copies_per_place: int
 
 def gather(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     """Spans of some bytes, which may overlap."""
-    view = memoryview(data)
-    return pa.array([view[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.binary())
+    # PyArrow never releases a memoryview that it converts, and with it all the data behind it.
+    whole = data.tobytes()
+    return pa.array([whole[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.binary())
 
 
 def _least_hashes(data: np.ndarray, window: int, length: int) -> np.ndarray:

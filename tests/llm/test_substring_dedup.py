@@ -1,6 +1,7 @@
 """Suffix arrays against sorting, and removed bytes against a dictionary of all windows."""
 
 import random
+import weakref
 from os.path import commonprefix
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from factorloom.llm.anchors import gather
 from factorloom.llm.chunks import Chunk, Chunks
 from factorloom.llm.post import Post
 from factorloom.llm.substring_dedup import Sharding, remove_repeats
@@ -31,6 +33,13 @@ def test_suffixes_come_in_order_with_their_common_prefixes(symbols, n_repeats, s
     assert permuted_lcp(array, np.array(expected))[expected].tolist() == lengths
 
 
+def test_fragments_do_not_keep_their_chunk_alive():
+    data = np.arange(9, dtype=np.uint8)
+    fragments, chunk = gather(data, np.array([1, 2]), np.array([4, 3])), weakref.ref(data)
+    del data
+    assert fragments.to_pylist() == [b"\1\2\3", b"\2"] and chunk() is None
+
+
 def assert_as_defined(spark, rows, length, sharding):
     found = remove_repeats(documents(spark, [*rows, (None, "no id")]), length, sharding).collect()
     expected = brute_force.without_repeats(rows, length)
