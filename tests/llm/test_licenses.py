@@ -42,7 +42,7 @@ def test_headers_and_notices_are_found_anywhere_and_prose_is_left_alone(spark):
         f"{prose(50, 3)}\nAll rights reserved.": RESERVED,
         "# Copyright 2020 Foo. All rights reserved.\n# MIT License": "MIT",
         commented(GNU_NOTICE.format(title="GNU General Public License", version="7")): UNKNOWN,
-        "This work is licensed under the Creative Commons Attribution-ShareAlike 3.0 International License.": UNKNOWN,
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 3.0 International License.": None,
         "She lost her driving license under the bridge.": None,
         "The MIT campus needs no permission to visit.": None,
         **dict.fromkeys(ODD_TEXTS),
