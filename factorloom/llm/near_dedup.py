@@ -174,20 +174,26 @@ def _merge_in_waves(neighbours: DataFrame, roots: DataFrame, similarity: Similar
     members = materialize(_in_lines(neighbours, "column", similarity))
     widest, start, stop = members.selectExpr("max(n_columns)").first()[0] or 0, 0, 1
     while start < widest:
-        classed = _with_class(members.where(f"n_columns > {start}").drop("class_id"), roots)
-        wave = classed.where(f"column >= {start} AND column < {stop}")
-        led = look_up(classed.where("is_outsider"), roots.toDF("leader", "main_class"), ["leader"], "doc_id", "left")
-        outsiders = materialize(led.where("class_id != coalesce(main_class, leader)"))
-        if outsiders.isEmpty():
-            break
+        outsiders = members.where(f"is_outsider AND n_columns > {start}")
+        wave = members.where(f"column >= {start} AND column < {stop}")
         tiles = _tiles(outsiders, wave, range(start, stop), similarity).groupBy("leader", "row", "column")
         links = materialize(tiles.applyInArrow(lambda tile: _link_classes(tile, similarity), "node long, root long"))
-        if not links.isEmpty():
-            roots = connected_components(roots.union(links))
-        start, stop = stop, _WAVE_GROWTH * stop
+        if links.isEmpty():
+            # Few outsiders will join later, so more waves would save less than they cost.
+            start, stop = stop, widest
+            continue
+        roots, start, stop = connected_components(roots.union(links)), stop, _WAVE_GROWTH * stop
+        if start < widest:
+            members = materialize(_reclassified(members.where(f"n_columns > {start}"), roots))
     return roots
 
 
+def _reclassified(members: DataFrame, roots: DataFrame) -> DataFrame:
+    classed = _with_class(members.drop("class_id"), roots)
+    led = look_up(classed, roots.toDF("leader", "main_class"), ["leader"], "doc_id", "left")
+    return with_columns(led, is_outsider="class_id != coalesce(main_class, leader)").drop("main_class")
+
+
 def _in_lines(neighbours: DataFrame, line: str, similarity: Similarity) -> DataFrame:
     """Deal each neighbourhood's documents out to as many rows or columns as their texts fill."""
     filled = f"ceil(sum(greatest(octet_length(text), {_MIN_TEXT_BYTES})) / {similarity.tile_bytes})"
