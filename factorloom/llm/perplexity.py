@@ -81,7 +81,7 @@ def judge_by_perplexity(docs: DataFrame, scores: DataFrame, quantile: float = 0.
 
     def judge() -> DataFrame:
         languages = identified(docs, "lang", group_key(F.col("lang")).alias("language"))
-        scored = materialize(languages.join(score_perplexity(docs, model), "doc_id", "left"))
+        scored = materialize(languages.join(scores, "doc_id", "left"))
         values = scored.where("perplexity IS NOT NULL").groupBy("language", "perplexity").agg(*named(n="count(*)"))
         ranked = running_totals(values, ["language"], ["perplexity"], ["n"])
         at_quantile = ranked.where(f"ceil({quantile}BD * n_total) BETWEEN n_before + 1 AND n_before + n")
