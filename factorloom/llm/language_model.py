@@ -146,14 +146,15 @@ def train_language_model(trusted: DataFrame, broadcast_words: int = 2**17, shard
 def encode(texts: DataFrame, vocabulary: Broadcast, rare_words: DataFrame) -> DataFrame:
     """Store ``doc_id`` and ``text`` as slices of word ids, each with the entries of the rare words that it has.
 
-    A slice asks for a word only once, so a word that the texts repeat often is no hot key.
+    A slice asks for a word only once and gets one answer, so a word that the texts repeat often is no hot key.
     """
 
     def look_up_rare_words() -> DataFrame:
         cut = texts.mapInArrow(partial(_encode_slices, vocabulary), from_arrow_schema(_SLICES))
         cut = materialize(cut.withColumn("slice", F.monotonically_increasing_id()))
-        known = cut.selectExpr("slice", "posexplode(wanted) AS (place, word)").join(rare_words.hint("merge"), "word")
-        found = known.groupBy("slice").agg(*named(found="collect_list(struct(place, id, n_before))"))
+        asked = cut.selectExpr("slice", "posexplode(wanted) AS (place, word)")
+        answers = asked.join(rare_words.hint("merge"), "word", "left").groupBy("slice")
+        found = answers.agg(*named(found="collect_list(struct(place, id, n_before)) FILTER (WHERE id IS NOT NULL)"))
         return cut.drop("wanted").join(found.hint("merge"), "slice", "left")
 
     return stored_result(texts.sparkSession, look_up_rare_words)
