@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame
 from factorloom.columns import FEATURES, MONTH_KEY
 from factorloom.functions.expressions import array_of, named, with_columns
 from factorloom.functions.numbers import zero_below
+from factorloom.operators.rows import union_panels
 from factorloom.operators.scaling import field_at
-from factorloom.operators.skew import look_up
 
 # A smaller exposure is floating-point noise.
 MIN_EXPOSURE = 1e-9
 
+# A month's rebalances are dealt out to this many blocks, each with its own copy of the factors. At most 64.
+BLOCKS_PER_MONTH = 16
+
 
 def factor_exposures(targets: DataFrame, zscores: DataFrame) -> DataFrame:
     """Per rebalance of ``target_positions`` and model feature: the positions covered, and their exposure.
@@ -18,17 +21,44 @@ def factor_exposures(targets: DataFrame, zscores: DataFrame) -> DataFrame:
     A position is covered if its symbol has that factor at the last month-end on or before the signal. Cash and
     uncovered positions count as average, so nothing is rescaled.
     """
-    dated = with_columns(targets, month_end="date_sub(trunc(date_add(signal_date, 1), 'MM'), 1)")
-    factors = zscores.selectExpr(*MONTH_KEY, f"{array_of(FEATURES)} AS scores")
-    rated = look_up(dated, factors, MONTH_KEY, "portfolio_id", "left").selectExpr(
-        "*", f"explode(sequence(0, {len(FEATURES) - 1})) AS position"
+    positions = targets.selectExpr(
+        "portfolio_id",
+        "signal_date",
+        "ts_code",
+        "nullif(target_share, 0D) AS share",
+        "date_sub(trunc(date_add(signal_date, 1), 'MM'), 1) AS month_end",
+        f"int(pmod(xxhash64(portfolio_id, signal_date), {BLOCKS_PER_MONTH})) AS block",
     )
-    covered = with_columns(rated, share="IF(scores[position] IS NULL, NULL, nullif(target_share, 0D))")
-    sums = covered.groupBy("portfolio_id", "signal_date", "position", "month_end").agg(
+    shares = [f"IF(scores[{n}] IS NULL, NULL, share)" for n in range(len(FEATURES))]
+    sums = _with_scores(positions, zscores).groupBy("portfolio_id", "signal_date", "month_end", "block").agg(
         *named(
-            n_covered="count(share)",
-            covered_share="coalesce(sum(share), 0D)",
-            exposure=zero_below("coalesce(sum(share * scores[position]), 0D)", MIN_EXPOSURE),
+            counts=array_of(f"count({share})" for share in shares),
+            shares=array_of(f"sum({share})" for share in shares),
+            exposures=array_of(f"sum(share * scores[{n}])" for n in range(len(FEATURES))),
         )
     )
-    return with_columns(sums, position=field_at(FEATURES)).withColumnRenamed("position", "factor")
+    return sums.selectExpr("*", "posexplode(counts) AS (position, n_covered)").selectExpr(
+        "portfolio_id",
+        "signal_date",
+        f"{field_at(FEATURES)} AS factor",
+        "month_end",
+        "n_covered",
+        "coalesce(shares[position], 0D) AS covered_share",
+        f"{zero_below('coalesce(exposures[position], 0D)', MIN_EXPOSURE)} AS exposure",
+    )
+
+
+def _with_scores(positions: DataFrame, zscores: DataFrame) -> DataFrame:
+    """Add each position's ``scores``, null if it has none, and leave every block in one task.
+
+    A join would scatter the positions by symbol, and each would be shuffled again with its sums. Here the scores
+    travel instead, to the blocks that hold their symbol, and a rebalance is added up where it lies.
+    """
+    wanted = positions.groupBy(*MONTH_KEY).agg(*named(blocks="bit_or(shiftleft(1L, block))"))
+    factors = wanted.join(zscores.selectExpr(*MONTH_KEY, f"{array_of(FEATURES)} AS scores"), list(MONTH_KEY))
+    blocks = f"filter(sequence(0, {BLOCKS_PER_MONTH - 1}), block -> bit_get(blocks, block) = 1)"
+    copies = factors.selectExpr(*MONTH_KEY, "scores", f"explode({blocks}) AS block")
+
+    together = union_panels(with_columns(positions, is_position="true"), copies).repartition("month_end", "block")
+    scores = "first(scores, true) OVER (PARTITION BY ts_code, month_end, block)"
+    return with_columns(together, scores=scores).where("is_position")

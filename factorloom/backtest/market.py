@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.expressions import named
 from factorloom.operators.calendar import Calendar, market_calendar
 from factorloom.operators.prices import align_to_calendar, bars_from_price_feed, closing_bars
-from factorloom.operators.skew import look_up
+from factorloom.operators.skew import look_up_long
 from factorloom.session import run_concurrently
 from factorloom.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ def attach_arrays(listings: DataFrame, arrays: DataFrame, n_symbols: int, n_days
     """Join listings to a table with one or two arrays of daily numbers per symbol. All may list the same symbol."""
     if _fits_broadcast(n_symbols, n_days):
         return listings.join(F.broadcast(arrays), "ts_code", how)
-    return look_up(listings, arrays, ["ts_code"], "portfolio_id, day", how)
+    return look_up_long(listings, arrays, "ts_code", "portfolio_id, day", how)
 
 
 def _fits_broadcast(n_symbols: int, n_days: int) -> bool:

@@ -16,6 +16,12 @@ _BYTES_PER_KEY = 48
 # The set of the 64 salts that a key's rows have, as the bits of a long.
 _SALTS_IN_USE = "bit_or(shiftleft(1L, _salt))"
 
+# A long value is copied once for this many rows that ask for it.
+ROWS_PER_COPY = 10_000
+
+# Only the hottest keys are spread, which bounds their broadcast list. No other holds 0.01% of the rows.
+MAX_SPREAD_KEYS = 10_000
+
 
 def salted_join(
     rows: DataFrame,
@@ -54,6 +60,18 @@ def look_up(
     return salted.join(_per_salt(wanted), [*keys, "_salt"], how).drop("_salt")
 
 
+def look_up_long(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """As ``look_up``, for values that outweigh hundreds of rows. A key gets salts in proportion to its rows."""
+    counts = rows.groupBy(key).agg(*named(_copies=f"ceil(count(*) / {ROWS_PER_COPY})"))
+    hot = F.broadcast(counts.where("_copies > 1").orderBy(F.desc("_copies"), key).limit(MAX_SPREAD_KEYS))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return with_columns(side.join(hot, key, "left").fillna({"_copies": 1}), _salt=salt).drop("_copies")
+
+    copies = salted(lookup, "explode(sequence(0, _copies - 1))")
+    return salted(rows, f"pmod(xxhash64({spread_by}), _copies)").join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def with_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, having: str = "true", **totals: str
 ) -> DataFrame:
