@@ -317,3 +317,16 @@ def test_a_csv_backtest_equals_the_backtest_of_the_same_table(spark, odd_dir, tm
     found = backtest_csv(spark, f"{tmp_path}/weights", f"{tmp_path}/prices").drop("portfolio_id")
     reports = backtest_report(spark, odd_dir)
     assert_same_table(found.toArrow(), reports.where(reports.portfolio_id == portfolio).drop("portfolio_id").toArrow())
+
+
+def test_an_import_reads_many_small_files_per_task_and_restores_the_settings(spark, tmp_path):
+    n_cores, data_dir = spark.sparkContext.defaultParallelism, tmp_path / "tables"
+    (tmp_path / "download").mkdir()
+    files = {f"{n:06}.XA.csv": f"trade_date,adj_factor\n09990103,{n}\n" for n in range(64 * n_cores)}
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    import_downloads(spark, {ADJ_FACTORS: write_files(tmp_path / "download", files)}, str(data_dir))
+
+    stored = rows_of(spark.read.parquet(ADJ_FACTORS.path(data_dir)), "ts_code", "trade_date", "adj_factor")
+    assert stored == [(name.removesuffix(".csv"), "09990103", n) for n, name in enumerate(files)]
+    assert len(list(data_dir.glob("*/*.parquet"))) <= n_cores + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
