@@ -12,7 +12,7 @@ from factorloom.operators.skew import look_up_long
 from factorloom.session import run_concurrently
 from factorloom.sources.scratch import materialize
 
-# Prices up to this size are sent to every executor. Larger ones are joined through a shuffle.
+# Prices and rebalances up to this size are sent to every executor. Larger ones are joined through a shuffle.
 MAX_BROADCAST_BYTES = 256 * 2**20
 
 _BYTES_PER_DAY = 17
@@ -78,5 +78,10 @@ def attach_arrays(listings: DataFrame, arrays: DataFrame, n_symbols: int, n_days
     return look_up_long(listings, arrays, "ts_code", "portfolio_id, day", how)
 
 
+def may_broadcast(n_bytes: int) -> bool:
+    """Whether a backtest may send a table of this size to every executor."""
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def _fits_broadcast(n_symbols: int, n_days: int) -> bool:
-    return n_symbols * (_BYTES_PER_SYMBOL + _BYTES_PER_DAY * n_days) <= MAX_BROADCAST_BYTES
+    return may_broadcast(n_symbols * (_BYTES_PER_SYMBOL + _BYTES_PER_DAY * n_days))

@@ -13,14 +13,14 @@ from factorloom.functions.windows import Timeline
 SHARD_KEY = ("portfolio_id", "shard")
 
 
-def positions(stored_listings: DataFrame, market: Market) -> DataFrame:
+def positions(stored_listings: DataFrame, market: Market, broadcast_rebalances: bool = False) -> DataFrame:
     """One row per symbol and period in which a portfolio holds it, from ``day`` to ``next_day``.
 
     ``exit_price`` is the open of ``next_day`` or, in the last period, the final close. ``closes``
     are those of the period's days. ``next_weight`` is the symbol's weight in the following period,
     and ``is_new`` tells that it was not held in the one before.
     """
-    periods = listing_periods(stored_listings, market.calendar).where("weight <> 0")
+    periods = listing_periods(stored_listings, market.calendar, broadcast_rebalances).where("weight <> 0")
     if market.is_broadcast:
         priced = _priced(periods.repartition(*SHARD_KEY), market)
     else:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.backtest.market import Market
+from factorloom.backtest.market import Market, may_broadcast
 from factorloom.functions.expressions import named, require_columns, with_columns
 from factorloom.functions.numbers import double, nan_to_null
 from factorloom.functions.windows import Timeline
@@ -35,6 +35,10 @@ MAX_SHARDS = 20_000
 # Only the largest portfolios are cut, which bounds their broadcast list. No other holds 0.01% of the listings.
 MAX_SHARDED_PORTFOLIOS = 10_000
 
+# What ``attach_by_day`` sends: a day and up to three numbers, in arrays beside the portfolio's id.
+_BYTES_PER_REBALANCE = 32
+_BYTES_PER_PORTFOLIO = 192
+
 
 def listings(weights: DataFrame, calendar: Calendar, priority: str) -> DataFrame:
     """One row per rebalance and symbol. A missing weight counts as 0.
@@ -53,7 +57,14 @@ def _dated(weights: DataFrame, calendar: Calendar) -> DataFrame:
     return with_columns(weights, day=f"nullif({calendar.number('trade_date')} + 1, {len(calendar)})")
 
 
-def listing_periods(stored_listings: DataFrame, calendar: Calendar) -> DataFrame:
+def rebalances_fit_broadcast(stored_listings: DataFrame) -> bool:
+    """Whether a few numbers for each rebalance are little enough to send to every executor."""
+    n_bytes = f"{_BYTES_PER_PORTFOLIO} + octet_length(portfolio_id) + {_BYTES_PER_REBALANCE} * count(DISTINCT day)"
+    portfolios = stored_listings.groupBy("portfolio_id").agg(*named(n_bytes=n_bytes))
+    return may_broadcast(portfolios.selectExpr("sum(n_bytes)").first()[0] or 0)
+
+
+def listing_periods(stored_listings: DataFrame, calendar: Calendar, broadcast: bool = False) -> DataFrame:
     """The listings that take effect, with ``n_shards``, ``shard`` and the ``next_day`` of rebalancing.
 
     After a portfolio's last rebalance, ``next_day`` is the length of the calendar.
@@ -70,14 +81,21 @@ def listing_periods(stored_listings: DataFrame, calendar: Calendar) -> DataFrame
 
     linked = with_columns(rebalances, next_day=f"lead(day, 1, {len(calendar)}) {PORTFOLIO_DAYS.ordered}")
     sharded = with_columns(with_shard_count(listed), shard="pmod(hash(ts_code), n_shards)")
-    return attach_by_day(sharded, with_shard_count(linked), "next_day")
+    return attach_by_day(sharded, with_shard_count(linked), "next_day", broadcast=broadcast)
 
 
-def attach_by_day(rows: DataFrame, rebalances: DataFrame, *columns: str) -> DataFrame:
+def attach_by_day(rows: DataFrame, rebalances: DataFrame, *columns: str, broadcast: bool = False) -> DataFrame:
     """Give sharded rows some columns of their portfolio's rebalance on ``day``; null without one.
 
-    A rebalance is copied to its portfolio's own number of shards, so no join key has many rows.
+    With ``broadcast``, each portfolio's rebalances go to every executor as arrays, and the rows do not move.
+    Otherwise a rebalance is copied to its portfolio's own number of shards, so no join key has many rows.
     """
+    if broadcast:
+        entries = f"collect_list(struct(day, {', '.join(columns)}))"
+        portfolios = rebalances.groupBy("portfolio_id").agg(*named(entries=entries))
+        arrays = portfolios.select("portfolio_id", *named(_days="entries.day", **{c: f"entries.{c}" for c in columns}))
+        found = with_columns(rows.join(F.broadcast(arrays), "portfolio_id", "left"), _at="array_position(_days, day)")
+        return with_columns(found, **{c: f"get({c}, int(_at) - 1)" for c in columns}).drop("_days", "_at")
     copies = rebalances.selectExpr(*REBALANCE_KEY, *columns, "explode(sequence(0, n_shards - 1)) AS shard")
     return rows.join(copies, [*REBALANCE_KEY, "shard"], "left")
 
@@ -123,7 +141,8 @@ def target_positions(
 
 def rebalance_exits(weights: DataFrame, calendar: Calendar) -> DataFrame:
     """The symbols that a portfolio listed at its previous signal but not at this one."""
-    periods = listing_periods(materialize(listings(weights, calendar, "weight")), calendar)
+    listed = materialize(listings(weights, calendar, "weight"))
+    periods = listing_periods(listed, calendar, rebalances_fit_broadcast(listed))
     of_symbol = Timeline("day", ["ts_code", "portfolio_id"])
     linked = with_columns(periods, listed_again=f"lead(day, 1, {len(calendar)}) {of_symbol.ordered}")
     return linked.where("next_day < listed_again").selectExpr(

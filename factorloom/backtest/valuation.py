@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from factorloom.backtest.market import Market
 from factorloom.backtest.positions import positions
-from factorloom.backtest.schedule import PORTFOLIO_DAYS, REBALANCE_KEY, attach_by_day, listings
+from factorloom.backtest.schedule import (
+    PORTFOLIO_DAYS,
+    REBALANCE_KEY,
+    attach_by_day,
+    listings,
+    rebalances_fit_broadcast,
+)
 from factorloom.functions.expressions import array_of, named, with_columns
 from factorloom.functions.numbers import double
 from factorloom.operators.rows import union_panels
@@ -48,7 +54,8 @@ class Backtest:
     ) -> None:
         self.calendar = market.calendar
         listed = materialize(listings(weights, market.calendar, priority))
-        self._positions = materialize(positions(listed, market))
+        self._broadcast = rebalances_fit_broadcast(listed)
+        self._positions = materialize(positions(listed, market, self._broadcast))
         self._portfolios = (listed if portfolios is None else portfolios).select("portfolio_id")
 
     def portfolio_value(self, terms: Terms = DEFAULT_TERMS) -> DataFrame:
@@ -147,7 +154,7 @@ class Backtest:
         """Per order: its part of the ``drift`` up to its rebalance, and of the turnover at each exposure."""
         drifts = _sum_by_day(with_columns(self._positions, day="next_day", drift=_PERIOD_GAIN), "drift")
         turnovers = {f"turnover_{n}": f"abs({_change(x)})" for n, x in enumerate(exposures)}
-        orders = attach_by_day(self._orders(), drifts, "drift")
+        orders = attach_by_day(self._orders(), drifts, "drift", broadcast=self._broadcast)
         return orders.select(*REBALANCE_KEY, "n_shards", *named(drift="period_gain", **turnovers))
 
     def _ledger(self, exposures: Sequence[float]) -> DataFrame:
@@ -166,7 +173,7 @@ class Backtest:
             last_invested=invested,
             wealth=f"{invested} * (1 + {double(terms.exposure)} * drift)",
         )
-        funded = attach_by_day(self._orders(), funds, "drift", "wealth", "last_invested")
+        funded = attach_by_day(self._orders(), funds, "drift", "wealth", "last_invested", broadcast=self._broadcast)
         return with_columns(funded, change=_change(terms.exposure))
 
 
